@@ -1,0 +1,93 @@
+"""The Bertz complexity index (Bertz 1981). It needs shortest paths, which SQL can't state."""
+
+import heapq
+
+import numpy as np
+import pyarrow as pa
+
+from brinelab.molecules.graph import Graph, expand_ranges
+from brinelab.molecules.notation import AROMATIC
+
+NEAREST = 100
+MATRIX_ATOMS = 1000
+MATRIX_CELLS = 1 << 17
+# A bond's length is 1 / order. Measured in sixths it is a whole number, so distances compare exactly.
+SIXTHS = 6
+UNREACHABLE = 16_000
+
+
+def bertz_index(graph: Graph, molecules: int) -> np.ndarray:
+    """Per molecule: high for many unlike pairs of adjacent bonds and a mix of elements, low for symmetry."""
+    heavy = ~graph.is_element("H")
+    between_heavy = heavy[graph.here] & heavy[graph.there]
+    here, there = (heavy.cumsum() - 1)[np.stack([graph.here, graph.there])[:, between_heavy]]
+    order = np.where(graph.kind == AROMATIC, 1.5, graph.kind)[between_heavy]
+    molecule = graph.molecule[heavy]
+    classes = _number_alike(molecule, _distance_classes(molecule, here, there, (SIXTHS / order).astype(int)))
+
+    def information(owner: np.ndarray, kind: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """Per molecule, the sum of w log w over the total weights w of its kinds."""
+        return np.bincount(owner, weight * np.log2(np.bincount(kind, weight)[kind]), molecules)
+
+    # Two bonds at one atom connect their far ends, and a multiple bond connects its own ends.
+    one, other = expand_ranges(np.arange(len(here)) + 1, np.bincount(here).cumsum()[here])
+    multiple = np.flatnonzero((order > 1) & (here < there))
+    centre = np.append(classes[here[one]] + 1, np.zeros_like(multiple))
+    ends = np.hstack([there[[one, other]], [here[multiple], there[multiple]]])
+    weight = np.append(order[one] * order[other], order[multiple] * (order[multiple] - 1) / 2)
+    kind = _number_alike(centre, _number_alike(classes[ends].min(axis=0), classes[ends].max(axis=0)))
+
+    owner, ones = molecule[ends[0]], np.ones(len(molecule))
+    element = _number_alike(molecule, graph.element[heavy])
+    connectivity = 2 * information(owner, owner, weight) - information(owner, kind, weight)
+    return connectivity + information(molecule, molecule, ones) - information(molecule, element, ones)
+
+
+def _number_alike(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Number the distinct pairs from 0."""
+    return pa.array((first << 32) + second).dictionary_encode().indices.to_numpy().astype(np.intp)
+
+
+def _distance_classes(molecule: np.ndarray, here: np.ndarray, there: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Give atoms of one molecule the same number exactly where their ``NEAREST`` smallest distances agree."""
+    size = np.bincount(molecule)[molecule]
+    first_bond = np.append(0, np.bincount(here, minlength=len(molecule)).cumsum())
+    classes = np.zeros(len(molecule), np.intp)
+    for n in np.unique(size):
+        members = np.flatnonzero(size == n)
+        step = n * max(1, MATRIX_CELLS // n**2)
+        measure = _distances_by_matrix if n <= MATRIX_ATOMS else _distances_by_search
+        for atoms in np.split(members, range(step, len(members), step)):
+            atom, bond = expand_ranges(first_bond[atoms], first_bond[atoms + 1])
+            profiles = measure(len(atoms), n, atom, atom + there[bond] - here[bond], length[bond])
+            rows = pa.Array.from_buffers(pa.binary(profiles[0].nbytes), len(atoms), [None, pa.py_buffer(profiles.tobytes())])
+            classes[atoms] = rows.dictionary_encode().indices
+    return classes
+
+
+def _distances_by_matrix(atoms: int, n: int, atom: np.ndarray, other: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Floyd-Warshall for many molecules of ``n`` atoms at once, with the longest axis contiguous."""
+    distance = np.full((n, n, atoms // n), UNREACHABLE, np.int16, order="C" if atoms >= n * n else "F")
+    distance[atom % n, other % n, atom // n] = length
+    distance[range(n), range(n)] = 0
+    detour = np.empty_like(distance)
+    for via in range(n):
+        np.minimum(distance, np.add(distance[:, via, None], distance[None, via], out=detour), out=distance)
+    return np.sort(distance.transpose(2, 0, 1).reshape(atoms, n).astype(np.int32))[:, :NEAREST]
+
+
+def _distances_by_search(atoms: int, n: int, atom: np.ndarray, other: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Dijkstra from every atom until ``NEAREST`` are settled, which stays linear for long polymers."""
+    adjacent = [part.tolist() for part in np.split(np.stack([length, other], 1), np.searchsorted(atom, range(1, atoms)))]
+    profiles = np.full((atoms, min(n, NEAREST)), UNREACHABLE, np.int32)
+    for source in range(atoms):
+        settled, frontier = {}, [(0, source)]
+        while frontier and len(settled) < NEAREST:
+            distance, here = heapq.heappop(frontier)
+            if here not in settled:
+                settled[here] = distance
+                for step, there in adjacent[here]:
+                    if there not in settled:
+                        heapq.heappush(frontier, (distance + step, there))
+        profiles[source, : len(settled)] = list(settled.values())
+    return profiles
