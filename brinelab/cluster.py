@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,11 +28,18 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match ``pattern``, sorted, on whichever file system it names."""
+def measured_checkpoint(df: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
+    """Checkpoint ``df`` and compute aggregate ``figures`` over it in the same pass."""
+    observation = Observation()
+    saved = checkpoint(df.observe(observation, *(figure.alias(name) for name, figure in figures.items())))
+    return saved, observation.get
+
+
+def glob(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The sorted paths that match ``pattern`` on whichever file system it names, with their modification times."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(match.getPath().toString() for match in matches or ())
+    return dict(sorted((match.getPath().toString(), match.getModificationTime()) for match in matches or ()))
 
 
 def cores(spark: SparkSession) -> int:

@@ -1,0 +1,58 @@
+"""A single shallow regression tree, fitted by MLlib."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from brinelab.cluster import checkpoint, shuffle_width
+from brinelab.functions.numeric import all_finite
+from brinelab.models.base import Model, Spec, without_test
+from brinelab.models.forest import ForestSpec
+
+
+def _assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return VectorAssembler(inputCols=list(features), outputCol="_vector", handleInvalid="keep").transform(rows)
+
+
+@dataclass(frozen=True)
+class TreeModel:
+    """A fitted MLlib tree and the columns that make up its feature vector."""
+
+    features: Sequence[str]
+    tree: DecisionTreeRegressionModel
+
+    def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns and ``prediction``, the mean target of the row's leaf."""
+        scored = self.tree.transform(_assemble(rows, self.features))
+        return scored.select(*keep, F.when(all_finite(self.features), F.col("_estimate")).alias("prediction"))
+
+
+@dataclass(frozen=True)
+class TreeSpec(Spec):
+    """A squared-error tree that tries up to ``max_bins`` thresholds per feature."""
+
+    max_depth: int = 5
+    max_bins: int = 256
+    seed: int = 42
+
+    def fit(self, rows: DataFrame, by: Sequence[str] = ()) -> Model:
+        train = without_test(rows).select(self.key, *self.features, self.target)
+        if by or train.isEmpty():
+            # MLlib fits exactly one model per call.
+            single = ForestSpec(self.features, 1, self.max_depth, bootstrap=False, target=self.target, key=self.key)
+            return single.fit(rows, by)
+        # MLlib samples each partition for its thresholds, so a fixed layout makes reruns agree.
+        fixed = checkpoint(train.repartition(shuffle_width(rows.sparkSession), self.key).sortWithinPartitions(self.key))
+        regressor = DecisionTreeRegressor(
+            featuresCol="_vector",
+            labelCol=self.target,
+            predictionCol="_estimate",
+            maxDepth=self.max_depth,
+            maxBins=self.max_bins,
+            seed=self.seed,
+        )
+        return TreeModel(self.features, regressor.fit(_assemble(fixed, self.features)))

@@ -1,0 +1,143 @@
+"""The upper levels of a forest, which cut a training set of any size into cells that one task can hold.
+
+The splits are chosen from histograms over all rows, a level at a time (Panda et al. 2009). Resampling
+hardly moves a split that rests on so many rows, so all trees share them (Gieseke and Igel 2018).
+Cells are numbered as in a heap: the root is 1, and cell c has the children 2c and 2c + 1.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from brinelab.cluster import checkpoint
+from brinelab.operators.joins import SideTable, attach
+from brinelab.operators.ranking import greatest_per_group
+
+EVEN_BINS = 128
+BINS_PER_LOG_UNIT = 16
+LEVELS_PER_CHECKPOINT = 4
+MAX_LEVELS = 62
+
+
+@dataclass(frozen=True)
+class Trunk:
+    """One table per level, giving the cells that split their ``_feature``, ``_threshold``, ``_mean`` and ``_gain``."""
+
+    features: Sequence[str]
+    levels: Sequence[SideTable] = ()
+
+    def route(self, rows: DataFrame, stops: Sequence[int] = ()) -> DataFrame:
+        """Add each row's ``_cell``, and as ``_stop_<depth>`` the mean of the node it passes at each of ``stops``."""
+        rows = rows.withColumn("_cell", F.lit(1).cast("long"))
+        for depth, splits in enumerate(self.levels):
+            passed = {f"_stop_{depth}": F.col("_mean")} if depth in stops else {}
+            rows = _descend(rows, splits, self.features, passed)
+        return rows
+
+    def route_swept(self, rows: DataFrame) -> DataFrame:
+        """Like ``route``, but a row takes both ways at splits on its feature number ``_swept``.
+
+        Each copy stands for the values of that feature ``_above`` one bound and ``_up_to`` another.
+        """
+        bounds = {"_above": F.lit(float("-inf")), "_up_to": F.lit(float("inf"))}
+        rows = rows.withColumns({"_cell": F.lit(1).cast("long"), **bounds})
+        for splits in self.levels:
+            forks, high = F.col("_feature") == F.col("_swept"), F.col("_high")
+            ways = F.when(forks, F.lit([False, True])).otherwise(F.array(_goes_high(self.features)))
+            moved = {
+                "_cell": _child(high),
+                "_above": F.when(forks & high, F.col("_threshold")).otherwise(F.col("_above")),
+                "_up_to": F.when(forks & ~high, F.col("_threshold")).otherwise(F.col("_up_to")),
+            }
+            rows = splits.join_to(rows, "left").withColumn("_high", F.explode(ways)).withColumns(moved).select(*rows.columns)
+        return rows
+
+
+def _goes_high(features: Sequence[str]) -> Column:
+    return F.get(F.array(*features), "_feature") > F.col("_threshold")
+
+
+def _child(high: Column) -> Column:
+    return F.coalesce(2 * F.col("_cell") + high.cast("int"), "_cell")
+
+
+def _descend(rows: DataFrame, splits: SideTable, features: Sequence[str], extra: dict[str, Column]) -> DataFrame:
+    moved = splits.join_to(rows, "left").withColumns({**extra, "_cell": _child(_goes_high(features))})
+    return moved.select(*rows.columns, *extra)
+
+
+def grow_trunk(
+    points: DataFrame, features: Sequence[str], by: Sequence[str], cell_rows: int, max_depth: float, min_leaf: int
+) -> tuple[Trunk, DataFrame, int]:
+    """Split until no cell has more than ``cell_rows`` points: the trunk, the points by ``_cell``, and the cell count.
+
+    ``points`` holds the features, a ``_label``, the ``_weight`` of rows it stands for, and a unique ``_order``.
+    """
+    keys = [*by, "_cell"]
+    points, size = measured_checkpoint(points.withColumn("_cell", F.lit(1).cast("long")), n_points=F.count("*"))
+    if size["n_points"] <= cell_rows:
+        return Trunk(features), points, 1
+    extent = (
+        F.count("*").alias("_points"),
+        F.array(*map(F.min, features)).alias("_least"),
+        F.array(*map(F.max, features)).alias("_greatest"),
+    )
+    crowded, levels = F.col("_points") > cell_rows, []
+    while True:
+        untried = crowded & (F.col("_cell") >= 2 ** len(levels))
+        cells, count = measured_checkpoint(
+            points.groupBy(*keys).agg(*extent), all=F.count("*"), crowded=F.count_if(crowded), untried=F.count_if(untried)
+        )
+        if not count["untried"] or len(levels) >= min(max_depth, MAX_LEVELS):
+            break
+        splits = _best_splits(attach(points, cells.where(untried), keys), features, keys, min_leaf)
+        levels.append(SideTable(splits, keys) if levels else SideTable(splits.drop("_cell"), by))
+        points = _descend(points, levels[-1], features, {})
+        if len(levels) % LEVELS_PER_CHECKPOINT == 0:
+            points = checkpoint(points)
+
+    if count["crowded"]:
+        # A crowded cell that may not be split again is a leaf, which needs only its mean.
+        leaves = SideTable(cells.where(crowded).select(*keys), keys)
+        mean = F.sum(F.col("_weight") * F.col("_label")) / F.sum("_weight")
+        others = (F.min(name).alias(name) for name in (*features, "_order"))
+        means = leaves.join_to(points).groupBy(*keys).agg(mean.alias("_label"), F.sum("_weight").alias("_weight"), *others)
+        points = leaves.join_to(points, "left_anti").unionByName(means)
+    return Trunk(features, levels), points, count["all"]
+
+
+def _best_splits(points: DataFrame, features: Sequence[str], keys: Sequence[str], min_leaf: int) -> DataFrame:
+    """For each cell, the cut between two histogram bins that removes the most squared error."""
+    # Even bins over the cell's range always separate its extremes; logarithmic ones resolve the bulk despite outliers.
+    bin_number = F.expr(f"""
+        nvl(floor({EVEN_BINS} * try_divide(x - _least[_feature], _greatest[_feature] - _least[_feature])), 0)
+        + floor({BINS_PER_LOG_UNIT} * sign(x) * log1p(abs(x)))""")
+    values = points.select(*keys, "_label", "_weight", "_least", "_greatest", F.posexplode(F.array(*features)).alias("_feature", "x"))
+    bins = values.groupBy(*keys, "_feature", bin_number.alias("bin")).agg(
+        F.sum("_weight").alias("weight"),
+        F.sum(F.col("_weight") * F.col("_label")).alias("score"),
+        F.min("x").alias("least"),
+        F.max("x").alias("below"),
+    )
+    running = Window.partitionBy(*keys, "_feature").orderBy("bin")
+    whole = running.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cuts = bins.withColumns(
+        {
+            "above": F.lead("least").over(running),
+            "low_weight": F.sum("weight").over(running),
+            "low_score": F.sum("score").over(running),
+            "all_weight": F.sum("weight").over(whole),
+            "all_score": F.sum("score").over(whole),
+        }
+    )
+    candidates = cuts.where(f"least(low_weight, all_weight - low_weight) >= {min_leaf}").selectExpr(
+        *keys,
+        "_feature",
+        "if(below / 2 + above / 2 < above, below / 2 + above / 2, below) AS _threshold",
+        "all_score / all_weight AS _mean",
+        "pow(low_score - low_weight * _mean, 2) * all_weight / low_weight / (all_weight - low_weight) AS _gain",
+    )
+    # Gains are compared in single precision, so that the order of summation doesn't decide a tie.
+    return greatest_per_group(candidates, keys, [F.col("_gain").cast("float"), "_feature", "_threshold"])

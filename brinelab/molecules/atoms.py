@@ -35,8 +35,8 @@ class Surroundings:
     def __init__(self, texts: pa.Array, kekule: bool):
         skeletons = read_skeletons(texts)
         self.broken = skeletons.broken
-        graph, self.rings = build_graph(skeletons)
-        self.graph = perceive_aromaticity(graph) if kekule else graph
+        self.written, self.rings = build_graph(skeletons)
+        self.graph = perceive_aromaticity(self.written) if kekule else self.written
 
     @cached_property
     def label(self) -> np.ndarray:
@@ -89,6 +89,7 @@ Source = tuple[pa.DataType, Callable[[Surroundings], np.ndarray | pa.Array]]
 ATOM_COLUMNS: dict[str, Source] = {
     "element": (pa.string(), lambda batch: pa.array(SYMBOLS).take(batch.graph.element - 1)),
     "aromatic": (pa.bool_(), lambda batch: batch.graph.aromatic),
+    "lower_case": (pa.bool_(), lambda batch: batch.written.aromatic),
     "bracketed": (pa.bool_(), lambda batch: batch.graph.bracketed),
     "charge": (pa.int32(), lambda batch: batch.graph.charge),
     "mass_number": (pa.float64(), lambda batch: batch.graph.mass_number),

@@ -44,9 +44,20 @@ DESCRIPTORS = {
     "fraction_csp3": f"zeroifnull(try_divide(count_if({rules.IS_SATURATED_CARBON}), count_if({rules.IS_CARBON})))",
     "heavy_atoms": f"int(count_if({rules.IS_HEAVY}))",
     "bertz_ct": "round(max(bertz), 9)",
+    "kekule_atoms": "int(count_if(aromatic AND NOT lower_case))",
 }
 
 
+def summarize_atoms(
+    df: DataFrame, descriptors: Sequence[str], key: str = KEY, column: str = "smiles", kekule: bool = False
+) -> DataFrame:
+    """One row per ``key`` with ``status`` and the descriptors, which mean something only if the structure is valid."""
+    aggregates = {"status": STATUS, **{name: DESCRIPTORS[name] for name in descriptors}}
+    mentioned = re.findall(r"\w+", " ".join(aggregates.values()))
+    atoms = atom_table(df, key, column, mentioned, kekule)
+    return atoms.groupBy(key).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
+
+
 def featurize(
     df: DataFrame,
     descriptors: Sequence[str] = (),
@@ -61,12 +72,10 @@ def featurize(
     'aromatic' (a lower-case atom is on no ring), 'inorganic' (valid, but without carbon) and 'ok'.
     With ``kekule``, rings written with alternating double bonds count as aromatic too.
     """
-    aggregates = {"status": STATUS, **{name: DESCRIPTORS[name] for name in descriptors}}
-    atoms = atom_table(df, key, column, re.findall(r"\w+", " ".join(aggregates.values())), kekule)
-    molecules = atoms.groupBy(key).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
+    molecules = summarize_atoms(df, descriptors, key, column, kekule)
     status = F.when(F.trim(column) != "", F.col("status")).otherwise("missing")
     values = {name: F.when(F.col("status").isin(*accept), F.col(name)) for name in descriptors}
-    return df.drop(*aggregates).join(molecules, key).withColumns({"status": status, **values})
+    return df.drop("status", *descriptors).join(molecules, key).withColumns({"status": status, **values})
 
 
 def describe_valid(df: DataFrame, descriptors: Sequence[str], kekule: bool = False) -> DataFrame:

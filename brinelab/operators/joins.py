@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brinelab.cluster import checkpoint, shuffle_width
+from brinelab.cluster import measured_checkpoint, shuffle_width
 from brinelab.functions.numeric import quoted
 
 BROADCAST_BYTES = 32 << 20
@@ -37,15 +37,17 @@ class SideTable:
     """
 
     def __init__(self, df: DataFrame, on: Sequence[str]):
-        self.df = checkpoint(df)
         self.on = list(on)
         texts = [f"nvl(octet_length({quoted(name)}), 0)" for name, kind in df.dtypes if kind == "string"]
         nested = [f"nvl(length(to_json({quoted(name)})), 0)" for name, kind in df.dtypes if "<" in kind]
         row_bytes = " + ".join([str(16 * len(df.columns)), *texts, *nested])
-        self.n_rows, self.n_bytes = self.df.selectExpr("count(*)", f"nvl(sum({row_bytes}), 0)").first()
+        self.df, size = measured_checkpoint(df, n_bytes=F.expr(f"nvl(sum({row_bytes}), 0)"))
+        self.n_bytes = size["n_bytes"]
 
     def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Give every row its group's figures. A null key matches nothing."""
+        if not self.on:
+            return attach(rows, self.df, [])
         if self.n_bytes <= BROADCAST_BYTES:
             return rows.join(F.broadcast(self.df), self.on, how)
         return lookup(rows, self.df, self.on, how)

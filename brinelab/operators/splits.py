@@ -4,11 +4,13 @@ All of them order rows by a hash of a seed and the row's unique key, so they don
 is partitioned or sorted, and a task that is run again makes the same choice.
 """
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from decimal import Decimal
+from functools import cache
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from brinelab.operators.joins import attach
@@ -18,6 +20,10 @@ from brinelab.study import KEY, SEED
 TRAIN_TEST = {"test": 0.2}
 TRAIN_VALIDATION_TEST = {"test": 0.1, "validation": 0.1}
 
+MD5_DIGITS = 32
+DIGITS_PER_PASS = 3
+SORTED_ROWS = 100_000
+
 
 def _digest(seed: int | Column, purpose: str, key: str) -> Column:
     """Hex MD5 of '<seed>:<purpose>:<key>', which any other tool can reproduce."""
@@ -43,20 +49,39 @@ def assign_split(
     theirs, so the table is not shuffled. With ``by``, each group is split on its own.
     """
     position = F.struct(_digest(seed, purpose, key).alias("hash"), F.col(key).alias("key"))
-    hashed = with_hash_bucket(df.select(*by, _digest(seed, purpose, key).alias("hash"), F.col(key).alias("key")), "hash")
-    ends = accumulate(Decimal(str(share)) for share in shares.values())
-    ranks = [F.ceil(F.col("total") * end) for end in ends]
-    cuts = values_at_ranks(hashed.withColumn("position", F.struct("hash", "key")), "position", ranks, by)
-
+    positions = df.select(*by, position.alias("position")).withColumn("hash", F.col("position.hash"))
+    ends = list(accumulate(Decimal(str(share)) for share in shares.values()))
     if by:
-        rows = attach(df, cuts.select(*by, F.col("picked").alias("_cuts")), by)
-        last_rows = [F.col("_cuts")[index] for index in range(len(shares))]
+        ranks = [F.ceil(F.col("total") * end) for end in ends]
+        cuts = values_at_ranks(with_hash_bucket(positions, "hash"), "position", ranks, by)
+        df = attach(df, cuts.select(*by, F.col("picked").alias("_cuts")), by)
+        last_rows = [F.col("_cuts")[index] for index in range(len(ends))]
     else:
-        rows = df
-        picked = [cut or (None, None) for cut in cuts.first().picked]
-        last_rows = [F.struct(F.lit(digest).alias("hash"), F.lit(last).alias("key")) for digest, last in picked]
-    sides = [F.when(position <= last, side) for side, last in zip(shares, last_rows)]
-    return rows.withColumn("split", F.coalesce(*sides, F.lit("train"))).drop("_cuts")
+        cuts = _positions_at(positions, ends) or [(None, None)]
+        last_rows = [F.struct(F.lit(digest).alias("hash"), F.lit(last).alias("key")) for digest, last in cuts]
+    sides = [F.when(position <= last, name) for name, last in zip(shares, last_rows)]
+    return df.withColumn("split", F.coalesce(*sides, F.lit("train"))).drop("_cuts")
+
+
+def _positions_at(positions: DataFrame, shares: Sequence[Decimal]) -> list[Row]:
+    """The positions of rank ceil(n * share). Counts by hash prefix narrow each down until few rows are left."""
+
+    @cache
+    def longer_prefixes(prefix: str) -> list[tuple[str, int]]:
+        rows = positions.where(F.col("hash").startswith(prefix))
+        return sorted(rows.groupBy(F.left("hash", F.lit(len(prefix) + DIGITS_PER_PASS))).count().collect())
+
+    def find(prefix: str, rank: int) -> Row:
+        for prefix, size in longer_prefixes(prefix):
+            if rank <= size:
+                break
+            rank -= size
+        if size > SORTED_ROWS and len(prefix) < MD5_DIGITS:
+            return find(prefix, rank)
+        return positions.where(F.col("hash").startswith(prefix)).orderBy("position").offset(rank - 1).first().position
+
+    total = sum(size for _, size in longer_prefixes(""))
+    return [find("", math.ceil(total * share)) for share in shares] if total else []
 
 
 def repeated_split(

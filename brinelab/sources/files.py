@@ -49,13 +49,18 @@ class Outputs:
         """Where the output ``name`` lives."""
         return f"{self.folder}/{name}"
 
-    def finished(self, name: str) -> bool:
-        """Whether the output was written to its end; Spark leaves the marker last."""
-        return bool(glob(self.spark, f"{self.path(name)}/_SUCCESS"))
-
-    def read(self, name: str) -> DataFrame:
-        """Load a table written earlier."""
-        return self.spark.read.parquet(self.path(name))
+    def finished(self, name: str, after: str | None = None) -> bool:
+        """Whether the output was written to its end, and not before the output ``after``, from which it is made."""
+        times = [glob(self.spark, f"{self.path(output)}/_SUCCESS").values() for output in (name, after or name)]
+        return all(times) and max(times[0]) >= max(times[1])
+
+    def read(self, name: str, schema: str | None = None) -> DataFrame:
+        """Load a table written earlier. Given a schema, one that isn't there yet is empty."""
+        if schema is None:
+            return self.spark.read.parquet(self.path(name))
+        if glob(self.spark, self.path(name)):
+            return self.spark.read.schema(schema).parquet(self.path(name))
+        return literal_table(self.spark, [], schema)
 
     def table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as read back, so that later steps don't recompute it."""
