@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brinelab.cluster import checkpoint
+from brinelab.cluster import checkpoint, measured_checkpoint
 from brinelab.operators.joins import SideTable, attach
 from brinelab.operators.ranking import greatest_per_group
 

@@ -37,6 +37,7 @@ class Surroundings:
         self.broken = skeletons.broken
         self.written, self.rings = build_graph(skeletons)
         self.graph = perceive_aromaticity(self.written) if kekule else self.written
+        self.to_heavy = ~self.graph.is_element("H")[self.graph.there]
 
     @cached_property
     def label(self) -> np.ndarray:
@@ -60,7 +61,7 @@ class Surroundings:
 
     def heavy_bonds(self, kind: int) -> np.ndarray:
         """Per atom, how many bonds of this kind it has to heavy atoms."""
-        return self.graph.count((self.graph.kind == kind) & ~self.graph.is_element("H")[self.graph.there])
+        return self.graph.count((self.graph.kind == kind) & self.to_heavy)
 
     def in_triangle(self) -> np.ndarray:
         """Per atom, whether it is a nitrogen or oxygen in a three-membered ring."""
@@ -114,7 +115,7 @@ ATOM_COLUMNS: dict[str, Source] = {
     # Sets of the neighbours' neighbours: all, those double-bonded, and those reached by a single bond and
     # then a double bond outside any ring.
     "far": (pa.int32(), lambda batch: batch.union(batch.neighbours())),
-    "far_double": (pa.int32(), lambda batch: batch.union(batch.bonded(DOUBLE))),
+    "far_double": (pa.int32(), lambda batch: batch.union(batch.bonded(DOUBLE), batch.to_heavy)),
     "conjugated": (pa.int32(), lambda batch: batch.union(batch.bonded(DOUBLE, True), batch.graph.kind == SINGLE)),
 }
 MOLECULE_COLUMNS: dict[str, Source] = {

@@ -67,7 +67,10 @@ def rotate_folds(train: DataFrame, folds: int = FOLDS, key: str = KEY) -> DataFr
 
 def summarize_folds(fold_scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """The mean and population deviation over the folds of the held-out ('val') and the training RMSE."""
-    sides = fold_scores.groupBy(*by, "split").agg(F.avg("rmse").alias("mean"), F.stddev_pop("rmse").alias("std"))
+    # Rounding removes the noise of summation order, so settings that give the same model tie exactly.
+    error = F.round("rmse", 10)
+    figures = F.round(F.avg(error), 13).alias("mean"), F.round(F.stddev_pop(error), 13).alias("std")
+    sides = fold_scores.groupBy(*by, "split").agg(*figures)
     wide = pivot(sides, by, "split", {"test": "val", "train": "train"}, ["mean", "std"])
     return wide.withColumnsRenamed({f"{name}_{figure}": f"{figure}_{name}_rmse" for name in ("val", "train") for figure in ("mean", "std")})
 
