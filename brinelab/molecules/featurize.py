@@ -44,6 +44,7 @@ DESCRIPTORS = {
     "fraction_csp3": f"zeroifnull(try_divide(count_if({rules.IS_SATURATED_CARBON}), count_if({rules.IS_CARBON})))",
     "heavy_atoms": f"int(count_if({rules.IS_HEAVY}))",
     "bertz_ct": "round(max(bertz), 9)",
+    "isotope_share": f"zeroifnull(try_divide(count(mass_number), count_if({rules.IS_HEAVY})))",
     "kekule_atoms": "int(count_if(aromatic AND NOT lower_case))",
 }
 

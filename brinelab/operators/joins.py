@@ -10,6 +10,8 @@ from brinelab.functions.numeric import quoted
 
 BROADCAST_BYTES = 32 << 20
 HOT_SHARE = 0.005
+SALTS_PER_PARTITION = 16
+MAX_SALTS = 4096
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -24,8 +26,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     if not hot_keys:
         return rows.join(table, list(on), how)
     is_hot = F.expr(f"xxhash64({', '.join(map(quoted, on))}) IN ({', '.join(map(str, hot_keys))})")
-    salts = F.when(is_hot, shuffle_width(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash("*"), salts))
+    salts = F.when(is_hot, min(SALTS_PER_PARTITION * shuffle_width(rows.sparkSession), MAX_SALTS)).otherwise(1)
+    # The partition's number parts even exact copies, and unlike a random salt is the same when a task is run again.
+    salted = rows.withColumn("_salt", F.pmod(F.hash("*", F.spark_partition_id()), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from brinelab.functions.aggregates import varies
 from brinelab.functions.numeric import all_finite
 from brinelab.operators.distributions import quantiles
-from brinelab.operators.ranking import top_k
+from brinelab.operators.joins import attach
+from brinelab.operators.ranking import number_rows, top_k
 from brinelab.operators.shaping import stack_labelled
 
 
@@ -30,3 +31,9 @@ def head_and_tail(df: DataFrame, key: str, n: int = 5) -> DataFrame:
     total = df.select(F.count("*")).scalar()
     tail = top_k(df, [F.desc(key)], n).withColumn("place", total + 1 - F.col("place"))
     return stack_labelled({"head": top_k(df, [key], n), "tail": tail}, "section")
+
+
+def slice_rows(df: DataFrame, key: str, start: int, n: int) -> DataFrame:
+    """The ``n`` rows that follow the first ``start`` by a unique key, with their ``place``, however deep they lie."""
+    wanted = number_rows(df.select(key), [key]).where(F.col("place").between(start + 1, start + n))
+    return attach(df, wanted, [key])

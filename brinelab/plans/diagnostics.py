@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from brinelab.cluster import checkpoint
 from brinelab.functions.aggregates import r2_or_exactness
 from brinelab.functions.text import category_order, recode, spread_label
-from brinelab.operators.distributions import approximate_percentiles, ecdf, shared_histogram
+from brinelab.operators.distributions import approximate_percentiles, ecdf, histogram, shared_histogram
 from brinelab.operators.joins import lookup
 from brinelab.operators.metrics import error_distribution, head_to_head, metrics_by_bins, regression_metrics, residuals_against
 from brinelab.operators.ranking import number_rows
@@ -20,7 +20,7 @@ from brinelab.operators.statistics import correlations_with, group_summary
 from brinelab.plans.inputs import usable_predictions
 from brinelab.sources.files import Outputs
 from brinelab.sources.tables import read_table
-from brinelab.study import COMPLEXITY_EDGES, EXPANDED, KEY, LEADING, SIZE_EDGES, SOLUBILITY_EDGES
+from brinelab.study import COMPLEXITY_EDGES, EXPANDED, KEY, LEADING, RESIDUAL_BINS, SIZE_EDGES, SOLUBILITY_EDGES
 
 PAIR = ["train_set", "test_set"]
 RUN = ["model", *PAIR, "split_no"]
@@ -71,16 +71,27 @@ def model_stability_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def transfer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise the RMSE over runs for every model and pair of training and test dataset."""
+    summary = group_summary(run_metrics(spark, data_dir), ["model", *PAIR], "rmse")
+    return summary.withColumnRenamed("n_values", "n_runs")
+
+
 def transfer_summary_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the network's and the forest's RMSE over runs side by side, for each training and test dataset."""
-    cells = group_summary(run_metrics(spark, data_dir), ["model", *PAIR], "rmse")
-    cells = cells.withColumnsRenamed({"rmse_mean": "mean", "rmse_std": "std", "n_values": "runs"})
+    cells = transfer_summary(spark, data_dir)
+    cells = cells.withColumnsRenamed({"rmse_mean": "mean", "rmse_std": "std", "n_runs": "runs"})
     wide = pivot(cells, PAIR, "model", {"MLP_ext": "mlp", "RF": "rf"}, ["mean", "std", "runs"])
     placed = number_rows(wide.fillna(0, ["mlp_runs", "rf_runs"]), [F.desc(name) for name in PAIR])
     label = F.concat("train_set", F.lit(" → "), "test_set").alias("label")
     return placed.select(*PAIR, label, F.col("place").cast("int"), *wide.drop(*PAIR).columns)
 
 
+def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each model's residuals on bins over its own full range, outliers included."""
+    return histogram(_log(spark, data_dir), "residual", RESIDUAL_BINS, ["model"])
+
+
 def shared_residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each model's residuals on common bins that leave out the most extreme percent."""
     return shared_histogram(_log(spark, data_dir), "residual", SHARED_BINS, ["model"])

@@ -17,7 +17,8 @@ from brinelab.study import CORE, EXPANDED, FINAL, KEY, TARGET
 
 FROZEN_SPLIT = "frozen_split"
 
-# The settings that won the network sweep, for each feature set.
+# The first, untuned network, and the settings that won the sweep for each feature set.
+BASELINE_NETWORK = NetworkSpec(FINAL, hidden=(64, 32), dropout=0.3, lr=0.001, weight_decay=0.0001, standardize=False)
 BASE_NETWORK = NetworkSpec(FINAL, hidden=(64, 32, 16, 8), dropout=0.0, lr=0.002, weight_decay=0.001)
 EXPANDED_NETWORK = NetworkSpec(EXPANDED, hidden=(256, 128), dropout=0.1, lr=0.002, weight_decay=0.00001)
 

@@ -66,6 +66,11 @@ def linear_adam_trace(spark: SparkSession, data_dir: str, out_dir: str | None =
     return literal_table(spark, steps, "step int, mse double, bias double")
 
 
+def linear_feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score a linear model on each of the four feature sets, all on the same split."""
+    return score_linear_sets(split_rows(spark, data_dir), FEATURE_SETS)
+
+
 def linear_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the six added descriptors cheaply, by refitting a linear model without each."""
     scores = score_linear_sets(split_rows(spark, data_dir), leave_one_out_sets(EXPANDED, ADDED))

@@ -7,10 +7,13 @@ from brinelab.functions.numeric import all_finite, finite
 from brinelab.operators.joins import keep_listed
 from brinelab.operators.missing import blank_cells
 from brinelab.operators.ranking import number_rows, top_k
-from brinelab.operators.rows import above_mean, head_and_tail, within_quantiles
+from brinelab.operators.rows import above_mean, head_and_tail, slice_rows, within_quantiles
+from brinelab.operators.shaping import columns_by_type
+from brinelab.operators.statistics import describe
 from brinelab.sources.tables import read_table
 
 PREVIEW_ROWS = 5
+PAGE_ROWS = 50
 TOP_TEAMS = 5
 HIGH_SCORER_GOALS = 10
 LOOKED_UP_POINTS = 28.9
@@ -22,6 +25,18 @@ def head_and_tail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return head_and_tail(players, "player_id", PREVIEW_ROWS).select("section", "place", *players.columns)
 
 
+def player_page(spark: SparkSession, data_dir: str, page: int = 2) -> DataFrame:
+    """Browse the table's text columns by position: one page of rows in key order, pages counting from 1."""
+    players = read_table(spark, data_dir, "players")
+    texts = players.select("player_id", *columns_by_type(players, numeric=False))
+    return slice_rows(texts, "player_id", (page - 1) * PAGE_ROWS, PAGE_ROWS)
+
+
+def player_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe the players' ages, goals and points by count, mean, spread, extremes and quartiles."""
+    return describe(read_table(spark, data_dir, "players").drop("player_id"))
+
+
 def blank_cell_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blank the name and age of the first rows in key order, and return the whole table."""
     players = read_table(spark, data_dir, "players").select("player_id", "player_name", "team", finite("base_age"))

@@ -9,6 +9,7 @@ from brinelab.cluster import checkpoint
 from brinelab.functions.numeric import finite
 from brinelab.molecules.featurize import VALID, describe_valid, featurize, summarize_atoms
 from brinelab.operators.missing import missing_profile
+from brinelab.operators.shaping import stack_labelled
 from brinelab.operators.statistics import describe
 from brinelab.sources.files import Outputs
 from brinelab.sources.tables import read_spread
@@ -121,6 +122,10 @@ def expanded_descriptor_export(spark: SparkSession, data_dir: str, out_dir: str
     return out.table("expanded_features", expand_features(frozen, _narrow_measurements(spark, data_dir)))
 
 
+def _wide_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_spread(spark, data_dir, "wide_compounds").select(KEY, "smiles", finite("solubility").alias(TARGET))
+
+
 def wide_dataset_preparation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Describe the wide collection's organic compounds.
 
@@ -128,9 +133,22 @@ def wide_dataset_preparation(spark: SparkSession, data_dir: str, out_dir: str |
     missing, invalid and inorganic structures to ``wide_rejects``.
     """
     out = Outputs(spark, out_dir)
-    raw = read_spread(spark, data_dir, "wide_compounds").select(KEY, "smiles", finite("solubility").alias(TARGET))
+    raw = _wide_measurements(spark, data_dir)
     described = checkpoint(featurize(raw, EXPANDED))
     organic = described.where("status = 'ok'")
     out.table("wide_rejects", described.where("status != 'ok'").select(KEY, "smiles", "status"))
     out.table("wide_final", organic.select(*raw.columns, *FINAL))
     return out.table("wide_expanded", organic.select(*raw.columns, *EXPANDED))
+
+
+def modelling_table_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Describe the organic compounds of both collections as ``descriptors.parquet``, the input of the model jobs.
+
+    Aromatic rings are recognised in either spelling. Rows share a ``structure_id`` if they are spelled alike.
+    """
+    collections = {"narrow": _narrow_measurements(spark, data_dir), "wide": _wide_measurements(spark, data_dir)}
+    ids = {KEY: F.expr(f"shiftleft({KEY}, 1) + int(dataset = 'wide')"), "structure_id": F.xxhash64(F.trim("smiles"))}
+    descriptors = [*EXPANDED, "isotope_share"]
+    described = featurize(stack_labelled(collections, "dataset").withColumns(ids), descriptors, kekule=True)
+    columns = KEY, "dataset", "structure_id", TARGET, "baseline_log_s", *descriptors
+    return Outputs(spark, out_dir).table("descriptors.parquet", described.where("status = 'ok'").select(*columns))

@@ -41,6 +41,13 @@ def best_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def best_trial_parameters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish every sweep's winning settings as the JSON lines ``sweep_parameters``, and return them as read back."""
+    winners = best_trials(read_table(spark, data_dir, "sweep_trials"), ["sweep_id"])
+    settings = winners.select("sweep_id", "n_features", "hidden", *OPTIMISER)
+    return Outputs(spark, out_dir).table("sweep_parameters", settings, file_format="json")
+
+
 def sweep_pending_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the settings of the full grid that each stopped sweep still has to run."""
     axes = {"n_features": [len(features) for features in FULL_GRID["features"]]}

@@ -21,11 +21,13 @@ CSV_DIALECT = {
 CSV_ROWS_PER_FILE = 1_000_000
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read headed CSV files; an empty field is missing. Types are inferred only without a schema."""
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, infer_types: bool = True
+) -> DataFrame:
+    """Read headed CSV files; an empty field is missing. Without a schema, types are inferred or all are text."""
     reader = spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST")
     if schema is None:
-        return reader.csv(path, inferSchema=True)
+        return reader.csv(path, inferSchema=infer_types)
     return reader.csv(path, schema=schema, enforceSchema=False)
 
 
@@ -62,10 +64,12 @@ class Outputs:
             return self.spark.read.schema(schema).parquet(self.path(name))
         return literal_table(self.spark, [], schema)
 
-    def table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write a Parquet table and return it as read back, so that later steps don't recompute it."""
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
-        return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
+    def table(
+        self, name: str, df: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
+    ) -> DataFrame:
+        """Write a table and return it as read back, so that later steps don't recompute it."""
+        df.write.mode("overwrite").partitionBy(*partition_by).save(self.path(name), file_format)
+        return self.spark.read.load(self.path(name), file_format, df.schema).select(*df.columns)
 
     def csv(self, name: str, df: DataFrame) -> None:
         """Write headed UTF-8 CSV files, in parallel. File names follow the order of a sorted table."""

@@ -19,3 +19,5 @@ LEADING = ("logp", "bertz_ct", "molwt")
 SIZE_EDGES = (0, 20, 40, 60, 80, 200)
 COMPLEXITY_EDGES = (0, 500, 1000, 1500, 2500, 6000)
 SOLUBILITY_EDGES = (-20, -10, -8, -6, -4, -2, 0, 5)
+
+RESIDUAL_BINS = 30

@@ -104,7 +104,8 @@ def test_partial_dependence_equals_scoring_every_grid_point(rows, divided):
 
 
 def test_importances_count_the_trunk(rows, divided):
-    whole = ForestSpec(divided.features, trees=6, max_depth=9, min_leaf=2).fit(rows)
+    # The trunk is grown on all rows, so its counterpart is the exact tree over all rows.
+    whole = ForestSpec(divided.features, trees=1, max_depth=9, min_leaf=2, bootstrap=False).fit(rows)
     shares = [frame(forest.importances(), "feature").importance for forest in (divided, whole)]
     assert shares[0].sum() == pytest.approx(1)
     np.testing.assert_allclose(*shares, atol=0.02)
