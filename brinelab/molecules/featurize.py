@@ -76,7 +76,9 @@ def featurize(
     molecules = summarize_atoms(df, descriptors, key, column, kekule)
     status = F.when(F.trim(column) != "", F.col("status")).otherwise("missing")
     values = {name: F.when(F.col("status").isin(*accept), F.col(name)) for name in descriptors}
-    return df.drop("status", *descriptors).join(molecules, key).withColumns({"status": status, **values})
+    # Structure strings compress so well that Spark's estimate would have it broadcast a data-sized side.
+    joined = df.drop("status", *descriptors).join(molecules.hint("merge"), key)
+    return joined.withColumns({"status": status, **values})
 
 
 def describe_valid(df: DataFrame, descriptors: Sequence[str], kekule: bool = False) -> DataFrame:

@@ -97,7 +97,7 @@ def ecdf(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     last = F.col("_before") + F.col("_reach")
     starts = F.sequence(last - F.col("count") + 1, last, F.lit(TIED_ROWS_PER_TASK))
     pieces = (
-        inside.join(bucket_spans(counts, by, F.col("count")), keys)
+        inside.join(bucket_spans(counts, by, F.col("count")).hint("shuffle_hash"), keys)
         .select(*by, "_value", "total", last.alias("_last"), F.explode(starts).alias("_first"))
         .repartition(shuffle_width(df.sparkSession), *by, "_first")
     )

@@ -73,7 +73,7 @@ def number_by_hash(df: DataFrame, hashed: Column, key: str, by: Sequence[str] =
     bucketed = with_hash_bucket(df.withColumn("_hash", hashed), "_hash")
     inside = bucketed.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy("_hash", key)))
     # The join reuses the window's partitioning, so the rows are shuffled once.
-    placed = inside.join(bucket_spans(bucketed, by), keys)
+    placed = inside.join(bucket_spans(bucketed, by).hint("shuffle_hash"), keys)
     return placed.select(*df.columns, (F.col("_before") + F.col("place")).alias("place"))
 
 

@@ -30,9 +30,9 @@ def tuned_forest(spark: SparkSession, parameters_path: str | None = None) -> For
     return ForestSpec.from_parameters(FINAL, json.loads((files(__package__) / "tuned_forest.json").read_text()))
 
 
-def complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def complete_rows(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The modelling rows whose label and eleven descriptors are all finite."""
-    return read_table(spark, data_dir, "descriptors").where(all_finite([TARGET, *EXPANDED]))
+    return read_table(spark, data_dir, "descriptors", spread).where(all_finite([TARGET, *EXPANDED]))
 
 
 def split_rows(spark: SparkSession, data_dir: str, shares: Mapping[str, float] = TRAIN_TEST) -> DataFrame:

@@ -88,7 +88,7 @@ def linear_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_transfer_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on each dataset and test on each under 25 seeds, on all test rows and on those of unseen molecules."""
-    rows = complete_rows(spark, data_dir).withColumnRenamed("dataset", "train_set")
+    rows = complete_rows(spark, data_dir, spread=True).withColumnRenamed("dataset", "train_set")
     rows = repeated_split(rows, REPEAT_SEEDS, {"test": 0.1}, by=["train_set"])
     model = LinearSpec(FINAL, unique_only=True).fit(rows, ["train_set", "seed"])
     scored = score(model, against_every_dataset(rows), ["train_set", "test_set", "seed", "structure_id"])

@@ -12,7 +12,7 @@ from brinelab.operators.experiments import score
 from brinelab.operators.explain import partial_dependence, permutation_importance
 from brinelab.plans.inputs import complete_rows
 from brinelab.sources.files import Outputs
-from brinelab.sources.tables import read_spread, read_table
+from brinelab.sources.tables import read_table
 from brinelab.study import FINAL, KEY, LEADING, TARGET
 
 
@@ -22,12 +22,12 @@ def _saved_forest(spark: SparkSession, data_dir: str) -> Forest:
 
 def saved_forest_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every modelling row with the saved forest, with residuals where there is a measurement."""
-    return score(_saved_forest(spark, data_dir), read_spread(spark, data_dir, "descriptors")).drop(TARGET)
+    return score(_saved_forest(spark, data_dir), read_table(spark, data_dir, "descriptors", spread=True)).drop(TARGET)
 
 
 def saved_forest_partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the saved forest's mean prediction over the whole table as each leading descriptor is swept."""
-    rows = read_spread(spark, data_dir, "descriptors").where(all_finite(FINAL))
+    rows = read_table(spark, data_dir, "descriptors", spread=True).where(all_finite(FINAL))
     return partial_dependence(_saved_forest(spark, data_dir), rows, LEADING)
 
 
@@ -47,10 +47,10 @@ def structure_screening(spark: SparkSession, data_dir: str, out_dir: str | None
 def saved_network_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every modelling row with each saved network and its own scaler."""
     networks = Networks(read_table(spark, data_dir, "saved_networks"))
-    return networks.predict(read_spread(spark, data_dir, "descriptors"), [KEY]).select("model", KEY, "prediction")
+    return networks.predict(read_table(spark, data_dir, "descriptors", spread=True), [KEY]).select("model", KEY, "prediction")
 
 
 def saved_network_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure over all complete rows how much the saved expanded network relies on each descriptor."""
     network = Networks(read_table(spark, data_dir, "saved_networks")).named("MLP_ext")
-    return permutation_importance(network, complete_rows(spark, data_dir))
+    return permutation_importance(network, complete_rows(spark, data_dir, spread=True))

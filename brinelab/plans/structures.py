@@ -12,14 +12,14 @@ from brinelab.operators.missing import missing_profile
 from brinelab.operators.shaping import stack_labelled
 from brinelab.operators.statistics import describe
 from brinelab.sources.files import Outputs
-from brinelab.sources.tables import read_spread
+from brinelab.sources.tables import read_table
 from brinelab.study import ADDED, CORE, EARLY, EXPANDED, FINAL, KEY, TARGET
 
 CORE_FEATURES = "core_features"
 
 
 def _wide_structures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_spread(spark, data_dir, "wide_compounds").select(KEY, "smiles")
+    return read_table(spark, data_dir, "wide_compounds", spread=True).select(KEY, "smiles")
 
 
 def _wide_descriptors(spark: SparkSession, data_dir: str, descriptors: Sequence[str]) -> DataFrame:
@@ -80,7 +80,7 @@ def kekule_aromaticity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _narrow_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_spread(spark, data_dir, "narrow_compounds").withColumnRenamed("measured_log_s", TARGET)
+    raw = read_table(spark, data_dir, "narrow_compounds", spread=True).withColumnRenamed("measured_log_s", TARGET)
     return raw.select(KEY, "compound_name", "smiles", finite(TARGET), finite("baseline_log_s"))
 
 
@@ -123,7 +123,7 @@ def expanded_descriptor_export(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def _wide_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_spread(spark, data_dir, "wide_compounds").select(KEY, "smiles", finite("solubility").alias(TARGET))
+    return read_table(spark, data_dir, "wide_compounds", spread=True).select(KEY, "smiles", finite("solubility").alias(TARGET))
 
 
 def wide_dataset_preparation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -35,17 +35,15 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table, which may be a single file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table for CPU-heavy work. If too few files would leave cores idle, deal it out by ``row_id``."""
-    table = read_table(spark, data_dir, name)
-    if len(table.inputFiles()) >= cores(spark):
-        return table
-    return table.repartition(max(cores(spark), table.rdd.getNumPartitions()), "row_id")
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one input table, which may be a single file or a folder of files.
+
+    ``spread`` is for CPU-heavy work: a table of too few files to occupy all cores is dealt out by its first column.
+    """
+    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    if spread and len(table.inputFiles()) < cores(spark):
+        return table.repartition(max(cores(spark), table.rdd.getNumPartitions()), table.columns[0])
+    return table
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
