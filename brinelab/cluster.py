@@ -5,6 +5,9 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+# Beyond this many tasks in a stage, scheduling them costs more than balancing them gains.
+MAX_TASKS = 100_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""

@@ -1,0 +1,99 @@
+"""The tasks that a forest runs on one cell: Arrow tables in, Arrow tables out.
+
+A task gets the cell's trees a few at a time, as *groves* of tree numbers and ``Trees``, and the *probes*:
+the rows that the trunk routed to the cell.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from brinelab.models.base import to_matrix
+from brinelab.models.growth import Limits, grow
+from brinelab.models.subtrees import LEAF, Trees, gains_by_feature, pruned_estimates, sum_over_trees, swept_totals
+
+TREES_PER_GROVE = 25
+# Shares of a prediction on this grid add up exactly in any order, so equal rows get equal predictions.
+SHARE_GRID = 2.0**-46
+
+GAINS = pa.schema({"tree": pa.int64(), "gains": pa.list_(pa.float64())})
+SWEEP_TOTALS = pa.schema({"swept": pa.int32(), "step": pa.int32(), "total": pa.float64(), "terms": pa.int64()})
+
+Groves = Iterable[tuple[np.ndarray, Trees]]
+
+
+def grow_bundle(
+    features: Sequence[str], bundles: Sequence[np.ndarray], limits: Limits, bootstrap: bool, seed: int, points: pa.Table
+) -> Groves:
+    """Grow one bundle's trees below a cell. Each tree has its own seed, whichever task grows it."""
+    points = points.sort_by("_order")
+    cell, bundle = points["_cell"][0].as_py(), bundles[points["_bundle"][0].as_py()]
+    x, y, weight = to_matrix(points, features), points["_label"].to_numpy(), points["_weight"].to_numpy()
+    below_trunk = limits._replace(max_depth=limits.max_depth - (cell.bit_length() - 1))
+
+    def draw(tree: int) -> np.ndarray:
+        return np.random.default_rng([seed, cell, tree]).multinomial(weight.sum(), weight / weight.sum())
+
+    for numbers in np.split(bundle, range(TREES_PER_GROVE, len(bundle), TREES_PER_GROVE)):
+        yield numbers, grow(x, y, np.stack([draw(tree) if bootstrap else weight for tree in numbers]), below_trunk)
+
+
+def unpack_trees(features: Sequence[str], stored: pa.Table) -> Groves:
+    """Turn stored rows of ``nodes``, root first and with children by position, into arrays."""
+    lists = stored["nodes"].combine_chunks()
+    nodes, lengths = pa.Table.from_struct_array(lists.flatten()), lists.value_lengths().to_numpy()
+    roots, leaf = lengths.cumsum() - lengths, nodes["feature"].is_null().to_numpy()
+    feature = pc.index_in(nodes["feature"], pa.array(features)).fill_null(LEAF).to_numpy().astype(int)
+    if (feature[~leaf] == LEAF).any():
+        raise ValueError(f"A stored tree splits on a feature other than {', '.join(features)}.")
+    children = to_matrix(nodes, ["low", "high"]) + np.repeat(roots, lengths)[:, None]
+    children = np.where(leaf[:, None], np.arange(len(nodes))[:, None], children).astype(int)
+    threshold, estimate, unknown = nodes["threshold"].to_numpy(), nodes["estimate"].to_numpy(), np.zeros(len(nodes))
+    yield np.arange(len(roots)), Trees(roots, children, feature, threshold, estimate, size=unknown, gain=unknown)
+
+
+def score(
+    features: Sequence[str],
+    carried: Sequence[str],
+    outputs: Sequence[str],
+    tree_counts: Sequence[int],
+    prunings: Sequence[tuple[float, int]],
+    groves: Groves,
+    probes: pa.Table,
+) -> pa.Table:
+    """The ``carried`` columns, and these trees' share of the prediction by each tree count and pruning."""
+    x = to_matrix(probes, features)
+    sums, unscored = np.zeros((len(tree_counts), len(x), len(prunings))), np.ones(len(x), bool)
+    for numbers, trees in groves:
+        unscored = ~np.isfinite(x).all(axis=1)
+        values = np.column_stack([pruned_estimates(trees, *pruning) for pruning in prunings])
+        for total, (lower, upper) in zip(sums, pairwise([0, *tree_counts])):
+            if len(roots := trees.roots[(lower <= numbers) & (numbers < upper)]):
+                total += sum_over_trees(trees._replace(roots=roots), x, values)
+    shares = np.rint(sums.cumsum(axis=0) / np.maximum(tree_counts, 1)[:, None, None] / SHARE_GRID) * SHARE_GRID
+    columns = [pa.array(column, mask=unscored) for per_count in shares for column in per_count.T]
+    return pa.table([*probes.select(carried).columns, *columns], names=[*carried, *outputs])
+
+
+def sweep(features: Sequence[str], grids: Mapping[int, np.ndarray], groves: Groves, probes: pa.Table) -> pa.Table:
+    """Per swept feature and step within the cell, the total of the trees' estimates and the number of its terms."""
+    x, (swept, above, up_to) = to_matrix(probes, features), to_matrix(probes, ["_swept", "_above", "_up_to"]).T
+    records = []
+    for numbers, trees in groves:
+        for column, grid in grids.items():
+            if len(rows := np.flatnonzero(swept == column)):
+                first, last = np.searchsorted(grid, [above[rows[0]], up_to[rows[0]]], "right")
+                for step, total in enumerate(swept_totals(trees, x[rows], column, grid[first:last]), first + 1):
+                    records.append({"swept": column, "step": step, "total": total, "terms": len(rows) * len(numbers)})
+    return pa.Table.from_pylist(records, SWEEP_TOTALS)
+
+
+def gains(n_features: int, groves: Groves) -> pa.Table:
+    """Per tree, the squared error that its splits on each feature remove within the cell."""
+    records = []
+    for numbers, trees in groves:
+        records += [{"tree": tree, "gains": row} for tree, row in zip(numbers, gains_by_feature(trees, n_features))]
+    return pa.Table.from_pylist(records, GAINS)

@@ -1,51 +1,54 @@
 """Bootstrap regression forests (Breiman 2001) whose trees never have to fit on one machine.
 
-A deep forest is many times larger than its training data, so it is not kept. A fitted forest is its trunk
-and the training points of each cell; like a DataFrame it is a recipe. Rows to be scored are shuffled to
-their cell, where a task grows the cell's trees from their seeds, uses them and lets them go.
+A deep forest is many times larger than its training data, so it is not kept, as MLlib's would be. A fitted
+forest is its trunk and the training points of each cell; like a DataFrame, it is a recipe. Rows to be scored
+are shuffled to their cell, where a task grows the cell's trees from their seeds, uses them and lets them go.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise, product
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from brinelab.cluster import cores, shuffle_width
+from brinelab.cluster import MAX_TASKS, cores, shuffle_width
 from brinelab.functions.text import name_at
-from brinelab.models import subtrees
-from brinelab.models.base import Spec, to_matrix, without_test
-from brinelab.models.subtrees import Trees
+from brinelab.models import cells
+from brinelab.models.base import Spec, without_test
+from brinelab.models.growth import Limits
 from brinelab.models.trunk import Trunk, grow_trunk
 from brinelab.operators.joins import SideTable
-from brinelab.operators.shaping import stack
-from brinelab.operators.splits import repeat_rows
+from brinelab.operators.shaping import repeat_rows, stack
+from brinelab.study import SEED
 
 # Rows with equal features are merged into at most this many weighted points.
 POINTS_PER_VECTOR = 1024
-PROBE_ROWS = 1 << 20
-TREES_AT_ONCE = 25
+PROBE_ROWS = 1 << 21
 BUNDLES = 8
 BROADCAST_NODES = 1 << 20
 
 # The names under which parameter files hold a forest's settings.
-PARAMETER_NAMES = {"max_depth": "max_depth", "min_samples_leaf": "min_leaf", "min_samples_split": "min_split", "n_estimators": "trees"}
+PARAMETER_NAMES = {
+    "max_depth": "max_depth",
+    "min_samples_leaf": "min_leaf",
+    "min_samples_split": "min_split",
+    "n_estimators": "trees",
+}
 
-Groves = Iterable[tuple[np.ndarray, Trees]]
-Task = Callable[[Groves, pa.Table], pa.Table]
+Task = Callable[[cells.Groves, pa.Table], pa.Table]
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A forest per group. ``open`` turns the ``parts`` of one cell and bundle of trees into numbered trees.
+    """A forest per group. ``open`` turns the ``parts`` of one cell and one bundle of its trees into groves.
 
     Bundles let several tasks share a cell when there are too few cells to occupy the cluster.
     """
@@ -55,10 +58,9 @@ class Forest:
     n_trees: int
     trunk: Trunk
     parts: DataFrame
-    open: Callable[[pa.Table], Groves]
+    open: Callable[[pa.Table], cells.Groves]
     n_cells: int
     n_bundles: int
-    broadcast: Broadcast | None = None
 
     def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, which must identify a row, and the trees' mean estimate as ``prediction``."""
@@ -66,86 +68,98 @@ class Forest:
         return scored.select(*keep, F.col("predictions")[0].alias("prediction"))
 
     def predict_reduced(
-        self, rows: DataFrame, keep: Sequence[str], tree_counts: Sequence[int], limits: Sequence[tuple[float, int]]
+        self, rows: DataFrame, keep: Sequence[str], tree_counts: Sequence[int], prunings: Sequence[tuple[float, int]]
     ) -> DataFrame:
         """The array ``predictions``, by each of the rising tree counts and then each (max_depth, min_split).
 
         A smaller forest is the first trees of this one, and a tighter limit only prunes them.
         """
-        variants = list(product(tree_counts, limits))
-        names = [f"_variant_{index}" for index in range(len(variants))]
-        depths = sorted({depth for depth, _ in limits if depth < len(self.trunk.levels)})
-        routed = self.trunk.route(rows.select(*dict.fromkeys([*keep, *self.by, *self.features])), depths)
-        carried = [*keep, *(f"_stop_{depth}" for depth in depths)]
-        schema = StructType([*routed.select(*carried).schema, *(StructField(name, DoubleType()) for name in names)])
-        task = partial(_score, self.features, carried, names, tree_counts, limits)
+        depths = {f"_variant_{number}": depth for number, (_, (depth, _)) in enumerate(product(tree_counts, prunings))}
+        stops = sorted({depth for depth, _ in prunings if depth < len(self.trunk.levels)})
+        routed = self.trunk.route(rows.select(*dict.fromkeys([*keep, *self.by, *self.features])), stops)
+        carried = [*keep, *(f"_stop_{depth}" for depth in stops)]
+        schema = StructType([*routed.select(*carried).schema, *(StructField(name, DoubleType()) for name in depths)])
+        task = partial(cells.score, self.features, carried, list(depths), tree_counts, prunings)
         scored = self._visit(routed, task, schema)
         if self.n_bundles > 1:
-            scored = scored.groupBy(*carried).agg(*(F.expr(f"sum({name}) AS {name}") for name in names))
-        values = [f"coalesce(_stop_{depth}, {name})" if depth in depths else name for name, (_, (depth, _)) in zip(names, variants)]
+            scored = scored.groupBy(*carried).agg(*(F.expr(f"sum({name}) AS {name}") for name in depths))
+        values = (f"coalesce(_stop_{depth}, {name})" if depth in stops else name for name, depth in depths.items())
         return scored.select(*keep, F.expr(f"array({', '.join(values)}) AS predictions"))
 
     def swept_means(self, rows: DataFrame, grids: Mapping[str, Sequence[float]]) -> DataFrame:
         """Per ``feature`` and ``step`` of its rising grid, the rows' ``mean_prediction`` with the feature set to it."""
         numbered = {self.features.index(name): np.array(grid, float) for name, grid in grids.items()}
         routed = self.trunk.route_swept(repeat_rows(rows.select(*self.by, *self.features), "_swept", numbered))
-        totals = self._visit(routed, partial(_sweep, self.features, numbered), "swept int, step int, total double, terms long")
-        groups = totals.groupBy(name_at(self.features, "swept").alias("feature"), "step")
-        return groups.agg((F.sum("total") / F.sum("terms")).alias("mean_prediction"))
+        task = partial(cells.sweep, self.features, numbered)
+        totals = self._visit(routed, task, from_arrow_schema(cells.SWEEP_TOTALS))
+        points = totals.groupBy(name_at(self.features, "swept").alias("feature"), "step")
+        return points.agg((F.sum("total") / F.sum("terms")).alias("mean_prediction"))
 
     def importances(self) -> DataFrame:
         """Per ``feature``, its splits' share of a tree's reduction in squared error, averaged over the trees."""
         n_features, open_part = len(self.features), self.open
-
-        def gains(part: pa.Table) -> pa.Table:
-            numbers, rows = zip(*((numbers, subtrees.gains_by_feature(trees, n_features)) for numbers, trees in open_part(part)))
-            return pa.table({"tree": np.concatenate(numbers), "gains": np.concatenate(rows).tolist()})
-
-        cells = self._units(self.parts.withColumn("_slice", F.lit(0))).applyInArrow(gains, "tree long, gains array<double>")
-        per_tree = cells.select("tree", F.posexplode("gains").alias("_feature", "_gain"))
+        units = self._units(self.parts.withColumn("_slice", F.lit(0)))
+        schema = from_arrow_schema(cells.GAINS)
+        below = units.applyInArrow(lambda part: cells.gains(n_features, open_part(part)), schema)
+        gains = below.select("tree", F.posexplode("gains").alias("_feature", "_gain"))
         if self.trunk.levels:
-            shared = stack(level.df for level in self.trunk.levels).groupBy("_feature").agg(F.sum("_gain").alias("_gain"))
-            per_tree = per_tree.unionByName(repeat_rows(shared, "tree", range(self.n_trees)))
-        totals = per_tree.groupBy("tree", "_feature").agg(F.sum("_gain").alias("gain"))
+            splits = stack(level.df for level in self.trunk.levels)
+            shared = splits.groupBy("_feature").agg(F.sum("_gain").alias("_gain"))
+            gains = gains.unionByName(repeat_rows(shared, "tree", range(self.n_trees)))
+        totals = gains.groupBy("tree", "_feature").agg(F.sum("_gain").alias("gain"))
         shares = totals.withColumn("share", F.try_divide("gain", F.sum("gain").over(Window.partitionBy("tree"))))
         importance = F.coalesce(F.avg("share"), F.lit(1 / n_features))
         return shares.groupBy(name_at(self.features, "_feature").alias("feature")).agg(importance.alias("importance"))
 
-    def _visit(self, routed: DataFrame, task: Task, schema: StructType | str) -> DataFrame:
-        """Run ``task`` on every bundle of every cell's trees, with the rows routed there in slices of bounded size."""
-        open_part, broadcast = self.open, self.broadcast
-        if broadcast:
-
-            def beside_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                groves = list(open_part(broadcast.value))
-                for batch in batches:
-                    yield from task(groves, pa.table(batch)).to_batches()
-
-            return routed.mapInArrow(beside_rows, schema)
-
-        def in_cell(part: pa.Table, probes: pa.Table) -> pa.Table:
-            return task(open_part(part) if len(part) and len(probes) else [], probes)
-
-        needed = F.ceil(F.count("*") / PROBE_ROWS).cast("int").alias("_slices")
-        if keys := [*self.by, "_cell"] if self.trunk.levels else self.by:
+    def _visit(self, routed: DataFrame, task: Task, schema: StructType) -> DataFrame:
+        """Run ``task`` on each bundle of each cell's trees, with the rows routed there cut into bounded slices."""
+        needed = F.greatest(F.ceil(F.count("*") / PROBE_ROWS), F.lit(1)).cast("int").alias("_slices")
+        keys = [*self.by, "_cell"] if self.trunk.levels else self.by
+        if keys:
             probes, parts = map(SideTable(routed.groupBy(*keys).agg(needed), keys).join_to, (routed, self.parts))
         else:
-            slices = F.lit(max(routed.agg(needed).first()[0], 1))
+            slices = F.lit(routed.agg(needed).first()[0])
             probes, parts = routed.withColumn("_slices", slices), self.parts.withColumn("_slices", slices)
-        probes = probes.withColumn("_slice", F.pmod(F.hash("*"), "_slices"))
+        probes = probes.withColumn("_slice", F.pmod(F.hash("*", F.spark_partition_id()), "_slices"))
         parts = parts.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
-        pairs = self._units(parts).cogroup(self._units(repeat_rows(probes, "_bundle", range(self.n_bundles))))
-        return pairs.applyInArrow(in_cell, schema)
+        open_part = self.open
+
+        def in_cell(part: pa.Table, rows: pa.Table) -> pa.Table:
+            return task(open_part(part) if len(part) and len(rows) else [], rows)
+
+        units = self._units(parts).cogroup(self._units(repeat_rows(probes, "_bundle", range(self.n_bundles))))
+        return units.applyInArrow(in_cell, schema)
 
     def _units(self, rows: DataFrame) -> GroupedData:
         """Group rows into units of work, placed so that a cell's bundles never share a task."""
         spark, unit = rows.sparkSession, [*self.by, "_cell", "_slice"]
-        lanes = max(self.n_cells, shuffle_width(spark)) if self.n_bundles == 1 else math.ceil(cores(spark) / self.n_bundles)
-        placed = rows.drop("_slices").withColumn("_task", F.pmod(F.hash(*unit), lanes) * self.n_bundles + F.col("_bundle"))
+        if self.n_bundles > 1:
+            lanes = math.ceil(cores(spark) / self.n_bundles)
+        else:
+            lanes = min(max(self.n_cells, shuffle_width(spark)), MAX_TASKS)
+        task = F.pmod(F.hash(*unit), lanes) * self.n_bundles + F.col("_bundle")
+        placed = rows.drop("_slices").withColumn("_task", task)
         # Renaming gives the columns new identities, without which two sides from one table can't be cogrouped.
         return placed.toDF(*placed.columns).repartitionById(lanes * self.n_bundles, "_task").groupBy("_task", *unit)
 
 
+@dataclass(frozen=True)
+class BroadcastForest(Forest):
+    """A stored forest small enough to travel to the rows, which then need no shuffle."""
+
+    stored: Broadcast
+
+    def _visit(self, routed: DataFrame, task: Task, schema: StructType) -> DataFrame:
+        open_part, stored = self.open, self.stored
+
+        def beside_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            groves = list(open_part(stored.value))
+            for batch in batches:
+                yield from task(groves, pa.table(batch)).to_batches()
+
+        return routed.mapInArrow(beside_rows, schema)
+
+
 @dataclass(frozen=True)
 class ForestSpec(Spec):
     """A forest that weighs every feature at every split. Up to ``cell_rows`` rows, its trees share no split."""
@@ -155,7 +169,7 @@ class ForestSpec(Spec):
     min_split: int = 2
     min_leaf: int = 1
     bootstrap: bool = True
-    seed: int = 42
+    seed: int = SEED
     cell_rows: int = 1 << 16
 
     @classmethod
@@ -169,17 +183,18 @@ class ForestSpec(Spec):
 
     def fit(self, rows: DataFrame, by: Sequence[str] = ()) -> Forest:
         # No split can part equal rows, so a much-repeated compound is merged here or it would crowd its cell.
+        shuffled = F.xxhash64(self.key)
         points = (
             without_test(rows)
-            .groupBy(*by, *self.features, F.pmod(F.xxhash64(self.key), POINTS_PER_VECTOR).alias("_slot"))
-            .agg(F.count("*").alias("_weight"), F.avg(self.target).alias("_label"), F.min(F.xxhash64(self.key)).alias("_order"))
+            .groupBy(*by, *self.features, F.pmod(shuffled, POINTS_PER_VECTOR).alias("_slot"))
+            .agg(F.count("*").alias("_weight"), F.avg(self.target).alias("_label"), F.min(shuffled).alias("_order"))
             .drop("_slot")
         )
-        depth = math.inf if self.max_depth is None else self.max_depth
-        trunk, points, n_cells = grow_trunk(points, self.features, by, self.cell_rows, depth, self.min_leaf)
+        limits = Limits(math.inf if self.max_depth is None else self.max_depth, self.min_split, self.min_leaf)
+        trunk, points, n_cells = grow_trunk(points, self.features, by, self.cell_rows, limits)
         n_bundles = min(BUNDLES, self.trees) if n_cells < BUNDLES * cores(rows.sparkSession) else 1
-        numbers = [np.arange(bundle, self.trees, n_bundles) for bundle in range(n_bundles)]
-        grow = partial(_grow, self.features, self.seed, numbers, self.bootstrap, (depth, self.min_split, self.min_leaf))
+        bundles = [np.arange(first, self.trees, n_bundles) for first in range(n_bundles)]
+        grow = partial(cells.grow_bundle, self.features, bundles, limits, self.bootstrap, self.seed)
         parts = repeat_rows(points, "_bundle", range(n_bundles))
         return Forest(self.features, by, self.trees, trunk, parts, grow, n_cells, n_bundles)
 
@@ -187,66 +202,11 @@ class ForestSpec(Spec):
 def load_forest(trees: DataFrame, features: Sequence[str]) -> Forest:
     """A forest stored as one row of ``nodes`` per ``tree_id``. It is broadcast only if it proves small."""
     n_trees, n_nodes = trees.selectExpr("count(*)", "nvl(sum(size(nodes)), 0)").first()
-    n_bundles = max(1, math.ceil(n_nodes / BROADCAST_NODES))
+    if not n_trees:
+        raise ValueError("The stored forest has no trees.")
+    n_bundles = math.ceil(n_nodes / BROADCAST_NODES)
     parts = trees.selectExpr("nodes", "1L AS _cell", f"pmod(hash(tree_id), {n_bundles}) AS _bundle")
-    broadcast = trees.sparkSession.sparkContext.broadcast(trees.select("nodes").toArrow()) if n_bundles == 1 else None
-    return Forest(features, (), n_trees, Trunk(features), parts, partial(_unpack, features), 1, n_bundles, broadcast)
-
-
-def _grow(features, seed, bundles, bootstrap, limits, part: pa.Table) -> Groves:
-    """Grow one bundle's trees over a cell's points. Each tree has its own seed, whichever task grows it."""
-    part = part.sort_by("_order")
-    cell = part["_cell"][0].as_py()
-    x, y, weight = to_matrix(part, features), part["_label"].to_numpy(), part["_weight"].to_numpy()
-
-    def sample(tree: int) -> np.ndarray:
-        return np.random.default_rng([seed, cell, tree]).multinomial(weight.sum(), weight / weight.sum()) if bootstrap else weight
-
-    bundle = bundles[part["_bundle"][0].as_py()]
-    for numbers in np.split(bundle, range(TREES_AT_ONCE, len(bundle), TREES_AT_ONCE)):
-        yield numbers, subtrees.grow(x, y, np.stack([sample(tree) for tree in numbers]), *limits)
-
-
-def _unpack(features, part: pa.Table) -> Groves:
-    """Turn stored rows of ``nodes``, root first with children by position, into arrays."""
-    lists = part["nodes"].combine_chunks()
-    nodes, lengths = pa.table(pa.RecordBatch.from_struct_array(lists.flatten())), lists.value_lengths().to_numpy()
-    roots, leaf = lengths.cumsum() - lengths, nodes["feature"].is_null().to_numpy()
-    feature = pc.index_in(nodes["feature"], pa.array(features)).fill_null(subtrees.LEAF).to_numpy().astype(int)
-    if (feature[~leaf] == subtrees.LEAF).any():
-        raise ValueError(f"A stored tree splits on a feature other than {', '.join(features)}.")
-    children = to_matrix(nodes, ["low", "high"]) + np.repeat(roots, lengths)[:, None]
-    children = np.where(leaf[:, None], np.arange(len(nodes))[:, None], children).astype(int)
-    threshold, estimate, unknown = nodes["threshold"].to_numpy(), nodes["estimate"].to_numpy(), np.zeros(len(nodes))
-    yield np.zeros(len(roots), int), Trees(roots, children, feature, threshold, estimate, unknown, unknown)
-
-
-def _score(features, carried, names, tree_counts, limits, groves: Groves, probes: pa.Table) -> pa.Table:
-    """These trees' share of each variant's prediction."""
-    x = to_matrix(probes, features)
-    sums, unscored = np.zeros((len(tree_counts), len(x), len(limits))), np.ones(len(x), bool)
-    for numbers, trees in groves:
-        values = np.stack([subtrees.pruned_estimates(trees, *limit) for limit in limits], axis=1)
-        for total, (lower, upper) in zip(sums, pairwise([0, *tree_counts])):
-            if len(roots := trees.roots[(lower <= numbers) & (numbers < upper)]):
-                total += subtrees.sum_over_trees(trees._replace(roots=roots), x, values)
-                unscored = ~np.isfinite(x).all(axis=1)
-    shares = sums.cumsum(axis=0) / np.maximum(tree_counts, 1)[:, None, None]
-    # On this grid the bundles' shares add up exactly in any order, so equal rows get equal predictions.
-    shares = np.rint(shares * 2.0**46) / 2.0**46
-    columns = [pa.array(column, mask=unscored) for block in shares for column in block.T]
-    return pa.table([*probes.select(carried).columns, *columns], names=[*carried, *names])
-
-
-def _sweep(features, grids, groves: Groves, probes: pa.Table) -> pa.Table:
-    """Per swept feature and step, the total of these trees' estimates over the rows, and how many there are."""
-    x, (swept, above, up_to) = to_matrix(probes, features), to_matrix(probes, ["_swept", "_above", "_up_to"]).T
-    records = []
-    for numbers, trees in groves:
-        for column, grid in grids.items():
-            if len(rows := np.flatnonzero(swept == column)):
-                first, last = np.searchsorted(grid, [above[rows[0]], up_to[rows[0]]], "right")
-                for step, total in enumerate(subtrees.swept_totals(trees, x[rows], column, grid[first:last]), first + 1):
-                    records.append({"swept": column, "step": step, "total": total, "terms": len(rows) * len(numbers)})
-    fields = {"swept": pa.int32(), "step": pa.int32(), "total": pa.float64(), "terms": pa.int64()}
-    return pa.Table.from_pylist(records, pa.schema(fields))
+    fields = features, (), n_trees, Trunk(features), parts, partial(cells.unpack_trees, features), 1, n_bundles
+    if n_bundles > 1:
+        return Forest(*fields)
+    return BroadcastForest(*fields, trees.sparkSession.sparkContext.broadcast(trees.select("nodes").toArrow()))

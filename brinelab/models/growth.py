@@ -1,0 +1,152 @@
+"""How one task grows exact squared-error trees over the bounded rows of a cell.
+
+Trees grow a level at a time, so that one array operation serves all open nodes. A *sample* is a row that a
+tree's bootstrap drew at least once. Samples are sorted by every feature once and keep that order.
+"""
+
+from typing import NamedTuple
+
+import numpy as np
+
+from brinelab.models.subtrees import LEAF, Trees, concatenate
+
+# Small trees are grown together, up to the size at which the working arrays leave a core's cache.
+VALUES_AT_ONCE = 1 << 16
+LABEL_STEPS = 2**32
+TIE_ORDERS = 251
+
+
+class Limits(NamedTuple):
+    """When a tree stops: its depth, the samples it takes to split a node, and the samples in a leaf."""
+
+    max_depth: float
+    min_split: int
+    min_leaf: int
+
+
+class Samples(NamedTuple):
+    """Per sample: its row, its rank by each feature, how often it was drawn, and that times its label."""
+
+    row: np.ndarray
+    ranks: np.ndarray
+    weight: np.ndarray
+    score: np.ndarray
+
+
+def grow(x: np.ndarray, y: np.ndarray, draws: np.ndarray, limits: Limits) -> Trees:
+    """One tree for each row of ``draws``, which says how often its bootstrap drew each row of ``x``."""
+    ranks = np.stack([np.unique(column, return_inverse=True)[1] for column in x.T]).astype(np.int32)
+    ascending = np.argsort(ranks, axis=1, kind="stable")
+    # Labels on a fine grid add up exactly, so features that part a node alike tie exactly.
+    unit = (np.ptp(y) or 1) / LABEL_STEPS
+    steps = np.rint((y - np.median(y)) / unit)
+
+    parts, at_once = [], max(1, VALUES_AT_ONCE // x.size)
+    for counts in np.split(draws, range(at_once, len(draws), at_once)):
+        drawn = counts > 0
+        row, weight = np.nonzero(drawn)[1], counts[drawn].astype(float)
+        number = np.where(drawn, drawn.cumsum().reshape(drawn.shape) - 1, -1)[:, ascending].transpose(1, 0, 2)
+        order = number[number >= 0].reshape(len(ranks), -1)
+        samples = Samples(row, ranks.take(row, axis=1), weight, weight * steps[row])
+        parts.append(_grow_levels(x, y, samples, order, drawn.sum(axis=1), limits))
+    trees = concatenate(parts)
+    return trees._replace(gain=trees.gain * unit**2)
+
+
+def _grow_levels(
+    x: np.ndarray, y: np.ndarray, samples: Samples, order: np.ndarray, sizes: np.ndarray, limits: Limits
+) -> Trees:
+    """Each row of ``order`` lists a level's samples node by node, sorted within a node by one feature."""
+    members = order[0]
+    level = _new_leaves(0, sizes, y[samples.row[members]], samples.weight[members])
+    levels, n_nodes = [level._replace(roots=np.arange(len(sizes)))], len(sizes)
+    while len(levels) <= limits.max_depth:
+        labels, starts = y[samples.row[members]], sizes.cumsum() - sizes
+        impure = np.minimum.reduceat(labels, starts) < np.maximum.reduceat(labels, starts)
+        is_open = impure & (sizes >= max(limits.min_split, 2 * limits.min_leaf))
+        if not is_open.any():
+            break
+        order = _regroup(order, members, sizes, is_open, len(samples.row), paired=len(levels) > 1)
+        sizes = sizes[is_open]
+        feature, n_low, gain, members = _best_cuts(samples, order, sizes, limits.min_leaf)
+        if not (found := n_low > 0).any():
+            break
+
+        nodes, feature, cut = np.flatnonzero(is_open)[found], feature[found], (sizes.cumsum() - sizes + n_low)[found]
+        below, above = x[samples.row[members[[cut - 1, cut]]], feature]
+        middle = below / 2 + above / 2
+        level.feature[nodes], level.gain[nodes] = feature, gain[found]
+        level.threshold[nodes] = np.where(middle < above, middle, below)
+        level.children[nodes] = n_nodes + np.arange(2 * len(nodes)).reshape(2, -1).T
+
+        # The next level holds all low children, then all high ones.
+        lengths = np.column_stack([n_low, sizes - n_low])
+        goes = np.repeat(np.outer(found, [1, 2]), lengths.ravel())
+        members, sizes = np.append(members.compress(goes == 1), members.compress(goes == 2)), lengths[found].T.ravel()
+        level = _new_leaves(n_nodes, sizes, y[samples.row[members]], samples.weight[members])
+        levels.append(level)
+        n_nodes += len(sizes)
+    return Trees(*map(np.concatenate, zip(*levels)))
+
+
+def _new_leaves(first: int, sizes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> Trees:
+    """A level of leaves, numbered from ``first``, over consecutive runs of samples."""
+    numbers, starts = first + np.arange(len(sizes)), sizes.cumsum() - sizes
+    return Trees(
+        roots=numbers[:0],
+        children=np.column_stack([numbers, numbers]),
+        feature=np.full(len(sizes), LEAF),
+        threshold=np.zeros(len(sizes)),
+        estimate=np.add.reduceat(weights * labels, starts) / np.add.reduceat(weights, starts),
+        size=sizes,
+        gain=np.zeros(len(sizes)),
+    )
+
+
+def _regroup(
+    order: np.ndarray, members: np.ndarray, sizes: np.ndarray, is_open: np.ndarray, n_samples: int, paired: bool
+) -> np.ndarray:
+    """Narrow the parents' ``order`` to the open nodes, low children first, without sorting again."""
+    half = 1 + (paired & (np.arange(len(sizes)) >= len(sizes) // 2))
+    goes = np.zeros(n_samples, np.int8)
+    goes[members] = np.repeat((half * is_open).astype(np.int8), sizes)
+    goes = goes.take(order).ravel()
+    return np.hstack([order.compress(goes == wanted).reshape(len(order), -1) for wanted in (1, 2)])
+
+
+def _best_cuts(samples: Samples, order: np.ndarray, sizes: np.ndarray, min_leaf: int) -> tuple[np.ndarray, ...]:
+    """Per node, the best cut's feature, samples below it (0 if there is none) and gain; and the samples so sorted."""
+    starts, node = sizes.cumsum() - sizes, np.repeat(np.arange(len(sizes)), sizes)
+
+    def either_side(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The nodes' totals, and for a cut after each position, the sums below and above it."""
+        low = values.take(order)
+        totals = np.add.reduceat(low[0], starts)
+        low[:, starts[1:]] -= totals[:-1]
+        return totals, low.cumsum(axis=1, out=low), totals[node] - low
+
+    # The squared error falls as score² / weight, summed over both sides, rises. Adding 1 frees 0 for "no cut".
+    (weight, low_weight, high_weight), (score, merit, high) = either_side(samples.weight), either_side(samples.score)
+    high_weight[:, starts - 1] = 1
+    merit *= merit
+    merit /= low_weight
+    high *= high
+    high /= high_weight
+    merit += high
+    merit += 1
+
+    n_low = np.arange(len(node)) + 1 - starts[node]
+    allowed = np.zeros(order.shape, bool)
+    for flags, ranks, sorted_samples in zip(allowed, samples.ranks, order):
+        values = ranks.take(sorted_samples)
+        np.not_equal(values[:-1], values[1:], out=flags[:-1])
+    merit *= allowed & ((n_low >= min_leaf) & (sizes[node] - n_low >= min_leaf))
+
+    # Equally good features are ordered by chance, seeded by the node's own contents.
+    per_feature = np.maximum.reduceat(merit, starts, axis=1)
+    best = per_feature.max(axis=0)
+    chance = np.random.default_rng(0).random((len(order), TIE_ORDERS))
+    feature = ((per_feature == best) + chance.take(score.astype(int) % TIE_ORDERS, axis=1)).argmax(axis=0)
+    chosen = feature[node] * len(node) + np.arange(len(node))
+    n_low = np.maximum.reduceat(n_low * (merit.take(chosen) == best[node]), starts) * (best > 0)
+    return feature, n_low, np.maximum(best - score**2 / weight, 0), order.take(chosen)

@@ -75,7 +75,9 @@ def _scales(covariance: np.ndarray) -> np.ndarray:
     return np.sqrt(np.where(variances > 0, variances, 1))
 
 
-def measure_moments(rows: DataFrame, features: Sequence[str], target: str, by: Sequence[str] = ()) -> dict[tuple, Moments]:
+def measure_moments(
+    rows: DataFrame, features: Sequence[str], target: str, by: Sequence[str] = ()
+) -> dict[tuple, Moments]:
     """The ``Moments`` of each group of complete rows, from one scan."""
     columns = [*features, target]
     values = [f"double({quoted(name)})" for name in columns]
@@ -129,7 +131,8 @@ class LinearModel:
         """An ungrouped model's terms, the features with their ``place`` by absolute coefficient."""
         terms = []
         if fit := self.fits.get(()):
-            ranked = sorted(zip(self.features, fit.coefficients.tolist()), key=lambda term: (-round(abs(term[1]), 12), term[0]))
+            by_name = sorted(zip(self.features, fit.coefficients.tolist()))
+            ranked = sorted(by_name, key=lambda term: -round(abs(term[1]), 12))
             terms = [*((*term, place) for place, term in enumerate(ranked, 1)), ("intercept", fit.intercept, None)]
         return literal_table(spark, terms, "term string, coefficient double, place int")
 
@@ -163,5 +166,6 @@ def adam_descent(moments: Moments, rate: float = 0.1, steps: int = 200) -> list[
         gradient = 2 * np.append(covariance[:-1] @ error, offset)
         momentum = BETA1 * momentum + (1 - BETA1) * gradient
         velocity = BETA2 * velocity + (1 - BETA2) * gradient**2
-        parameters = parameters - rate * (momentum / (1 - BETA1**step)) / (np.sqrt(velocity / (1 - BETA2**step)) + EPSILON)
+        direction = (momentum / (1 - BETA1**step)) / (np.sqrt(velocity / (1 - BETA2**step)) + EPSILON)
+        parameters = parameters - rate * direction
     return trace

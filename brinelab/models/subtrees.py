@@ -1,4 +1,4 @@
-"""The part of a forest that one task handles: exact regression trees over the bounded rows of one cell."""
+"""What one task does with the trees of a cell: scoring rows, sweeping a feature and adding up gains."""
 
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -7,7 +7,6 @@ import numpy as np
 
 LEAF = -1
 # Sizes at which the working arrays stay in a core's cache.
-GROWN_VALUES = 1 << 16
 ROUTED_ROWS = 1 << 14
 SWEPT_ROWS = 1 << 11
 
@@ -26,117 +25,13 @@ class Trees(NamedTuple):
 
 def concatenate(parts: Sequence[Trees]) -> Trees:
     """All the parts' trees, in order."""
-    starts = np.cumsum([0, *(len(part.feature) for part in parts)])
-    shifted = [part._replace(roots=part.roots + start, children=part.children + start) for part, start in zip(parts, starts)]
+    shifted, start = [], 0
+    for part in parts:
+        shifted.append(part._replace(roots=part.roots + start, children=part.children + start))
+        start += len(part.feature)
     return Trees(*map(np.concatenate, zip(*shifted)))
 
 
-def grow(x: np.ndarray, y: np.ndarray, draws: np.ndarray, max_depth: float, min_split: int, min_leaf: int) -> Trees:
-    """One squared-error tree for each row of ``draws``, which says how often its sample holds each row of ``x``."""
-    ranks = np.stack([np.unique(column, return_inverse=True)[1] for column in x.T]).astype(np.int32)
-    ascending = np.argsort(ranks, axis=1, kind="stable")
-    step = max(1, GROWN_VALUES // x.size)
-    limits = max_depth, max(min_split, 2 * min_leaf), min_leaf
-    return concatenate([_grow(x, y, ranks, ascending, draws[at : at + step], *limits) for at in range(0, len(draws), step)])
-
-
-def _grow(x, y, ranks, ascending, draws, max_depth, min_split, min_leaf) -> Trees:
-    """Grow all trees a level at a time. ``order`` lists the open nodes' samples, sorted by each feature."""
-    n_features = x.shape[1]
-    row = np.nonzero(draws)[1]
-    sample = np.where(draws > 0, (draws > 0).cumsum().reshape(draws.shape) - 1, -1)
-    order = sample[:, ascending].transpose(1, 0, 2)
-    order = order[order >= 0].reshape(n_features, -1)
-    ranks, label, weight = ranks[:, row], y[row], draws[draws > 0].astype(float)
-    # Whole numbers add up exactly, so features that part a node alike tie exactly and chance can pick one.
-    score = weight * np.rint((label - np.median(y)) / (np.ptp(y) or 1) * 2**32)
-    chance = np.random.default_rng(0).random((n_features, 251))
-
-    sizes, levels, numbered = np.count_nonzero(draws, axis=1), [], 0
-    members = order[0]
-    while True:
-        starts, labels, weights = sizes.cumsum() - sizes, label[members], weight[members]
-        total_weight = np.add.reduceat(weights, starts)
-        impure = np.minimum.reduceat(labels, starts) < np.maximum.reduceat(labels, starts)
-        own = numbered + np.arange(len(sizes))
-        level = Trees(
-            roots=own[: 0 if levels else None],
-            children=np.stack([own, own], axis=1),
-            feature=np.full(len(sizes), LEAF),
-            threshold=np.zeros(len(sizes)),
-            estimate=np.add.reduceat(weights * labels, starts) / total_weight,
-            size=sizes,
-            gain=np.zeros(len(sizes)),
-        )
-        levels.append(level)
-        numbered += len(sizes)
-        is_open = impure & (sizes >= min_split)
-        if len(levels) > max_depth or not is_open.any():
-            break
-        order = _regroup(order, members, sizes, is_open, len(row), halves=len(levels) > 1)
-        nodes, sizes, total_weight = np.flatnonzero(is_open), sizes[is_open], total_weight[is_open]
-
-        starts, node = sizes.cumsum() - sizes, np.repeat(np.arange(len(sizes)), sizes)
-        position = np.arange(len(node))
-        total_score = np.add.reduceat(score[order[0]], starts)
-        merit = _merits(order, weight, score, starts, node, total_weight, total_score)
-        allowed = np.zeros(order.shape, bool)
-        for flags, rank, samples in zip(allowed, ranks, order):
-            values = rank.take(samples)
-            np.not_equal(values[:-1], values[1:], out=flags[:-1])
-        n_low = position + 1 - starts[node]
-        allowed &= (n_low >= min_leaf) & (sizes[node] - n_low >= min_leaf)
-        merit *= allowed
-
-        per_feature = np.maximum.reduceat(merit, starts, axis=1)
-        best = per_feature.max(axis=0)
-        feature = ((per_feature == best) + chance[:, (total_score % 251).astype(int)]).argmax(axis=0)
-        along = feature[node] * len(node) + position
-        cut = np.maximum.reduceat(position * (merit.take(along) == best[node]), starts)
-        members, found = order.take(along), best > 0
-        if not found.any():
-            break
-        goes_low, moves = position <= cut[node], found[node]
-        nodes, feature, cut, starts, sizes = nodes[found], feature[found], cut[found], starts[found], sizes[found]
-
-        below, above = x[row[members[cut]], feature], x[row[members[cut + 1]], feature]
-        middle = below / 2 + above / 2
-        level.feature[nodes], level.threshold[nodes] = feature, np.where(middle < above, middle, below)
-        level.gain[nodes] = np.maximum(best - total_score**2 / total_weight, 0)[found] * (np.ptp(y) / 2**32) ** 2
-        level.children[nodes] = numbered + np.arange(2 * len(nodes)).reshape(2, -1).T
-        members = np.concatenate([members[moves & goes_low], members[moves & ~goes_low]])
-        sizes = np.concatenate([cut + 1 - starts, starts + sizes - cut - 1])
-    return Trees(*map(np.concatenate, zip(*levels)))
-
-
-def _merits(order, weight, score, starts, node, total_weight, total_score) -> np.ndarray:
-    """For a cut after every position: 1 + the sum of score² / weight over both sides, high for a low error."""
-
-    def both_sides(values: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        low = values.take(order)
-        low[:, starts[1:]] -= totals[:-1]
-        return low.cumsum(axis=1, out=low), totals[node] - low
-
-    (low_weight, high_weight), (low, high) = both_sides(weight, total_weight), both_sides(score, total_score)
-    high_weight[:, starts - 1] = 1
-    low *= low
-    low /= low_weight
-    high *= high
-    high /= high_weight
-    low += high
-    low += 1
-    return low
-
-
-def _regroup(order, members, sizes, is_open, n_samples, halves) -> np.ndarray:
-    """Keep the samples of open nodes, those of all low children first, without disturbing any feature's order."""
-    half = 1 + (halves & (np.arange(len(sizes)) >= len(sizes) // 2))
-    side = np.zeros(n_samples, np.int8)
-    side[members] = np.repeat((half * is_open).astype(np.int8), sizes)
-    sides = side.take(order).ravel()
-    return np.hstack([order.compress(sides == wanted).reshape(len(order), -1) for wanted in (1, 2)])
-
-
 def inner_levels(trees: Trees) -> Iterator[np.ndarray]:
     """The nodes that split, a depth at a time from the roots."""
     nodes = trees.roots
@@ -166,6 +61,7 @@ def sum_over_trees(trees: Trees, x: np.ndarray, values: np.ndarray) -> np.ndarra
 
 
 def _leaves(trees: Trees, roots: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Per root and row, the leaf reached. Rows that have arrived are set aside every few levels."""
     leaves = np.repeat(roots, len(x))
     moving, node, row = np.arange(len(leaves)), leaves, np.tile(np.arange(0, x.size, x.shape[1]), len(roots))
     while len(moving):
@@ -196,10 +92,10 @@ def swept_totals(trees: Trees, x: np.ndarray, column: int, grid: np.ndarray) ->
     """
     steps = np.zeros(len(grid) + 1)
     for block in np.split(x, range(SWEPT_ROWS, len(x), SWEPT_ROWS)):
-        at_most, everyone = _rows_at_most(trees, block)
+        lowest, n_low = _lowest_rows(block), _count_low(trees, block)
         nodes = trees.roots
         first, last = np.zeros(len(nodes), int), np.full(len(nodes), len(grid))
-        rows = np.tile(everyone, (len(nodes), 1))
+        rows = np.tile(lowest[0, -1], (len(nodes), 1))
         while len(nodes):
             counts, leaf = np.bitwise_count(rows).sum(axis=1, dtype=np.int32), trees.feature[nodes] == LEAF
             amount = (counts * trees.estimate[nodes])[leaf]
@@ -210,22 +106,26 @@ def swept_totals(trees: Trees, x: np.ndarray, column: int, grid: np.ndarray) ->
             swept = trees.feature[nodes] == column
             cut = np.clip(np.searchsorted(grid, trees.threshold[nodes], "right"), first, last)
             first, last = np.append(first, np.where(swept, cut, first)), np.append(np.where(swept, cut, last), last)
-            low = rows & at_most(nodes)
+            low = rows & lowest[trees.feature[nodes], n_low[nodes]]
             high = rows ^ low
             low[swept] = high[swept] = rows[swept]
             nodes, rows = trees.children[nodes].T.ravel(), np.concatenate([low, high])
     return steps.cumsum()[:-1]
 
 
-def _rows_at_most(trees: Trees, x: np.ndarray):
-    """A function from nodes to the bit sets of the rows at or below their thresholds, and the set of all rows."""
+def _lowest_rows(x: np.ndarray) -> np.ndarray:
+    """At [feature, k], the bit set of the k rows with the lowest values of that feature."""
     ascending = np.argsort(x.T, axis=1)
     sets = np.zeros((x.shape[1], len(x) + 1, -(-len(x) // 64)), np.uint64)
     bits = np.uint64(1) << (ascending % 64).astype(np.uint64)
     np.put_along_axis(sets[:, 1:], ascending[:, :, None] // 64, bits[:, :, None], axis=2)
-    np.bitwise_or.accumulate(sets, axis=1, out=sets)
+    return np.bitwise_or.accumulate(sets, axis=1)
+
+
+def _count_low(trees: Trees, x: np.ndarray) -> np.ndarray:
+    """Per node, how many of the rows lie at or below its threshold."""
     count = np.zeros(len(trees.feature), int)
     for feature, values in enumerate(np.sort(x.T, axis=1)):
         nodes = np.flatnonzero(trees.feature == feature)
         count[nodes] = np.searchsorted(values, trees.threshold[nodes], "right")
-    return lambda nodes: sets[trees.feature[nodes], count[nodes]], sets[0, -1]
+    return count

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brinelab.cluster import checkpoint, measured_checkpoint
+from brinelab.models.growth import Limits
 from brinelab.operators.joins import SideTable, attach
 from brinelab.operators.ranking import greatest_per_group
 
@@ -51,7 +52,8 @@ class Trunk:
                 "_above": F.when(forks & high, F.col("_threshold")).otherwise(F.col("_above")),
                 "_up_to": F.when(forks & ~high, F.col("_threshold")).otherwise(F.col("_up_to")),
             }
-            rows = splits.join_to(rows, "left").withColumn("_high", F.explode(ways)).withColumns(moved).select(*rows.columns)
+            copies = splits.join_to(rows, "left").withColumn("_high", F.explode(ways))
+            rows = copies.withColumns(moved).select(*rows.columns)
         return rows
 
 
@@ -69,7 +71,7 @@ def _descend(rows: DataFrame, splits: SideTable, features: Sequence[str], extra:
 
 
 def grow_trunk(
-    points: DataFrame, features: Sequence[str], by: Sequence[str], cell_rows: int, max_depth: float, min_leaf: int
+    points: DataFrame, features: Sequence[str], by: Sequence[str], cell_rows: int, limits: Limits
 ) -> tuple[Trunk, DataFrame, int]:
     """Split until no cell has more than ``cell_rows`` points: the trunk, the points by ``_cell``, and the cell count.
 
@@ -87,12 +89,11 @@ def grow_trunk(
     crowded, levels = F.col("_points") > cell_rows, []
     while True:
         untried = crowded & (F.col("_cell") >= 2 ** len(levels))
-        cells, count = measured_checkpoint(
-            points.groupBy(*keys).agg(*extent), all=F.count("*"), crowded=F.count_if(crowded), untried=F.count_if(untried)
-        )
-        if not count["untried"] or len(levels) >= min(max_depth, MAX_LEVELS):
+        tallies = {"all": F.count("*"), "crowded": F.count_if(crowded), "untried": F.count_if(untried)}
+        cells, count = measured_checkpoint(points.groupBy(*keys).agg(*extent), **tallies)
+        if not count["untried"] or len(levels) >= min(limits.max_depth, MAX_LEVELS):
             break
-        splits = _best_splits(attach(points, cells.where(untried), keys), features, keys, min_leaf)
+        splits = _best_splits(attach(points, cells.where(untried), keys), features, keys, limits.min_leaf)
         levels.append(SideTable(splits, keys) if levels else SideTable(splits.drop("_cell"), by))
         points = _descend(points, levels[-1], features, {})
         if len(levels) % LEVELS_PER_CHECKPOINT == 0:
@@ -101,9 +102,11 @@ def grow_trunk(
     if count["crowded"]:
         # A crowded cell that may not be split again is a leaf, which needs only its mean.
         leaves = SideTable(cells.where(crowded).select(*keys), keys)
-        mean = F.sum(F.col("_weight") * F.col("_label")) / F.sum("_weight")
-        others = (F.min(name).alias(name) for name in (*features, "_order"))
-        means = leaves.join_to(points).groupBy(*keys).agg(mean.alias("_label"), F.sum("_weight").alias("_weight"), *others)
+        means = leaves.join_to(points).groupBy(*keys).agg(
+            F.expr("sum(_weight * _label) / sum(_weight) AS _label"),
+            F.sum("_weight").alias("_weight"),
+            *(F.min(name).alias(name) for name in (*features, "_order")),
+        )
         points = leaves.join_to(points, "left_anti").unionByName(means)
     return Trunk(features, levels), points, count["all"]
 
@@ -112,14 +115,14 @@ def _best_splits(points: DataFrame, features: Sequence[str], keys: Sequence[str]
     """For each cell, the cut between two histogram bins that removes the most squared error."""
     # Even bins over the cell's range always separate its extremes; logarithmic ones resolve the bulk despite outliers.
     bin_number = F.expr(f"""
-        nvl(floor({EVEN_BINS} * try_divide(x - _least[_feature], _greatest[_feature] - _least[_feature])), 0)
-        + floor({BINS_PER_LOG_UNIT} * sign(x) * log1p(abs(x)))""")
-    values = points.select(*keys, "_label", "_weight", "_least", "_greatest", F.posexplode(F.array(*features)).alias("_feature", "x"))
+        nvl(floor({EVEN_BINS} * try_divide(_x - _least[_feature], _greatest[_feature] - _least[_feature])), 0)
+        + floor({BINS_PER_LOG_UNIT} * sign(_x) * log1p(abs(_x)))""")
+    values = points.select("*", F.posexplode(F.array(*features)).alias("_feature", "_x"))
     bins = values.groupBy(*keys, "_feature", bin_number.alias("bin")).agg(
         F.sum("_weight").alias("weight"),
         F.sum(F.col("_weight") * F.col("_label")).alias("score"),
-        F.min("x").alias("least"),
-        F.max("x").alias("below"),
+        F.min("_x").alias("least"),
+        F.max("_x").alias("below"),
     )
     running = Window.partitionBy(*keys, "_feature").orderBy("bin")
     whole = running.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

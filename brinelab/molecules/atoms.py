@@ -64,9 +64,9 @@ class Surroundings:
         return self.graph.count((self.graph.kind == kind) & self.to_heavy)
 
     def in_triangle(self) -> np.ndarray:
-        """Per atom, whether it is a nitrogen or oxygen in a three-membered ring."""
-        triangles = next(short_cycles(self.graph, self.graph.is_element("N", "O"), self.graph.in_ring, 3))
-        return np.bincount(triangles[:, 0], minlength=len(self.graph.element)) > 0
+        """Per atom, whether it is in a three-membered ring."""
+        triangles = next(short_cycles(self.graph, self.graph.in_ring, 3))
+        return np.bincount(triangles.ravel(), minlength=len(self.graph.element)) > 0
 
     def rotors(self) -> np.ndarray:
         """Per atom, its chain single bonds to later atoms where both ends are free and not both amide-like."""
@@ -132,7 +132,8 @@ def atom_table(df: DataFrame, key: str, column: str, wanted: Sequence[str], keku
     atom_columns = {name: source for name, source in ATOM_COLUMNS.items() if name == "element" or name in wanted}
     molecule_columns = {name: source for name, source in MOLECULE_COLUMNS.items() if name in wanted}
     atom_type = pa.struct({name: kind for name, (kind, _) in atom_columns.items()})
-    molecule_type = pa.struct({"atoms": pa.list_(atom_type), **{name: kind for name, (kind, _) in molecule_columns.items()}})
+    molecule_fields = {name: kind for name, (kind, _) in molecule_columns.items()}
+    molecule_type = pa.struct({"atoms": pa.list_(atom_type), **molecule_fields})
 
     @F.arrow_udf(from_arrow_type(molecule_type))
     def read_molecules(texts: pa.Array) -> pa.Array:

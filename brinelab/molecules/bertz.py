@@ -60,7 +60,8 @@ def _distance_classes(molecule: np.ndarray, here: np.ndarray, there: np.ndarray,
         for atoms in np.split(members, range(step, len(members), step)):
             atom, bond = expand_ranges(first_bond[atoms], first_bond[atoms + 1])
             profiles = measure(len(atoms), n, atom, atom + there[bond] - here[bond], length[bond])
-            rows = pa.Array.from_buffers(pa.binary(profiles[0].nbytes), len(atoms), [None, pa.py_buffer(profiles.tobytes())])
+            buffers = [None, pa.py_buffer(profiles.tobytes())]
+            rows = pa.Array.from_buffers(pa.binary(profiles[0].nbytes), len(atoms), buffers)
             classes[atoms] = rows.dictionary_encode().indices
     return classes
 
@@ -78,7 +79,8 @@ def _distances_by_matrix(atoms: int, n: int, atom: np.ndarray, other: np.ndarray
 
 def _distances_by_search(atoms: int, n: int, atom: np.ndarray, other: np.ndarray, length: np.ndarray) -> np.ndarray:
     """Dijkstra from every atom until ``NEAREST`` are settled, which stays linear for long polymers."""
-    adjacent = [part.tolist() for part in np.split(np.stack([length, other], 1), np.searchsorted(atom, range(1, atoms)))]
+    per_atom = np.split(np.column_stack([length, other]), np.searchsorted(atom, range(1, atoms)))
+    adjacent = [bonds.tolist() for bonds in per_atom]
     profiles = np.full((atoms, min(n, NEAREST)), UNREACHABLE, np.int32)
     for source in range(atoms):
         settled, frontier = {}, [(0, source)]

@@ -83,7 +83,8 @@ def read_skeletons(texts: pa.Array) -> Skeletons:
 
     sound = ~broken[owner]
     mark = np.append(mark_before[chained], marks[1])
-    return Skeletons(broken, list(map(_read_atom, words)), word[is_atom], molecule[is_atom], ends[:, sound], mark[sound])
+    vocabulary = list(map(_read_atom, words))
+    return Skeletons(broken, vocabulary, word[is_atom], molecule[is_atom], ends[:, sound], mark[sound])
 
 
 def _tokenize(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:

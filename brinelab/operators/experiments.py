@@ -15,8 +15,8 @@ from brinelab.models.linear import measure_moments, pool
 from brinelab.models.network import Networks
 from brinelab.operators.joins import lookup
 from brinelab.operators.metrics import regression_metrics, with_residuals
-from brinelab.operators.shaping import pivot, stack, stack_labelled
-from brinelab.operators.splits import assign_folds, repeat_rows, side
+from brinelab.operators.shaping import pivot, repeat_rows, stack_labelled
+from brinelab.operators.splits import assign_folds, side
 from brinelab.sources.tables import literal_table
 from brinelab.study import KEY, TARGET
 
@@ -35,10 +35,9 @@ def score_feature_sets(rows: DataFrame, spec: Spec, sets: Mapping[str, Sequence[
     """
     features = _union(sets.values())
     copies = rows.withColumn("feature_set", F.explode(F.lit(list(sets))))
-    users = {feature: [name for name, chosen in sets.items() if feature in chosen] for feature in features}
-    masked = copies.withColumns(
-        {feature: F.when(F.col("feature_set").isin(names), F.col(feature)).otherwise(0) for feature, names in users.items()}
-    )
+    used = {feature: [name for name, chosen in sets.items() if feature in chosen] for feature in features}
+    in_set = F.col("feature_set").isin
+    masked = copies.withColumns({name: F.when(in_set(used[name]), F.col(name)).otherwise(0) for name in features})
     model = replace(spec, features=features).fit(masked, ["feature_set"])
     scored = score(model, side(masked, "test"), ["feature_set"], spec.target, spec.key)
     return checkpoint(regression_metrics(scored, ["feature_set"], spec.target).drop("mse"))
@@ -72,7 +71,7 @@ def summarize_folds(fold_scores: DataFrame, by: Sequence[str]) -> DataFrame:
     figures = F.round(F.avg(error), 13).alias("mean"), F.round(F.stddev_pop(error), 13).alias("std")
     sides = fold_scores.groupBy(*by, "split").agg(*figures)
     wide = pivot(sides, by, "split", {"test": "val", "train": "train"}, ["mean", "std"])
-    return wide.withColumnsRenamed({f"{name}_{figure}": f"{figure}_{name}_rmse" for name in ("val", "train") for figure in ("mean", "std")})
+    return wide.toDF(*by, "mean_val_rmse", "std_val_rmse", "mean_train_rmse", "std_train_rmse")
 
 
 def cross_validate(train: DataFrame, spec: Spec, folds: int = FOLDS) -> DataFrame:
@@ -82,7 +81,9 @@ def cross_validate(train: DataFrame, spec: Spec, folds: int = FOLDS) -> DataFram
     return summarize_folds(regression_metrics(scored, ["fold", "split"], spec.target), [])
 
 
-def cross_validate_linear(train: DataFrame, sets: Mapping[str, Sequence[str]], folds: int = FOLDS, target: str = TARGET, key: str = KEY) -> DataFrame:
+def cross_validate_linear(
+    train: DataFrame, sets: Mapping[str, Sequence[str]], folds: int = FOLDS, target: str = TARGET, key: str = KEY
+) -> DataFrame:
     """``summarize_folds`` of least squares per ``feature_set``, from one scan for all folds and sets."""
     features = _union(sets.values())
     parts = measure_moments(assign_folds(train.select(key, target, *features), folds, key), features, target, ["fold"])
@@ -92,10 +93,13 @@ def cross_validate_linear(train: DataFrame, sets: Mapping[str, Sequence[str]], f
         for name, chosen in sets.items() if fitted else ():
             fit = fitted.fit(chosen)
             scores += [(name, "test", math.sqrt(held_out.mse(fit))), (name, "train", math.sqrt(fitted.mse(fit)))]
-    return summarize_folds(literal_table(train.sparkSession, scores, "feature_set string, split string, rmse double"), ["feature_set"])
+    fold_scores = literal_table(train.sparkSession, scores, "feature_set string, split string, rmse double")
+    return summarize_folds(fold_scores, ["feature_set"])
 
 
-def search_forest_grid(train: DataFrame, spec: ForestSpec, grid: Mapping[str, Sequence[int]], folds: int = FOLDS) -> DataFrame:
+def search_forest_grid(
+    train: DataFrame, spec: ForestSpec, grid: Mapping[str, Sequence[int]], folds: int = FOLDS
+) -> DataFrame:
     """``summarize_folds`` for every combination of ``trees``, ``max_depth``, ``min_split`` and ``min_leaf``.
 
     All settings see the same folds. Only ``min_leaf`` changes which splits are chosen, so one largest forest
@@ -105,12 +109,11 @@ def search_forest_grid(train: DataFrame, spec: ForestSpec, grid: Mapping[str, Se
     counts, limits = sorted(grid["trees"]), list(product(grid["max_depth"], grid["min_split"]))
     largest = replace(spec, trees=counts[-1], max_depth=max(grid["max_depth"]), min_split=min(grid["min_split"]))
     keep = [spec.key, "fold", "split", spec.target]
-    scored = {
-        min_leaf: replace(largest, min_leaf=min_leaf).fit(rotated, ["fold"]).predict_reduced(rotated, keep, counts, limits)
-        for min_leaf in grid["min_leaf"]
-    }
-    long = stack_labelled(scored, "min_leaf").select("min_leaf", *keep, F.posexplode("predictions").alias("variant", "prediction"))
-    fold_scores = regression_metrics(with_residuals(long, spec.target), ["min_leaf", "variant", "fold", "split"], spec.target)
+    forests = {size: replace(largest, min_leaf=size).fit(rotated, ["fold"]) for size in grid["min_leaf"]}
+    scored = {size: forest.predict_reduced(rotated, keep, counts, limits) for size, forest in forests.items()}
+    long = stack_labelled(scored, "min_leaf").select("*", F.posexplode("predictions").alias("variant", "prediction"))
+    residuals = with_residuals(long, spec.target)
+    fold_scores = regression_metrics(residuals, ["min_leaf", "variant", "fold", "split"], spec.target)
     variants = [(number, count, *limit) for number, (count, limit) in enumerate(product(counts, limits))]
     settings = literal_table(train.sparkSession, variants, "variant int, trees int, max_depth int, min_split int")
     return checkpoint(settings.join(summarize_folds(fold_scores, ["variant", "min_leaf"]), "variant").drop("variant"))

@@ -1,4 +1,4 @@
-"""Choosing, renaming, stacking and pivoting columns."""
+"""Choosing and renaming columns; repeating, stacking and pivoting rows."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -21,6 +21,11 @@ def normalize_headers(df: DataFrame, keep: Sequence[str] | None = None) -> DataF
     return renamed if keep is None else renamed.select(*(quoted(name) for name in keep if name in renamed.columns))
 
 
+def repeat_rows(df: DataFrame, name: str, values: Iterable[int]) -> DataFrame:
+    """One copy of every row for each of a fixed list of seeds, folds or epochs."""
+    return df.withColumn(name, F.expr(f"explode(array({', '.join(str(int(value)) for value in values)}))"))
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name; a column that a table lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
@@ -31,7 +36,9 @@ def stack_labelled(tables: Mapping[object, DataFrame], label: str) -> DataFrame:
     return stack(table.drop(label).select(F.lit(name).alias(label), "*") for name, table in tables.items())
 
 
-def pivot(df: DataFrame, index: Sequence[str], column: str, prefixes: Mapping[str, str], values: Sequence[str]) -> DataFrame:
+def pivot(
+    df: DataFrame, index: Sequence[str], column: str, prefixes: Mapping[str, str], values: Sequence[str]
+) -> DataFrame:
     """Long to wide: ``<prefix>_<value>`` for each listed entry of ``column``. A cell filled twice is an error."""
     cells = []
     for entry, prefix in prefixes.items():

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from brinelab.cluster import shuffle_width
 from brinelab.operators.joins import attach
 from brinelab.operators.ranking import number_by_hash, values_at_ranks, with_hash_bucket
+from brinelab.operators.shaping import repeat_rows
 from brinelab.study import KEY, SEED
 
 TRAIN_TEST = {"test": 0.2}
@@ -31,11 +32,6 @@ def _digest(seed: int | Column, purpose: str, key: str) -> Column:
     return F.md5(F.concat_ws(":", F.lit(seed), F.lit(purpose), F.col(key)))
 
 
-def repeat_rows(df: DataFrame, name: str, values: Iterable[int]) -> DataFrame:
-    """One copy of every row for each of a fixed list of seeds, folds or epochs."""
-    return df.withColumn(name, F.expr(f"explode(array({', '.join(str(int(value)) for value in values)}))"))
-
-
 def assign_split(
     df: DataFrame,
     shares: Mapping[str, float] = TRAIN_TEST,

@@ -40,9 +40,8 @@ def group_summary(df: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     """Per group, ``n_values`` and the column's mean, sample deviation and extremes as ``<column>_mean`` etc."""
     values = df.select(*by, finite(column))
     figures = {"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
-    return values.groupBy(*by).agg(
-        F.count(column).alias("n_values"), *(figure(column).alias(f"{column}_{name}") for name, figure in figures.items())
-    )
+    named = (figure(column).alias(f"{column}_{name}") for name, figure in figures.items())
+    return values.groupBy(*by).agg(F.count(column).alias("n_values"), *named)
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -79,7 +78,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def correlations_with(df: DataFrame, column: str, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and ``feature``, its Pearson ``r`` with ``column`` over the ``n_rows`` where both are finite."""
-    long = df.where(all_finite([column])).select(*by, column, F.posexplode(finite_array(features)).alias("position", "x"))
+    values = F.posexplode(finite_array(features)).alias("position", "x")
+    long = df.where(all_finite([column])).select(*by, column, values)
     paired = F.when(F.col("x").isNotNull(), F.col(column))
     figures = long.groupBy(*by, "position").agg(F.count("x").alias("n_rows"), pearson("x", paired).alias("r"))
     return figures.select(*by, name_at(features, "position").alias("feature"), "n_rows", "r")

@@ -13,7 +13,13 @@ from brinelab.functions.aggregates import r2_or_exactness
 from brinelab.functions.text import category_order, recode, spread_label
 from brinelab.operators.distributions import approximate_percentiles, ecdf, histogram, shared_histogram
 from brinelab.operators.joins import lookup
-from brinelab.operators.metrics import error_distribution, head_to_head, metrics_by_bins, regression_metrics, residuals_against
+from brinelab.operators.metrics import (
+    error_distribution,
+    head_to_head,
+    metrics_by_bins,
+    regression_metrics,
+    residuals_against,
+)
 from brinelab.operators.ranking import number_rows
 from brinelab.operators.shaping import pivot
 from brinelab.operators.statistics import correlations_with, group_summary

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from brinelab.functions.aggregates import rmse
 from brinelab.functions.numeric import all_finite
 from brinelab.models.linear import LinearSpec, adam_descent, measure_moments
-from brinelab.operators.experiments import against_every_dataset, cross_validate_linear, mark_unseen, score, score_linear_sets
+from brinelab.operators.experiments import (
+    against_every_dataset,
+    cross_validate_linear,
+    mark_unseen,
+    score,
+    score_linear_sets,
+)
 from brinelab.operators.metrics import compare_predictors, holdout_report, regression_metrics
 from brinelab.operators.ranking import top_k
 from brinelab.operators.selection import ablation_table, leave_one_out_sets
@@ -19,7 +25,10 @@ from brinelab.study import ADDED, CORE, EARLY, EXPANDED, FEATURE_SETS, FINAL, KE
 
 
 def linear_coefficient_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rank the coefficients of a fit on the six early descriptors. Writes ``early_correlations`` and ``early_scores``."""
+    """Fit the six early descriptors and rank their coefficients by size.
+
+    Writes ``early_correlations`` and the test side's ``early_scores``.
+    """
     out = Outputs(spark, out_dir)
     rows = split_rows(spark, data_dir)
     model = LinearSpec(EARLY).fit(rows)
@@ -38,7 +47,10 @@ def linear_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linear_test_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the test rows as the CSV ``linear_test_predictions``. Only here is the residual predicted minus measured."""
+    """Export the test rows with the linear model's predictions, as the CSV ``linear_test_predictions``.
+
+    In this export alone, the residual is predicted minus measured.
+    """
     rows = split_rows(spark, data_dir)
     tested = side(rows, "test").drop("split")
     scored = LinearSpec(EARLY).fit(rows).predict(tested, tested.columns)
@@ -103,7 +115,8 @@ def linear_transfer_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
             rmse(F.when(F.col("unseen"), residual)).alias("rmse_unseen"),
         )
     )
-    sizes = literal_table(spark, [(*group, n) for group, n in model.sizes.items()], "train_set string, seed int, n bigint")
+    counts = [(*group, n_rows) for group, n_rows in model.sizes.items()]
+    sizes = literal_table(spark, counts, "train_set string, seed int, n bigint")
     return runs.join(sizes, ["train_set", "seed"], "left").select(
         "train_set", "test_set", "seed", F.zeroifnull("n").alias("n_fit"), "n_test", "rmse", "n_unseen", "rmse_unseen"
     )

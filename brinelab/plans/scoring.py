@@ -38,8 +38,8 @@ def structure_screening(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out = Outputs(spark, out_dir)
     spellings = read_table(spark, data_dir, "wide_compounds").groupBy(F.trim("smiles").alias("smiles"))
-    structures = spellings.agg(F.count("*").alias("n_rows"), F.min(KEY).alias(KEY)).repartition(shuffle_width(spark), KEY)
-    described = checkpoint(featurize(structures, FINAL).drop(KEY))
+    structures = spellings.agg(F.count("*").alias("n_rows"), F.min(KEY).alias(KEY))
+    described = checkpoint(featurize(checkpoint(structures.repartition(shuffle_width(spark), KEY)), FINAL).drop(KEY))
     out.table("screening_rejects", described.where("status != 'ok'").select("smiles", "n_rows", "status"))
     return _saved_forest(spark, data_dir).predict(described.where("status = 'ok'"), ["smiles", "n_rows", *FINAL])
 
@@ -47,7 +47,8 @@ def structure_screening(spark: SparkSession, data_dir: str, out_dir: str | None
 def saved_network_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every modelling row with each saved network and its own scaler."""
     networks = Networks(read_table(spark, data_dir, "saved_networks"))
-    return networks.predict(read_table(spark, data_dir, "descriptors", spread=True), [KEY]).select("model", KEY, "prediction")
+    rows = read_table(spark, data_dir, "descriptors", spread=True)
+    return networks.predict(rows, [KEY]).select("model", KEY, "prediction")
 
 
 def saved_network_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,9 @@ WITH shuffled AS (
 ),
 sides AS (
     SELECT *,
-        CASE WHEN place <= ceil(n / 10) THEN 'test' WHEN place <= ceil(n / 5) THEN 'validation' ELSE 'train' END AS split
+        CASE
+            WHEN place <= ceil(n / 10) THEN 'test' WHEN place <= ceil(n / 5) THEN 'validation' ELSE 'train'
+        END AS split
     FROM shuffled
 ),
 cells AS (
@@ -22,6 +24,7 @@ scores AS (
 )
 SELECT * FROM scores PIVOT (
     max(z) FOR feature IN (
-        'molwt', 'logp', 'tpsa', 'rotb', 'aroprop', 'hbd', 'hba', 'ring_count', 'fraction_csp3', 'heavy_atoms', 'bertz_ct'
+        'molwt', 'logp', 'tpsa', 'rotb', 'aroprop', 'hbd', 'hba', 'ring_count', 'fraction_csp3', 'heavy_atoms',
+        'bertz_ct'
     )
 )

@@ -5,7 +5,9 @@ WITH shuffled AS (
 ),
 sides AS (
     SELECT *,
-        CASE WHEN place <= ceil(n / 10) THEN 'test' WHEN place <= ceil(n / 5) THEN 'validation' ELSE 'train' END AS split
+        CASE
+            WHEN place <= ceil(n / 10) THEN 'test' WHEN place <= ceil(n / 5) THEN 'validation' ELSE 'train'
+        END AS split
     FROM shuffled
 )
 SELECT row_id, split, count(*) OVER (PARTITION BY split) AS split_rows, (split_rows + 63) // 64 AS split_batches

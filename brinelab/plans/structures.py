@@ -110,7 +110,7 @@ def core_feature_freeze(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def expand_features(frozen: DataFrame, structures: DataFrame) -> DataFrame:
-    """Give a feature table its structures, by row identity, and the six added descriptors. Doing so twice is harmless."""
+    """Give a feature table its structures, by row identity, and the six added descriptors, if need be anew."""
     added = describe_valid(structures.select(KEY, "smiles"), ADDED)
     return frozen.select(KEY, TARGET, *CORE).join(added, KEY).select(KEY, "smiles", TARGET, *EXPANDED)
 
@@ -123,7 +123,8 @@ def expanded_descriptor_export(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def _wide_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "wide_compounds", spread=True).select(KEY, "smiles", finite("solubility").alias(TARGET))
+    raw = read_table(spark, data_dir, "wide_compounds", spread=True)
+    return raw.select(KEY, "smiles", finite("solubility").alias(TARGET))
 
 
 def wide_dataset_preparation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

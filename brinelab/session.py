@@ -8,15 +8,23 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On a cluster, the ids that a stream has seen outgrow the executors' heaps.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def build_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
     """Join the cluster that ``spark-submit`` names, or run on ``cores`` local threads with ``memory``."""
     builder = SparkSession.builder.appName("brinelab").config(map=SETTINGS)
-    if cores:
-        local = {"spark.sql.shuffle.partitions": cores, "spark.driver.memory": memory}
-        builder = builder.master(f"local[{cores}]").config(map=local)
-    return builder.getOrCreate()
+    if not cores:
+        return builder.config(map=CLUSTER_SETTINGS).getOrCreate()
+    local = {"spark.sql.shuffle.partitions": cores, "spark.driver.memory": memory}
+    return builder.master(f"local[{cores}]").config(map=local).getOrCreate()

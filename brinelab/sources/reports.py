@@ -31,9 +31,9 @@ def report_lines(reports: DataFrame, label: str, numbers: Sequence[str]) -> Data
         return F.trim(F.get("fields", (F.array_position("header", name) - 1).cast("int"))).alias(name)
 
     identity = ("file_id", "entry", "study_id")
-    return records.select(*identity, *map(field, (label, *numbers))).select(
-        *identity, empty_to_null(F.col(label)).alias(label), *(parse_decimal(F.col(name)).alias(name) for name in numbers)
-    )
+    texts = records.select(*identity, *map(field, (label, *numbers)))
+    values = (parse_decimal(F.col(name)).alias(name) for name in numbers)
+    return texts.select(*identity, empty_to_null(F.col(label)).alias(label), *values)
 
 
 def latest_importances(reports: DataFrame, kind: str, numbers: Sequence[str]) -> DataFrame:

@@ -64,7 +64,9 @@ class KeyedStore:
         return finished[max(snapshots, default=0) :]
 
     def _load(self, parts: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*parts) if parts else literal_table(self.spark, [], self.schema)
+        if not parts:
+            return literal_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*parts)
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         taken = (int(path.rsplit("/", 1)[1].split("-")[0]) for path in glob(self.spark, f"{self.folder}/[0-9]*"))

@@ -42,7 +42,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     """
     table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
     if spread and len(table.inputFiles()) < cores(spark):
-        return table.repartition(max(cores(spark), table.rdd.getNumPartitions()), table.columns[0])
+        return table.repartition(cores(spark), table.columns[0])
     return table
 
 

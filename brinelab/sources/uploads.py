@@ -55,7 +55,8 @@ def parse_uploads(lines: DataFrame) -> DataFrame:
     Lines delivered twice count once.
     """
     records = lines.where("line_no > 1 AND line_text != ''").select("file_id", "line_no", "line_text").distinct()
-    split = attach(records, upload_headers(lines), ["file_id"], "left").withColumn("fields", _fields(F.col("line_text")))
+    headed = attach(records, upload_headers(lines), ["file_id"], "left")
+    split = headed.withColumn("fields", _fields(F.col("line_text")))
     picked = split.withColumns(
         {"structure": _unquote(F.get("fields", "smiles_at")), "number": F.trim(_unquote(F.get("fields", "log_s_at")))}
     ).withColumn("value", parse_decimal(F.col("number")))

@@ -102,7 +102,8 @@ def descriptors(rng):
         control = i % 3 == 0
         draw = random.Random(0) if control else rng
         values = {name: draw.randrange(8) if name in INT32 else draw.uniform(0, 6) for name in EXPANDED}
-        values |= {"heavy_atoms": draw.choice([0, 20, 21, 200, 201]), "bertz_ct": draw.choice([0.0, 500.0, 700.0, 6001.0])}
+        values["heavy_atoms"] = draw.choice([0, 20, 21, 200, 201])
+        values["bertz_ct"] = draw.choice([0.0, 500.0, 700.0, 6001.0])
         values["molwt"] = 14.0 * values["heavy_atoms"] + draw.random()
         values["log_s"] = round(0.4 * values["hba"] - values["logp"] + rng.gauss(0, 0.3), 1)
         rows.append(
@@ -133,7 +134,7 @@ def prediction_log(rng):
                 "split_no": rng.randrange(4),
                 "row_id": rng.choice([-30, 3 * rng.randrange(20), rng.randrange(1000)]),
                 "y_exp": _sometimes(rng, y_exp, 0.03) if i else y_exp,
-                "y_pred": y_exp if model in ("exact", "lonely") else _sometimes(rng, y_exp + rng.randrange(-4, 5) / 4, 0.03),
+                "y_pred": y_exp if model in ("exact", "lonely") else _sometimes(rng, y_exp + rng.randint(-4, 4) / 4),
                 "logged_at": START + timedelta(days=rng.randrange(-9, 3), microseconds=rng.randrange(2)),
             }
         )
@@ -194,10 +195,8 @@ def study_reports(rng):
         return rng.choice(["", "\n"]) + rng.choice(["\n", "\r\n"]).join(map(",".join, lines))
 
     kinds = [rng.choice(list(columns)) for _ in range(200)]
-    return [
-        {"file_id": i, "study_id": rng.randrange(25), "kind": kind, "csv_text": rng.choice([None, "", *[text(kind)] * 8])}
-        for i, kind in enumerate(kinds)
-    ]
+    texts = [rng.choice([None, "", *[text(kind)] * 8]) for kind in kinds]
+    return [{"file_id": i, "study_id": rng.randrange(25), "kind": kinds[i], "csv_text": texts[i]} for i in range(200)]
 
 
 def saved_networks(rng):

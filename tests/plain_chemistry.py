@@ -11,7 +11,8 @@ from brinelab.molecules.rules import POLAR_SURFACE
 
 KINDS = {"-": "s", "/": "s", "\\": "s", "=": "d", "#": "t", ":": "a"}
 ORDERS = {"s": 1, "d": 2, "t": 3, "a": 1}
-ATOM = re.compile(r"(Cl|Br|[BCNOPSFIbcnops])|\[(\d*)([A-Z][a-z]?|[bcnops])@{0,2}(?:(H)(\d?))?(?:([+-])(\d?))?\]", re.ASCII)
+BRACKET = r"\[(\d*)([A-Z][a-z]?|[bcnops])@{0,2}(?:(H)(\d?))?(?:([+-])(\d?))?\]"
+ATOM = re.compile(f"(Cl|Br|[BCNOPSFIbcnops])|{BRACKET}", re.ASCII)
 LABEL = re.compile(r"([-/\\=#:]?)(\d|%\d\d)", re.ASCII)
 
 
@@ -169,7 +170,7 @@ def accepts(atom):
 
 def rotatable(atoms):
     def free(atom):
-        methyls = [other for other in atom.bonds if other.element == "C" and not other.aromatic and other.hydrogens == 3]
+        methyls = [other for other in atom.bonds if (other.element, other.aromatic, other.hydrogens) == ("C", False, 3)]
         tips = [len(methyls), *(sum(other.element == name for other in atom.bonds) for name in ("F", "Cl", "Br"))]
         return len(atom.heavy) > 1 and "t" not in atom.bonds.values() and not (atom.element == "C" and max(tips) > 2)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from brinelab.models import forest as forest_module
 from brinelab.models import subtrees
 from brinelab.models.forest import ForestSpec
+from brinelab.models.growth import Limits, grow
 from brinelab.models.tree import TreeSpec
 from brinelab.operators.experiments import cross_validate, score, score_feature_sets, search_forest_grid
 from brinelab.operators.explain import partial_dependence
@@ -62,7 +63,7 @@ def test_subtrees_make_the_best_cut_at_every_node(limits):
     x = np.column_stack([rng.normal(size=90), rng.integers(0, 4, 90), np.ones(90)])
     x[60:] = x[:30]
     y, draws = x[:, 0] ** 2 + x[:, 1] + rng.normal(size=90), rng.multinomial(90, np.full(90, 1 / 90), 4)
-    trees = subtrees.grow(x, y, draws, *limits)
+    trees = grow(x, y, draws, Limits(*limits))
     for root, weight in zip(trees.roots, draws):
         drawn = weight > 0
         estimates = subtrees.sum_over_trees(trees._replace(roots=root[None]), x[drawn], trees.estimate[:, None])
@@ -70,8 +71,8 @@ def test_subtrees_make_the_best_cut_at_every_node(limits):
 
 
 def test_no_cell_outgrows_its_bound_and_no_row_is_lost(divided):
-    cells = frame(divided.parts.where("_bundle = 0").groupBy("_cell").agg(F.count("*").alias("n"), F.sum("_weight").alias("w")))
-    assert len(cells) > 3 and cells.n.max() <= 1100 and cells.w.sum() == 4800
+    cells = frame(divided.parts.where("_bundle = 0")).groupby("_cell")["_weight"].agg(["size", "sum"])
+    assert len(cells) > 3 and cells["size"].max() <= 1100 and cells["sum"].sum() == 4800
 
 
 def test_a_divided_forest_is_accurate_and_ignores_the_layout(rows, divided, monkeypatch):
@@ -96,6 +97,12 @@ def test_a_depth_limit_inside_the_trunk_gives_leaf_means(rows, divided):
     np.testing.assert_allclose(np.concatenate(pruned.predictions), stump.prediction)
 
 
+def test_the_depth_limit_counts_the_levels_of_the_trunk(rows):
+    tree = ForestSpec(["a", "b", "noise"], trees=1, max_depth=3, cell_rows=3500).fit(rows)
+    assert len(tree.trunk.levels) == 1
+    assert frame(score(tree, rows)).prediction.nunique() == 2**3
+
+
 def test_partial_dependence_equals_scoring_every_grid_point(rows, divided):
     curves = frame(partial_dependence(divided, rows, ["a", "b"], points=4), "feature", "step")
     for feature, curve in curves.groupby("feature"):
@@ -173,7 +180,8 @@ def test_tuned_forest_jobs_describe_the_same_forest(spark, small, tmp_path):
     points = frame(forests.forest_residual_diagnostics(spark, small, tmp_path), "row_id")
     for feature in LEADING:
         part = points[points.feature == feature]
-        assert list(part.x) == list(test[feature]) and rmse(test.log_s, part.prediction) == pytest.approx(report.test_rmse)
+        assert list(part.x) == list(test[feature])
+        assert rmse(test.log_s, part.prediction) == pytest.approx(report.test_rmse)
         np.testing.assert_allclose(part.residual_corr, part.x.corr(part.residual))
     assert read_report(tmp_path, "residual_histogram").n_rows.agg(["size", "sum"]).tolist() == [30, len(test)]
 
@@ -220,6 +228,7 @@ def test_screening_scores_each_distinct_structure(spark, awkward, tmp_path):
     spellings = load(awkward, "wide_compounds").smiles.str.strip(" ")
     assert list(result.n_rows) == list(spellings.value_counts()[result.smiles])
     assert result.n_rows.sum() + pd.read_parquet(tmp_path / "screening_rejects").n_rows.sum() == len(spellings)
-    expected = np.where(result[list(FINAL)].isna().any(axis=1), np.nan, run_forest(load(awkward, "saved_trees"), result))
+    incomplete = result[list(FINAL)].isna().any(axis=1)
+    expected = np.where(incomplete, np.nan, run_forest(load(awkward, "saved_trees"), result))
     assert np.isnan(expected).any()
     np.testing.assert_allclose(result.prediction, expected, atol=1e-11)

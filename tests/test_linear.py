@@ -123,7 +123,8 @@ def test_transfer_matrix(spark, data_dir):
 
 
 def test_dependent_features_get_the_smallest_coefficients(spark):
-    rows = spark.range(500).selectExpr("id AS row_id", "sin(id) AS a", "30 * a AS b", "0.1D AS c", "cos(id) AS d", "a + d AS log_s")
+    columns = "sin(id) AS a", "30 * a AS b", "0.1D AS c", "cos(id) AS d", "a + d AS log_s"
+    rows = spark.range(500).selectExpr("id AS row_id", *columns)
     fit = LinearSpec("abcd").fit(rows).fits[()]
     np.testing.assert_allclose(fit.coefficients, least_squares(frame(rows), "abcd")[0], atol=1e-9)
     assert not fit.unique

@@ -58,7 +58,8 @@ SPELLINGS = {
 # Deliberately strange or damaged structures, made up for the test.
 STRANGE = [
     *("C1.C1", "C12.C1C2", "c1cc2.c1cc2", "C1.C2.C12", "C13.C12.C23", "C12.C12", "C11", "C1C1", "C12CC12", "C%05CC5"),
-    *("C=1CC1", "C=1CC-1", "C/1CC-1", "C(C)1CC1", "C(C1)1", "C(C.C)", "C()", "C)(C", "C((C))", "(C)", ".C", "C..C", "C="),
+    *("C=1CC1", "C=1CC-1", "C/1CC-1", "C(C)1CC1", "C(C1)1", "C(C.C)", "C()", "C)(C", "C((C))", "(C)"),
+    *(".C", "C..C", "C="),
     *("[HH]", "[2H]c1ccccc1", "[2H]C([2H])([2H])O[H]", "CC[H]CC", "[0C]", "[se]1cccc1", "[Cn]", "[C++]", "[C@@@H]"),
     *("C:C", "c1ccccc1c1ccccc1", "C1NC1", "N1N=C1", "CS(=O)C", "CC(=S)SCC", "CC(=O)SC", "[Fe](C)(C)(C)(C)(C)(C)(C)C"),
     *("C\tC", "C\n", " C", "С", "C١CC١", "Cl1CC1", "Sc", "Clc", "C%1CC%1", "[]", "[C", None, "", "   "),
@@ -85,7 +86,8 @@ def test_known_compounds(spark):
 
 def test_strange_and_random_structures(spark):
     rng = random.Random(1)
-    tokens = "C C C C C c c N n O o S F Cl P ( ) (C) (=O) (F) 1 1 2 %01 = # : / . [2H] [N+] [O-] [nH] [Si] c3ccccc3".split()
+    tokens = "C C C C C c c N n O o S F Cl P ( ) (C) (=O) (F) 1 1 2 %01 = # : / .".split()
+    tokens += ["[2H]", "[N+]", "[O-]", "[nH]", "[Si]", "c3ccccc3"]
     texts = STRANGE + ["".join(rng.choices(tokens, k=rng.randint(1, 11))) for _ in range(40_000)]
     rows = described(spark, texts)
     assert {row["status"] for row in rows} == {"missing", "syntax", "valence", "aromatic", "inorganic", "ok"}
@@ -117,6 +119,11 @@ def test_both_spellings_of_an_aromatic_ring_agree(spark):
         assert [written[name] for name in EXPANDED] == pytest.approx([plain[name] for name in EXPANDED]), written
 
 
+def test_the_bond_between_two_aromatic_rings_need_not_be_marked(spark):
+    marked, unmarked = described(spark, ["C1c2ccccc2-c2ccccc12", "C1c2ccccc2c2ccccc12"], kekule=True)
+    assert [marked[name] for name in EXPANDED] == [unmarked[name] for name in EXPANDED]
+
+
 def test_rings_that_only_look_aromatic_stay_as_written(spark):
     texts = ["O=C1C=CC(=O)C=C1", "C1=CC=C1", "C1=CC=CC=CC=C1", "C1=CCC=C1", "O=C1C=CC(=O)N1", "C1=Cc2ccccc2C1"]
     assert [row["kekule_atoms"] for row in described(spark, texts, kekule=True)] == [0] * len(texts)

@@ -41,7 +41,8 @@ def test_gradient_matches_finite_differences():
         errors = minibatch.backpropagate(*(minibatch.as_layers(v, widths) for v in (parameters, gradient)), x, y, masks)
         return np.mean(errors**2), gradient[0]
 
-    slopes = [(loss_and_gradient(flat + h)[0] - loss_and_gradient(flat - h)[0]) / 2e-6 for h in 1e-6 * np.eye(flat.size)]
+    nudges = 1e-6 * np.eye(flat.size)
+    slopes = [(loss_and_gradient(flat + nudge)[0] - loss_and_gradient(flat - nudge)[0]) / 2e-6 for nudge in nudges]
     np.testing.assert_allclose(loss_and_gradient(flat)[1], slopes, atol=1e-5)
 
 
@@ -62,7 +63,8 @@ def test_updates_are_textbook_adam_with_weight_decay():
 def test_a_network_depends_on_neither_companions_nor_layout_nor_test_rows(rows):
     alone = SMALL_NETWORK.fit(rows).table.first()
     spoiled = rows.withColumns({name: F.expr(f"if(split = 'test', 1e6, {name})") for name in ("a", "log_s")})
-    company = {"faster": replace(SMALL_NETWORK, lr=0.1), "network": SMALL_NETWORK, "wider": replace(SMALL_NETWORK, hidden=(32,))}
+    faster, wider = replace(SMALL_NETWORK, lr=0.1), replace(SMALL_NETWORK, hidden=(32,))
+    company = {"faster": faster, "network": SMALL_NETWORK, "wider": wider}
     assert Shards(spoiled.repartition(7), SMALL_NETWORK).train(company).named("network").table.first() == alone
 
 
@@ -73,7 +75,8 @@ def test_averaging_over_shards_learns_and_keeps_the_best_epoch(rows, monkeypatch
     scored, table = frame(score(fitted, grouped, ["sign", "split"])), frame(fitted.table, "sign")
     for trained in table.itertuples():
         validation, test = (scored[(scored.sign == trained.sign) & (scored.split == s)] for s in ("validation", "test"))
-        assert (trained.n_fit, len(trained.val_curve), trained.best_epoch) == (3600, 8, np.argmin(trained.val_curve) + 1)
+        assert (trained.n_fit, len(trained.val_curve)) == (3600, 8)
+        assert trained.best_epoch == np.argmin(trained.val_curve) + 1
         assert np.mean(validation.residual**2) == pytest.approx(trained.best_val_mse)
         assert r2(test.log_s, test.prediction) > 0.9
 

@@ -1,7 +1,6 @@
 """The table operators on their own: ties, hot keys, empty input and independence of the layout."""
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,7 +25,10 @@ from tests.helpers import complete, frame, load, plan_of, with_split
 def skewed(spark):
     """A third of the rows share one group and one value."""
     return spark.range(30_000, numPartitions=5).selectExpr(
-        "id AS row_id", "if(id % 3 = 0, -1, id % 1000) AS k", "if(id % 3 = 0, 1e9, 1e9 + sin(id)) AS x", "int(k > 0) AS g"
+        "id AS row_id",
+        "if(id % 3 = 0, -1, id % 1000) AS k",
+        "if(id % 3 = 0, 1e9, 1e9 + sin(id)) AS x",
+        "int(k > 0) AS g",
     )
 
 
@@ -72,7 +74,8 @@ def test_ecdf_writes_long_ties_in_pieces(skewed, monkeypatch):
 
 
 def test_row_numbers_continue_across_partitions(skewed, without_broadcast):
-    local = frame(number_rows(skewed, [F.desc("x"), "row_id"], ["g"])).sort_values(["x", "row_id"], ascending=[False, True])
+    local = frame(number_rows(skewed, [F.desc("x"), "row_id"], ["g"]))
+    local = local.sort_values(["x", "row_id"], ascending=[False, True])
     assert list(local.place) == list(local.groupby("g").cumcount() + 1)
 
 
@@ -102,7 +105,8 @@ def test_every_epoch_batches_every_training_row_once(spark, tiny):
     orders = {epoch: tuple(np.concatenate(list(rows.row_ids))) for epoch, rows in batches.groupby("epoch")}
     assert list(orders) == list(range(1, 101)) and len(set(orders.values())) == 100
     assert all(sorted(order) == list(train.row_id) for order in orders.values())
-    assert list(batches.n_rows) == list(np.minimum(64, len(train) - 64 * batches.batch)) == list(batches.row_ids.map(len))
+    assert list(batches.n_rows) == list(np.minimum(64, len(train) - 64 * batches.batch))
+    assert list(batches.n_rows) == list(batches.row_ids.map(len))
 
 
 def test_batches_ignore_the_layout(spark):
@@ -144,13 +148,15 @@ def test_constant_columns(spark):
 
 def test_bins_are_closed_on_the_right_and_need_twenty_rows(spark):
     values = literal_table(spark, [(v,) for v in (-1, 0, 1, 1.5, 2, 3, float("nan"), None)], "x double")
-    assert [row[0] for row in values.select(cut(F.col("x"), [0, 1, 2])).collect()] == [None, 0, 0, 1, 1, None, None, None]
+    numbers = [row[0] for row in values.select(cut(F.col("x"), [0, 1, 2])).collect()]
+    assert numbers == [None, 0, 0, 1, 1, None, None, None]
     scored = spark.range(39).selectExpr("if(id < 19, 1D, 2D) AS log_s", "0D AS residual")
     assert [(row.bin, row.r2) for row in metrics_by_bins(scored, {"log_s": [0, 1, 2]}).collect()] == [(1, 1.0)]
 
 
 def test_a_short_table_is_in_both_head_and_tail(spark):
-    assert sorted(head_and_tail(spark.range(2), "id").collect()) == [("head", 0, 1), ("head", 1, 2), ("tail", 0, 1), ("tail", 1, 2)]
+    preview = sorted(head_and_tail(spark.range(2), "id").collect())
+    assert preview == [("head", 0, 1), ("head", 1, 2), ("tail", 0, 1), ("tail", 1, 2)]
 
 
 def test_headers_with_dots_spaces_and_symbols(spark):
@@ -162,7 +168,7 @@ def test_headers_with_dots_spaces_and_symbols(spark):
 
 
 def test_stacking_pads_and_pivoting_rejects_a_repeated_cell(spark):
-    rows = stack([literal_table(spark, [("m", 1)], "model string, a int"), literal_table(spark, [(2, "m")], "b int, model string")])
+    rows = stack([spark.sql("SELECT 'm' AS model, 1 AS a"), spark.sql("SELECT 2 AS b, 'm' AS model")])
     assert rows.collect() == [("m", 1, None), ("m", None, 2)]
     with pytest.raises(Exception, match="More than one row"):
         pivot(rows, [], "model", {"m": "m"}, ["a"]).collect()
@@ -170,4 +176,5 @@ def test_stacking_pads_and_pivoting_rejects_a_repeated_cell(spark):
 
 def test_metric_labels(spark):
     values = literal_table(spark, [(0.0625,), (-1234.5,), (None,)], "x double")
-    assert [row[0] for row in values.select(format_metric(F.col("x"), signed=True)).collect()] == ["+0.062", "-1234.500", None]
+    labels = [row[0] for row in values.select(format_metric(F.col("x"), signed=True)).collect()]
+    assert labels == ["+0.062", "-1234.500", None]

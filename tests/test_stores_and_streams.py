@@ -75,7 +75,8 @@ def test_stream_scoring(spark, awkward, tmp_path):
     table = load(awkward, "descriptors")
     table["prediction"] = run_network(load(awkward, "saved_networks").set_index("model").loc["MLP_base"], table)
     table = table.dropna(subset="prediction").replace([np.inf, -np.inf], np.nan)
-    np.testing.assert_allclose(result, np.column_stack([table.row_id, table.prediction, table.log_s - table.prediction]))
+    expected = table[["row_id", "prediction"]].assign(residual=table.log_s - table.prediction)
+    np.testing.assert_allclose(result, expected)
 
 
 def test_daily_errors_ignore_arrival_order_and_restarts(spark, awkward, tmp_path):
