@@ -1,12 +1,15 @@
 """What jobs need from the cluster: its shared folder, its file system and its width."""
 
+import math
 import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Beyond this many tasks in a stage, scheduling them costs more than balancing them gains.
 MAX_TASKS = 100_000
+ROWS_PER_TASK = 2_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,11 +41,23 @@ def measured_checkpoint(df: DataFrame, **figures: Column) -> tuple[DataFrame, di
     return saved, observation.get
 
 
+def _locate(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's handles for the file system that a path names, and for the path."""
+    handle = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return handle.getFileSystem(spark._jsc.hadoopConfiguration()), handle
+
+
 def glob(spark: SparkSession, pattern: str) -> dict[str, int]:
-    """The sorted paths that match ``pattern`` on whichever file system it names, with their modification times."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return dict(sorted((match.getPath().toString(), match.getModificationTime()) for match in matches or ()))
+    """The sorted paths that match ``pattern``, with their modification times."""
+    file_system, handle = _locate(spark, pattern)
+    matches = file_system.globStatus(handle) or ()
+    return dict(sorted((match.getPath().toString(), match.getModificationTime()) for match in matches))
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    file_system, handle = _locate(spark, path)
+    return file_system.getContentSummary(handle).getLength()
 
 
 def cores(spark: SparkSession) -> int:
@@ -53,3 +68,17 @@ def cores(spark: SparkSession) -> int:
 def shuffle_width(spark: SparkSession) -> int:
     """How many partitions a data-sized shuffle should have."""
     return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def task_count(spark: SparkSession, n_rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:
+    """Enough tasks to occupy every core and to keep each task's rows bounded."""
+    return min(max(cores(spark), math.ceil(n_rows / rows_per_task)), MAX_TASKS)
+
+
+def deal_out(df: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Compute ``df`` once and spread it evenly by a unique key, ahead of work that is costly per row.
+
+    Adaptive execution sizes partitions by bytes, and would give such work too few tasks.
+    """
+    saved, size = measured_checkpoint(df, n_rows=F.count("*"))
+    return saved.repartition(task_count(df.sparkSession, size["n_rows"], rows_per_task), key)

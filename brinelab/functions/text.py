@@ -34,7 +34,7 @@ def category_order(value: Column, order: Sequence[str]) -> Column:
 
 def name_at(names: Sequence[str], position: str) -> Column:
     """The name whose position, from 0, the column ``position`` holds."""
-    return F.get(F.lit(list(names)), position)
+    return F.get(F.lit(list(names)).cast("array<string>"), position)
 
 
 def format_metric(value: Column, digits: int = 3, signed: bool = False) -> Column:

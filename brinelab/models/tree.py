@@ -8,10 +8,11 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brinelab.cluster import checkpoint, shuffle_width
+from brinelab.cluster import deal_out
 from brinelab.functions.numeric import all_finite
 from brinelab.models.base import Model, Spec, without_test
 from brinelab.models.forest import ForestSpec
+from brinelab.study import SEED
 
 
 def _assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -37,7 +38,7 @@ class TreeSpec(Spec):
 
     max_depth: int = 5
     max_bins: int = 256
-    seed: int = 42
+    seed: int = SEED
 
     def fit(self, rows: DataFrame, by: Sequence[str] = ()) -> Model:
         train = without_test(rows).select(self.key, *self.features, self.target)
@@ -46,7 +47,7 @@ class TreeSpec(Spec):
             single = ForestSpec(self.features, 1, self.max_depth, bootstrap=False, target=self.target, key=self.key)
             return single.fit(rows, by)
         # MLlib samples each partition for its thresholds, so a fixed layout makes reruns agree.
-        fixed = checkpoint(train.repartition(shuffle_width(rows.sparkSession), self.key).sortWithinPartitions(self.key))
+        fixed = deal_out(train, self.key).sortWithinPartitions(self.key)
         regressor = DecisionTreeRegressor(
             featuresCol="_vector",
             labelCol=self.target,

@@ -10,16 +10,16 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brinelab.cluster import checkpoint, shuffle_width
+from brinelab.cluster import checkpoint, cores, shuffle_width
 from brinelab.operators.joins import attach
 
-BUCKETS_PER_PARTITION = 16
+BUCKETS_PER_CORE = 16
 MAX_BUCKETS = 1 << 15
 
 
 def bucket_count(spark: SparkSession) -> int:
-    """Enough buckets that one is a small part of an ordinary shuffle partition."""
-    return min(BUCKETS_PER_PARTITION * shuffle_width(spark), MAX_BUCKETS)
+    """Enough buckets to balance the cores, and that none is larger than an ordinary shuffle partition."""
+    return min(max(BUCKETS_PER_CORE * cores(spark), shuffle_width(spark)), MAX_BUCKETS)
 
 
 def with_hash_bucket(df: DataFrame, column: str) -> DataFrame:

@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from brinelab.cluster import shuffle_width
+from brinelab.cluster import ROWS_PER_TASK, deal_out
 from brinelab.operators.joins import attach
 from brinelab.operators.ranking import number_by_hash, values_at_ranks, with_hash_bucket
 from brinelab.operators.shaping import repeat_rows
@@ -107,7 +107,7 @@ def assign_folds(df: DataFrame, folds: int = 5, key: str = KEY, seed: int = SEED
 
 def shuffled_batches(df: DataFrame, epochs: int, size: int = 64, key: str = KEY, seed: int = SEED) -> DataFrame:
     """The keys in every mini-batch of every epoch. Each epoch shuffles all rows; its last batch may be short."""
-    keys = df.select(key).repartition(shuffle_width(df.sparkSession), key)
+    keys = deal_out(df.select(key), key, math.ceil(ROWS_PER_TASK / epochs))
     copies = repeat_rows(keys, "epoch", range(1, epochs + 1))
     placed = number_by_hash(copies, F.xxhash64(F.lit(seed), "epoch", key), key, ["epoch"])
     members = F.sort_array(F.collect_list(F.struct("place", key)))[key]

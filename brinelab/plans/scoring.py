@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brinelab.cluster import checkpoint, shuffle_width
+from brinelab.cluster import checkpoint, deal_out
 from brinelab.functions.numeric import all_finite
 from brinelab.models.forest import Forest, load_forest
 from brinelab.models.network import Networks
@@ -39,7 +39,7 @@ def structure_screening(spark: SparkSession, data_dir: str, out_dir: str | None
     out = Outputs(spark, out_dir)
     spellings = read_table(spark, data_dir, "wide_compounds").groupBy(F.trim("smiles").alias("smiles"))
     structures = spellings.agg(F.count("*").alias("n_rows"), F.min(KEY).alias(KEY))
-    described = checkpoint(featurize(checkpoint(structures.repartition(shuffle_width(spark), KEY)), FINAL).drop(KEY))
+    described = checkpoint(featurize(deal_out(structures, KEY), FINAL).drop(KEY))
     out.table("screening_rejects", described.where("status != 'ok'").select("smiles", "n_rows", "status"))
     return _saved_forest(spark, data_dir).predict(described.where("status = 'ok'"), ["smiles", "n_rows", *FINAL])
 
@@ -54,4 +54,4 @@ def saved_network_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_network_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure over all complete rows how much the saved expanded network relies on each descriptor."""
     network = Networks(read_table(spark, data_dir, "saved_networks")).named("MLP_ext")
-    return permutation_importance(network, complete_rows(spark, data_dir, spread=True))
+    return permutation_importance(network, complete_rows(spark, data_dir))

@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brinelab.cluster import checkpoint, shuffle_width
+from brinelab.cluster import deal_out
 from brinelab.functions.numeric import finite
 from brinelab.molecules.featurize import featurize
 from brinelab.operators.missing import missing_to_null
@@ -36,7 +36,7 @@ def descriptor_store(spark: SparkSession, folder: str) -> KeyedStore:
 def merge_measurements(store: KeyedStore, batch: DataFrame) -> None:
     """Merge raw measurements into a ``descriptor_store``, describing only the revisions that become current."""
     revisions = batch.select("record_id", "revised_at", KEY, "smiles", finite("solubility").alias(TARGET))
-    store.merge(revisions, lambda rows: featurize(checkpoint(rows.repartition(shuffle_width(store.spark), KEY)), CORE))
+    store.merge(revisions, lambda rows: featurize(deal_out(rows, KEY), CORE))
 
 
 def current_descriptors(store: KeyedStore) -> DataFrame:

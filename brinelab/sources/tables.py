@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from brinelab.cluster import cores
+from brinelab.cluster import cores, stored_bytes
+
+SPLIT_BYTES = 128 << 20
 
 SCHEMAS = {
     "narrow_compounds": """row_id bigint, compound_name string, smiles string, measured_log_s double,
@@ -38,10 +40,11 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read one input table, which may be a single file or a folder of files.
 
-    ``spread`` is for CPU-heavy work: a table of too few files to occupy all cores is dealt out by its first column.
+    ``spread`` is for CPU-heavy work: a table too small to give every core a split is dealt out by its first column.
     """
-    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    if spread and len(table.inputFiles()) < cores(spark):
+    path = f"{data_dir}/{name}.parquet"
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    if spread and len(table.inputFiles()) < cores(spark) and stored_bytes(spark, path) < cores(spark) * SPLIT_BYTES:
         return table.repartition(cores(spark), table.columns[0])
     return table
 

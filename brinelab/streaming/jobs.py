@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from brinelab.cluster import checkpoint, shuffle_width
+from brinelab.cluster import checkpoint, deal_out
 from brinelab.functions.aggregates import rmse
 from brinelab.functions.numeric import all_finite
 from brinelab.models.network import Networks
@@ -35,7 +35,7 @@ def featurization_writer(structures: DataFrame, out: Outputs) -> DataStreamWrite
 
     def describe_batch(batch: DataFrame, number: int) -> None:
         # Each batch owns one partition of both tables, so one that is replayed after a stop replaces itself.
-        described = checkpoint(featurize(batch.repartition(shuffle_width(out.spark), KEY), CORE))
+        described = checkpoint(featurize(deal_out(batch, KEY), CORE))
         out.table(f"stream_descriptors/batch={number}", described.where("status = 'ok'").drop("smiles"))
         out.table(f"stream_rejects/batch={number}", described.where("status != 'ok'").drop(*CORE))
 

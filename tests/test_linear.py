@@ -80,6 +80,13 @@ def test_adam_trace_follows_the_gradient_over_the_rows(spark, data_dir, tmp_path
     assert list(read_report(tmp_path, "adam_parameters").term) == [*CORE, "bias"]
 
 
+def test_feature_set_comparison(spark, data_dir):
+    train, test = sides(data_dir)
+    scores = {row.feature_set: row.rmse for row in linear.linear_feature_set_comparison(spark, data_dir).collect()}
+    expected = {name: rmse(test.log_s, least_squares(train, chosen)[1](test)) for name, chosen in FEATURE_SETS.items()}
+    assert scores == pytest.approx(expected)
+
+
 def test_ablation(spark, data_dir):
     train, test = sides(data_dir)
     full = least_squares(train, EXPANDED)[1](test)
