@@ -3,6 +3,9 @@
 The ``*_writer`` functions give the same work as a stream writer, to be started with any other trigger.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -70,17 +73,22 @@ def daily_error_store(out: Outputs) -> KeyedStore:
     return KeyedStore(out.spark, out.path("daily_errors"), DAILY_ERRORS, keys=["model", "log_day"], version=["n_rows"])
 
 
+def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 def daily_error_writer(log: DataFrame, out: Outputs) -> DataStreamWriter:
     """Keep ``daily_errors`` current, counting every ``log_id`` once.
 
     A row counts however late it comes, so there is no watermark, and the state holds every id seen.
     """
     day = F.expr("date_from_unix_date(int(floor(unix_seconds(logged_at) / 86400))) AS log_day")
-    days = (
-        usable_predictions(log)
-        .dropDuplicates(["log_id"])
-        .groupBy("model", day)
-        .agg(F.count("*").alias("n_rows"), F.avg("residual").alias("resid_mean"), rmse(F.col("residual")).alias("rmse"))
+    errors = usable_predictions(log).select("log_id", "model", day, "residual")
+    # A stream's deduplication has no map-side step, so all copies of a much-repeated row would meet in one task.
+    thinned = errors.mapInArrow(_distinct_per_batch, errors.schema)
+    days = thinned.dropDuplicates(["log_id"]).groupBy("model", "log_day").agg(
+        F.count("*").alias("n_rows"), F.avg("residual").alias("resid_mean"), rmse(F.col("residual")).alias("rmse")
     )
     store = daily_error_store(out)
     writer = days.writeStream.outputMode("update").foreachBatch(lambda changed, _: store.merge(checkpoint(changed)))

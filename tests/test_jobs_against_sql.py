@@ -1,5 +1,6 @@
 """Every job that has a DuckDB statement returns the same rows as that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 from pathlib import Path
 
@@ -12,17 +13,29 @@ from tests.helpers import assert_same_rows, plan_of
 STATEMENTS = {path.stem: path.read_text(encoding="utf-8") for path in (files("brinelab.plans") / "sql").iterdir()}
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, request, small, awkward):
+    """The rows and plan of every selected job. They run several at a time, as each leaves most cores idle."""
+
+    def run(name, tables):
+        result = JOBS[name](spark, {"small": small, "awkward": awkward}[tables])
+        return result.toArrow(), plan_of(result)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+
+
 @pytest.mark.parametrize("tables", ["small", "awkward"])
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_job_matches_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_job_matches_its_statement(request, outcomes, name, tables):
     database = duckdb.connect()
-    for path in Path(data_dir).glob("*.parquet"):
+    for path in Path(request.getfixturevalue(tables)).glob("*.parquet"):
         database.read_parquet(str(path)).create_view(path.stem)
     expected = database.sql(STATEMENTS[name]).to_arrow_table()
 
-    result = JOBS[name](spark, data_dir)
+    rows, plan = outcomes[name, tables].result()
 
     assert len(expected) > 0
-    assert_same_rows(result.toArrow(), expected)
-    assert "CartesianProduct" not in plan_of(result) and "NestedLoop" not in plan_of(result)
+    assert_same_rows(rows, expected)
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan
