@@ -128,11 +128,11 @@ def backpropagate(layers: Layers, gradients: Layers, x: np.ndarray, y: np.ndarra
 
 
 def forward(layers: Layers, x: np.ndarray) -> np.ndarray:
-    """One network's outputs in double precision, with dropout off.
+    """One network's outputs, computed in the precision of ``x``, with dropout off.
 
     Rows go through in blocks of one size, so that equal rows take the same path through BLAS.
     """
-    layers = [(weights.astype(float), biases.astype(float)) for weights, biases in layers]
+    layers = [(weights.astype(x.dtype), biases.astype(x.dtype)) for weights, biases in layers]
     blocks = np.pad(x, ((0, -len(x) % SCORED_ROWS), (0, 0))).reshape(-1, SCORED_ROWS, x.shape[1])
     outputs = np.empty(blocks.shape[:2])
     for output, values in zip(outputs, blocks):

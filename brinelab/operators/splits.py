@@ -68,14 +68,15 @@ def _positions_at(positions: DataFrame, shares: Sequence[Decimal]) -> list[Row]:
         rows = positions.where(F.col("hash").startswith(prefix))
         return sorted(rows.groupBy(F.left("hash", F.lit(len(prefix) + DIGITS_PER_PASS))).count().collect())
 
-    def find(prefix: str, rank: int) -> Row:
-        for prefix, size in longer_prefixes(prefix):
+    def find(known: str, rank: int) -> Row:
+        for prefix, size in longer_prefixes(known):
             if rank <= size:
                 break
             rank -= size
         if size > SORTED_ROWS and len(prefix) < MD5_DIGITS:
             return find(prefix, rank)
-        return positions.where(F.col("hash").startswith(prefix)).orderBy("position").offset(rank - 1).first().position
+        candidates = positions.where(F.col("hash").startswith(prefix))
+        return candidates.orderBy("position").offset(rank - 1).first().position
 
     total = sum(size for _, size in longer_prefixes(""))
     return [find("", math.ceil(total * share)) for share in shares] if total else []
@@ -107,7 +108,7 @@ def assign_folds(df: DataFrame, folds: int = 5, key: str = KEY, seed: int = SEED
 
 def shuffled_batches(df: DataFrame, epochs: int, size: int = 64, key: str = KEY, seed: int = SEED) -> DataFrame:
     """The keys in every mini-batch of every epoch. Each epoch shuffles all rows; its last batch may be short."""
-    keys = deal_out(df.select(key), key, math.ceil(ROWS_PER_TASK / epochs))
+    keys = deal_out(df.select(key), key, rows_per_task=math.ceil(ROWS_PER_TASK / epochs))
     copies = repeat_rows(keys, "epoch", range(1, epochs + 1))
     placed = number_by_hash(copies, F.xxhash64(F.lit(seed), "epoch", key), key, ["epoch"])
     members = F.sort_array(F.collect_list(F.struct("place", key)))[key]

@@ -1,6 +1,7 @@
 """Neural regressors: the gradient, the optimiser, training across shards, and the jobs built on them."""
 
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from brinelab.models import minibatch, network, training
 from brinelab.models.training import NetworkSpec, Shards
 from brinelab.operators.experiments import score
-from brinelab.operators.explain import shuffled_donors
+from brinelab.operators.explain import permutation_importance, shuffled_donors
 from brinelab.plans import networks, scoring
 from brinelab.sources.files import Outputs
 from tests.helpers import complete, frame, load, r2, read_report, rmse, run_network, with_split
@@ -130,6 +131,13 @@ def test_trained_network_relies_on_logp(spark, small):
     assert len(ranked) == 11 and ranked.feature[0] == "logp" and ranked.delta_rmse[0] > 0.8
 
 
+def test_shuffling_inside_the_tasks_equals_scoring_the_altered_rows(rows):
+    fitted = SMALL_NETWORK.fit(rows)
+    opaque = SimpleNamespace(features=fitted.features, predict=fitted.predict)
+    results = (frame(permutation_importance(model, rows, repeats=3), "feature") for model in (fitted, opaque))
+    pd.testing.assert_frame_equal(*results, atol=1e-6)
+
+
 def test_every_repeat_is_another_permutation(spark):
     pairs = frame(shuffled_donors(spark.range(500).toDF("row_id"), ["row_id"], repeats=3), "row_id")
     orders = {tuple(np.concatenate(list(part.donor))) for _, part in pairs.groupby("repeat")}
