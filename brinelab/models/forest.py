@@ -31,7 +31,8 @@ from brinelab.study import SEED
 
 # Rows with equal features are merged into at most this many weighted points.
 POINTS_PER_VECTOR = 1024
-PROBE_ROWS = 1 << 21
+# The values, read and written, that a task holds for the rows it scores.
+PROBE_VALUES = 1 << 25
 BUNDLES = 8
 BROADCAST_NODES = 1 << 20
 
@@ -113,7 +114,8 @@ class Forest:
 
     def _visit(self, routed: DataFrame, task: Task, schema: StructType) -> DataFrame:
         """Run ``task`` on each bundle of each cell's trees, with the rows routed there cut into bounded slices."""
-        needed = F.greatest(F.ceil(F.count("*") / PROBE_ROWS), F.lit(1)).cast("int").alias("_slices")
+        slice_rows = PROBE_VALUES // (len(routed.columns) + len(schema))
+        needed = F.greatest(F.ceil(F.count("*") / slice_rows), F.lit(1)).cast("int").alias("_slices")
         keys = [*self.by, "_cell"] if self.trunk.levels else self.by
         if keys:
             probes, parts = map(SideTable(routed.groupBy(*keys).agg(needed), keys).join_to, (routed, self.parts))

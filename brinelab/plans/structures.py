@@ -110,7 +110,7 @@ def core_feature_freeze(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def expand_features(frozen: DataFrame, structures: DataFrame) -> DataFrame:
-    """Give a feature table its structures, by row identity, and the six added descriptors, if need be anew."""
+    """Give a feature table its structures and the six added descriptors. An expanded table comes out unchanged."""
     added = describe_valid(structures.select(KEY, "smiles"), ADDED)
     return frozen.select(KEY, TARGET, *CORE).join(added, KEY).select(KEY, "smiles", TARGET, *EXPANDED)
 

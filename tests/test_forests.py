@@ -82,7 +82,7 @@ def test_a_divided_forest_is_accurate_and_ignores_the_layout(rows, divided, monk
     assert scored.prediction[::3].nunique() == 1
 
     monkeypatch.setattr(forest_module, "BUNDLES", 1)
-    monkeypatch.setattr(forest_module, "PROBE_ROWS", 500)
+    monkeypatch.setattr(forest_module, "PROBE_VALUES", 4500)
     other_labels = rows.withColumn("log_s", F.expr("if(split = 'test', 99, log_s)")).repartition(7)
     again = ForestSpec(divided.features, trees=6, max_depth=9, min_leaf=2, cell_rows=1100).fit(other_labels)
     np.testing.assert_allclose(frame(score(again, rows), "row_id").prediction, scored.prediction, atol=1e-11)

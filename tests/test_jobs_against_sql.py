@@ -1,16 +1,16 @@
 """Every job that has a DuckDB statement returns the same rows as that statement."""
 
 from concurrent.futures import ThreadPoolExecutor
-from importlib.resources import files
 from pathlib import Path
 
 import duckdb
 import pytest
 
+import brinelab
 from brinelab.catalog import JOBS
 from tests.helpers import assert_same_rows, plan_of
 
-STATEMENTS = {path.stem: path.read_text(encoding="utf-8") for path in (files("brinelab.plans") / "sql").iterdir()}
+STATEMENTS = {path.stem: path.read_text(encoding="utf-8") for path in Path(brinelab.__file__).parent.rglob("*.sql")}
 
 
 @pytest.fixture(scope="module")
