@@ -1,4 +1,4 @@
-"""The upper levels of a forest, which cut a training set of any size into cells that one task can hold.
+"""The upper levels of a forest, which cut a large training set into cells that one task can hold.
 
 The splits are chosen from histograms over all rows, a level at a time (Panda et al. 2009). Resampling
 hardly moves a split that rests on so many rows, so all trees share them (Gieseke and Igel 2018).
@@ -62,6 +62,7 @@ def _goes_high(features: Sequence[str]) -> Column:
 
 
 def _child(high: Column) -> Column:
+    """The cell that a row moves to. Without a split, ``high`` is null and the row stays."""
     return F.coalesce(2 * F.col("_cell") + high.cast("int"), "_cell")
 
 

@@ -31,7 +31,11 @@ class WrittenAtom(NamedTuple):
 
 
 class Skeletons(NamedTuple):
-    """A batch of structures as written. Atoms are numbered through the batch, and each bond is listed once."""
+    """A batch of structures as written, with atoms numbered through the batch.
+
+    Per structure there is ``broken``; per atom, its ``word`` in the ``vocabulary`` and its ``molecule``; and
+    per bond, its two ``ends``, the earlier atom first, and its ``mark``.
+    """
 
     broken: np.ndarray
     vocabulary: list[WrittenAtom]
@@ -59,13 +63,10 @@ def read_skeletons(texts: pa.Array) -> Skeletons:
     broken = unclosed != 0
     broken[molecule[(depth < 0) | (is_dot & (depth > 0))]] = True
 
-    # A token hangs on the last atom before it at its own depth, parentheses counting as outside their branch.
     atom = is_atom.cumsum() - 1
-    by_depth = np.argsort(depth - (nesting > 0), kind="stable")
-    last_atom = np.maximum.accumulate(np.where(is_atom[by_depth], np.arange(len(word)), 0))
-    anchor = np.empty_like(atom)
-    anchor[by_depth] = atom[by_depth[np.roll(last_atom, 1)]]
+    anchor = atom[_last_atom_before(is_atom, depth - (nesting > 0))]
 
+    # An atom is bonded to the one before it in its chain; the first of a branch, to the one before the parenthesis.
     chained = np.flatnonzero(is_atom[1:] & ~is_dot[:-1] & (molecule[1:] == molecule[:-1])) + 1
     lead = chained - 1 - (mark_before[chained] != UNMARKED)
     parent = anchor[np.where(nesting[lead] > 0, lead, chained)]
@@ -75,6 +76,7 @@ def read_skeletons(texts: pa.Array) -> Skeletons:
     broken[molecule[unpaired]] = True
     broken[molecule[closing[(marks[0] != UNMARKED) & (marks[0] != marks[1])]]] = True
 
+    # No two atoms may be bonded twice, and none to itself.
     owner = molecule[np.append(chained, closing)]
     ends = np.hstack([[parent, atom[chained]], np.sort([anchor[opening], anchor[closing]], axis=0)])
     pairs = np.sort((ends[1] * len(word) + ends[0])[~broken[owner]])
@@ -102,6 +104,15 @@ def _tokenize(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     return tokens.dictionary.to_pylist(), tokens.indices.to_numpy().astype(np.intp), molecule
 
 
+def _last_atom_before(is_atom: np.ndarray, level: np.ndarray) -> np.ndarray:
+    """Per token, the last atom token before it on the same level. Parentheses are on the level outside them."""
+    by_level = np.argsort(level, kind="stable")
+    latest = np.maximum.accumulate(np.where(is_atom[by_level], np.arange(len(level)), 0))
+    before = np.empty_like(by_level)
+    before[by_level] = by_level[np.roll(latest, 1)]
+    return before
+
+
 def _pair_labels(label: np.ndarray, molecule: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pair equal ring labels in turn: the opening tokens, their closing tokens, and the tokens left over."""
     tokens = np.flatnonzero(label >= 0)

@@ -47,9 +47,9 @@ def score_linear_sets(rows: DataFrame, sets: Mapping[str, Sequence[str]], target
     """``score_feature_sets`` for least squares, which needs only one scan and no copies of the rows."""
     sides = measure_moments(rows, _union(sets.values()), target, ["split"])
     test, train, scores = sides.pop(("test",), None), pool(sides.values()), []
-    for name, features in sets.items() if test and train else ():
-        fit = train.fit(features)
-        scores.append((name, test.n_rows, math.sqrt(test.mse(fit)), test.r2(fit)))
+    if test and train:
+        fits = {name: train.fit(features) for name, features in sets.items()}
+        scores = [(name, test.n_rows, math.sqrt(test.mse(fit)), test.r2(fit)) for name, fit in fits.items()]
     return literal_table(rows.sparkSession, scores, "feature_set string, n_rows bigint, rmse double, r2 double")
 
 
@@ -90,7 +90,9 @@ def cross_validate_linear(
     scores = []
     for fold, held_out in parts.items():
         fitted = pool(part for other, part in parts.items() if other != fold)
-        for name, chosen in sets.items() if fitted else ():
+        if fitted is None:
+            continue
+        for name, chosen in sets.items():
             fit = fitted.fit(chosen)
             scores += [(name, "test", math.sqrt(held_out.mse(fit))), (name, "train", math.sqrt(fitted.mse(fit)))]
     fold_scores = literal_table(train.sparkSession, scores, "feature_set string, split string, rmse double")
@@ -135,7 +137,7 @@ def against_every_dataset(rows: DataFrame) -> DataFrame:
 def mark_unseen(tested: DataFrame, fitted: DataFrame, item: str) -> DataFrame:
     """Add ``unseen``: whether the row's ``item`` is absent from the fitted rows of its ``train_set`` and ``seed``.
 
-    The seeds under which an item was fitted are packed as bits, which shrinks the shuffle 64-fold.
+    The seeds under which an item was fitted are packed as bits, so that 64 seeds share one shuffled row.
     """
     word, bit = F.expr("shiftright(seed, 6) AS _word"), F.expr("shiftleft(1L, seed & 63)")
     seen = fitted.groupBy("train_set", item, word).agg(F.bit_or(bit).alias("_seeds"))

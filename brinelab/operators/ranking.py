@@ -4,7 +4,7 @@ Rows are cut into buckets that follow the order. Bucket sizes, which aggregate m
 rows precede each bucket, and then only single buckets need sorting.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -107,7 +107,9 @@ def greatest_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column
     return _pick_per_group(df, by, F.max_by, order, ())
 
 
-def _pick_per_group(df, by, pick, order, figures) -> DataFrame:
+def _pick_per_group(
+    df: DataFrame, by: Sequence[str], pick: Callable, order: Sequence[Column | str], figures: Sequence[Column]
+) -> DataFrame:
     # An aggregate, unlike a window, reduces a hot group before the shuffle.
     rest = F.struct(*(name for name in df.columns if name not in by))
     picked = df.groupBy(*by).agg(*figures, pick(rest, F.struct(*order)).alias("_row"))

@@ -40,9 +40,9 @@ def split_rows(spark: SparkSession, data_dir: str, shares: Mapping[str, float] =
     return assign_split(complete_rows(spark, data_dir), shares)
 
 
-def freeze_split(rows: DataFrame, out: Outputs) -> DataFrame:
+def freeze_split(rows: DataFrame, out: Outputs, name: str = FROZEN_SPLIT) -> DataFrame:
     """Split rows 80/20 and write the core features, each side to its own folder."""
-    return out.table(FROZEN_SPLIT, assign_split(rows).select(KEY, "split", TARGET, *CORE), ["split"])
+    return out.table(name, assign_split(rows).select(KEY, "split", TARGET, *CORE), ["split"])
 
 
 def frozen_split(spark: SparkSession, data_dir: str, out: Outputs) -> DataFrame:
