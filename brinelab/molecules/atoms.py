@@ -6,9 +6,11 @@ a molecule's atoms to one row before anything is shuffled.
 
 from collections.abc import Callable, Sequence
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -18,6 +20,8 @@ from brinelab.molecules.elements import SYMBOLS
 from brinelab.molecules.graph import build_graph, perceive_aromaticity, short_cycles
 from brinelab.molecules.notation import AROMATIC, DOUBLE, SINGLE, TOKEN_SEQUENCE, TRIPLE, read_skeletons
 
+CHARACTERS_AT_ONCE = 1 << 19
+
 # Sets of neighbours are bit masks over these labels. Lower case is aromatic, and X is any other element.
 LABELS = "H C N O P S F Cl Br I X b c n o p s".split()
 LABEL_BITS = {label: 1 << position for position, label in enumerate(LABELS)}
@@ -135,8 +139,7 @@ def atom_table(df: DataFrame, key: str, column: str, wanted: Sequence[str], keku
     molecule_fields = {name: kind for name, (kind, _) in molecule_columns.items()}
     molecule_type = pa.struct({"atoms": pa.list_(atom_type), **molecule_fields})
 
-    @F.arrow_udf(from_arrow_type(molecule_type))
-    def read_molecules(texts: pa.Array) -> pa.Array:
+    def read_distinct(texts: pa.Array) -> pa.Array:
         encoded = texts.dictionary_encode()
         batch = Surroundings(encoded.dictionary, kekule)
 
@@ -148,6 +151,17 @@ def atom_table(df: DataFrame, key: str, column: str, wanted: Sequence[str], keku
         fields = [atoms, *arrays(molecule_columns)]
         return pa.StructArray.from_arrays(fields, type=molecule_type, mask=pa.array(batch.broken)).take(encoded.indices)
 
+    @F.arrow_udf(from_arrow_type(molecule_type))
+    def read_molecules(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([read_distinct(part) for part in _bounded_parts(texts)])
+
     text = F.trim(column)
     molecules = df.select(key, read_molecules(F.when(text.rlike(TOKEN_SEQUENCE), text)).alias("molecule"))
     return molecules.select(key, "molecule.*").select(key, *molecule_columns, F.inline_outer("atoms"))
+
+
+def _bounded_parts(texts: pa.Array) -> list[pa.Array]:
+    """Cut a batch between texts into parts of about ``CHARACTERS_AT_ONCE``, so that polymers can't exhaust memory."""
+    part = np.cumsum(pc.binary_length(texts).fill_null(0)) // CHARACTERS_AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(texts)]
+    return [texts[start:stop] for start, stop in pairwise(cuts)]

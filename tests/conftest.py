@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    # A task may fail once, as on a cluster that loses an executor.
+    session = SparkSession.builder.master("local[*,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

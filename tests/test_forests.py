@@ -14,6 +14,7 @@ from brinelab.models import subtrees
 from brinelab.models.forest import ForestSpec
 from brinelab.models.growth import Limits, grow
 from brinelab.models.tree import TreeSpec
+from brinelab.operators import joins
 from brinelab.operators.experiments import cross_validate, score, score_feature_sets, search_forest_grid
 from brinelab.operators.explain import partial_dependence
 from brinelab.plans import forests, scoring
@@ -128,6 +129,15 @@ def test_grid_settings_score_as_if_fitted_alone(rows):
         np.testing.assert_allclose(shared.select(alone.columns).first(), alone.first(), atol=1e-9)
 
 
+def test_grid_search_with_a_trunk_per_fold_and_no_broadcast(rows, monkeypatch):
+    spec = ForestSpec(["a", "b", "noise"], bootstrap=False)
+    grid = {"trees": [1], "max_depth": [1, 8], "min_split": [2], "min_leaf": [2]}
+    whole = frame(search_forest_grid(rows, spec, grid, folds=2), "max_depth")
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    divided = frame(search_forest_grid(rows, replace(spec, cell_rows=1650), grid, folds=2), "max_depth")
+    pd.testing.assert_frame_equal(divided, whole, atol=0.01)
+
+
 def test_feature_sets_are_fitted_without_the_features_they_lack(rows):
     sets = {"both": ["a", "b"], "one": ["a"], "useless": ["noise"]}
     scores = frame(score_feature_sets(rows, TreeSpec([], max_depth=6), sets), "feature_set")

@@ -6,6 +6,7 @@ from functools import cache
 import pandas as pd
 import pytest
 
+from brinelab.molecules import atoms
 from brinelab.molecules.featurize import VALID, featurize
 from brinelab.plans import structures
 from brinelab.sources.tables import literal_table, read_table
@@ -104,6 +105,12 @@ def test_batches_without_atoms_or_bonds(spark, texts, kekule):
     assert [row["status"] for row in described(spark, texts, kekule=kekule)] == list(map(plain_status, texts))
 
 
+def test_cutting_a_batch_into_parts_changes_nothing(spark, monkeypatch):
+    whole = described(spark, [*KNOWN, *STRANGE])
+    monkeypatch.setattr(atoms, "CHARACTERS_AT_ONCE", 12)
+    assert described(spark, [*KNOWN, *STRANGE]) == whole
+
+
 def test_very_long_structures_are_read_whole(spark):
     polymer = "C(=O)Nc1ccc(cc1)" * 115
     texts = [polymer, "C" * 20_000, "C(" * 3_000 + "C" + ")" * 3_000, "C" * 500_000 + "!", "C(" * 200_000 + "C"]
