@@ -25,6 +25,11 @@ SWEEP_TOTALS = pa.schema({"swept": pa.int32(), "step": pa.int32(), "total": pa.f
 Groves = Iterable[tuple[np.ndarray, Trees]]
 
 
+def _trunk_depth(rows: pa.Table) -> int:
+    """How many levels of the trunk lie above the rows' cell. They count towards any depth limit."""
+    return rows["_cell"][0].as_py().bit_length() - 1
+
+
 def grow_bundle(
     features: Sequence[str], bundles: Sequence[np.ndarray], limits: Limits, bootstrap: bool, seed: int, points: pa.Table
 ) -> Groves:
@@ -32,7 +37,7 @@ def grow_bundle(
     points = points.sort_by("_order")
     cell, bundle = points["_cell"][0].as_py(), bundles[points["_bundle"][0].as_py()]
     x, y, weight = to_matrix(points, features), points["_label"].to_numpy(), points["_weight"].to_numpy()
-    below_trunk = limits._replace(max_depth=limits.max_depth - (cell.bit_length() - 1))
+    below_trunk = limits._replace(max_depth=limits.max_depth - _trunk_depth(points))
 
     def draw(tree: int) -> np.ndarray:
         return np.random.default_rng([seed, cell, tree]).multinomial(weight.sum(), weight / weight.sum())
@@ -69,7 +74,8 @@ def score(
     sums, unscored = np.zeros((len(tree_counts), len(x), len(prunings))), np.ones(len(x), bool)
     for numbers, trees in groves:
         unscored = ~np.isfinite(x).all(axis=1)
-        values = np.column_stack([pruned_estimates(trees, *pruning) for pruning in prunings])
+        above = _trunk_depth(probes)
+        values = np.column_stack([pruned_estimates(trees, depth - above, min_split) for depth, min_split in prunings])
         for total, (lower, upper) in zip(sums, pairwise([0, *tree_counts])):
             if len(roots := trees.roots[(lower <= numbers) & (numbers < upper)]):
                 total += sum_over_trees(trees._replace(roots=roots), x, values)
