@@ -1,15 +1,20 @@
 """What jobs need from the cluster: its shared folder, its file system and its width."""
 
 import math
+import pickle
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Beyond this many tasks in a stage, scheduling them costs more than balancing them gains.
 MAX_TASKS = 100_000
 ROWS_PER_TASK = 2_000_000
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,6 +46,62 @@ def measured_checkpoint(df: DataFrame, **figures: Column) -> tuple[DataFrame, di
     return saved, observation.get
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one setting of the session for the actions inside the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def store(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``df`` once into a new Parquet table in the shared folder, and free the disk that its shuffles took.
+
+    Unlike a checkpoint, the table is compressed and can be read by column, which suits large intermediate results.
+    """
+    spark = df.sparkSession
+    path = path or scratch_path(spark, "table")
+    with setting(spark, SHUFFLE_CLEANUP, "true"):
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+class Workspace:
+    """A new folder for the intermediate tables of one ``with`` block, which removes it when it ends."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.folder = spark, scratch_path(spark, "workspace")
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *error) -> None:
+        file_system, handle = _locate(self.spark, self.folder)
+        file_system.delete(handle, True)
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` once into a table that lasts until the block ends."""
+        return store(df, f"{self.folder}/{uuid.uuid4().hex}")
+
+
+class _ByValue:
+    """Unpickles as the object that it was given, whose classes travel along."""
+
+    def __init__(self, value):
+        self.pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return pickle.loads, (self.pickled,)
+
+
+def broadcast_model(spark: SparkSession, model) -> Broadcast:
+    """Send an object of bounded size to every Python worker once, whether or not this package is installed there."""
+    return spark.sparkContext.broadcast(_ByValue(model))
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     """Hadoop's handles for the file system that a path names, and for the path."""
     handle = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -16,6 +16,7 @@ SCHEMAS = {
         baseline_log_s double""",
     "wide_compounds": """row_id bigint, record_id bigint, lab string, compound_name string, smiles string,
         solubility double, revised_at timestamp""",
+    "catalog_compounds": "row_id bigint, smiles string",
     "upload_lines": "file_id bigint, line_no int, line_text string",
     "descriptors": """row_id bigint, dataset string, structure_id bigint, log_s double, baseline_log_s double,
         molwt double, logp double, tpsa double, rotb int, aroprop double, hbd int, hba int, ring_count int,
@@ -37,18 +38,22 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read one input table, which may be a single file or a folder of files.
+def read_parquet(spark: SparkSession, path: str, schema: str, spread: bool = False) -> DataFrame:
+    """Read a table, which may be a single file or a folder of files.
 
     ``spread`` is for CPU-heavy work: a table too small to give every core a split is dealt out by its first column.
     """
-    path = f"{data_dir}/{name}.parquet"
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    table = spark.read.schema(schema).parquet(path)
     if spread and len(table.inputFiles()) < cores(spark) and stored_bytes(spark, path) < cores(spark) * SPLIT_BYTES:
         return table.repartition(cores(spark), table.columns[0])
     return table
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one of the study's input tables."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name], spread)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
     """Read one input table as a stream of arriving files."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_batch_bytes)
