@@ -16,6 +16,7 @@ from brinelab.plans import (
     profiling,
     reports,
     scoring,
+    selection,
     splitting,
     stores,
     structures,
@@ -25,7 +26,7 @@ from brinelab.plans import (
 from brinelab.streaming import jobs as streams
 
 MODULES = (
-    *(ingest, cleaning, players, structures, profiling, splitting, linear, forests, networks, studies),
+    *(ingest, cleaning, players, structures, profiling, splitting, linear, forests, networks, studies, selection),
     *(reports, diagnostics, sweeps, scoring, stores, streams),
 )
 

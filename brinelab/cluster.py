@@ -115,6 +115,12 @@ def glob(spark: SparkSession, pattern: str) -> dict[str, int]:
     return dict(sorted((match.getPath().toString(), match.getModificationTime()) for match in matches))
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    file_system, handle = _locate(spark, path)
+    file_system.createNewFile(handle)
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
     file_system, handle = _locate(spark, path)

@@ -7,7 +7,9 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
+from brinelab.sources.tables import literal_table
 from brinelab.study import KEY, TARGET
 
 MAX_GROUPS = 10_000
@@ -49,6 +51,15 @@ def collect_per_group(summary: DataFrame, rows_per_group: int = 1) -> list[Row]:
     return rows
 
 
+def number_groups(rows: DataFrame, by: Sequence[str], groups: Sequence[Sequence]) -> DataFrame:
+    """Add ``_group``, the position of a row's keys among at most ``MAX_GROUPS``. Rows of other groups are left out."""
+    if not by:
+        return rows.withColumn("_group", F.lit(0)).where(F.lit(bool(groups)))
+    numbers = [(*keys, number) for number, keys in enumerate(groups)]
+    table = literal_table(rows.sparkSession, numbers, rows.select(*by).schema.add("_group", "integer"))
+    return rows.join(F.broadcast(table), list(by))
+
+
 def to_matrix(table: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
     """Arrow columns as a matrix of doubles, with NaN for null."""
     return np.stack([table[name].to_numpy(zero_copy_only=False) for name in columns], axis=1, dtype=float)

@@ -1,40 +1,39 @@
-"""Bootstrap regression forests (Breiman 2001) whose trees never have to fit on one machine.
-
-A deep forest is many times larger than its training data, so it is not kept, as MLlib's would be. A fitted
-forest is its trunk and the training points of each cell; like a DataFrame, it is a recipe. Rows to be scored
-are shuffled to their cell, where a task grows the cell's trees from their seeds, uses them and lets them go.
-"""
+"""Bootstrap regression forests (Breiman 2001): fitted once into a table with a row per tree, and applied from it."""
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import product
+from functools import cached_property, partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from brinelab.cluster import MAX_TASKS, cores, shuffle_width
+from brinelab.cluster import MAX_TASKS, ROWS_PER_TASK, Workspace, cores, store, task_count
 from brinelab.functions.text import name_at
-from brinelab.models import cells
-from brinelab.models.base import Spec, without_test
-from brinelab.models.growth import Limits
-from brinelab.models.trunk import Trunk, grow_trunk
-from brinelab.operators.joins import SideTable
-from brinelab.operators.shaping import repeat_rows, stack
+from brinelab.models.base import Spec, collect_per_group, to_matrix, without_test
+from brinelab.models.binning import Coding, encode_rows, measure_codings
+from brinelab.models.splitting import NODE_FIELDS, Limits, grow_trees
+from brinelab.models.walking import Trees, pruned_estimates, sum_over_trees, swept_totals, unpack_trees
+from brinelab.operators.shaping import repeat_rows
+from brinelab.sources.tables import literal_table
 from brinelab.study import SEED
 
-# Rows with equal features are merged into at most this many weighted points.
-POINTS_PER_VECTOR = 1024
-# The values, read and written, that a task holds for the rows it scores.
+DEEPEST = 30
+# The layout of saved trees, with each node's number of rows and the squared error that its split removes.
+FITTED_NODES = """array<struct<feature: string, threshold: double, low: int, high: int, estimate: double,
+    size: bigint, gain: double>>"""
+# A row is drawn as often as a uniform 32-bit hash passes these limits of the Poisson distribution with mean 1.
+POISSON_LIMITS = [int(share * 2**32) for share in accumulate(1 / math.e / math.factorial(k) for k in range(12))]
+# The nodes that are broadcast, or that one task applies; and the values, read and written, of the rows it scores.
+BUNDLE_NODES = 1 << 20
 PROBE_VALUES = 1 << 25
-BUNDLES = 8
-BROADCAST_NODES = 1 << 20
+# Estimates on this grid add up exactly in any order, so equal rows get equal predictions however trees are bundled.
+ESTIMATE_BITS = 40
 
 # The names under which parameter files hold a forest's settings.
 PARAMETER_NAMES = {
@@ -44,135 +43,190 @@ PARAMETER_NAMES = {
     "n_estimators": "trees",
 }
 
-Task = Callable[[cells.Groves, pa.Table], pa.Table]
-
 
 @dataclass(frozen=True)
 class Forest:
-    """A forest per group. ``open`` turns the ``parts`` of one cell and one bundle of its trees into groves.
+    """A forest per group: ``table`` has the ``by`` columns, and a row of ``nodes`` per ``tree_id``.
 
-    Bundles let several tasks share a cell when there are too few cells to occupy the cluster.
+    A single forest that proves small is broadcast. Otherwise bundles of trees meet slices of the rows by shuffle,
+    and neither the driver nor any task holds more than a bundle.
     """
 
+    table: DataFrame
     features: Sequence[str]
-    by: Sequence[str]
-    n_trees: int
-    trunk: Trunk
-    parts: DataFrame
-    open: Callable[[pa.Table], cells.Groves]
-    n_cells: int
-    n_bundles: int
+    by: Sequence[str] = ()
+
+    def saved_trees(self) -> DataFrame:
+        """The trees without the figures of their training, in the layout in which forests are saved."""
+        nodes = F.transform("nodes", lambda node: node.dropFields("size", "gain"))
+        return self.table.select(*self.by, "tree_id", nodes.alias("nodes"))
 
     def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, which must identify a row, and the trees' mean estimate as ``prediction``."""
-        scored = self.predict_reduced(rows, keep, [self.n_trees], [(math.inf, 0)])
+        scored = self.predict_reduced(rows, keep, [math.inf], [(math.inf, 0)])
         return scored.select(*keep, F.col("predictions")[0].alias("prediction"))
 
     def predict_reduced(
-        self, rows: DataFrame, keep: Sequence[str], tree_counts: Sequence[int], prunings: Sequence[tuple[float, int]]
+        self, rows: DataFrame, keep: Sequence[str], tree_counts: Sequence[float], prunings: Sequence[tuple[float, int]]
     ) -> DataFrame:
         """The array ``predictions``, by each of the rising tree counts and then each (max_depth, min_split).
 
-        A smaller forest is the first trees of this one, and a tighter limit only prunes them.
+        A smaller forest is the first trees of a fitted one, and a tighter limit only prunes them.
         """
-        depths = {f"_variant_{number}": depth for number, (_, (depth, _)) in enumerate(product(tree_counts, prunings))}
-        stops = sorted({depth for depth, _ in prunings if depth < len(self.trunk.levels)})
-        routed = self.trunk.route(rows.select(*dict.fromkeys([*keep, *self.by, *self.features])), stops)
-        carried = [*keep, *(f"_stop_{depth}" for depth in stops)]
-        schema = StructType([*routed.select(*carried).schema, *(StructField(name, DoubleType()) for name in depths)])
-        task = partial(cells.score, self.features, carried, list(depths), tree_counts, prunings)
-        scored = self._visit(routed, task, schema)
-        if self.n_bundles > 1:
-            scored = scored.groupBy(*carried).agg(*(F.expr(f"sum({name}) AS {name}") for name in depths))
-        values = (f"coalesce(_stop_{depth}, {name})" if depth in stops else name for name, depth in depths.items())
-        return scored.select(*keep, F.expr(f"array({', '.join(values)}) AS predictions"))
+        lowest, highest = self._size.lowest or 0.0, self._size.highest or 0.0
+        grid = 2.0 ** (math.frexp(max(-lowest, highest))[1] - ESTIMATE_BITS)
+        counts = [f"_trees_{number}" for number in range(len(tree_counts))]
+        totals = {f"{count}_total_{pruning}": count for count in counts for pruning in range(len(prunings))}
+        sums = [*counts, *totals]
+        schema = rows.select(*keep, *(F.lit(None).cast("double").alias(name) for name in sums)).schema
+        task = partial(_add_estimates, self.features, keep, sums, tree_counts, prunings, grid)
+        scored = self._visit(rows.select(*dict.fromkeys([*keep, *self.by, *self.features])), task, schema)
+        if self._n_bundles > 1:
+            scored = scored.groupBy(*keep).agg(*(F.sum(name).alias(name) for name in sums))
+        mean = "if({count} > 0, least(greatest({total} / {count}, {lowest!r}D), {highest!r}D), NULL)".format
+        means = (mean(total=total, count=count, lowest=lowest, highest=highest) for total, count in totals.items())
+        return scored.select(*keep, F.expr(f"array({', '.join(means)}) AS predictions"))
 
     def swept_means(self, rows: DataFrame, grids: Mapping[str, Sequence[float]]) -> DataFrame:
         """Per ``feature`` and ``step`` of its rising grid, the rows' ``mean_prediction`` with the feature set to it."""
         numbered = {self.features.index(name): np.array(grid, float) for name, grid in grids.items()}
-        routed = self.trunk.route_swept(repeat_rows(rows.select(*self.by, *self.features), "_swept", numbered))
-        task = partial(cells.sweep, self.features, numbered)
-        totals = self._visit(routed, task, from_arrow_schema(cells.SWEEP_TOTALS))
+        schema = StructType.fromDDL("swept int, step int, total double, terms bigint")
+        totals = self._visit(rows.select(*self.by, *self.features), partial(_sweep, self.features, numbered), schema)
         points = totals.groupBy(name_at(self.features, "swept").alias("feature"), "step")
-        return points.agg((F.sum("total") / F.sum("terms")).alias("mean_prediction"))
+        return points.agg(F.try_divide(F.sum("total"), F.sum("terms")).alias("mean_prediction"))
 
     def importances(self) -> DataFrame:
-        """Per ``feature``, its splits' share of a tree's reduction in squared error, averaged over the trees."""
-        n_features, open_part = len(self.features), self.open
-        units = self._units(self.parts.withColumn("_slice", F.lit(0)))
-        schema = from_arrow_schema(cells.GAINS)
-        below = units.applyInArrow(lambda part: cells.gains(n_features, open_part(part)), schema)
-        gains = below.select("tree", F.posexplode("gains").alias("_feature", "_gain"))
-        if self.trunk.levels:
-            splits = stack(level.df for level in self.trunk.levels)
-            shared = splits.groupBy("_feature").agg(F.sum("_gain").alias("_gain"))
-            gains = gains.unionByName(repeat_rows(shared, "tree", range(self.n_trees)))
-        totals = gains.groupBy("tree", "_feature").agg(F.sum("_gain").alias("gain"))
-        shares = totals.withColumn("share", F.try_divide("gain", F.sum("gain").over(Window.partitionBy("tree"))))
-        importance = F.coalesce(F.avg("share"), F.lit(1 / n_features))
-        return shares.groupBy(name_at(self.features, "_feature").alias("feature")).agg(importance.alias("importance"))
-
-    def _visit(self, routed: DataFrame, task: Task, schema: StructType) -> DataFrame:
-        """Run ``task`` on each bundle of each cell's trees, with the rows routed there cut into bounded slices."""
-        slice_rows = PROBE_VALUES // (len(routed.columns) + len(schema))
-        needed = F.greatest(F.ceil(F.count("*") / slice_rows), F.lit(1)).cast("int").alias("_slices")
-        keys = [*self.by, "_cell"] if self.trunk.levels else self.by
-        if keys:
-            probes, parts = map(SideTable(routed.groupBy(*keys).agg(needed), keys).join_to, (routed, self.parts))
-        else:
-            slices = F.lit(routed.agg(needed).first()[0])
-            probes, parts = routed.withColumn("_slices", slices), self.parts.withColumn("_slices", slices)
-        probes = probes.withColumn("_slice", F.pmod(F.hash("*", F.spark_partition_id()), "_slices"))
-        parts = parts.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
-        open_part = self.open
-
-        def in_cell(part: pa.Table, rows: pa.Table) -> pa.Table:
-            return task(open_part(part) if len(part) and len(rows) else [], rows)
-
-        units = self._units(parts).cogroup(self._units(repeat_rows(probes, "_bundle", range(self.n_bundles))))
-        return units.applyInArrow(in_cell, schema)
-
-    def _units(self, rows: DataFrame) -> GroupedData:
-        """Group rows into units of work, placed so that a cell's bundles never share a task."""
-        spark, unit = rows.sparkSession, [*self.by, "_cell", "_slice"]
-        if self.n_bundles > 1:
-            lanes = math.ceil(cores(spark) / self.n_bundles)
-        else:
-            lanes = min(max(self.n_cells, shuffle_width(spark)), MAX_TASKS)
-        task = F.pmod(F.hash(*unit), lanes) * self.n_bundles + F.col("_bundle")
-        placed = rows.drop("_slices").withColumn("_task", task)
-        # Renaming gives the columns new identities, without which two sides from one table can't be cogrouped.
-        return placed.toDF(*placed.columns).repartitionById(lanes * self.n_bundles, "_task").groupBy("_task", *unit)
-
-
-@dataclass(frozen=True)
-class BroadcastForest(Forest):
-    """A stored forest small enough to travel to the rows, which then need no shuffle."""
-
-    stored: Broadcast
-
-    def _visit(self, routed: DataFrame, task: Task, schema: StructType) -> DataFrame:
-        open_part, stored = self.open, self.stored
+        """Per group and ``feature``, its splits' share of a tree's reduction in squared error, averaged over trees."""
+        tree = [*self.by, "tree_id"]
+        nodes = self.table.select(*tree, F.inline(F.arrays_zip("nodes.feature", "nodes.gain")).alias("feature", "gain"))
+        unused = self.table.select(*tree, F.explode(F.lit(list(self.features))).alias("feature"), F.lit(0.0))
+        gains = nodes.where("gain > 0").union(unused).groupBy(*tree, "feature").agg(F.sum("gain").alias("gain"))
+        shares = gains.withColumn("share", F.try_divide("gain", F.sum("gain").over(Window.partitionBy(*tree))))
+        importance = F.coalesce(F.round(F.avg("share"), 14), F.lit(1 / len(self.features)))
+        return shares.groupBy(*self.by, "feature").agg(importance.alias("importance"))
+
+    @cached_property
+    def _size(self) -> Row:
+        """The number of forests, the nodes of the largest, and the range of all estimates."""
+        estimates = F.col("nodes.estimate")
+        figures = F.sum(F.size(estimates)), F.min(F.array_min(estimates)), F.max(F.array_max(estimates))
+        forests = self.table.groupBy(*self.by).agg(*figures).toDF(*self.by, "n", "low", "high")
+        summary = "count(*) AS forests", "nvl(max(n), 0) AS nodes", "min(low) AS lowest", "max(high) AS highest"
+        return forests.selectExpr(*summary).first()
+
+    @cached_property
+    def _broadcast(self) -> Broadcast | None:
+        if self.by or self._size.nodes > BUNDLE_NODES:
+            return None
+        return self.table.sparkSession.sparkContext.broadcast(self.table.select("tree_id", "nodes").toArrow())
+
+    @cached_property
+    def _n_bundles(self) -> int:
+        """Enough bundles per forest to keep each small and every core busy."""
+        busy = cores(self.table.sparkSession) / max(self._size.forests, 1)
+        return 1 if self._broadcast else math.ceil(max(self._size.nodes / BUNDLE_NODES, busy))
+
+    def _visit(self, rows: DataFrame, task: Callable[[Trees, pa.Table], pa.Table], schema: StructType) -> DataFrame:
+        """Run ``task`` so that each row meets each bundle of its group's trees once."""
+        features, shared, n_bundles = self.features, self._broadcast, self._n_bundles
 
         def beside_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            groves = list(open_part(stored.value))
+            trees = unpack_trees(features, shared.value)
             for batch in batches:
-                yield from task(groves, pa.table(batch)).to_batches()
-
-        return routed.mapInArrow(beside_rows, schema)
+                yield from task(trees, pa.table(batch)).to_batches()
+
+        if shared:
+            return rows.mapInArrow(beside_rows, schema)
+
+        most_rows = max((row[-1] for row in collect_per_group(rows.groupBy(*self.by).count())), default=0)
+        n_slices = max(1, math.ceil(most_rows * (len(rows.columns) + len(schema)) / PROBE_VALUES))
+        n_units = max(self._size.forests, 1) * n_slices
+
+        def units(side: DataFrame) -> GroupedData:
+            number = F.pmod(F.hash(*self.by, F.lit(0)).cast("bigint") + F.col("_slice"), n_units) * n_bundles
+            placed = side.withColumn("_task", F.pmod(number + F.col("_bundle"), MAX_TASKS).cast("int"))
+            # Renaming gives the columns new identities, without which two sides from one table can't be cogrouped.
+            dealt = placed.toDF(*placed.columns).repartitionById(min(n_units * n_bundles, MAX_TASKS), "_task")
+            return dealt.groupBy("_task", *self.by, "_slice", "_bundle")
+
+        bundles = self.table.withColumn("_bundle", F.pmod("tree_id", n_bundles).cast("int"))
+        bundles = bundles.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(n_slices - 1))))
+        slices = rows.withColumn("_slice", F.pmod(F.hash("*", F.spark_partition_id()), n_slices))
+        paired = units(bundles).cogroup(units(repeat_rows(slices, "_bundle", range(n_bundles))))
+        return paired.applyInArrow(lambda bundle, own: task(unpack_trees(features, bundle), own), schema)
+
+
+def _add_estimates(
+    features: Sequence[str],
+    keep: Sequence[str],
+    sums: Sequence[str],
+    tree_counts: Sequence[float],
+    prunings: Sequence[tuple[float, int]],
+    grid: float,
+    trees: Trees,
+    rows: pa.Table,
+) -> pa.Table:
+    """For each tree count, how many of these trees score each row, and then their total estimate per pruning."""
+    x = to_matrix(rows, features)
+    estimates = np.rint(np.column_stack([pruned_estimates(trees, *pruning) for pruning in prunings]) / grid) * grid
+    added = np.split(trees.roots, np.searchsorted(trees.numbers, tree_counts))[:-1]
+    counts = np.cumsum([len(roots) for roots in added], dtype=float)[:, None] * np.isfinite(x).all(axis=1)
+    totals = np.cumsum([sum_over_trees(trees._replace(roots=roots), x, estimates).T for roots in added], axis=0)
+    return pa.table([*rows.select(keep).columns, *counts, *np.concatenate(totals)], names=[*keep, *sums])
+
+
+def _sweep(features: Sequence[str], grids: Mapping[int, np.ndarray], trees: Trees, rows: pa.Table) -> pa.Table:
+    """Per swept feature and step, the total of the trees' estimates over the rows, and the number of its terms."""
+    x = to_matrix(rows, features)
+    points = [
+        {"swept": column, "step": step, "total": total, "terms": len(x) * len(trees.roots)}
+        for column, grid in grids.items()
+        for step, total in enumerate(swept_totals(trees, x, column, grid) if len(x) else (), 1)
+    ]
+    kinds = {"swept": pa.int32(), "step": pa.int32(), "total": pa.float64(), "terms": pa.int64()}
+    return pa.Table.from_pylist(points, pa.schema(kinds))
+
+
+def _link_nodes(features: Sequence[str], codings: Sequence[Coding], parts: pa.Table) -> pa.Table:
+    """One tree's heap-numbered nodes as a row of ``FITTED_NODES``, in the units of the features and the target."""
+    coding = codings[parts["_group"][0].as_py()]
+    nodes = pa.Table.from_struct_array(parts["nodes"].combine_chunks().flatten()).sort_by("node")
+    number, size, weight, total, feature, cut, gain = (nodes[name].to_numpy() for name in NODE_FIELDS)
+    leaf, threshold = gain == 0, np.zeros(len(nodes))
+    for column, edges in enumerate(coding.thresholds):
+        own = ~leaf & (feature == column)
+        threshold[own] = edges[cut[own].astype(int)]
+    low = np.searchsorted(number, 2 * number).astype(np.int32)
+    fields = {
+        "feature": pa.array(features).take(pa.array(feature, mask=leaf)),
+        "threshold": pa.array(threshold, mask=leaf),
+        "low": pa.array(low, mask=leaf),
+        "high": pa.array(low + 1, mask=leaf),
+        "estimate": np.clip(total / weight * coding.unit, *coding.target_range),
+        "size": size,
+        "gain": gain * coding.unit**2,
+    }
+    linked = pa.ListArray.from_arrays([0, len(nodes)], pa.StructArray.from_arrays(list(fields.values()), list(fields)))
+    return pa.table({"_group": parts["_group"][:1], "tree_id": parts["tree"][:1].cast(pa.int64()), "nodes": linked})
 
 
 @dataclass(frozen=True)
 class ForestSpec(Spec):
-    """A forest that weighs every feature at every split. Up to ``cell_rows`` rows, its trees share no split."""
+    """A forest that weighs every feature, at up to ``max_bins`` thresholds, for every split.
+
+    Each tree has its own Poisson bootstrap sample from the root on, drawn by a hash of the seed, the tree and the
+    row's key. Trees are at most ``DEEPEST`` levels deep. ``task_rows`` only says from what size on a node is finished
+    within one task, and has no effect on the trees.
+    """
 
     trees: int = 200
     max_depth: int | None = None
     min_split: int = 2
     min_leaf: int = 1
     bootstrap: bool = True
+    max_bins: int = 256
     seed: int = SEED
-    cell_rows: int = 1 << 16
+    task_rows: int = 1 << 14
 
     @classmethod
     def from_parameters(cls, features: Sequence[str], parameters: Mapping) -> "ForestSpec":
@@ -184,31 +238,34 @@ class ForestSpec(Spec):
         return {name: getattr(self, field) for name, field in PARAMETER_NAMES.items()}
 
     def fit(self, rows: DataFrame, by: Sequence[str] = ()) -> Forest:
-        # No split can part equal rows, so a much-repeated compound is merged here or it would crowd its cell.
-        shuffled = F.xxhash64(self.key)
-        points = (
-            without_test(rows)
-            .groupBy(*by, *self.features, F.pmod(shuffled, POINTS_PER_VECTOR).alias("_slot"))
-            .agg(F.count("*").alias("_weight"), F.avg(self.target).alias("_label"), F.min(shuffled).alias("_order"))
-            .drop("_slot")
-        )
-        limits = Limits(math.inf if self.max_depth is None else self.max_depth, self.min_split, self.min_leaf)
-        trunk, points, n_cells = grow_trunk(points, self.features, by, self.cell_rows, limits)
-        n_bundles = min(BUNDLES, self.trees) if n_cells < BUNDLES * cores(rows.sparkSession) else 1
-        bundles = [np.arange(first, self.trees, n_bundles) for first in range(n_bundles)]
-        grow = partial(cells.grow_bundle, self.features, bundles, limits, self.bootstrap, self.seed)
-        parts = repeat_rows(points, "_bundle", range(n_bundles))
-        return Forest(self.features, by, self.trees, trunk, parts, grow, n_cells, n_bundles)
+        spark, features = rows.sparkSession, tuple(self.features)
+        depth = DEEPEST if self.max_depth is None else min(self.max_depth, DEEPEST)
+        limits = Limits(depth, self.min_split, max(self.min_leaf, 1))
+        with Workspace(spark) as work:
+            codings = measure_codings(without_test(rows), self, by, self.max_bins)
+            points = work.store(encode_rows(without_test(rows), self, by, codings))
+            n_tasks = task_count(spark, self.trees * sum(coding.n_rows for coding in codings))
+            parts = grow_trees(self._draws(points, codings, n_tasks), len(features), limits, self.task_rows, n_tasks)
+            by_tree = parts.repartition(n_tasks, "_group", "tree").groupBy("_group", "tree")
+            schema = f"_group int, tree_id bigint, nodes {FITTED_NODES}"
+            trees = by_tree.applyInArrow(lambda own: _link_nodes(features, codings, own), schema)
+            keys = [(*coding.keys, number) for number, coding in enumerate(codings)]
+            groups = literal_table(spark, keys, rows.select(*by).schema.add("_group", "integer"))
+            return Forest(store(trees.join(F.broadcast(groups), "_group").drop("_group")), features, by)
+
+    def _draws(self, points: DataFrame, codings: Sequence[Coding], n_tasks: int) -> DataFrame:
+        """Every tree's sample. Few rows are shared out by trees and many by rows, so that histograms stay whole."""
+        n_slices = math.ceil(max((coding.n_rows for coding in codings), default=1) / ROWS_PER_TASK)
+        n_lanes = min(self.trees, math.ceil(n_tasks / n_slices))
+        task = f"pmod((bigint(_group) * {n_slices} + pmod(key, {n_slices})) * {n_lanes} + lane, {n_tasks})"
+        lanes = repeat_rows(points, "lane", range(n_lanes)).repartitionById(n_tasks, F.expr(f"int({task})"))
+        copies = lanes.selectExpr("*", f"explode(sequence(lane, {self.trees - 1}, {n_lanes})) AS tree")
+        hashed = copies.selectExpr("*", f"shiftrightunsigned(xxhash64({self.seed}, tree, key), 32) AS chance")
+        weight = " + ".join(f"int(chance >= {limit}L)" for limit in POISSON_LIMITS) if self.bootstrap else "1"
+        drawn = hashed.where(f"chance >= {POISSON_LIMITS[0] * self.bootstrap}L").withColumn("weight", F.expr(weight))
+        return drawn.selectExpr("_group", "tree", "bins", "weight", "weight * label AS total")
 
 
 def load_forest(trees: DataFrame, features: Sequence[str]) -> Forest:
-    """A forest stored as one row of ``nodes`` per ``tree_id``. It is broadcast only if it proves small."""
-    n_trees, n_nodes = trees.selectExpr("count(*)", "nvl(sum(size(nodes)), 0)").first()
-    if not n_trees:
-        raise ValueError("The stored forest has no trees.")
-    n_bundles = math.ceil(n_nodes / BROADCAST_NODES)
-    parts = trees.selectExpr("nodes", "1L AS _cell", f"pmod(hash(tree_id), {n_bundles}) AS _bundle")
-    fields = features, (), n_trees, Trunk(features), parts, partial(cells.unpack_trees, features), 1, n_bundles
-    if n_bundles > 1:
-        return Forest(*fields)
-    return BroadcastForest(*fields, trees.sparkSession.sparkContext.broadcast(trees.select("nodes").toArrow()))
+    """A forest that was saved as one row of ``nodes`` per ``tree_id``."""
+    return Forest(trees.select("tree_id", "nodes"), tuple(features))

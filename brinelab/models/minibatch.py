@@ -1,4 +1,4 @@
-"""The part of network training that one task handles: mini-batch Adam over the bounded rows of one shard."""
+"""The part of network training that one task handles: mini-batch Adam over the bounded rows of one chunk."""
 
 from collections.abc import Sequence
 from itertools import pairwise
@@ -8,7 +8,7 @@ import numpy as np
 
 # Adam's decay rates and epsilon (Kingma and Ba 2015).
 BETA1, BETA2, EPSILON = 0.9, 0.999, 1e-8
-SCORED_ROWS = 192
+SCORED_ROWS = 96
 
 Layers = Sequence[tuple[np.ndarray, np.ndarray]]
 
@@ -55,9 +55,11 @@ def initial_state(cohort: Cohort, seed: Sequence[int]) -> np.ndarray:
     return state
 
 
-def train_epoch(cohort: Cohort, state: np.ndarray, x: np.ndarray, y: np.ndarray, epoch: int, seed: Sequence[int]):
+def train_pass(
+    cohort: Cohort, state: np.ndarray, x: np.ndarray, y: np.ndarray, steps_before: int, seed: Sequence[int]
+) -> np.ndarray:
     """Update ``state`` by one shuffled pass. Returns each network's summed squared error, with dropout on."""
-    rng = np.random.default_rng([*seed, epoch])
+    rng = np.random.default_rng(seed)
     shuffled = rng.permutation(len(y))
     x, y = x[shuffled].astype(np.float32), y[shuffled, None].astype(np.float32)
     parameters, momentum, velocity = state
@@ -65,8 +67,7 @@ def train_epoch(cohort: Cohort, state: np.ndarray, x: np.ndarray, y: np.ndarray,
     layers, gradients = as_layers(parameters, cohort.widths), as_layers(gradient, cohort.widths)
     rates, decays = (np.array(values, np.float32)[:, None] for values in (cohort.rates, cohort.decays))
     errors = np.empty((len(parameters), len(y), 1), np.float32)
-    starts = range(0, len(y), cohort.batch_size)
-    for step, start in enumerate(starts, (epoch - 1) * len(starts) + 1):
+    for step, start in enumerate(range(0, len(y), cohort.batch_size), steps_before + 1):
         batch = slice(start, start + cohort.batch_size)
         masks = _dropout_masks(rng, len(y[batch]), cohort.widths[1:-1], cohort.dropout)
         errors[:, batch] = backpropagate(layers, gradients, x[batch], y[batch], masks)

@@ -1,59 +1,63 @@
 """A single shallow regression tree, fitted by MLlib."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brinelab.cluster import deal_out
+from brinelab.cluster import MAX_TASKS, ROWS_PER_TASK, checkpoint
 from brinelab.functions.numeric import all_finite
-from brinelab.models.base import Model, Spec, without_test
-from brinelab.models.forest import ForestSpec
+from brinelab.models.base import Spec, collect_per_group, without_test
 from brinelab.study import SEED
 
+FEWEST_TASKS = 8
+
 
 def _assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="_vector", handleInvalid="keep").transform(rows)
 
 
+def _in_group(by: Sequence[str], keys: Sequence) -> Column:
+    return F.struct(*by) == F.struct(*map(F.lit, keys)) if by else F.lit(True)
+
+
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted MLlib tree and the columns that make up its feature vector."""
+    """A fitted MLlib tree for the keys of each group, and the columns that make up their feature vector."""
 
     features: Sequence[str]
-    tree: DecisionTreeRegressionModel
+    by: Sequence[str]
+    trees: Mapping[tuple, DecisionTreeRegressionModel]
 
     def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and ``prediction``, the mean target of the row's leaf."""
-        scored = self.tree.transform(_assemble(rows, self.features))
-        return scored.select(*keep, F.when(all_finite(self.features), F.col("_estimate")).alias("prediction"))
+        scored, estimates = _assemble(rows, self.features), [F.lit(None).cast("double")]
+        for keys, tree in self.trees.items():
+            scored = tree.transform(scored)
+            estimates.append(F.when(_in_group(self.by, keys), F.col(tree.getPredictionCol())))
+        return scored.select(*keep, F.when(all_finite(self.features), F.coalesce(*estimates)).alias("prediction"))
 
 
 @dataclass(frozen=True)
 class TreeSpec(Spec):
-    """A squared-error tree that tries up to ``max_bins`` thresholds per feature."""
+    """A squared-error tree that tries up to ``max_bins`` thresholds per feature. Groups are fitted one by one."""
 
     max_depth: int = 5
     max_bins: int = 256
     seed: int = SEED
 
-    def fit(self, rows: DataFrame, by: Sequence[str] = ()) -> Model:
-        train = without_test(rows).select(self.key, *self.features, self.target)
-        if by or train.isEmpty():
-            # MLlib fits exactly one model per call.
-            single = ForestSpec(self.features, 1, self.max_depth, bootstrap=False, target=self.target, key=self.key)
-            return single.fit(rows, by)
-        # MLlib samples each partition for its thresholds, so a fixed layout makes reruns agree.
-        fixed = deal_out(train, self.key).sortWithinPartitions(self.key)
+    def fit(self, rows: DataFrame, by: Sequence[str] = ()) -> TreeModel:
+        train, trees = checkpoint(without_test(rows).select(*by, self.key, *self.features, self.target)), {}
         regressor = DecisionTreeRegressor(
-            featuresCol="_vector",
-            labelCol=self.target,
-            predictionCol="_estimate",
-            maxDepth=self.max_depth,
-            maxBins=self.max_bins,
-            seed=self.seed,
+            featuresCol="_vector", labelCol=self.target, maxDepth=self.max_depth, maxBins=self.max_bins, seed=self.seed
         )
-        return TreeModel(self.features, regressor.fit(_assemble(fixed, self.features)))
+        for number, (*keys, n_rows) in enumerate(collect_per_group(train.groupBy(*by).count().where("count > 0"))):
+            # MLlib samples each partition for its thresholds. A layout that the rows alone decide makes reruns agree.
+            n_tasks = min(max(FEWEST_TASKS, math.ceil(n_rows / ROWS_PER_TASK)), MAX_TASKS)
+            fixed = train.where(_in_group(by, keys)).repartition(n_tasks, self.key).sortWithinPartitions(self.key)
+            trees[tuple(keys)] = regressor.setPredictionCol(f"_estimate_{number}").fit(_assemble(fixed, self.features))
+        return TreeModel(self.features, by, trees)

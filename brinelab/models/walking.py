@@ -1,9 +1,13 @@
-"""What one task does with the trees of a cell: scoring rows, sweeping a feature and adding up gains."""
+"""Walking a batch of rows down a bundle of stored trees, inside a task."""
 
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from brinelab.models.base import to_matrix
 
 LEAF = -1
 # Sizes at which the working arrays stay in a core's cache.
@@ -14,22 +18,29 @@ SWEPT_ROWS = 1 << 11
 class Trees(NamedTuple):
     """Several trees as arrays over all their nodes. A leaf's two children are the leaf itself."""
 
+    numbers: np.ndarray
     roots: np.ndarray
     children: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
     estimate: np.ndarray
     size: np.ndarray
-    gain: np.ndarray
 
 
-def concatenate(parts: Sequence[Trees]) -> Trees:
-    """All the parts' trees, in order."""
-    shifted, start = [], 0
-    for part in parts:
-        shifted.append(part._replace(roots=part.roots + start, children=part.children + start))
-        start += len(part.feature)
-    return Trees(*map(np.concatenate, zip(*shifted)))
+def unpack_trees(features: Sequence[str], stored: pa.Table) -> Trees:
+    """Turn stored rows of ``tree_id`` and ``nodes``, root first and with children by position, into arrays."""
+    stored = stored.sort_by("tree_id")
+    lists = stored["nodes"].combine_chunks()
+    nodes, lengths = pa.Table.from_struct_array(lists.flatten()), lists.value_lengths().to_numpy()
+    roots, leaf = lengths.cumsum() - lengths, nodes["feature"].is_null().to_numpy()
+    feature = pc.index_in(nodes["feature"], pa.array(features)).fill_null(LEAF).to_numpy().astype(int)
+    if (feature[~leaf] == LEAF).any():
+        raise ValueError(f"A stored tree splits on a feature other than {', '.join(features)}.")
+    children = to_matrix(nodes, ["low", "high"]) + np.repeat(roots, lengths)[:, None]
+    children = np.where(leaf[:, None], np.arange(len(nodes))[:, None], children).astype(int)
+    size = nodes["size"].to_numpy() if "size" in nodes.column_names else np.zeros(len(nodes))
+    values = nodes["threshold"].to_numpy(), nodes["estimate"].to_numpy()
+    return Trees(stored["tree_id"].to_numpy(), roots, children, feature, *values, size)
 
 
 def inner_levels(trees: Trees) -> Iterator[np.ndarray]:
@@ -52,7 +63,7 @@ def pruned_estimates(trees: Trees, max_depth: float, min_split: int) -> np.ndarr
 def sum_over_trees(trees: Trees, x: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Per row of ``x``, the sum of the rows of ``values`` that belong to the leaves it reaches."""
     totals = np.zeros((len(x), values.shape[1]))
-    step = max(1, ROUTED_ROWS // len(x))
+    step = max(1, ROUTED_ROWS // max(len(x), 1))
     for roots in np.split(trees.roots, range(step, len(trees.roots), step)):
         for start in range(0, len(x), ROUTED_ROWS):
             for leaves in _leaves(trees, roots, x[start : start + ROUTED_ROWS]):
@@ -71,17 +82,7 @@ def _leaves(trees: Trees, roots: np.ndarray, x: np.ndarray) -> np.ndarray:
         leaves[moving] = node
         inside = np.flatnonzero(trees.feature.take(node) != LEAF)
         moving, node, row = moving.take(inside), node.take(inside), row.take(inside)
-    return leaves.reshape(len(roots), -1)
-
-
-def gains_by_feature(trees: Trees, n_features: int) -> np.ndarray:
-    """Per tree and feature, the squared error that its splits remove."""
-    tree, gains = np.zeros(len(trees.feature), int), np.zeros((len(trees.roots), n_features))
-    tree[trees.roots] = np.arange(len(trees.roots))
-    for nodes in inner_levels(trees):
-        tree[trees.children[nodes]] = tree[nodes, None]
-        np.add.at(gains, (tree[nodes], trees.feature[nodes]), trees.gain[nodes])
-    return gains
+    return leaves.reshape(len(roots), len(x))
 
 
 def swept_totals(trees: Trees, x: np.ndarray, column: int, grid: np.ndarray) -> np.ndarray:

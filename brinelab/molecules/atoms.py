@@ -11,14 +11,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from brinelab.molecules.bertz import bertz_index
 from brinelab.molecules.elements import SYMBOLS
-from brinelab.molecules.graph import build_graph, perceive_aromaticity, short_cycles
+from brinelab.molecules.graph import build_graph, in_triangle
 from brinelab.molecules.notation import AROMATIC, DOUBLE, SINGLE, TOKEN_SEQUENCE, TRIPLE, read_skeletons
+from brinelab.molecules.standard_form import perceive_aromaticity, separate_charges, structure_hashes
 
 CHARACTERS_AT_ONCE = 1 << 19
 
@@ -36,11 +37,12 @@ def has(column: str, labels: str) -> str:
 class Surroundings:
     """Tallies over the bonds of a batch of molecules, from which the table's columns are made."""
 
-    def __init__(self, texts: pa.Array, kekule: bool):
+    def __init__(self, texts: pa.Array, kekule: bool, standardize: bool):
         skeletons = read_skeletons(texts)
         self.broken = skeletons.broken
         self.written, self.rings = build_graph(skeletons)
-        self.graph = perceive_aromaticity(self.written) if kekule else self.written
+        charged = separate_charges(self.written) if standardize else self.written
+        self.graph = perceive_aromaticity(charged) if kekule or standardize else charged
         self.to_heavy = ~self.graph.is_element("H")[self.graph.there]
 
     @cached_property
@@ -67,11 +69,6 @@ class Surroundings:
         """Per atom, how many bonds of this kind it has to heavy atoms."""
         return self.graph.count((self.graph.kind == kind) & self.to_heavy)
 
-    def in_triangle(self) -> np.ndarray:
-        """Per atom, whether it is in a three-membered ring."""
-        triangles = next(short_cycles(self.graph, self.graph.in_ring, 3))
-        return np.bincount(triangles.ravel(), minlength=len(self.graph.element)) > 0
-
     def rotors(self) -> np.ndarray:
         """Per atom, its chain single bonds to later atoms where both ends are free and not both amide-like."""
         graph = self.graph
@@ -105,7 +102,7 @@ ATOM_COLUMNS: dict[str, Source] = {
     "hydrogens": (pa.int32(), lambda batch: batch.graph.hydrogens),
     "hydrogen_rows": (pa.int32(), lambda batch: batch.graph.count(slice(None)) - batch.graph.degree),
     "on_ring": (pa.bool_(), lambda batch: batch.graph.count(batch.graph.in_ring) > 0),
-    "in_triangle": (pa.bool_(), Surroundings.in_triangle),
+    "in_triangle": (pa.bool_(), lambda batch: in_triangle(batch.graph)),
     "rotors": (pa.int32(), Surroundings.rotors),
     # Bonds to heavy atoms, by kind.
     "n_single": (pa.int32(), lambda batch: batch.heavy_bonds(SINGLE)),
@@ -125,11 +122,14 @@ ATOM_COLUMNS: dict[str, Source] = {
 MOLECULE_COLUMNS: dict[str, Source] = {
     "rings": (pa.int32(), lambda batch: batch.rings),
     "bertz": (pa.float64(), lambda batch: bertz_index(batch.graph, len(batch.rings))),
+    "graph_hash": (pa.int64(), lambda batch: structure_hashes(batch.graph, batch.rings)),
 }
 
 
-def atom_table(df: DataFrame, key: str, column: str, wanted: Sequence[str], kekule: bool = False) -> DataFrame:
-    """``key``, ``element`` and the other ``wanted`` columns for every atom of the structures in ``column``.
+def atom_table(
+    df: DataFrame, keep: Sequence[Column | str], column: str, wanted: Sequence[str], kekule: bool, standardize: bool
+) -> DataFrame:
+    """The ``keep`` columns, ``element`` and the other ``wanted`` ones for every atom of the structures in ``column``.
 
     A structure that is missing or has bad syntax gives one row of nulls. Outer spaces are ignored.
     """
@@ -141,7 +141,7 @@ def atom_table(df: DataFrame, key: str, column: str, wanted: Sequence[str], keku
 
     def read_distinct(texts: pa.Array) -> pa.Array:
         encoded = texts.dictionary_encode()
-        batch = Surroundings(encoded.dictionary, kekule)
+        batch = Surroundings(encoded.dictionary, kekule, standardize)
 
         def arrays(columns: dict[str, Source]) -> list[pa.Array]:
             return [pa.array(values(batch), kind, from_pandas=True) for kind, values in columns.values()]
@@ -156,8 +156,8 @@ def atom_table(df: DataFrame, key: str, column: str, wanted: Sequence[str], keku
         return pa.concat_arrays([read_distinct(part) for part in _bounded_parts(texts)])
 
     text = F.trim(column)
-    molecules = df.select(key, read_molecules(F.when(text.rlike(TOKEN_SEQUENCE), text)).alias("molecule"))
-    return molecules.select(key, "molecule.*").select(key, *molecule_columns, F.inline_outer("atoms"))
+    molecules = df.select(*keep, read_molecules(F.when(text.rlike(TOKEN_SEQUENCE), text)).alias("molecule"))
+    return molecules.select("*", "molecule.*").select("*", F.inline_outer("atoms")).drop("molecule", "atoms")
 
 
 def _bounded_parts(texts: pa.Array) -> list[pa.Array]:

@@ -9,7 +9,7 @@ from brinelab.molecules.graph import Graph, expand_ranges
 from brinelab.molecules.notation import AROMATIC
 
 NEAREST = 100
-MATRIX_ATOMS = 1000
+MATRIX_ATOMS = 300
 MATRIX_CELLS = 1 << 17
 # A bond's length is 1 / order. Measured in sixths it is a whole number, so distances compare exactly.
 SIXTHS = 6

@@ -1,15 +1,16 @@
 """Validate a column of structure strings and append molecular descriptors.
 
-Structures are unrolled into the atom table, whose rows are summed up again by the input row's key. Keys
-are unique, so a structure that fills a third of the table is spread like any other.
+Structures are unrolled into the atom table, whose rows are summed up again by input row, within the same task. Input
+rows have a unique key, so a structure that fills a third of the table is spread like any other.
 """
 
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brinelab.functions.numeric import quoted
 from brinelab.molecules import rules
 from brinelab.molecules.atoms import atom_table
 from brinelab.molecules.logp import LOGP_TERMS
@@ -46,39 +47,48 @@ DESCRIPTORS = {
     "bertz_ct": "round(max(bertz), 9)",
     "isotope_share": f"zeroifnull(try_divide(count(mass_number), count_if({rules.IS_HEAVY})))",
     "kekule_atoms": "int(count_if(aromatic AND NOT lower_case))",
+    "structure_id": "max(graph_hash)",
 }
 
 
 def summarize_atoms(
-    df: DataFrame, descriptors: Sequence[str], key: str = KEY, column: str = "smiles", kekule: bool = False
+    df: DataFrame,
+    descriptors: Sequence[str],
+    keep: Sequence[Column | str] = (KEY,),
+    column: str = "smiles",
+    kekule: bool = False,
+    standardize: bool = False,
 ) -> DataFrame:
-    """One row per ``key`` with ``status`` and the descriptors, which mean something only if the structure is valid."""
-    aggregates = {"status": STATUS, **{name: DESCRIPTORS[name] for name in descriptors}}
-    mentioned = re.findall(r"\w+", " ".join(aggregates.values()))
-    atoms = atom_table(df, key, column, mentioned, kekule)
-    return atoms.groupBy(key).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
+    """The ``keep`` columns, which must identify a row, with ``status`` and the descriptors of valid structures."""
+    definitions = DESCRIPTORS | ({"tpsa": _total(rules.ANY_POLAR_AREA)} if standardize else {})
+    aggregates = {"status": STATUS, **{name: definitions[name] for name in descriptors}}
+    atoms = atom_table(df, keep, column, re.findall(r"\w+", " ".join(aggregates.values())), kekule, standardize)
+    molecules = atoms.groupBy(*atoms.columns[: len(keep)])
+    return molecules.agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
 
 
 def featurize(
     df: DataFrame,
     descriptors: Sequence[str] = (),
     accept: Sequence[str] = ORGANIC,
-    key: str = KEY,
     column: str = "smiles",
     kekule: bool = False,
+    standardize: bool = False,
 ) -> DataFrame:
-    """Add ``status`` and the named descriptors, which are null unless the status is among ``accept``.
+    """Add ``status`` and the named descriptors, null unless the status is among ``accept``, to distinct rows.
 
     The status is the first that applies of 'missing', 'syntax', 'valence' (an atom has too many bonds),
     'aromatic' (a lower-case atom is on no ring), 'inorganic' (valid, but without carbon) and 'ok'.
-    With ``kekule``, rings written with alternating double bonds count as aromatic too.
+    With ``kekule``, Hückel's rule and not the spelling decides which rings are aromatic. ``standardize`` does that
+    too, accepts nitro groups and the like written without charges, and gives every structure a ``tpsa``.
     """
-    molecules = summarize_atoms(df, descriptors, key, column, kekule)
+    others = df.drop("status", *descriptors).columns
+    # The other columns ride along as grouping keys, under names that no column of the atom table has.
+    keep = [F.col(quoted(name)).alias(f"_input_{number}") for number, name in enumerate(others)]
+    molecules = summarize_atoms(df, descriptors, keep, column, kekule, standardize)
     status = F.when(F.trim(column) != "", F.col("status")).otherwise("missing")
     values = {name: F.when(F.col("status").isin(*accept), F.col(name)) for name in descriptors}
-    # Structure strings compress so well that Spark's estimate would have it broadcast a data-sized side.
-    joined = df.drop("status", *descriptors).join(molecules.hint("merge"), key)
-    return joined.withColumns({"status": status, **values})
+    return molecules.toDF(*others, "status", *descriptors).withColumns({"status": status, **values})
 
 
 def describe_valid(df: DataFrame, descriptors: Sequence[str], kekule: bool = False) -> DataFrame:

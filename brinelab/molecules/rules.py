@@ -17,6 +17,13 @@ POLAR_SURFACE = {
     ("O", 1, 0): {"s": 20.23},
     ("O", 0, -1): {"s": 23.06},
 }
+# The paper's rarer surroundings; and for any other, such as water's, an estimate from neighbours and hydrogens.
+RARE_POLAR_SURFACE = {
+    ("N", 0, 1): {"st": 4.36, "aaa": 4.10},
+    ("N", 1, 1): {"sd": 13.97, "aa": 14.14},
+    ("N", 2, 1): {"d": 25.59},
+}
+ESTIMATED_AREA = "greatest(if(element = 'N', 30.5D - 8.2D * degree, 28.5D - 8.6D * degree) + 1.5D * hydrogens, 0D)"
 
 
 def by_element(values: dict[str, float]) -> str:
@@ -25,10 +32,10 @@ def by_element(values: dict[str, float]) -> str:
     return f"try_element_at(map({entries}), element)"
 
 
-def _polar_surface() -> str:
+def _polar_surface(table: dict) -> str:
     """Null for a nitrogen or oxygen that fits no entry, which makes the molecule's area unknown."""
     atoms = []
-    for (element, hydrogens, charge), areas in POLAR_SURFACE.items():
+    for (element, hydrogens, charge), areas in table.items():
         patterns = []
         for bonds, area in areas.items():
             counts = (f"n_{kind} = {bonds.count(kind[0])}" for kind in ("single", "double", "triple", "aromatic"))
@@ -46,7 +53,8 @@ IS_CARBON = "element = 'C'"
 IS_SATURATED_CARBON = "element = 'C' AND degree + hydrogens = 4"
 
 WEIGHT = f"coalesce(mass_number, {by_element(ATOMIC_WEIGHTS)}) + {ATOMIC_WEIGHTS['H']}D * (hydrogens - hydrogen_rows)"
-POLAR_AREA = _polar_surface()
+POLAR_AREA = _polar_surface(POLAR_SURFACE)
+ANY_POLAR_AREA = f"coalesce({POLAR_AREA}, {_polar_surface(RARE_POLAR_SURFACE)}, {ESTIMATED_AREA})"
 
 IS_DONOR = """hydrogens > 0 AND CASE
     WHEN element = 'N' THEN charge = 0 OR charge = 1 AND NOT aromatic

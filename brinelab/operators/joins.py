@@ -45,13 +45,13 @@ class SideTable:
         nested = [f"nvl(length(to_json({quoted(name)})), 0)" for name, kind in df.dtypes if "<" in kind]
         row_bytes = " + ".join([str(16 * len(df.columns)), *texts, *nested])
         self.df, size = measured_checkpoint(df, n_bytes=F.expr(f"nvl(sum({row_bytes}), 0)"))
-        self.n_bytes = size["n_bytes"]
+        self.is_small = size["n_bytes"] <= BROADCAST_BYTES
 
     def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Give every row its group's figures. A null key matches nothing."""
         if not self.on:
             return attach(rows, self.df, [])
-        if self.n_bytes <= BROADCAST_BYTES:
+        if self.is_small:
             return rows.join(F.broadcast(self.df), self.on, how)
         return lookup(rows, self.df, self.on, how)
 

@@ -11,7 +11,7 @@ from brinelab.models.forest import ForestSpec
 from brinelab.models.training import NetworkSpec
 from brinelab.operators.metrics import with_residuals
 from brinelab.operators.splits import TRAIN_TEST, assign_split
-from brinelab.sources.files import Outputs, read_parameters
+from brinelab.sources.files import Outputs, read_parameters, recipe_of
 from brinelab.sources.tables import read_table
 from brinelab.study import CORE, EXPANDED, FINAL, KEY, TARGET
 
@@ -21,6 +21,7 @@ FROZEN_SPLIT = "frozen_split"
 BASELINE_NETWORK = NetworkSpec(FINAL, hidden=(64, 32), dropout=0.3, lr=0.001, weight_decay=0.0001, standardize=False)
 BASE_NETWORK = NetworkSpec(FINAL, hidden=(64, 32, 16, 8), dropout=0.0, lr=0.002, weight_decay=0.001)
 EXPANDED_NETWORK = NetworkSpec(EXPANDED, hidden=(256, 128), dropout=0.1, lr=0.002, weight_decay=0.00001)
+TUNED_NETWORKS = {"MLP_base": BASE_NETWORK, "MLP_ext": EXPANDED_NETWORK}
 
 
 def tuned_forest(spark: SparkSession, parameters_path: str | None = None) -> ForestSpec:
@@ -41,13 +42,14 @@ def split_rows(spark: SparkSession, data_dir: str, shares: Mapping[str, float] =
 
 
 def freeze_split(rows: DataFrame, out: Outputs, name: str = FROZEN_SPLIT) -> DataFrame:
-    """Split rows 80/20 and write the core features, each side to its own folder."""
-    return out.table(name, assign_split(rows).select(KEY, "split", TARGET, *CORE), ["split"])
+    """Split rows 80/20 and write the core features, each side to its own folder, unless that was done before."""
+    rows = rows.select(KEY, TARGET, *CORE)
+    return out.stage(name, recipe_of(rows), lambda: assign_split(rows), ["split"]).select(KEY, "split", TARGET, *CORE)
 
 
 def frozen_split(spark: SparkSession, data_dir: str, out: Outputs) -> DataFrame:
-    """The split frozen in the output folder, which is made first if no earlier job left one."""
-    return out.read(FROZEN_SPLIT) if out.finished(FROZEN_SPLIT) else freeze_split(complete_rows(spark, data_dir), out)
+    """The split frozen in the output folder, which is made first if no earlier job left one of these rows."""
+    return freeze_split(complete_rows(spark, data_dir), out)
 
 
 def usable_predictions(log: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from brinelab.operators.joins import attach
 from brinelab.operators.scaling import standardize
 from brinelab.operators.splits import TRAIN_VALIDATION_TEST, assign_folds, shuffled_batches, side, split_sizes
-from brinelab.plans.inputs import complete_rows, freeze_split, split_rows
+from brinelab.plans.inputs import frozen_split, split_rows
 from brinelab.sources.files import Outputs
 from brinelab.study import EXPANDED, KEY, TARGET
 
@@ -15,7 +15,7 @@ EPOCHS = 100
 
 def train_test_freeze(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the 80/20 ``frozen_split``, so that later jobs in the same folder train and test on the same rows."""
-    return freeze_split(complete_rows(spark, data_dir), Outputs(spark, out_dir))
+    return frozen_split(spark, data_dir, Outputs(spark, out_dir))
 
 
 def three_way_split(spark: SparkSession, data_dir: str) -> DataFrame:

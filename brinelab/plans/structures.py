@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brinelab.cluster import checkpoint
+from brinelab.cluster import checkpoint, deal_out
 from brinelab.functions.numeric import finite
 from brinelab.molecules.featurize import VALID, describe_valid, featurize, summarize_atoms
 from brinelab.operators.missing import missing_profile
+from brinelab.operators.ranking import greatest_per_group
 from brinelab.operators.shaping import stack_labelled
 from brinelab.operators.statistics import describe
-from brinelab.sources.files import Outputs
+from brinelab.sources.files import Outputs, recipe_of
 from brinelab.sources.tables import read_table
 from brinelab.study import ADDED, CORE, EARLY, EXPANDED, FINAL, KEY, TARGET
 
@@ -95,9 +96,9 @@ def early_descriptor_export(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def freeze_core_features(spark: SparkSession, data_dir: str, out: Outputs) -> DataFrame:
-    """Write ``core_features``: the five core descriptors and the label of the narrow collection's valid compounds."""
-    described = describe_valid(_narrow_measurements(spark, data_dir), CORE)
-    return out.table(CORE_FEATURES, described.select(KEY, *CORE, TARGET))
+    """The core descriptors and label of the valid narrow compounds, as ``core_features``, made only once."""
+    raw = _narrow_measurements(spark, data_dir).select(KEY, "smiles", TARGET)
+    return out.stage(CORE_FEATURES, recipe_of(raw), lambda: describe_valid(raw, CORE).select(KEY, *CORE, TARGET))
 
 
 def core_feature_freeze(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -118,7 +119,7 @@ def expand_features(frozen: DataFrame, structures: DataFrame) -> DataFrame:
 def expanded_descriptor_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extend the frozen core table, which is made first if it is absent, into ``expanded_features``."""
     out = Outputs(spark, out_dir)
-    frozen = out.read(CORE_FEATURES) if out.finished(CORE_FEATURES) else freeze_core_features(spark, data_dir, out)
+    frozen = freeze_core_features(spark, data_dir, out)
     return out.table("expanded_features", expand_features(frozen, _narrow_measurements(spark, data_dir)))
 
 
@@ -145,11 +146,21 @@ def wide_dataset_preparation(spark: SparkSession, data_dir: str, out_dir: str |
 def modelling_table_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Describe the organic compounds of both collections as ``descriptors.parquet``, the input of the model jobs.
 
-    Aromatic rings are recognised in either spelling. Rows share a ``structure_id`` if they are spelled alike.
+    Of the wide collection only each record's current revision counts: the latest, then the last to arrive. Structures
+    are standardised, so all spellings of a molecule get the same descriptors and ``structure_id``. A row's id is
+    twice its raw one, plus 1 in the wide collection. Writes unusable structures, with their status, to
+    ``modelling_rejects``.
     """
-    collections = {"narrow": _narrow_measurements(spark, data_dir), "wide": _wide_measurements(spark, data_dir)}
-    ids = {KEY: F.expr(f"shiftleft({KEY}, 1) + int(dataset = 'wide')"), "structure_id": F.xxhash64(F.trim("smiles"))}
-    descriptors = [*EXPANDED, "isotope_share"]
-    described = featurize(stack_labelled(collections, "dataset").withColumns(ids), descriptors, kekule=True)
-    columns = KEY, "dataset", "structure_id", TARGET, "baseline_log_s", *descriptors
-    return Outputs(spark, out_dir).table("descriptors.parquet", described.where("status = 'ok'").select(*columns))
+    out, descriptors = Outputs(spark, out_dir), [*EXPANDED, "isotope_share"]
+    revisions = read_table(spark, data_dir, "wide_compounds").drop("lab", "compound_name")
+    current = greatest_per_group(revisions, ["record_id"], ["revised_at", KEY])
+    collections = {
+        "narrow": _narrow_measurements(spark, data_dir).drop("compound_name"),
+        "wide": deal_out(current.select(KEY, "smiles", finite("solubility").alias(TARGET)), KEY),
+    }
+    described = featurize(stack_labelled(collections, "dataset"), ["structure_id", *descriptors], standardize=True)
+    described = checkpoint(described)
+    out.table("modelling_rejects", described.where("status != 'ok'").select("dataset", KEY, "smiles", "status"))
+    new_id = F.expr(f"shiftleft({KEY}, 1) + int(dataset = 'wide') AS {KEY}")
+    columns = new_id, "dataset", "structure_id", TARGET, "baseline_log_s", *descriptors
+    return out.table("descriptors.parquet", described.where("status = 'ok'").select(*columns))

@@ -1,12 +1,14 @@
 """CSV and JSON files, and the folder in which a job leaves its outputs."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from brinelab.cluster import glob, scratch_path
+from brinelab.cluster import create_marker, glob, scratch_path
 from brinelab.sources.tables import literal_table
 
 # RFC 4180 quoting, with outer spaces and microseconds kept.
@@ -36,6 +38,19 @@ def read_parameters(spark: SparkSession, path: str) -> dict:
     return spark.read.json(path, multiLine=True, mode="FAILFAST").first().asDict()
 
 
+def recipe_of(*ingredients) -> str:
+    """A short digest of what something is made from: tables by all their rows, in any order, and settings by value."""
+
+    def identify(table: DataFrame) -> tuple:
+        # A hash skips nulls, so it also gets to see where they are.
+        rows = table.toDF(*(f"c{number}" for number in range(len(table.columns))))
+        hashed = F.xxhash64("*", *map(F.isnull, rows.columns)).cast("decimal(28, 0)")
+        return table.dtypes, tuple(rows.select(F.count("*"), F.sum(hashed)).first())
+
+    described = [identify(part) if isinstance(part, DataFrame) else part for part in ingredients]
+    return sha256(repr(described).encode()).hexdigest()[:20]
+
+
 class Outputs:
     """The named outputs of a job, each in a subfolder of ``folder``.
 
@@ -51,10 +66,16 @@ class Outputs:
         """Where the output ``name`` lives."""
         return f"{self.folder}/{name}"
 
-    def finished(self, name: str, after: str | None = None) -> bool:
-        """Whether the output was written to its end, and not before the output ``after``, from which it is made."""
-        times = [glob(self.spark, f"{self.path(output)}/_SUCCESS").values() for output in (name, after or name)]
-        return all(times) and max(times[0]) >= max(times[1])
+    def stage(
+        self, name: str, recipe: str, make: Callable[[], DataFrame], partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """The table ``name``, written from ``make()`` unless a run has finished it under the same ``recipe_of``."""
+        marker, any_data = f"_RECIPE-{recipe}", "[!_.]*"
+        if all(glob(self.spark, self.path(f"{name}/{file}")) for file in (marker, "_SUCCESS", any_data)):
+            return self.read(name)
+        table = self.table(name, make(), partition_by)
+        create_marker(self.spark, self.path(f"{name}/{marker}"))
+        return table
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """Load a table written earlier. Given a schema, one that isn't there yet is empty."""

@@ -1,12 +1,14 @@
 """A Parquet table with one current row per key, kept up to date by merging batches."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from brinelab.cluster import glob
+from brinelab.operators.joins import SideTable
 from brinelab.operators.ranking import greatest_per_group
 from brinelab.sources.tables import literal_table
 
@@ -15,9 +17,10 @@ from brinelab.sources.tables import literal_table
 class KeyedStore:
     """Of all rows merged under the same ``keys``, the one with the greatest ``version`` is current.
 
-    A merge writes only the rows that change something, into a new numbered folder. Readers see a folder
-    once Spark has marked it finished, so a merge that stops halfway leaves the store as it was. When
-    ``max_parts`` folders have piled up they are folded into a snapshot. There is one writer at a time.
+    Keys are hashed into ``n_buckets`` partitions, a number that stays fixed for the life of a store. A merge reads
+    only the buckets of its keys, and writes only the rows that change something, into a new numbered folder. Readers
+    see a folder once Spark has marked it finished, so a merge that stops halfway leaves the store as it was. A bucket
+    in which ``max_parts`` have piled up is folded into a snapshot. There is one writer at a time.
     """
 
     spark: SparkSession
@@ -26,48 +29,67 @@ class KeyedStore:
     keys: Sequence[str]
     version: Sequence[str]
     max_parts: int = 16
+    n_buckets: int = 8
 
     def read(self) -> DataFrame:
         """The current rows."""
-        parts = self._parts()
-        rows = self._load(parts)
-        return rows if len(parts) < 2 else self._newest(rows)
+        return self._current(self._parts().values())
 
     def merge(self, batch: DataFrame, enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Insert new keys and replace older rows. Late rows and replayed batches change nothing.
 
         ``enrich`` adds the store's costly columns, and sees only the rows that will be written.
         """
-        parts = self._parts()
-        stored = self._load(parts)
-        changes = self._newest(batch)
-        if parts:
-            versions = stored.select(*self.keys, F.struct(*self.version).alias("_stored")).alias("old")
-            same_key = [F.col(f"new.{key}") == F.col(f"old.{key}") for key in self.keys]
-            outdated = F.struct(*self.version) <= F.col("_stored")
-            changes = changes.alias("new").join(versions, [*same_key, outdated], "left_anti")
-        self._write(enrich(changes).select(*stored.columns), "changes")
-        if len(parts) + 1 >= self.max_parts:
-            self.compact()
-
-    def compact(self) -> None:
-        """Write the current rows as a snapshot. Older folders stay for running readers, but aren't read again."""
-        self._write(self.read(), "snapshot")
+        self._write(enrich(self.changes(batch)), "changes")
+        if crowded := [parts for parts in self._parts().values() if len(parts) >= self.max_parts]:
+            # Older folders stay for running readers, but aren't read again.
+            self._write(self._current(crowded), "snapshot")
+
+    def changes(self, batch: DataFrame) -> DataFrame:
+        """The rows of a batch that would become current. A small batch shuffles only the stored rows of its keys."""
+        if not (parts := self._parts()):
+            return self._newest(batch)
+        newest = SideTable(self._newest(batch), self.keys)
+        touched = newest.df.select(F.collect_set(self._bucket())).first()[0]
+        stored = self._load([part for bucket in touched for part in parts.get(bucket, ())])
+        stored = newest.join_to(stored, "left_semi") if newest.is_small else stored
+        versions = stored.select(*self.keys, F.struct(*self.version).alias("_stored")).alias("old")
+        same_key = [F.col(f"new.{key}") == F.col(f"old.{key}") for key in self.keys]
+        outdated = F.struct(*self.version) <= F.col("_stored")
+        return newest.df.alias("new").join(versions, [*same_key, outdated], "left_anti")
+
+    def _bucket(self) -> Column:
+        # As text, a key hashes alike whichever integer type a batch gives it.
+        return F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in self.keys)), self.n_buckets)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return greatest_per_group(rows, self.keys, self.version).select(*rows.columns)
 
-    def _parts(self) -> list[str]:
-        """The newest finished snapshot and the finished changes after it."""
-        finished = [path.removesuffix("/_SUCCESS") for path in glob(self.spark, f"{self.folder}/[0-9]*/_SUCCESS")]
-        snapshots = [index for index, path in enumerate(finished) if path.endswith("snapshot")]
-        return finished[max(snapshots, default=0) :]
+    def _current(self, buckets: Collection[list[str]]) -> DataFrame:
+        """Later parts hold only newer rows, so each bucket's first part needs no sorting, only their keys taken out."""
+        first = self._load([parts[0] for parts in buckets])
+        if not (later := [part for parts in buckets for part in parts[1:]]):
+            return first
+        newer = self._load(later)
+        return self._newest(newer).unionByName(first.join(newer.select(*self.keys), list(self.keys), "left_anti"))
+
+    def _parts(self) -> dict[int, list[str]]:
+        """For each bucket, its newest finished snapshot and the finished changes after it."""
+        finished, parts = glob(self.spark, f"{self.folder}/[0-9]*/_SUCCESS"), {}
+        for path in glob(self.spark, f"{self.folder}/[0-9]*/key_bucket=*"):
+            folder, bucket = path.rsplit("/key_bucket=", 1)
+            if f"{folder}/_SUCCESS" in finished:
+                earlier = [] if folder.endswith("snapshot") else parts.get(int(bucket), [])
+                parts[int(bucket)] = [*earlier, path]
+        return parts
 
     def _load(self, parts: list[str]) -> DataFrame:
         if not parts:
             return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*parts)
+        return self.spark.read.schema(self.schema).parquet(*parts, recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         taken = (int(path.rsplit("/", 1)[1].split("-")[0]) for path in glob(self.spark, f"{self.folder}/[0-9]*"))
-        rows.write.parquet(f"{self.folder}/{max(taken, default=0) + 1:09d}-{kind}")
+        bucketed = rows.select(*StructType.fromDDL(self.schema).names, self._bucket().alias("key_bucket"))
+        writer = bucketed.hint("rebalance", "key_bucket").write.partitionBy("key_bucket")
+        writer.parquet(f"{self.folder}/{max(taken, default=0) + 1:09d}-{kind}")

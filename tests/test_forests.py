@@ -1,7 +1,6 @@
-"""Trees and forests: exact splits, the distributed trunk, and the jobs' accuracy on held-out rows."""
+"""Trees and forests: exact splits, one method at all sizes, and the jobs' accuracy on held-out rows."""
 
 import json
-import math
 from dataclasses import replace
 
 import numpy as np
@@ -10,18 +9,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from brinelab.models import forest as forest_module
-from brinelab.models import subtrees
 from brinelab.models.forest import ForestSpec
-from brinelab.models.growth import Limits, grow
 from brinelab.models.tree import TreeSpec
 from brinelab.operators import joins
 from brinelab.operators.experiments import cross_validate, score, score_feature_sets, search_forest_grid
 from brinelab.operators.explain import partial_dependence
 from brinelab.plans import forests, scoring
 from brinelab.plans.inputs import tuned_forest
+from brinelab.sources.tables import literal_table
 from brinelab.study import ADDED, CORE, FINAL, LEADING
 from tests.helpers import complete, frame, load, r2, read_report, rmse, run_forest, with_split
 
+SMALL_FOREST = ForestSpec(["a", "b", "noise"], trees=6, max_depth=6, min_leaf=2)
+
 
 @pytest.fixture(scope="module")
 def rows(spark):
@@ -37,9 +37,8 @@ def rows(spark):
 
 
 @pytest.fixture(scope="module")
-def divided(rows):
-    """A forest whose training rows need many cells."""
-    return ForestSpec(["a", "b", "noise"], trees=6, max_depth=9, min_leaf=2, cell_rows=1100).fit(rows)
+def fitted(rows):
+    return SMALL_FOREST.fit(rows)
 
 
 def plain_tree(x, y, weight, depth, min_split, min_leaf):
@@ -58,65 +57,70 @@ def plain_tree(x, y, weight, depth, min_split, min_leaf):
     return estimates
 
 
-@pytest.mark.parametrize("limits", [(math.inf, 2, 1), (3, 2, 1), (20, 9, 2), (20, 2, 4), (0, 2, 1)])
-def test_subtrees_make_the_best_cut_at_every_node(limits):
+@pytest.mark.parametrize("limits", [(30, 2, 1), (3, 2, 1), (20, 9, 2), (20, 2, 4), (0, 2, 1)])
+def test_trees_make_the_best_cut_at_every_node(spark, limits):
     rng = np.random.default_rng(0)
     x = np.column_stack([rng.normal(size=90), rng.integers(0, 4, 90), np.ones(90)])
     x[60:] = x[:30]
-    y, draws = x[:, 0] ** 2 + x[:, 1] + rng.normal(size=90), rng.multinomial(90, np.full(90, 1 / 90), 4)
-    trees = grow(x, y, draws, Limits(*limits))
-    for root, weight in zip(trees.roots, draws):
-        drawn = weight > 0
-        estimates = subtrees.sum_over_trees(trees._replace(roots=root[None]), x[drawn], trees.estimate[:, None])
-        np.testing.assert_allclose(estimates[:, 0], plain_tree(x[drawn], y[drawn], weight[drawn], *limits))
+    y = x[:, 0] ** 2 + x[:, 1] + rng.normal(size=90)
+    table = spark.createDataFrame(pd.DataFrame(x, columns=["a", "b", "c"]).assign(row_id=range(90), log_s=y))
+    trees = frame(ForestSpec(["a", "b", "c"], 1, *limits, bootstrap=False).fit(table).saved_trees())
+    np.testing.assert_allclose(run_forest(trees, frame(table, "row_id")), plain_tree(x, y, np.ones(90), *limits))
 
 
-def test_no_cell_outgrows_its_bound_and_no_row_is_lost(divided):
-    cells = frame(divided.parts.where("_bundle = 0")).groupby("_cell")["_weight"].agg(["size", "sum"])
-    assert len(cells) > 3 and cells["size"].max() <= 1100 and cells["sum"].sum() == 4800
+def test_leaf_sizes_count_rows_even_if_their_features_are_equal(spark):
+    table = literal_table(spark, [(43, 0, 0), (599, 0, 0), (1, 1, 10), (2, 1, 10)], "row_id bigint, a int, log_s int")
+    (tree,) = ForestSpec(["a"], trees=1, min_leaf=2, bootstrap=False).fit(table).table.collect()
+    nodes = [(node.threshold, node.estimate, node.size) for node in tree.nodes]
+    assert nodes == [(0.5, 5, 4), (None, 0, 2), (None, 10, 2)]
 
 
-def test_a_divided_forest_is_accurate_and_ignores_the_layout(rows, divided, monkeypatch):
-    scored = frame(score(divided, rows, ["split"]), "row_id")
-    test = scored[scored.split == "test"]
-    assert r2(test.log_s, test.prediction) > 0.98
-    assert scored.prediction[::3].nunique() == 1
+def test_every_tree_has_its_own_sample_from_the_root(fitted):
+    trees = fitted.table.collect()
+    assert len({tree.nodes[0].estimate for tree in trees}) == len({tree.nodes[0].gain for tree in trees}) == 6
+    for tree in trees:
+        leaves = [node.size for node in tree.nodes if node.feature is None]
+        assert min(leaves) >= 2
+        assert sum(leaves) == tree.nodes[0].size == pytest.approx(4800 * (1 - np.exp(-1)), rel=0.05)
+
 
-    monkeypatch.setattr(forest_module, "BUNDLES", 1)
-    monkeypatch.setattr(forest_module, "PROBE_VALUES", 4500)
+@pytest.mark.parametrize(("task_rows", "broadcast_bytes"), [(0, 1 << 25), (1500, 0)])
+def test_trees_depend_on_neither_layout_nor_test_rows_nor_where_nodes_are_finished(
+    rows, fitted, monkeypatch, task_rows, broadcast_bytes
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     other_labels = rows.withColumn("log_s", F.expr("if(split = 'test', 99, log_s)")).repartition(7)
-    again = ForestSpec(divided.features, trees=6, max_depth=9, min_leaf=2, cell_rows=1100).fit(other_labels)
-    np.testing.assert_allclose(frame(score(again, rows), "row_id").prediction, scored.prediction, atol=1e-11)
+    again = replace(SMALL_FOREST, task_rows=task_rows).fit(other_labels)
+    assert again.table.orderBy("tree_id").collect() == fitted.table.orderBy("tree_id").collect()
 
 
-def test_a_depth_limit_inside_the_trunk_gives_leaf_means(rows, divided):
-    train = rows.where("split = 'train'")
-    stump = frame(score(ForestSpec(divided.features, trees=2, max_depth=1, cell_rows=1100).fit(train), train), "row_id")
-    assert stump.prediction.nunique() == 2
-    np.testing.assert_allclose(stump.prediction, stump.groupby("prediction").log_s.transform("mean"))
-    pruned = frame(divided.predict_reduced(train, ["row_id"], [6], [(1, 2)]), "row_id")
-    np.testing.assert_allclose(np.concatenate(pruned.predictions), stump.prediction)
+def test_predictions_are_accurate_and_the_same_however_the_trees_travel(rows, fitted, monkeypatch):
+    scored = frame(score(fitted, rows, ["split"]), "row_id")
+    test = scored[scored.split == "test"]
+    assert r2(test.log_s, test.prediction) > 0.98
+    assert scored.prediction[::3].nunique() == 1
+
+    monkeypatch.setattr(forest_module, "BUNDLE_NODES", 100)
+    monkeypatch.setattr(forest_module, "PROBE_VALUES", 20_000)
+    assert list(frame(score(replace(fitted), rows), "row_id").prediction) == list(scored.prediction)
 
 
-def test_the_depth_limit_counts_the_levels_of_the_trunk(rows):
-    tree = ForestSpec(["a", "b", "noise"], trees=1, max_depth=3, cell_rows=3500).fit(rows)
-    assert len(tree.trunk.levels) == 1
-    assert frame(score(tree, rows)).prediction.nunique() == 2**3
+def test_a_forest_without_rows_predicts_null(rows):
+    for spec in (SMALL_FOREST, TreeSpec(["a"])):
+        assert frame(score(spec.fit(rows.limit(0)), rows.limit(3))).prediction.isna().tolist() == [True] * 3
 
 
-def test_partial_dependence_equals_scoring_every_grid_point(rows, divided):
-    curves = frame(partial_dependence(divided, rows, ["a", "b"], points=4), "feature", "step")
+def test_partial_dependence_equals_scoring_every_grid_point(rows, fitted):
+    curves = frame(partial_dependence(fitted, rows, ["a", "b"], points=4), "feature", "step")
     for feature, curve in curves.groupby("feature"):
-        swept = divided.predict(rows.withColumn(feature, F.explode(F.lit(list(curve.x)))), ["row_id", feature])
+        swept = fitted.predict(rows.withColumn(feature, F.explode(F.lit(list(curve.x)))), ["row_id", feature])
         np.testing.assert_allclose(curve.mean_prediction, frame(swept).groupby(feature).prediction.mean())
 
 
-def test_importances_count_the_trunk(rows, divided):
-    # The trunk is grown on all rows, so its counterpart is the exact tree over all rows.
-    whole = ForestSpec(divided.features, trees=1, max_depth=9, min_leaf=2, bootstrap=False).fit(rows)
-    shares = [frame(forest.importances(), "feature").importance for forest in (divided, whole)]
-    assert shares[0].sum() == pytest.approx(1)
-    np.testing.assert_allclose(*shares, atol=0.02)
+def test_importances_are_shares_of_the_squared_error_removed(spark):
+    table = spark.range(40).selectExpr("id AS row_id", "id % 2 AS a", "id DIV 20 AS b", "1 AS c", "3 * a + b AS log_s")
+    shares = frame(ForestSpec(["a", "b", "c"], trees=2, bootstrap=False).fit(table).importances(), "feature")
+    np.testing.assert_allclose(shares.importance, [0.9, 0.1, 0])
 
 
 def test_grid_settings_score_as_if_fitted_alone(rows):
@@ -129,13 +133,11 @@ def test_grid_settings_score_as_if_fitted_alone(rows):
         np.testing.assert_allclose(shared.select(alone.columns).first(), alone.first(), atol=1e-9)
 
 
-def test_grid_search_with_a_trunk_per_fold_and_no_broadcast(rows, monkeypatch):
-    spec = ForestSpec(["a", "b", "noise"], bootstrap=False)
-    grid = {"trees": [1], "max_depth": [1, 8], "min_split": [2], "min_leaf": [2]}
-    whole = frame(search_forest_grid(rows, spec, grid, folds=2), "max_depth")
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    divided = frame(search_forest_grid(rows, replace(spec, cell_rows=1650), grid, folds=2), "max_depth")
-    pd.testing.assert_frame_equal(divided, whole, atol=0.01)
+def test_groups_get_the_forests_that_they_would_get_alone(rows, fitted):
+    grouped = rows.withColumn("scale", F.explode(F.lit([1, 1000]))).withColumns({"a": F.expr("a * scale")})
+    forests_by_scale = SMALL_FOREST.fit(grouped.withColumn("log_s", F.expr("log_s * scale")), ["scale"]).table
+    own = forests_by_scale.where("scale = 1").drop("scale")
+    assert own.orderBy("tree_id").collect() == fitted.table.orderBy("tree_id").collect()
 
 
 def test_feature_sets_are_fitted_without_the_features_they_lack(rows):
@@ -161,19 +163,21 @@ def test_forest_training(spark, small, tmp_path):
     assert read_report(tmp_path, "forest_feature_importances").feature[0] == "logp"
 
 
-def test_ablation_writes_the_reduced_table(spark, tiny, tmp_path):
-    result = frame(forests.forest_ablation_selection(spark, tiny, tmp_path)).set_index("feature")
-    assert set(result.index) == set(ADDED) and result.rmse_all.nunique() == 1 and result.r2_without.min() > 0.6
+def test_ablation_writes_the_reduced_table(spark, small, tmp_path):
+    result = frame(forests.forest_ablation_selection(spark, small, tmp_path)).set_index("feature")
+    assert set(result.index) == set(ADDED) and result.rmse_all.nunique() == 1
+    assert result[["r2_all", "r2_without"]].min(axis=None) >= 0.78
     assert list(result.kept) == list(result.rmse_without - result.rmse_all > 0.005)
     kept = [name for name in ADDED if result.kept[name]]
     assert list(pd.read_parquet(tmp_path / "selected_descriptors").columns[3:]) == [*CORE, *kept]
     assert set(read_report(tmp_path, "feature_set_scores").feature_set) == {"core", "all", "selected"}
 
 
-def test_grid_search_publishes_parameters_that_other_jobs_read(spark, tiny, tmp_path):
-    result = frame(forests.forest_grid_search(spark, tiny, tmp_path), "mean_val_rmse", *forests.GRID)
+def test_grid_search_publishes_parameters_that_other_jobs_read(spark, small, tmp_path):
+    result = frame(forests.forest_grid_search(spark, small, tmp_path), "mean_val_rmse", *forests.GRID)
     assert list(result.place) == list(range(1, 82)) == list(read_report(tmp_path, "grid_results").place)
     assert (result.mean_train_rmse < result.mean_val_rmse).all()
+    assert result.mean_val_rmse.max() < complete(small).log_s.std() / 2
     assert result[result.min_leaf == 4].groupby(["trees", "max_depth"]).mean_val_rmse.nunique().max() == 1
     published = tuned_forest(spark, str(tmp_path / "best_parameters"))
     assert [getattr(published, name) for name in forests.GRID] == list(result.loc[0, list(forests.GRID)])
@@ -183,7 +187,8 @@ def test_grid_search_publishes_parameters_that_other_jobs_read(spark, tiny, tmp_
 
 def test_tuned_forest_jobs_describe_the_same_forest(spark, small, tmp_path):
     test = with_split(complete(small)).query("split == 'test'")
-    report = forests.tuned_forest_report(spark, small).first()
+    report = forests.tuned_forest_report(spark, small, tmp_path).first()
+    assert read_report(tmp_path, "tuned_forest_report").iloc[0].to_dict() == pytest.approx(report.asDict())
     assert report.n_test == len(test) and report.test_r2 > 0.8 and report.train_rmse < report.test_rmse
     assert report.cv_rmse_mean == pytest.approx(report.test_rmse, rel=0.25)
 
@@ -195,19 +200,24 @@ def test_tuned_forest_jobs_describe_the_same_forest(spark, small, tmp_path):
         np.testing.assert_allclose(part.residual_corr, part.x.corr(part.residual))
     assert read_report(tmp_path, "residual_histogram").n_rows.agg(["size", "sum"]).tolist() == [30, len(test)]
 
-    case = forests.forest_worst_case(spark, small).first()
+    case = forests.forest_worst_case(spark, small, tmp_path).first()
+    assert read_report(tmp_path, "worst_case").iloc[0].to_dict() == pytest.approx(case.asDict())
     assert case.row_id == points.row_id[points.residual.abs().idxmax()]
     assert case.test_rmse == pytest.approx(report.test_rmse)
 
 
-def test_refit_with_validation(spark, small):
-    scored = frame(forests.forest_refit_with_validation(spark, small), "row_id")
+def test_refit_with_validation(spark, small, tmp_path):
+    scored = frame(forests.forest_refit_with_validation(spark, small, tmp_path), "row_id")
     assert list(scored.row_id) == list(with_split(complete(small), True).query("split == 'test'").row_id)
     assert r2(scored.log_s, scored.prediction) > 0.78
+    assert read_report(tmp_path, "refit_scores").rmse[0] == pytest.approx(rmse(scored.log_s, scored.prediction))
+    assert list(read_report(tmp_path, "refit_residual_histogram").n_rows) == list(np.histogram(scored.residual, 30)[0])
 
 
 def test_explanations_agree_that_logp_matters_most(spark, small, tmp_path):
-    impurity = frame(forests.forest_impurity_importance(spark, small), "place").set_index("feature").importance
+    ranked = frame(forests.forest_impurity_importance(spark, small, tmp_path), "place")
+    pd.testing.assert_frame_equal(read_report(tmp_path, "impurity_importance"), ranked, check_dtype=False)
+    impurity = ranked.set_index("feature").importance
     shuffled = frame(forests.forest_permutation_importance(spark, small, tmp_path), "place").set_index("feature")
     assert impurity.index[0] == shuffled.index[0] == "logp" and shuffled.delta_rmse["logp"] > 1
     np.testing.assert_allclose(shuffled.impurity_importance[impurity.index], impurity / impurity.sum())
@@ -218,7 +228,7 @@ def test_explanations_agree_that_logp_matters_most(spark, small, tmp_path):
 
 @pytest.mark.parametrize(("tables", "broadcast_nodes"), [("tiny", 1 << 20), ("awkward", 1 << 20), ("awkward", 8)])
 def test_saved_forest_against_a_plain_walk(spark, request, monkeypatch, tables, broadcast_nodes):
-    monkeypatch.setattr(forest_module, "BROADCAST_NODES", broadcast_nodes)
+    monkeypatch.setattr(forest_module, "BUNDLE_NODES", broadcast_nodes)
     data_dir = request.getfixturevalue(tables)
     trees, table = load(data_dir, "saved_trees"), load(data_dir, "descriptors").sort_values("row_id")[list(FINAL)]
     usable = table[np.isfinite(table).all(axis=1)]

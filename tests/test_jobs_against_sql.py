@@ -10,7 +10,8 @@ import brinelab
 from brinelab.catalog import JOBS
 from tests.helpers import assert_same_rows, plan_of
 
-STATEMENTS = {path.stem: path.read_text(encoding="utf-8") for path in Path(brinelab.__file__).parent.rglob("*.sql")}
+SQL_FILES = [path for part in ("plans", "streaming") for path in Path(brinelab.__file__).parent.glob(f"{part}/sql/*")]
+STATEMENTS = {path.stem: path.read_text(encoding="utf-8") for path in SQL_FILES}
 
 
 @pytest.fixture(scope="module")

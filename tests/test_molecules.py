@@ -55,7 +55,24 @@ SPELLINGS = {
     "C[N+]1=CC=CC=C1": "C[n+]1ccccc1",
     "C1=CSC=C1C1=COC=C1": "c1cscc1c1cocc1",
     "C1C2=CC=CC=C2C2=CC=CC=C12": "C1c2ccccc2-c2ccccc12",
+    "C1=CC=CC=CC=CC=CC=CC=CC=CC=C1": "c1ccccccccccccccccc1",
+    "C1=CC2=CC=C3C=CC=C4C=CC(=C1)C2=C34": "c1cc2ccc3cccc4ccc(c1)c2c34",
+    "C1=CC2=CC3=CC=C(N3)C=C4C=CC(=N4)C=C5C=CC(N5)=CC1=N2": "c1cc2cc3ccc([nH]3)cc4ccc(n4)cc5ccc([nH]5)cc1n2",
 }
+SAME_MOLECULES = [
+    ["CCO", "OCC", "[CH3][CH2]O[H]"],
+    ["COC", "O(C)C"],
+    ["c1ccccc1", "C1=CC=CC=C1"],
+    ["O=N(=O)c1ccccc1", "C1=CC=CC=C1[N+]([O-])=O"],
+    ["CCO.O", "O.OCC"],
+    ["CCN=[N+]=[N-]", "N#N=NCC"],
+    ["[Cl-].c1cc[nH+]cc1", "C1=CC=[NH+]C=C1.[Cl-]"],
+    ["O=n1ccccc1", "[O-][N+]1=CC=CC=C1"],
+    ["O=C1C=CC(=O)C=C1", "O=c1ccc(=O)cc1"],
+    ["CC1=C(Cl)C=CC=CC=C1", "CC1=CC=CC=CC=C1Cl", "c1cccc(Cl)c(C)cc1"],
+    ["C1CCC2CCCCC2C1", "C12CCCCC1CCCC2"],
+    ["C1CCCC1C1CCCC1", "C1(CCCC1)C2CCCC2"],
+]
 # Deliberately strange or damaged structures, made up for the test.
 STRANGE = [
     *("C1.C1", "C12.C1C2", "c1cc2.c1cc2", "C1.C2.C12", "C13.C12.C23", "C12.C12", "C11", "C1C1", "C12CC12", "C%05CC5"),
@@ -67,9 +84,9 @@ STRANGE = [
 ]
 
 
-def described(spark, texts, **options):
+def described(spark, texts, extra="kekule_atoms", **options):
     rows = literal_table(spark, enumerate(texts), "row_id bigint, smiles string")
-    return featurize(rows, ["kekule_atoms", *EXPANDED], VALID, **options).toArrow().sort_by("row_id").to_pylist()
+    return featurize(rows, [extra, *EXPANDED], VALID, **options).toArrow().sort_by("row_id").to_pylist()
 
 
 def assert_plain_descriptors(row, text):
@@ -136,6 +153,30 @@ def test_rings_that_only_look_aromatic_stay_as_written(spark):
     assert [row["kekule_atoms"] for row in described(spark, texts, kekule=True)] == [0] * len(texts)
 
 
+def test_standardised_spellings_share_their_id_and_finite_descriptors(spark):
+    rows = {row["smiles"]: row for row in described(spark, sum(SAME_MOLECULES, []), "structure_id", standardize=True)}
+    for spellings in SAME_MOLECULES:
+        (values,) = {tuple(rows[text][name] for name in ("structure_id", *EXPANDED)) for text in spellings}
+        assert None not in values
+    assert len({row["structure_id"] for row in rows.values()}) == len(SAME_MOLECULES)
+    areas = {"O=N(=O)c1ccccc1": 43.14, "CCO.O": 51.73, "CCN=[N+]=[N-]": 48.76, "[Cl-].c1cc[nH+]cc1": 14.14}
+    assert {text: rows[text]["tpsa"] for text in areas} == pytest.approx(areas)
+
+
+def test_the_modelling_table_has_current_revisions_and_records_its_rejects(spark, small, tmp_path):
+    built = frame(structures.modelling_table_build(spark, small, tmp_path)).query("dataset == 'wide'")
+    rejects = pd.read_parquet(tmp_path / "modelling_rejects").query("dataset == 'wide'")
+    revisions = load(small, "wide_compounds").sort_values(["revised_at", "row_id"], na_position="first")
+    current = revisions.drop_duplicates("record_id", keep="last")
+    assert sorted([*built.row_id // 2, *rejects.row_id]) == sorted(current.row_id) != sorted(revisions.row_id)
+    assert list(rejects.status) == list(rejects.smiles.map(plain_status)) and built.tpsa.notna().all()
+
+
+def test_describing_takes_one_scan_one_exchange_and_no_join(spark, tiny):
+    plan = plan_of(featurize(read_table(spark, tiny, "wide_compounds"), EXPANDED))
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 1, 0)
+
+
 def test_structures_are_parsed_once(spark, tiny):
     assert plan_of(structures.kekule_aromaticity(spark, tiny)).count("ArrowEvalPython") == 1
 

@@ -1,4 +1,4 @@
-"""Neural regressors: the gradient, the optimiser, training across shards, and the jobs built on them."""
+"""Neural regressors: the gradient, the optimiser, training across workers, and the jobs built on them."""
 
 from dataclasses import replace
 from types import SimpleNamespace
@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brinelab.models import minibatch, network, training
-from brinelab.models.training import NetworkSpec, Shards
+from brinelab.models.training import NetworkSpec, Trainer
 from brinelab.operators.experiments import score
 from brinelab.operators.explain import permutation_importance, shuffled_donors
 from brinelab.plans import networks, scoring
@@ -54,7 +54,7 @@ def test_updates_are_textbook_adam_with_weight_decay():
     state = minibatch.initial_state(cohort, [0])
     design, weights, first, second = np.column_stack([x, np.ones(20)]), state[0, 0].astype(float), 0, 0
     for step in range(1, 31):
-        minibatch.train_epoch(cohort, state, x, y, step, [0])
+        minibatch.train_pass(cohort, state, x, y, step - 1, [step])
         gradient = design.T @ (design @ weights - y) / 10 + 0.1 * weights
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
         weights -= 0.05 * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
@@ -66,12 +66,13 @@ def test_a_network_depends_on_neither_companions_nor_layout_nor_test_rows(rows):
     spoiled = rows.withColumns({name: F.expr(f"if(split = 'test', 1e6, {name})") for name in ("a", "log_s")})
     faster, wider = replace(SMALL_NETWORK, lr=0.1), replace(SMALL_NETWORK, hidden=(32,))
     company = {"faster": faster, "network": SMALL_NETWORK, "wider": wider}
-    assert Shards(spoiled.repartition(7), SMALL_NETWORK).train(company).named("network").table.first() == alone
+    assert Trainer(spoiled.repartition(7), SMALL_NETWORK).train(company).named("network").table.first() == alone
 
 
-def test_averaging_over_shards_learns_and_keeps_the_best_epoch(rows, monkeypatch):
+@pytest.mark.parametrize("sync_steps", [8, 32])
+def test_averaging_over_workers_learns_and_keeps_the_best_epoch(rows, monkeypatch, sync_steps):
     grouped = rows.withColumn("sign", F.explode(F.lit([-1, 1]))).withColumn("log_s", F.expr("sign * log_s"))
-    spec = replace(SMALL_NETWORK, shard_rows=1300)
+    spec = replace(SMALL_NETWORK, sync_steps=sync_steps)
     fitted = spec.fit(grouped, ["sign"])
     scored, table = frame(score(fitted, grouped, ["sign", "split"])), frame(fitted.table, "sign")
     for trained in table.itertuples():
@@ -96,10 +97,13 @@ def test_baseline_training(spark, small, tmp_path):
     assert len(curves) == 100 and set(scored.best_epoch) == {curves.epoch[curves.val_mse.idxmin()]}
     assert r2(parts["test"].log_s, parts["test"].prediction) > 0.5
     assert read_report(tmp_path, "baseline_results").n_train[0] == len(parts["train"])
+    sizes = [[name, len(part), -(-len(part) // 64)] for name, part in parts.items()]
+    assert read_report(tmp_path, "baseline_split_sizes").values.tolist() == sizes
 
 
-def test_validation_sweep(spark, tiny, tmp_path):
-    results = frame(networks.mlp_validation_sweep(spark, tiny, tmp_path), "best_val_mse")
+def test_validation_sweep(spark, small, tmp_path):
+    results = frame(networks.mlp_validation_sweep(spark, small, tmp_path), "best_val_mse")
+    assert results.best_val_mse[0] < with_split(complete(small), True).query("split == 'validation'").log_s.var(ddof=0)
     assert list(results.chosen) == [True] + [False] * 11
     assert read_report(tmp_path, "first_sweep_results").test_rmse.is_monotonic_increasing
     assert read_report(tmp_path, "first_sweep_curves").val_mse.min() == pytest.approx(results.best_val_mse[0])
@@ -113,21 +117,56 @@ def test_full_sweep(spark, tiny, tmp_path):
     assert read_report(tmp_path, "sweep_confirmation").test_rmse[0] == pytest.approx(results.test_rmse[0])
 
 
-def test_a_restarted_sweep_trains_only_what_was_unfinished(spark, rows, tmp_path):
-    def sweep():
-        grid = {"hidden": ((4,), (6, 3)), "lr": (0.01, 0.02)}
-        return frame(networks.resumable_sweep(rows, SMALL_NETWORK, grid, Outputs(spark, tmp_path)), "hidden", "lr")
-
-    unbroken = sweep()
-    kept = sorted((tmp_path / "sweep_trials" / "4").iterdir())
-    (tmp_path / "sweep_trials" / "6-3" / "_SUCCESS").unlink()
-    pd.testing.assert_frame_equal(sweep(), unbroken)
-    assert sorted((tmp_path / "sweep_trials" / "4").iterdir()) == kept
-    assert (tmp_path / "sweep_trials" / "6-3" / "_SUCCESS").exists()
-
-
-def test_trained_network_relies_on_logp(spark, small):
-    ranked = frame(networks.mlp_permutation_importance(spark, small), "place")
+def test_a_restarted_sweep_trains_only_what_is_missing(spark, rows, tmp_path, monkeypatch):
+    trained, train_wave = [], Trainer._train_wave
+
+    def sweep(rates, data=rows, stop_at=None):
+        def recorded(trainer, group, cohorts):
+            if stop_at in cohorts[0].rates:
+                raise OSError("a stop made up for the test")
+            trained.extend(cohorts[0].rates)
+            return train_wave(trainer, group, cohorts)
+
+        trained.clear()
+        monkeypatch.setattr(Trainer, "_train_wave", recorded)
+        return frame(networks.resumable_sweep(data, SMALL_NETWORK, {"lr": rates}, Outputs(spark, tmp_path)), "lr")
+
+    unbroken = frame(replace(SMALL_NETWORK, lr=0.02).fit(rows).table)
+    monkeypatch.setattr(training, "COHORT_NETWORKS", 1)
+    monkeypatch.setattr(training, "WAVE_NETWORKS", 1)
+    with pytest.raises(OSError, match="a stop"):
+        sweep((0.01, 0.02), stop_at=0.02)
+    widened = sweep((0.01, 0.02, 0.03))
+    assert sorted(trained) == [0.02, 0.03] and list(widened.lr) == [0.01, 0.02, 0.03]
+    assert widened.best_val_mse[1] == unbroken.best_val_mse[0]
+    on_other_rows = sweep((0.01,), rows.where("row_id < 3000"))
+    assert trained == [0.01] and list(on_other_rows.n_train) == [1800]
+
+
+def test_rows_are_shared_among_the_workers_at_any_size(rows):
+    for n_rows in (200, 6000):
+        dealt = Trainer(rows.where(F.col("row_id") < n_rows), SMALL_NETWORK).rows
+        sizes = frame(dealt.groupBy(F.spark_partition_id()).count())["count"]
+        assert len(sizes) == SMALL_NETWORK.workers and sizes.sum() == 0.8 * n_rows
+
+
+def test_exported_networks_predict_as_the_trained_ones(spark, small, tmp_path):
+    scored, table = frame(networks.network_model_export(spark, small, tmp_path), "row_id"), load(small, "descriptors")
+    table = table.merge(with_split(complete(small), True)[["row_id", "split"]], how="left").sort_values("row_id")
+    saved = pd.read_parquet(tmp_path / "saved_networks.parquet")
+    assert list(saved) == list(load(small, "saved_networks")) and sorted(saved.model) == ["MLP_base", "MLP_ext"]
+    for _, weights in saved.iterrows():
+        own = scored[scored.model == weights.model].assign(log_s=table.log_s.to_numpy())
+        assert list(own.split.fillna("")) == list(table.split.fillna(""))
+        np.testing.assert_allclose(own.prediction, run_network(weights, table), atol=1e-11)
+        errors = {name: rmse(part.log_s, part.prediction) for name, part in own.groupby("split")}
+        assert errors["validation"] ** 2 == pytest.approx(own.best_val_mse.iloc[0])
+        assert errors["test"] < complete(small).log_s.std() / 2
+
+
+def test_trained_network_relies_on_logp(spark, small, tmp_path):
+    ranked = frame(networks.mlp_permutation_importance(spark, small, tmp_path), "place")
+    pd.testing.assert_frame_equal(read_report(tmp_path, "network_permutation_importance"), ranked, check_dtype=False)
     assert len(ranked) == 11 and ranked.feature[0] == "logp" and ranked.delta_rmse[0] > 0.8
 
 

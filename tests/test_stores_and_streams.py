@@ -13,13 +13,13 @@ from brinelab.sources.tables import literal_table, read_table
 from brinelab.streaming import jobs
 from brinelab.study import CORE
 from tests import plain_chemistry
-from tests.helpers import assert_same_rows, frame, load, run_network
+from tests.helpers import assert_same_rows, frame, load, plan_of, run_network
 
 SCHEMA = "k int, version int, value string"
 
 
 def test_store_survives_replays_stops_and_compaction(spark, tmp_path):
-    store = KeyedStore(spark, str(tmp_path), SCHEMA, ["k"], ["version"], max_parts=3)
+    store = KeyedStore(spark, str(tmp_path), SCHEMA, ["k"], ["version"], max_parts=2, n_buckets=1)
     assert store.read().isEmpty()
     first = literal_table(spark, [(1, 5, "a"), (1, 5, "a"), (2, None, "b")], SCHEMA)
     store.merge(first)
@@ -35,6 +35,20 @@ def test_store_survives_replays_stops_and_compaction(spark, tmp_path):
     assert len(list(tmp_path.glob("*-snapshot"))) == 1
 
 
+def test_a_small_batch_neither_shuffles_nor_rewrites_the_store(spark, tmp_path):
+    store = KeyedStore(spark, str(tmp_path), SCHEMA, ["k"], ["version"], max_parts=2)
+    store.merge(spark.range(8000).selectExpr("int(id) AS k", "1 AS version", "'old' AS value"))
+    batch = literal_table(spark, [(7, 2, "new")], SCHEMA)
+    assert len({file.rsplit("/", 1)[0] for file in store.changes(batch).inputFiles()}) == 1
+    steps = plan_of(store.changes(batch)).split("FileScan")[0]
+    assert "Exchange" not in steps[steps.index("LeftSemi, BuildRight") :]
+
+    store.merge(batch)
+    (snapshot,) = tmp_path.glob("*-snapshot")
+    assert len(pd.read_parquet(tmp_path / "000000002-changes")) == 1 and len(pd.read_parquet(snapshot)) < 1200
+    assert dict(store.read().groupBy("value").count().collect()) == {"old": 7999, "new": 1}
+
+
 def test_descriptor_store_holds_each_records_latest_usable_revision(spark, awkward, tmp_path):
     raw = load(awkward, "wide_compounds").sort_values(["revised_at", "row_id"], na_position="first")
     latest = raw.drop_duplicates("record_id", keep="last").sort_values("record_id")
