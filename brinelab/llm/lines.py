@@ -129,22 +129,24 @@ def match_lines(
     return matches.groupBy("place").agg(F.min(F.struct("earlier", "distance")).alias("best")).select("place", "best.*")
 
 
+def _kept_lines(originals: Column) -> Column:
+    """A document's blank lines and those whose numbers are in ``originals``, in order; without an id, all."""
+
+    def choose(own: Column) -> Column:
+        blank = F.array_compact(F.transform(own, lambda line, number: F.when(_is_blank(line), number)))
+        numbers = F.sort_array(F.concat(blank, F.coalesce(originals, F.array().cast("array<int>"))))
+        return F.when(F.col("doc_id").isNull(), own).otherwise(F.transform(numbers, lambda number: F.get(own, number)))
+
+    return once(F.split("text", "\n"), choose)
+
+
 def _with_kept_lines(docs: DataFrame, name: str, max_edits: int, min_chars: int, block_bytes: int) -> DataFrame:
-    """Add the array ``name``: a document's blank lines and its original ones, in order; without an id, all."""
     with Workspace(docs.sparkSession) as work:
         lines = work.store(distinct_lines(docs))
         close = match_lines(lines, work, max_edits, min_chars, block_bytes).select("place.*")
         originals = lines.select("place.*").join(close, close.columns, "left_anti")
         findings = store(originals.groupBy(*DOCUMENT).agg(F.collect_list("line_no").alias("originals")))
-
-    def choose(own: Column, found: Column) -> Column:
-        blank = F.array_compact(F.transform(own, lambda line, number: F.when(_is_blank(line), number)))
-        numbers = F.sort_array(F.concat(blank, F.coalesce(found["originals"], F.array().cast("array<int>"))))
-        return F.when(F.col("doc_id").isNull(), own).otherwise(F.transform(numbers, lambda number: F.get(own, number)))
-
-    return with_findings(
-        docs, findings, document_key(), lambda found: {name: once(F.split("text", "\n"), lambda own: choose(own, found))}
-    )
+    return with_findings(docs, findings, document_key(), lambda found: {name: _kept_lines(found["originals"])})
 
 
 def remove_repeated_lines(
@@ -178,4 +180,5 @@ def drop_repeated_lines(
     kept, was_blank = spare_name(docs, "_kept"), _is_blank(F.col("text"))
     # Exploding one text or none filters the rows without assembling each text a second time.
     texts = F.filter(F.array(F.array_join(kept, "\n")), lambda text: _is_blank(text).eqNullSafe(was_blank))
-    return _with_kept_lines(docs, kept, max_edits, min_chars, block_bytes).withColumn("text", F.explode(texts)).drop(kept)
+    cleaned = _with_kept_lines(docs, kept, max_edits, min_chars, block_bytes)
+    return cleaned.withColumn("text", F.explode(texts)).drop(kept)

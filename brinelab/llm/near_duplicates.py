@@ -129,7 +129,8 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     with Workspace(docs.sparkSession) as work:
         digest = F.unhex(F.sha2("text", 256)).alias("digest")
         signed = work.store(texts.select(*DOCUMENT, digest, buckets("text").alias("buckets")))
-        nodes = work.store(signed.groupBy("digest").agg(F.min("doc_id").alias("node"), F.expr("first(buckets) buckets")))
+        copies = signed.groupBy("digest")
+        nodes = work.store(copies.agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets")))
         crowded = work.store(_crowded_buckets(nodes))
         pivots = group_figures(crowded, "bucket", pivot=F.expr("max(struct(centrality, node)).node"))
         members = work.store(crowded.join(pivots, "bucket").drop("centrality"))

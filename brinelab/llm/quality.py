@@ -66,6 +66,7 @@ def _measure(texts: pa.Array) -> pa.StructArray:
 
     continuations = np.flatnonzero(words.octets >> 6 == 0b10)
     word_bytes = np.bincount(words.owner, words.ends - words.starts, len(texts)).astype(np.int64)
+    word_chars = word_bytes - per_text(owner_of(continuations))
     symbols = np.flatnonzero(np.logical_or.reduce([words.octets == symbol for symbol in SYMBOLS]))
 
     ends = np.flatnonzero(words.octets == ord("\n"))
@@ -80,7 +81,7 @@ def _measure(texts: pa.Array) -> pa.StructArray:
     repeated = words.covered(repeats, repeats + REPEAT_WINDOW)
 
     counted = [per_text(owner_of(symbols)), per_text(line_owner[duplicates]), per_text(words.owner[repeated])]
-    return pa.StructArray.from_arrays([words.counts, word_bytes - per_text(owner_of(continuations)), *counted], MEASURES)
+    return pa.StructArray.from_arrays([words.counts, word_chars, *counted], MEASURES)
 
 
 def measure_quality(docs: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@ WITH texts AS (
     SELECT id, is_item, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT doc_id AS id, false AS is_item, text FROM documents UNION ALL SELECT item_id, true, text FROM benchmark)
+    FROM (SELECT doc_id AS id, false AS is_item, text FROM documents
+        UNION ALL SELECT item_id, true, text FROM benchmark)
 ), windows AS (
     SELECT DISTINCT id AS item_id, least(len(words), 10) AS width, unnest(list_transform(
         range(1, greatest(len(words) - 8, 2)), lambda i: array_to_string(words[i:i + 9], ' '))) AS phrase
@@ -16,7 +17,8 @@ WITH texts AS (
     FROM places, (SELECT DISTINCT width FROM windows)
 ), hits AS (
     SELECT doc_id, count(DISTINCT hit) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS items
-    FROM (SELECT doc_id, item_id, unnest(range(place, place + width)) AS hit FROM phrases JOIN windows USING (width, phrase))
+    FROM (SELECT doc_id, item_id, unnest(range(place, place + width)) AS hit
+        FROM phrases JOIN windows USING (width, phrase))
     GROUP BY doc_id
 )
 SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,

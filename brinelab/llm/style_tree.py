@@ -64,7 +64,8 @@ def _page_key() -> dict[str, Column]:
 def page_nodes(pages: DataFrame) -> DataFrame:
     """One row per container of each distinct page of a host: its ``place`` on the page and its ``node`` in the tree."""
     outlines = pages.select(*named(_page_key()), _from_outline(_nodes_of, NODES).alias("nodes"))
-    nodes = outlines.dropDuplicates(["site", "page"]).select("site", "page", F.posexplode("nodes").alias("place", "own"))
+    distinct = outlines.dropDuplicates(["site", "page"])
+    nodes = distinct.select("site", "page", F.posexplode("nodes").alias("place", "own"))
     return nodes.select("*", "own.*").withColumn("node", F.xxhash64("site", "path")).drop("own", "path")
 
 

@@ -70,8 +70,8 @@ def lexical_features() -> dict[str, Column]:
 
 def _suffixes() -> list[Column]:
     """The host's last label, its last two labels, and the path's file extension, each marked with its kind."""
-    host = url_host()
-    ends = F.substring_index(host, ".", -1), F.substring_index(host, ".", -2), F.regexp_extract(url_path(), r"\.\w+$", 0)
+    host, extension = url_host(), F.regexp_extract(url_path(), r"\.\w+$", 0)
+    ends = F.substring_index(host, ".", -1), F.substring_index(host, ".", -2), extension
     return [F.concat(F.lit(f"{kind}:"), end) for kind, end in enumerate(ends)]
 
 

@@ -69,7 +69,8 @@ def test_documents_that_lose_all_words_are_dropped(spark):
     long = sentence(1, 100_000)
     docs = with_odd_rows([long, f"own line\nX{long}X", f"{long[1:]}\n \n", f"XX{long}XXX"])
     rows = in_order(drop_repeated_lines(table(spark, docs)))
-    assert [row["text"] for row in rows] == [long, "own line", docs[3][1], None, "", " \n\t", "", "own line", long, None]
+    odd_rows = [None, "", " \n\t", "", "own line", long, None]
+    assert [row["text"] for row in rows] == [long, "own line", docs[3][1], *odd_rows]
     assert list(rows[0]) == table(spark, []).columns
 
 

@@ -25,7 +25,7 @@ def plain_kept(docs, width):
 
 
 def patchwork(seed, width):
-    """Texts stitched from fresh words, periodic runs, and pieces of each other that are about ``width`` long or more."""
+    """Texts stitched from fresh words, periodic runs, and pieces of each other, about ``width`` long or more."""
     rng, texts = random.Random(seed), [prose(seed, 12 * width)]
     for number in range(60):
         own = []

@@ -19,7 +19,8 @@ PAGES = "url string, html string"
 
 
 def test_the_longest_fitting_rule_decides(spark):
-    rules = [("net", "/", "block"), ("Example.net", "/en/", "allow"), ("org", "/fr/", "allow"), ("org", "/fr/", "block")]
+    rules = [("net", "/", "block"), ("Example.net", "/en/", "allow")]
+    rules += [("org", "/fr/", "allow"), ("org", "/fr/", "block")]
     rules += [("any.test", None, "block"), (None, "/", "block"), ("com", "/", None), ("net", "/", "block")]
     cases = {
         "http://A.Example.NET/en/1?x=/#y": ("a.example.net", "/en/1", "example.net/en/", "allow"),
@@ -71,10 +72,10 @@ def test_the_trees_judge_urls_of_unseen_hosts(spark):
     assert all(0 <= row["block_probability"] <= 1 for row in rows)
 
 
-def unmarked_page(number, story=None):
+def unmarked_page(number):
     """Nothing in the markup tells the story from the template."""
     return f"""<div><a href=/>Home</a> <a href=/news>News</a></div><p>We use biscuits on this site.</p>
-        <div><div><h2>Summary</h2><p>{sentence(story or number, 30)}</p><ul><li>{sentence(-(story or number), 4)}</ul></div>
+        <div><div><h2>Summary</h2><p>{sentence(number, 30)}</p><ul><li>{sentence(-number, 4)}</ul></div>
         <div><p>{sentence(1000, 200)}</p><div>Visitor {number}</div></div></div><div>Made by nobody.</div>"""
 
 
@@ -96,7 +97,8 @@ def test_importances_are_the_entropies_of_styles_and_blocks(spark):
 def test_markup_is_read_like_a_browser_would(spark):
     long = sentence(1, 200_000)
     cases = {
-        "<title>T</title><script>a='</p>'</script><STYLE>p{}</STYLE><!-- <p>no --><p>A &amp;lt; &#66;&eacute;": "A &lt; Bé",
+        "<title>T</title><script>a='</p>'</script><STYLE>p{}</STYLE><!-- <p>no --><p>yes": "yes",
+        "A &amp;lt; &#66;&eacute;": "A &lt; Bé",
         "<p>one\n two<b>three<br>four<p title='a>b'>1 < 2</p></i></div>tail": "one twothree four\n\n1 < 2\n\ntail",
         "<header>H</header><nav><p>N</nav><article><header><h1>T</h1></header>B<footer>F</footer></article>": "T\n\nB",
         "<p>text</p><div class='ad x'>A</div><aside>S</aside><div id=comments><article>C</article></div>": "text",
