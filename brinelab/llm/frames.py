@@ -84,6 +84,8 @@ def block_pairs(members: DataFrame, block_weight: int) -> DataFrame:
         "explode(sequence(0L, n_open + if(settled, 0, n_settled) - 1)) AS partner",
     )
     member = F.struct((F.col("block") > F.col("partner")).alias("side"), *members.drop("bucket", "weight").columns)
-    pairs = placed.groupBy("bucket", F.least("block", "partner").alias("a"), F.greatest("block", "partner").alias("b"))
+    a, b = F.least("block", "partner").alias("a"), F.greatest("block", "partner").alias("b")
+    # Grouped by the bucket itself, all its blocks would stay in the one partition where the join put them.
+    pairs = placed.groupBy(F.bitwise_not("bucket"), a, b)
     gathered = pairs.agg(F.collect_list(member).alias("members"))
     return gathered.where(F.size("members") > 1).selectExpr("a = b AS within", "members")

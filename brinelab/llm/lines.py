@@ -76,8 +76,8 @@ def _meetings(lines: DataFrame, max_edits: int) -> DataFrame:
     entries = F.array(*own, *_foreign_probes(max_edits))
     probes = lines.select("node", F.posexplode_outer(entries).alias("probe", "bucket"))
     found = probes.join(index, "bucket").where("node != first_node")
-    members = found.selectExpr("bucket", f"stack(2, node, probe > {max_edits}, first_node, false) AS (node, settled)")
-    return members.groupBy("bucket", "node").agg(F.min("settled").alias("settled"))
+    both = f"stack(2, bucket, node, probe > {max_edits}, bucket, first_node, false) AS (bucket, node, settled)"
+    return found.selectExpr(both).groupBy("bucket", "node").agg(F.min("settled").alias("settled"))
 
 
 def _character_counts(lines: list[str]) -> np.ndarray:
