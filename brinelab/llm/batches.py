@@ -42,13 +42,16 @@ def list_sizes(lists: pa.Array) -> np.ndarray:
 
 
 def sliced_udf(
-    function: Callable[[pa.Array], pa.Array], return_type: str, sizes: Callable[[pa.Array], np.ndarray] = text_sizes
+    function: Callable[[pa.Array], pa.Array],
+    return_type: str,
+    sizes: Callable[[pa.Array], np.ndarray] = text_sizes,
+    limit: int = SLICE_BYTES,
 ) -> Callable[[Column | str], Column]:
     """A column function that gives ``function`` a slice of a batch at a time, which bounds its working memory."""
 
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for rows in slices(sizes(batch)):
+            for rows in slices(sizes(batch), limit):
                 yield function(batch[rows])
 
     # The mark keeps the optimizer from evaluating the function once more for every filter on its result.

@@ -1,34 +1,35 @@
-"""Byte-pair encoding and decoding of whole texts, with the vocabulary of a ``tokenizers`` JSON file.
+"""Byte-pair encoding and decoding of whole texts, as a ``tokenizers`` JSON file describes them.
 
-The file's own normalizer and pre-tokenizer cut text into words. The merges within a word are made here, on a segment
-tree, so that even a word of a million bytes takes n log n steps.
+Texts are normalised and cut into words. Each distinct word of a slice of texts gets a segment tree over the ranks of
+its adjacent pairs, so that even a very long word takes n log n steps, and the trees advance side by side.
 """
 
 import json
 import os
-import re
-from array import array
-from collections.abc import Callable, Mapping, Sequence
-from functools import cached_property
+import unicodedata
+from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from brinelab.cluster import broadcast_model
-from brinelab.llm.batches import list_sizes, offsets_of, sliced_udf
+from brinelab.llm.batches import list_sizes, offsets_of, sliced_udf, text_sizes
 
-# No word continues from a visible character into a space or a line feed, so texts can be encoded in such chunks.
-CHUNK = re.compile(r"\s*+\S++(?:[^\S \n]\s*+\S*+)*+|\s+")
-MEMO_BYTES = 48 << 20
-ENTRY_BYTES = 150
+# The larger a slice, the more of its words are repeats that need no tree.
+SLICE_BYTES = 4 << 20
+GAP = -1
+# How a byte-level pre-tokenizer cuts words unless the file gives its own pattern.
+BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Byte-level vocabularies spell these bytes as themselves, and the others, in order, as the characters from U+0100 on.
 VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 HIDDEN_BYTES = dict(enumerate(sorted(set(range(0x100)) - set(VISIBLE_BYTES)), 0x100))
-UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 UNSUPPORTED_TOKEN_FLAGS = ("single_word", "lstrip", "rstrip", "normalized")
 
 
@@ -37,134 +38,153 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def merge_symbols(symbols: Sequence[int], merges: Mapping[tuple[int, int], tuple[int, int]]) -> list[int]:
-    """Apply ``merges``, which map a pair of ids to its rank and its merged id, lowest rank and leftmost pair first.
-
-    Leaf i of the tree holds rank * size + i for the pair that begins at symbol i, and every other node the smaller
-    of its children, so the root names the next merge. A merge changes three leaves.
-    """
-    n, size = len(symbols), 1 << len(symbols).bit_length()
-    never = len(merges) * size
-    symbols, after, before = [*symbols, None], list(range(1, n + 2)), list(range(-1, n))
-
-    def leaf(at: int) -> int:
-        merge = merges.get((symbols[at], symbols[after[at]]))
-        return merge[0] * size + at if merge else never
-
-    def update(at: int, key: int) -> None:
-        node = size + at
-        while node and tree[node] != key:
-            tree[node] = key
-            key, node = min(key, tree[node ^ 1]), node >> 1
-
-    tree = [never] * size + [leaf(at) for at in range(n)] + [never] * (size - n)
-    for node in range((size + n) // 2, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-    while tree[1] < never:
-        left = tree[1] % size
-        right = after[left]
-        symbols[left], symbols[right] = merges[symbols[left], symbols[right]][1], None
-        after[left], before[after[right]] = after[right], left
-        update(right, never)
-        update(left, leaf(left))
-        if left:
-            update(before[left], leaf(before[left]))
-    return [symbol for symbol in symbols if symbol is not None]
-
-
-class _Memo(dict):
-    """The results of a function from text to bytes. It starts afresh when it has grown to ``MEMO_BYTES``."""
-
-    def __init__(self, function: Callable[[str], bytes]):
-        self.function, self.n_bytes = function, 0
-
-    def __missing__(self, key: str) -> bytes:
-        if self.n_bytes > MEMO_BYTES:
-            self.clear()
-            self.n_bytes = 0
-        value = self[key] = self.function(key)
-        self.n_bytes += ENTRY_BYTES + len(key) + len(value)
-        return value
+class Merges:
+    """Triples of a left, a right and their merged id, in the order of their rank."""
+
+    def __init__(self, triples: Sequence[tuple[int, int, int]]):
+        left, right, self.merged = np.array(triples, np.int64).reshape(-1, 3).T
+        self.pairs = pd.Index(left << 32 | right)
+
+    def apply(self, words: np.ndarray) -> np.ndarray:
+        """Merge within each row, lowest rank and leftmost pair first. A merge leaves a ``GAP`` on its right.
+
+        Rows are a power of two long and end in at least one ``GAP``. Leaf i of a row's tree holds rank * size + i for
+        the pair that begins at symbol i, and every other node the smaller of its children. So the root names the next
+        merge, and a merge updates three leaves and their paths to the root.
+        """
+        size, no_rank = words.shape[1], len(self.merged)
+        symbols, after, before = np.append(words, GAP), np.arange(1, words.size + 1), np.arange(-1, words.size)
+
+        def leaves(at: np.ndarray) -> np.ndarray:
+            ranks = self.pairs.get_indexer(symbols[at] << 32 | symbols[after[at]])
+            return np.where(ranks < 0, no_rank, ranks) * size + (at & (size - 1))
+
+        levels = [leaves(np.arange(words.size)).reshape(words.shape)]
+        while levels[0].shape[1] > 1:
+            levels.insert(0, np.minimum(levels[0][:, 0::2], levels[0][:, 1::2]))
+        # Node n of the tree of the word that begins at symbol s is at 2s + n. Node 0 isn't used.
+        trees, starts = np.hstack([levels[0], *levels]).ravel(), np.arange(0, words.size, size)
+        while len(starts := starts[trees[2 * starts + 1] < no_rank * size]):
+            rank, place = np.divmod(trees[2 * starts + 1], size)
+            left, right = starts + place, after[starts + place]
+            symbols[left], symbols[right] = self.merged[rank], GAP
+            after[left], before[after[right]] = after[right], left
+            changed, origin = np.concatenate([np.maximum(before[left], starts), left, right]), np.tile(2 * starts, 3)
+            node, keys = size + (changed & (size - 1)), leaves(changed)
+            for _ in levels:
+                trees[origin + node] = keys
+                keys, node = np.minimum(keys, trees[origin + (node ^ 1)]), node >> 1
+        return symbols[:-1].reshape(words.shape)
+
+
+def _normalizer(step: dict) -> Callable[[str], str]:
+    match step:
+        case {"type": "NFC" | "NFD" | "NFKC" | "NFKD" as form}:
+            return partial(unicodedata.normalize, form)
+        case {"type": "Replace", "pattern": {"Regex": pattern}, "content": content}:
+            return partial(regex.sub, pattern, content.replace("\\", r"\\"))
+        case {"type": "Lowercase"}:
+            # Letters are lowered one by one, so a sigma doesn't take its final form.
+            return lambda text: text.replace("Σ", "σ").lower()
+    raise ValueError(f"Unsupported normalizer: {step}")
+
+
+def _word_pattern(steps: list[dict]) -> str:
+    match steps:
+        case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
+            return BYTE_LEVEL_WORDS
+        case [
+            {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+        ]:
+            return pattern
+    raise ValueError(f"Unsupported pre-tokenizer: {steps}")
 
 
 class BytePairCodec:
-    """A byte-level BPE vocabulary. It travels as the text of its file, and each worker builds its tables once."""
+    """A byte-level BPE tokenizer. A file that asks for anything else is refused."""
 
     def __init__(self, path: str):
-        self.source = Path(path).read_text(encoding="utf-8")
-        spec = json.loads(self.source)
+        spec = json.loads(Path(path).read_text(encoding="utf-8"))
         model, self.decoder = spec["model"], (spec["decoder"] or {}).get("type")
         options = [model.get(option) for option in UNSUPPORTED_OPTIONS]
         options += [token[flag] for token in spec["added_tokens"] for flag in UNSUPPORTED_TOKEN_FLAGS]
-        options += ['"add_prefix_space": false' not in json.dumps(spec["pre_tokenizer"])]
         if model["type"] != "BPE" or self.decoder not in (None, "ByteLevel") or any(options):
             raise ValueError(f"{path} isn't a plain byte-level BPE tokenizer")
-        self.word_end = model["end_of_word_suffix"] or ""
+
+        def steps(part: str, sequence: str) -> list[dict]:
+            return spec[part].get(sequence, [spec[part]]) if spec[part] else []
+
+        self.normalizers = [_normalizer(step) for step in steps("normalizer", "normalizers")]
+        self.word = regex.compile(_word_pattern(steps("pre_tokenizer", "pretokenizers")))
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        self.special_pattern = "|".join(map(re.escape, sorted(self.special, key=len, reverse=True)))
-        self.size = max([*model["vocab"].values(), *self.special.values()]) + 1
-        self.lossless = self.decoder == "ByteLevel" and not spec["normalizer"] and not self.word_end
-
-    @cached_property
-    def _chunks(self) -> _Memo:
-        """The packed ids of each chunk of text."""
-        spec = json.loads(self.source)
-        ids, pairs = spec["model"]["vocab"], spec["model"]["merges"]
-        pairs = dict.fromkeys(tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in pairs)
-        merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
-        cutter = Tokenizer.from_str(json.dumps(spec | {"model": spec["model"] | {"vocab": {}, "merges": []}}))
-        normalize = cutter.normalizer.normalize_str if spec["normalizer"] else str
-        cut = cutter.pre_tokenizer.pre_tokenize_str
-
-        def encode_word(word: str) -> bytes:
-            symbols = [ids[symbol] for symbol in (*word[:-1], word[-1] + self.word_end) if symbol in ids]
-            return array("i", merge_symbols(symbols, merges)).tobytes()
-
-        words = _Memo(encode_word)
-        return _Memo(lambda chunk: b"".join([words[word] for word, _ in cut(normalize(chunk))]))
-
-    @cached_property
-    def _spellings(self) -> pa.Array:
-        """The bytes that each id decodes to."""
+        ids, word_end = model["vocab"], model["end_of_word_suffix"] or ""
+        pairs = dict.fromkeys(tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"])
+        self.merges = Merges([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
+        alphabet = sorted(map(chr, [*VISIBLE_BYTES, *HIDDEN_BYTES]), key=lambda letter: letter.translate(HIDDEN_BYTES))
+        self.byte_ids = np.array([[ids[letter + ending] for letter in alphabet] for ending in ("", word_end)])
+
         spell = (lambda token: token.translate(HIDDEN_BYTES).encode("latin-1")) if self.decoder else str.encode
-        spellings = {number: spell(token) for token, number in json.loads(self.source)["model"]["vocab"].items()}
+        spellings = {number: spell(token) for token, number in ids.items() if token not in self.special}
         spellings |= {number: token.encode() for token, number in self.special.items()}
-        return pa.array([spellings.get(number, b"") for number in range(self.size)], pa.binary())
-
-    def encode(self, text: str, special: bool = True) -> np.ndarray:
-        """The ids of a text. Unless ``special``, the strings of special tokens in it are ordinary text."""
-        parts = re.split(f"({self.special_pattern})", text) if special and self.special else [text]
-        parts[0::2] = [b"".join(map(self._chunks.__getitem__, CHUNK.findall(part))) for part in parts[0::2]]
-        parts[1::2] = [array("i", [self.special[part]]).tobytes() for part in parts[1::2]]
-        return np.frombuffer(b"".join(parts), np.int32)
+        self.size = max(spellings) + 1
+        self.spellings = pa.array([spellings.get(number, b"") for number in range(self.size)], pa.binary())
+        self.lossless = self.decoder == "ByteLevel" and not self.normalizers and not word_end
+
+    def encode(self, texts: Sequence[str], special: bool = True) -> pa.ListArray:
+        """The ids of each text. Unless ``special``, the strings of special tokens in it are ordinary text."""
+        # No text has the byte FF, so a special token behind one equals no ordinary word.
+        marked = {token: b"\xff" + token.encode() for token in sorted(self.special, key=len, reverse=True) if special}
+        any_special, words, ends = f"({'|'.join(map(regex.escape, marked))})", list(marked.values()), [len(marked)]
+        for text in texts:
+            for number, part in enumerate(regex.split(any_special, text) if marked else [text]):
+                words += [marked[part]] if number % 2 else self._cut(part)
+            ends.append(len(words))
+        coded = pa.array(words, pa.binary()).dictionary_encode()
+        reserved = pa.array([[self.special[token]] for token in marked], pa.list_(pa.int32()))
+        ids = pa.concat_arrays([reserved, self._encode_words(coded.dictionary[len(marked) :])]).take(coded.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(ends), ids.values)
+
+    def _cut(self, text: str) -> list[str]:
+        for normalize in self.normalizers:
+            text = normalize(text)
+        return self.word.findall(text, concurrent=False)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        lengths = text_sizes(words)
+        bounds, octets = offsets_of(lengths), np.frombuffer(b"".join(words.to_numpy(False)), np.uint8)
+        symbols, last = self.byte_ids[0, octets], bounds[1:] - 1
+        symbols[last] = self.byte_ids[1, octets[last]]
+        sizes = 1 << np.frexp(lengths)[1]
+        for size in np.unique(sizes):
+            alike = np.flatnonzero(sizes == size)[:, None]
+            at, inside = bounds[alike] + np.arange(size), np.arange(size) < lengths[alike]
+            symbols[at[inside]] = self.merges.apply(np.where(inside, symbols.take(at, mode="clip"), GAP))[inside]
+        kept = symbols != GAP
+        return pa.ListArray.from_arrays(offsets_of(kept)[bounds].astype(np.int32), symbols[kept].astype(np.int32))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Null and unknown ids are skipped, and broken characters become U+FFFD."""
         flat = ids.flatten().fill_null(-1).to_numpy()
         known = (flat >= 0) & (flat < self.size)
         bounds = offsets_of(known)[offsets_of(list_sizes(ids))].astype(np.int32)
-        tokens = pa.ListArray.from_arrays(bounds, self._spellings.take(flat[known]))
+        tokens = pa.ListArray.from_arrays(bounds, self.spellings.take(flat[known]))
         joined = pc.binary_join(tokens, b"" if self.decoder else b" ")
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
 
-def id_lists(encoded: Sequence[np.ndarray]) -> pa.ListArray:
-    """Arrays of ids as one Arrow column."""
-    bounds = offsets_of([len(ids) for ids in encoded]).astype(np.int32)
-    return pa.ListArray.from_arrays(bounds, np.concatenate([np.zeros(0, np.int32), *encoded]))
-
-
 def encode_texts(rows: DataFrame, tokenizer_path: str, source: str = "text", target: str = "token_ids") -> DataFrame:
     """Add the token ids of each whole text, as the ``tokenizers`` library gives them without adding special tokens.
 
     A null or empty text has no ids. Each row is encoded alone, so ids, repeats and other columns don't matter.
+    Characters too new for Python's Unicode tables may be classed differently than by that library.
     """
     codec = broadcast_model(rows.sparkSession, BytePairCodec(tokenizer_path))
 
     def encode(texts: pa.Array) -> pa.ListArray:
-        return id_lists([codec.value.encode(text or "") for text in texts.to_pylist()])
+        return codec.value.encode(texts.fill_null("").to_pylist())
 
-    return rows.withColumn(target, sliced_udf(encode, "array<int>")(source))
+    return rows.withColumn(target, sliced_udf(encode, "array<int>", limit=SLICE_BYTES)(source))
 
 
 def decode_ids(rows: DataFrame, tokenizer_path: str, source: str = "token_ids", target: str = "decoded") -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from brinelab.cluster import broadcast_model
 from brinelab.llm.batches import list_sizes, offsets_of, sliced_udf, text_sizes
-from brinelab.llm.bpe import BytePairCodec, id_lists
+from brinelab.llm.bpe import BytePairCodec
 from brinelab.llm.frames import with_derived
 
 FORMATTED = "token_ids array<int>, loss_mask array<boolean>, formatted string"
@@ -71,25 +71,23 @@ class ChatTemplate:
 def _assemble(conversations: pa.ListArray, codec: BytePairCodec, template: ChatTemplate) -> pa.StructArray:
     turns = conversations.flatten()
     roles, texts = ([template.escape(part) for part in turns.field(name).to_pylist()] for name in ("role", "text"))
-    start, middle, end = np.arange(codec.size, codec.size + 3, dtype=np.int32)[:, None]
-    segments = [
-        segment
-        for role, text in zip(roles, texts)
-        for segment in (start, codec.encode(role, special=False), middle, codec.encode(text, special=False), end)
-    ]
-    # Row t holds where each of turn t's five segments ends.
-    ends = np.cumsum([len(segment) for segment in segments]).reshape(-1, 5)
-    trained = ends[pc.is_in(turns.field("role"), pa.array(template.loss_roles, pa.string())).to_numpy(False)]
-    steps = np.zeros(ends[-1, -1] + 1, np.int8)
-    steps[trained[:, 2]] += 1
-    steps[trained[:, 3 + template.loss_on_end]] -= 1
+    segments = codec.encode([segment for turn in zip(roles, texts) for segment in turn], special=False)
+    # Row t holds the places of turn t's three markers: prefix sums of the markers and the segments between them.
+    gaps = np.insert(list_sizes(segments).reshape(-1, 2), 0, 0, axis=1)
+    places = np.cumsum(gaps + 1).reshape(-1, 3) - 1
+    ids, steps = np.zeros((2, places[-1, -1] + 2), np.int32)
+    ids[places] = codec.size + np.arange(3)
+    ids[np.flatnonzero(ids[:-1] == 0)] = segments.flatten().to_numpy()
+    trained = places[pc.is_in(turns.field("role"), pa.array(template.loss_roles, pa.string())).to_numpy(False)]
+    steps[trained[:, 1] + 1] += 1
+    steps[trained[:, 2] + template.loss_on_end] -= 1
 
     first_turns = offsets_of(list_sizes(conversations)).astype(np.int32)
-    bounds = np.concatenate([[0], ends[:, -1]])[first_turns].astype(np.int32)
+    bounds = np.concatenate([[0], places[:, 2] + 1])[first_turns].astype(np.int32)
     opening, between, closing = template.markers
     rendered = [f"{opening}{role}{between}{text}{closing}" for role, text in zip(roles, texts)]
     columns = {
-        "token_ids": pa.ListArray.from_arrays(bounds, np.concatenate(segments)),
+        "token_ids": pa.ListArray.from_arrays(bounds, ids[:-1]),
         "loss_mask": pa.ListArray.from_arrays(bounds, np.cumsum(steps[:-1]) > 0),
         "formatted": pc.binary_join(pa.ListArray.from_arrays(first_turns, rendered), ""),
     }
@@ -101,8 +99,8 @@ def _read_back(examples: pa.StructArray, codec: BytePairCodec, template: ChatTem
     bounds = offsets_of(list_sizes(examples.field("token_ids")))
 
     def texts_between(starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-        decoded = codec.decode(id_lists([ids[start:end] for start, end in zip(starts, ends, strict=True)]))
-        return pa.array([template.unescape(text) for text in decoded.to_pylist()], pa.string())
+        segments = pa.array([ids[start:end] for start, end in zip(starts, ends, strict=True)], pa.list_(pa.int32()))
+        return pa.array([template.unescape(text) for text in codec.decode(segments).to_pylist()], pa.string())
 
     def by_example(starts: np.ndarray, values: pa.Array) -> pa.ListArray:
         return pa.ListArray.from_arrays(np.searchsorted(starts, bounds).astype(np.int32), values)

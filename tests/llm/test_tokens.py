@@ -2,17 +2,18 @@
 
 import random
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from brinelab.llm.bpe import decode_ids, encode_texts, merge_symbols, tokenizer_file
+from brinelab.llm.bpe import GAP, Merges, decode_ids, encode_texts, tokenizer_file
 from brinelab.llm.chat import ChatTemplate, format_conversations, read_conversations
 from brinelab.llm.jobs import CHAT_TOKENIZER, DOCUMENT_TOKENIZER, chat_round_trip, token_round_trip
 from tests.llm.samples import digest, in_order, sentence, stored_rows, table, with_odd_rows
 
 FRAGMENTS = [" ", " ", "  ", "\n", "\r\n", "\t", "\u00a0", "\u2003", "\x1c", "\x85", "\u200b", "\u180e", "\x00"]
-FRAGMENTS += ["the", "It", "'s", "'LL", "'", "e\u0301", "\u0301", "İ", "ΟΔΟΣ", "ß", "２０", "1984", "½", "中文", "😀", "...", "_"]
-FRAGMENTS += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "aaaaaaa"]
+FRAGMENTS += ["the", "It", "'s", "'LL", "'", "e\u0301", "\u0301", "İ", "ΟΔΟΣ", "ß", "２０", "1984", "½", "中文"]
+FRAGMENTS += ["😀", "...", "_", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "aaaaaaa"]
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 # The conversations are made up for the tests.
 CONVERSATIONS = [
@@ -42,7 +43,9 @@ def test_the_tree_merges_like_scanning_for_the_lowest_rank():
         while ranked := [(merges[pair], at) for at, pair in enumerate(zip(expected, expected[1:])) if pair in merges]:
             (_, merged), at = min(ranked)
             expected[at : at + 2] = [merged]
-        assert merge_symbols(symbols, merges) == expected
+        padded = np.array([symbols + [GAP] * (64 - len(symbols))] * 2)
+        for row in Merges([(*pair, merged) for pair, (_, merged) in merges.items()]).apply(padded):
+            assert row[row != GAP].tolist() == expected
 
 
 @pytest.mark.parametrize("name", [DOCUMENT_TOKENIZER, CHAT_TOKENIZER])
@@ -88,18 +91,20 @@ def test_escaping_is_reversible_and_leaves_no_control_string():
 @pytest.mark.parametrize("loss_on_end", [False, True])
 def test_conversations_are_read_back_from_their_ids(spark, loss_on_end):
     path, template = tokenizer_file(CHAT_TOKENIZER), ChatTemplate(loss_on_end=loss_on_end)
-    examples = read_conversations(format_conversations(table(spark, CONVERSATIONS, TURNS), path, template), path, template)
+    formatted = format_conversations(table(spark, CONVERSATIONS, TURNS), path, template)
+    examples = read_conversations(formatted, path, template)
     rows, library = {row["conv_id"]: row for row in examples.toArrow().to_pylist()}, Tokenizer.from_file(path)
     library.add_special_tokens(list(template.markers))
     assert set(rows) == {1, 2, 3, 4, 5}
     for conv_id, row in rows.items():
-        own = sorted((turn is None, turn, role or "", text or "") for c, turn, role, text in CONVERSATIONS if c == conv_id)
+        own = sorted((at is None, at, role or "", text or "") for c, at, role, text in CONVERSATIONS if c == conv_id)
         assert row["turns"] == [{"role": role, "text": text} for *_, role, text in own]
         answers = [text for *_, role, text in own if role == "assistant"]
         assert row["loss_text"] == "".join(answers)
         assert library.encode(row["formatted"]).ids == row["token_ids"]
         trained = [token for token, masked in zip(row["token_ids"], row["loss_mask"], strict=True) if masked]
-        assert library.decode(trained, False) == "".join(template.escape(text) + "</s>" * loss_on_end for text in answers)
+        escaped = [template.escape(text) + template.turn_end * loss_on_end for text in answers]
+        assert library.decode(trained, False) == "".join(escaped)
 
 
 def test_a_tokenizer_that_changes_text_is_refused_for_chats(spark):
