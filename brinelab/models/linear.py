@@ -120,7 +120,7 @@ class LinearModel:
         planes = [(*group, [*fit.coefficients.tolist(), fit.intercept]) for group, fit in self.fits.items()]
         if self.by:
             schema = rows.select(*self.by).schema.add("_plane", ArrayType(DoubleType()))
-            rows = rows.join(literal_table(rows.sparkSession, planes, schema), list(self.by), "left")
+            rows = rows.join(F.broadcast(literal_table(rows.sparkSession, planes, schema)), list(self.by), "left")
         else:
             rows = rows.withColumn("_plane", F.lit(planes[0][0] if planes else None).cast("array<double>"))
         terms = [f"_plane[{index}] * {quoted(name)}" for index, name in enumerate(self.features)]

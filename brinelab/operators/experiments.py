@@ -15,7 +15,7 @@ from brinelab.models.linear import measure_moments, pool
 from brinelab.models.network import Networks
 from brinelab.operators.joins import lookup
 from brinelab.operators.metrics import regression_metrics, with_residuals
-from brinelab.operators.shaping import pivot, repeat_rows, stack_labelled
+from brinelab.operators.shaping import pivot, repeat_rows, stack, stack_labelled
 from brinelab.operators.splits import assign_folds, side
 from brinelab.sources.tables import literal_table
 from brinelab.study import KEY, TARGET
@@ -82,21 +82,25 @@ def cross_validate(train: DataFrame, spec: Spec, folds: int = FOLDS) -> DataFram
 
 
 def cross_validate_linear(
-    train: DataFrame, sets: Mapping[str, Sequence[str]], folds: int = FOLDS, target: str = TARGET, key: str = KEY
+    rows: DataFrame, sets: Mapping[str, Sequence[str]], folds: int = FOLDS, target: str = TARGET, key: str = KEY
 ) -> DataFrame:
-    """``summarize_folds`` of least squares per ``feature_set``, from one scan for all folds and sets."""
+    """Per ``feature_set``, ``summarize_folds`` of least squares on the train side, and the ``test_rmse`` of its refit.
+
+    One aggregation serves all folds, sets and sides.
+    """
     features = _union(sets.values())
-    parts = measure_moments(assign_folds(train.select(key, target, *features), folds, key), features, target, ["fold"])
-    scores = []
-    for fold, held_out in parts.items():
-        fitted = pool(part for other, part in parts.items() if other != fold)
-        if fitted is None:
-            continue
-        for name, chosen in sets.items():
-            fit = fitted.fit(chosen)
-            scores += [(name, "test", math.sqrt(held_out.mse(fit))), (name, "train", math.sqrt(fitted.mse(fit)))]
-    fold_scores = literal_table(train.sparkSession, scores, "feature_set string, split string, rmse double")
-    return summarize_folds(fold_scores, ["feature_set"])
+    train, test = (side(rows, name).select(key, target, *features) for name in ("train", "test"))
+    parts = measure_moments(stack([assign_folds(train, folds, key), test]), features, target, ["fold"])
+    tested, whole, scores = parts.pop((None,), None), pool(parts.values()), []
+    for name, chosen in sets.items():
+        test_rmse = math.sqrt(tested.mse(whole.fit(chosen))) if tested and whole else None
+        for fold, held_out in parts.items():
+            if fitted := pool(part for other, part in parts.items() if other != fold):
+                fit, sides = fitted.fit(chosen), {"test": held_out, "train": fitted}
+                scores += [(name, test_rmse, role, math.sqrt(part.mse(fit))) for role, part in sides.items()]
+    schema = "feature_set string, refit_rmse double, split string, rmse double"
+    summary = summarize_folds(literal_table(rows.sparkSession, scores, schema), ["feature_set", "refit_rmse"])
+    return summary.withColumnRenamed("refit_rmse", "test_rmse")
 
 
 def search_forest_grid(

@@ -91,11 +91,9 @@ def linear_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the four feature sets by five-fold cross-validation, and show each one's test error beside it."""
-    rows = split_rows(spark, data_dir)
-    validated = cross_validate_linear(side(rows, "train"), FEATURE_SETS)
+    validated = cross_validate_linear(split_rows(spark, data_dir), FEATURE_SETS)
     ranked = top_k(validated, ["mean_val_rmse", "feature_set"], len(FEATURE_SETS))
-    tested = score_linear_sets(rows, FEATURE_SETS).selectExpr("feature_set", "rmse AS test_rmse")
-    return ranked.join(tested, "feature_set")
+    return ranked.select(*ranked.drop("test_rmse").columns, "test_rmse")
 
 
 def linear_transfer_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

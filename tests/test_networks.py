@@ -121,11 +121,12 @@ def test_a_restarted_sweep_trains_only_what_is_missing(spark, rows, tmp_path, mo
     trained, train_wave = [], Trainer._train_wave
 
     def sweep(rates, data=rows, stop_at=None):
-        def recorded(trainer, group, cohorts):
-            if stop_at in cohorts[0].rates:
+        def recorded(trainer, wave):
+            ((_, cohort),) = wave
+            if stop_at in cohort.rates:
                 raise OSError("a stop made up for the test")
-            trained.extend(cohorts[0].rates)
-            return train_wave(trainer, group, cohorts)
+            trained.extend(cohort.rates)
+            return train_wave(trainer, wave)
 
         trained.clear()
         monkeypatch.setattr(Trainer, "_train_wave", recorded)
