@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, GroupedData, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from brinelab.cluster import MAX_TASKS, ROWS_PER_TASK, Workspace, cores, store, task_count
+from brinelab.cluster import MAX_TASKS, Workspace, cores, store, task_count
 from brinelab.functions.text import name_at
 from brinelab.models.base import Spec, collect_per_group, to_matrix, without_test
 from brinelab.models.binning import Coding, encode_rows, measure_codings
@@ -29,6 +29,8 @@ FITTED_NODES = """array<struct<feature: string, threshold: double, low: int, hig
     size: bigint, gain: double>>"""
 # A row is drawn as often as a uniform 32-bit hash passes these limits of the Poisson distribution with mean 1.
 POISSON_LIMITS = [int(share * 2**32) for share in accumulate(1 / math.e / math.factorial(k) for k in range(12))]
+# The training rows from which one task draws the samples of its trees.
+SLICE_ROWS = 1 << 17
 # The nodes that are broadcast, or that one task applies; and the values, read and written, of the rows it scores.
 BUNDLE_NODES = 1 << 20
 PROBE_VALUES = 1 << 25
@@ -49,7 +51,7 @@ class Forest:
     """A forest per group: ``table`` has the ``by`` columns, and a row of ``nodes`` per ``tree_id``.
 
     A single forest that proves small is broadcast. Otherwise bundles of trees meet slices of the rows by shuffle,
-    and neither the driver nor any task holds more than a bundle.
+    and no process holds more than a bundle.
     """
 
     table: DataFrame
@@ -107,12 +109,12 @@ class Forest:
 
     @cached_property
     def _size(self) -> Row:
-        """The number of forests, the nodes of the largest, and the range of all estimates."""
+        """The number of forests, the most trees and nodes in one, and the range of all estimates."""
         estimates = F.col("nodes.estimate")
-        figures = F.sum(F.size(estimates)), F.min(F.array_min(estimates)), F.max(F.array_max(estimates))
-        forests = self.table.groupBy(*self.by).agg(*figures).toDF(*self.by, "n", "low", "high")
-        summary = "count(*) AS forests", "nvl(max(n), 0) AS nodes", "min(low) AS lowest", "max(high) AS highest"
-        return forests.selectExpr(*summary).first()
+        figures = F.count("*"), F.sum(F.size(estimates)), F.min(F.array_min(estimates)), F.max(F.array_max(estimates))
+        forests = self.table.groupBy(*self.by).agg(*figures).toDF(*self.by, "trees", "nodes", "low", "high")
+        sizes = "count(*) AS forests", "nvl(max(trees), 1) AS trees", "nvl(max(nodes), 0) AS nodes"
+        return forests.selectExpr(*sizes, "min(low) AS lowest", "max(high) AS highest").first()
 
     @cached_property
     def _broadcast(self) -> Broadcast | None:
@@ -123,8 +125,8 @@ class Forest:
     @cached_property
     def _n_bundles(self) -> int:
         """Enough bundles per forest to keep each small and every core busy."""
-        busy = cores(self.table.sparkSession) / max(self._size.forests, 1)
-        return 1 if self._broadcast else math.ceil(max(self._size.nodes / BUNDLE_NODES, busy))
+        wanted = max(self._size.nodes / BUNDLE_NODES, cores(self.table.sparkSession) / max(self._size.forests, 1))
+        return 1 if self._broadcast else min(math.ceil(wanted), self._size.trees)
 
     def _visit(self, rows: DataFrame, task: Callable[[Trees, pa.Table], pa.Table], schema: StructType) -> DataFrame:
         """Run ``task`` so that each row meets each bundle of its group's trees once."""
@@ -228,6 +230,10 @@ class ForestSpec(Spec):
     seed: int = SEED
     task_rows: int = 1 << 14
 
+    def __post_init__(self):
+        if self.max_bins >= 1 << 15 or self.task_rows >= 1 << 23:
+            raise ValueError("max_bins must be below 2**15 and task_rows below 2**23.")
+
     @classmethod
     def from_parameters(cls, features: Sequence[str], parameters: Mapping) -> "ForestSpec":
         """The forest that the contents of a parameter file describe."""
@@ -255,8 +261,9 @@ class ForestSpec(Spec):
 
     def _draws(self, points: DataFrame, codings: Sequence[Coding], n_tasks: int) -> DataFrame:
         """Every tree's sample. Few rows are shared out by trees and many by rows, so that histograms stay whole."""
-        n_slices = math.ceil(max((coding.n_rows for coding in codings), default=1) / ROWS_PER_TASK)
-        n_lanes = min(self.trees, math.ceil(n_tasks / n_slices))
+        n_slices = math.ceil(max((coding.n_rows for coding in codings), default=1) / SLICE_ROWS)
+        n_lanes = min(self.trees, math.ceil(cores(points.sparkSession) / n_slices))
+        n_tasks = min(n_tasks, max(len(codings), 1) * n_slices * n_lanes)
         task = f"pmod((bigint(_group) * {n_slices} + pmod(key, {n_slices})) * {n_lanes} + lane, {n_tasks})"
         lanes = repeat_rows(points, "lane", range(n_lanes)).repartitionById(n_tasks, F.expr(f"int({task})"))
         copies = lanes.selectExpr("*", f"explode(sequence(lane, {self.trees - 1}, {n_lanes})) AS tree")

@@ -66,15 +66,19 @@ class Outputs:
         """Where the output ``name`` lives."""
         return f"{self.folder}/{name}"
 
+    def finished(self, name: str) -> bool:
+        """Whether the output was written to its end, with something in it to read."""
+        return all(glob(self.spark, self.path(f"{name}/{pattern}")) for pattern in ("_SUCCESS", "[!_.]*"))
+
     def stage(
         self, name: str, recipe: str, make: Callable[[], DataFrame], partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """The table ``name``, written from ``make()`` unless a run has finished it under the same ``recipe_of``."""
-        marker, any_data = f"_RECIPE-{recipe}", "[!_.]*"
-        if all(glob(self.spark, self.path(f"{name}/{file}")) for file in (marker, "_SUCCESS", any_data)):
+        marker = self.path(f"{name}/_RECIPE-{recipe}")
+        if self.finished(name) and glob(self.spark, marker):
             return self.read(name)
         table = self.table(name, make(), partition_by)
-        create_marker(self.spark, self.path(f"{name}/{marker}"))
+        create_marker(self.spark, marker)
         return table
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
