@@ -138,8 +138,8 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession, n_rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:
-    """Enough tasks to occupy every core and to keep each task's rows bounded."""
-    return min(max(cores(spark), math.ceil(n_rows / rows_per_task)), MAX_TASKS)
+    """Equally many tasks for every core, and enough to keep each task's rows bounded."""
+    return min(cores(spark) * max(1, math.ceil(n_rows / rows_per_task / cores(spark))), MAX_TASKS)
 
 
 def deal_out(df: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:

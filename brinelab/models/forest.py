@@ -231,8 +231,8 @@ class ForestSpec(Spec):
     task_rows: int = 1 << 14
 
     def __post_init__(self):
-        if self.max_bins >= 1 << 15 or self.task_rows >= 1 << 23:
-            raise ValueError("max_bins must be below 2**15 and task_rows below 2**23.")
+        if self.max_bins >= 1 << 15 or self.task_rows >= 1 << 20:
+            raise ValueError("max_bins must be below 2**15 and task_rows below 2**20.")
 
     @classmethod
     def from_parameters(cls, features: Sequence[str], parameters: Mapping) -> "ForestSpec":
@@ -250,8 +250,9 @@ class ForestSpec(Spec):
         with Workspace(spark) as work:
             codings = measure_codings(without_test(rows), self, by, self.max_bins)
             points = work.store(encode_rows(without_test(rows), self, by, codings))
-            n_tasks = task_count(spark, self.trees * sum(coding.n_rows for coding in codings))
-            parts = grow_trees(self._draws(points, codings, n_tasks), len(features), limits, self.task_rows, n_tasks)
+            n_draws = self.trees * sum(coding.n_rows for coding in codings)
+            n_tasks = task_count(spark, n_draws)
+            parts = grow_trees(self._draws(points, codings, n_tasks), len(features), limits, self.task_rows, n_draws)
             by_tree = parts.repartition(n_tasks, "_group", "tree").groupBy("_group", "tree")
             schema = f"_group int, tree_id bigint, nodes {FITTED_NODES}"
             trees = by_tree.applyInArrow(lambda own: _link_nodes(features, codings, own), schema)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brinelab.cluster import checkpoint
+from brinelab.cluster import checkpoint, task_count
 from brinelab.operators.joins import SideTable
 from brinelab.operators.shaping import stack
 
@@ -30,6 +30,8 @@ NODE_FIELDS = {
 }
 NODE = f"struct<{', '.join(f'{name}: {kind}' for name, kind in NODE_FIELDS.items())}>"
 PART = f"_group int, tree int, nodes array<{NODE}>"
+# Small nodes are finished together, about this many draws at a time.
+BATCH_DRAWS = 1 << 11
 
 
 class Limits(NamedTuple):
@@ -80,44 +82,57 @@ def best_splits(draws: DataFrame, n_features: int, limits: Limits) -> DataFrame:
     return best.select(*NODE_KEY, *sums, "choice.*").drop("preference")
 
 
+def _best_cuts(
+    bins: np.ndarray, values: np.ndarray, place: np.ndarray, trees: np.ndarray, nodes: np.ndarray, limits: Limits
+) -> tuple[np.ndarray, ...]:
+    """``best_splits`` on arrays. Draw i, a column of ``bins`` and of weight and total, is in node ``place[i]``."""
+    size, rows = np.bincount(place), np.arange(len(place))
+    own, first = np.repeat(np.arange(len(nodes)), size), size.cumsum() - size
+    # For each feature, the draws in the order of their node and bin.
+    entries = np.sort(bins << 24 | (place << 40 | rows))
+    level, ordered = entries.ravel() >> 24 & 0xFFFF, values.take(entries & 0xFFFFFF, axis=1)
+    sums = np.add.reduceat(ordered[:, 0], first, axis=1)
+    ordered[:, :, first[1:]] -= sums[:, None, :-1]
+
+    splittable, low_size = (nodes < 1 << limits.max_depth) & (size >= limits.min_split), rows + 1 - first[own]
+    allowed = splittable[own] & (np.minimum(low_size, size[own] - low_size) >= limits.min_leaf)
+    at = np.flatnonzero(np.tile(allowed, len(bins))[:-1] & (level[:-1] != level[1:]))
+    node, low = np.tile(own, len(bins)).take(at), ordered.cumsum(axis=2, out=ordered).reshape(2, -1).take(at, axis=1)
+    gains, best = _gain(*low, *(sums.take(node, axis=1) - low)), np.zeros(len(nodes))
+    np.maximum.at(best, node, gains)
+
+    at, choice = at[gains == best.take(node)], np.zeros(len(nodes), np.int64)
+    feature, node, cut = at // len(rows), own[at % len(rows)], (level[at] + level[at + 1] - 1) >> 1
+    np.maximum.at(choice, node, _preference(trees[node], nodes[node], feature, len(bins)) << 32 | cut << 16 | feature)
+    return nodes, size, *sums, choice & 0xFFFF, choice >> 16 & 0xFFFF, best
+
+
 def _remaining_levels(draws: pa.Table, limits: Limits) -> pa.Table:
-    """``best_splits`` for one small node and then, level by level, for all nodes below it."""
-    tree, nodes = draws["tree"][0].as_py(), draws["node"][:1].to_numpy()
+    """A ``PART`` for each of a few small nodes: the node itself and, level by level, all below it."""
+    keys = np.stack([draws[name].to_numpy() for name in NODE_KEY])
+    order = np.lexsort(keys)
+    opens = np.diff(keys[:, order], prepend=-1).any(axis=0)
+    draws, (groups, trees, nodes), place = draws.take(order), keys[:, order[opens]], opens.cumsum() - 1
     bins = draws["bins"].combine_chunks().flatten().to_numpy().reshape(len(draws), -1).T.astype(np.int64, order="C")
-    values = np.stack([draws["weight"].to_numpy(), draws["total"].to_numpy()])
-    rows, place, levels = np.arange(len(draws)), np.zeros(len(draws), np.int64), []
+    values, part, levels = np.stack([draws["weight"].to_numpy(), draws["total"].to_numpy()]), np.arange(len(nodes)), []
     while len(nodes):
-        # For each feature, the rows in the order of their node and bin.
-        entries, size = np.sort((place << 16 | bins[:, rows]) << 24 | rows), np.bincount(place)
-        own, first, level = np.repeat(np.arange(len(nodes)), size), size.cumsum() - size, entries >> 24 & 0xFFFF
-        ordered = values.take(entries & 0xFFFFFF, axis=1)
-        sums = np.add.reduceat(ordered[:, 0], first, axis=1)
-        ordered[:, :, first[1:]] -= sums[:, None, :-1]
-        low, low_size = ordered.cumsum(axis=2), np.arange(1, len(rows) + 1) - first[own]
-        splittable = (nodes < 1 << limits.max_depth) & (size >= limits.min_split)
-        allowed = splittable[own] & (np.minimum(low_size, size[own] - low_size) >= limits.min_leaf)
-
-        feature, at = np.nonzero(allowed[:-1] & (level[:, :-1] != level[:, 1:]))
-        low, node = low[:, feature, at], own[at]
-        gains, best = _gain(*low, *(sums[:, node] - low)), np.zeros(len(nodes))
-        np.maximum.at(best, node, gains)
-        feature, at, node = (column[gains == best[node]] for column in (feature, at, node))
-        cut, choice = (level[feature, at] + level[feature, at + 1] - 1) >> 1, np.zeros(len(nodes), np.int64)
-        np.maximum.at(choice, node, (_preference(tree, nodes[node], feature, len(bins)) << 16 | cut) << 16 | feature)
-        feature, cut, splits = choice & 0xFFFF, choice >> 16 & 0xFFFF, best > 0
-        levels.append((nodes, size, *sums, feature, cut, best))
-
-        rows, place = rows[splits[place]], place[splits[place]]
-        place = 2 * (splits.cumsum() - 1)[place] + (bins[feature[place], rows] > cut[place])
-        nodes = (2 * nodes[splits, None] + [0, 1]).ravel()
-    found = pa.StructArray.from_arrays([np.concatenate(column) for column in zip(*levels)], list(NODE_FIELDS))
-    return draws.select(["_group", "tree"])[:1].append_column("nodes", pa.ListArray.from_arrays([0, len(found)], found))
-
-
-def grow_trees(draws: DataFrame, n_features: int, limits: Limits, task_rows: int, n_tasks: int) -> DataFrame:
+        levels.append((part, *_best_cuts(bins, values, place, trees[part], nodes, limits)))
+        *_, feature, cut, gain = levels[-1]
+        rows, splits = np.flatnonzero(gain[place]), gain > 0
+        high = bins[feature[place[rows]], rows] > cut[place[rows]]
+        bins, values, place = bins.take(rows, 1), values.take(rows, 1), 2 * (splits.cumsum() - 1)[place[rows]] + high
+        nodes, part = (2 * nodes[splits, None] + [0, 1]).ravel(), np.repeat(part[splits], 2)
+    part, *fields = map(np.concatenate, zip(*levels))
+    found = pa.StructArray.from_arrays(fields, list(NODE_FIELDS)).take(np.argsort(part))
+    lists = pa.ListArray.from_arrays(np.append(0, np.bincount(part).cumsum()).astype(np.int32), found)
+    return pa.table({"_group": groups.astype(np.int32), "tree": trees.astype(np.int32), "nodes": lists})
+
+
+def grow_trees(draws: DataFrame, n_features: int, limits: Limits, task_rows: int, n_draws: int) -> DataFrame:
     """All ``nodes`` of each ``_group`` and ``tree``, in parts, from its draws' ``bins``, ``weight`` and ``total``.
 
-    Every root is split by aggregation, and so is every node of more than ``task_rows`` rows.
+    Every root is split by aggregation, and so is every node of more than ``task_rows`` rows. ``n_draws`` is
+    an estimate, for sizing tasks.
     """
     draws, parts = draws.withColumns({"node": F.lit(1).cast("bigint"), "large": F.lit(True)}), []
     while True:
@@ -138,5 +153,6 @@ def grow_trees(draws: DataFrame, n_features: int, limits: Limits, task_rows: int
             draws = checkpoint(draws)
         if level.df.where(f"split.gain > 0 AND greatest(low_size, split.size - low_size) > {task_rows}").isEmpty():
             break
-    small = draws.drop("large").repartition(n_tasks, *NODE_KEY).groupBy(*NODE_KEY)
+    batches = draws.withColumn("batch", F.pmod(F.xxhash64(*NODE_KEY), n_draws // BATCH_DRAWS + 1)).drop("large")
+    small = batches.repartition(task_count(draws.sparkSession, n_draws), "batch").groupBy("batch")
     return stack([*parts, small.applyInArrow(lambda own: _remaining_levels(own, limits), PART)])
