@@ -47,7 +47,8 @@ def with_findings(
     name = spare_name(rows)
     keys = {f"{name}_{column}": value for column, value in key.items()}
     packed = findings.select(*key, F.struct(*findings.drop(*key).columns)).toDF(*keys, name)
-    joined = rows.withColumns(keys).join(packed, list(keys), "left")
+    # Findings grow with the corpus, and compress so well that the size of their files is no bound for a broadcast.
+    joined = rows.withColumns(keys).join(packed.hint("merge"), list(keys), "left")
     return joined.withColumns(dict(derive(F.col(name)))).drop(*keys, name)
 
 

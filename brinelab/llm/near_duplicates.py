@@ -134,7 +134,7 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
         crowded = work.store(_crowded_buckets(nodes))
         pivots = group_figures(crowded, "bucket", pivot=F.expr("max(struct(centrality, node)).node"))
         members = work.store(crowded.join(pivots, "bucket").drop("centrality"))
-        wanted = work.store(members.select("node").distinct())
+        wanted = members.select("node").distinct().hint("merge")
         candidates = work.store(texts.selectExpr("doc_id AS node", "text").join(wanted, "node").distinct())
 
         def verify(comparisons: DataFrame) -> DataFrame:

@@ -89,14 +89,15 @@ def repeated_spans(docs: DataFrame, min_words: int = 50) -> DataFrame:
     texts, length = keyed_texts(docs), F.col("end") - F.col("start")
     with Workspace(docs.sparkSession) as work:
         tiles = work.store(texts.mapInArrow(partial(_tiles, min_words=min_words), WINDOWS))
-        levels = [work.store(_shared(tiles).distinct())]
+        levels = [work.store(_shared(tiles).dropDuplicates([*DOCUMENT, "place"]))]
         while not levels[-1].isEmpty():
             levels.append(work.store(_shared(_doubled(levels[-1], 2 ** (len(levels) - 1)))))
         passages = reduce(DataFrame.unionByName, levels).where(F.col("seen") & (length >= min_words))
 
         doubts = _shared(work.store(_unsettled(levels[0], passages, min_words)))
         starts = work.store(doubts.groupBy(*DOCUMENT).agg(F.collect_list("start").alias("starts")))
-        windows = texts.join(starts, DOCUMENT).mapInArrow(partial(_windows_around, min_words=min_words), WINDOWS)
+        doubted = texts.join(starts.hint("merge"), DOCUMENT)
+        windows = doubted.mapInArrow(partial(_windows_around, min_words=min_words), WINDOWS)
         repeats = work.store(passages.unionByName(_shared(work.store(windows)).where("seen")).drop("fingerprint"))
 
         longest = repeats.groupBy(*DOCUMENT).agg(F.max(length).alias("longest_repeat"))
