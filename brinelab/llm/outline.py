@@ -47,11 +47,15 @@ SIDE_WORDS = frozenset(
 
 @dataclass
 class Node:
-    """A container. ``name`` tells it from its siblings, and ``style`` lists the kinds of its children in order."""
+    """A container. ``name`` tells it from its siblings, and ``style`` lists the kinds of its children in order.
+
+    It is ``titled`` if it is an article or holds a headline.
+    """
 
     parent: int
     name: str
     aside: bool = False
+    titled: bool = False
     style: list[str] = field(default_factory=list)
 
 
@@ -95,11 +99,12 @@ class Outline:
     def _flush(self) -> None:
         if self._pending and (text := " ".join("".join(self._pending).split())):
             self.blocks.append((self._open[-1].node, text))
-            self._note_child(self._open[-1].node, "text")
+            self._note_child(self._open[-1].node, self._open[-1].block)
         self._pending.clear()
 
     def _note_child(self, node: int, kind: str) -> None:
-        if self.nodes[node].style[-1:] != [kind]:
+        """Extend a node's style. A list is laid out alike whatever its length."""
+        if kind.partition(".")[0] != "li" or self.nodes[node].style[-1:] != [kind]:
             self.nodes[node].style.append(kind)
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -127,6 +132,8 @@ class Outline:
             self._siblings[node, kind] += 1
             self.nodes.append(Node(node, f"{kind}[{self._siblings[node, kind]}]", aside))
             node = len(self.nodes) - 1
+        if tag in ("article", "h1"):
+            self.nodes[node].titled = True
         self._open.append(_Element(tag, node, tag, muted) if is_block else _Element(tag, node, block, muted or aside))
         self._depths[tag] += 1
 

@@ -2,13 +2,14 @@
 
 The pages of a host are merged into one tree, in which a node stands for the containers at one path from the root. The
 more a node's pages differ, the more it matters: by the entropy of the styles in which it lays out its children
-(presentation), and by how little its blocks of text spread over pages (content). Branches that matter little are the
-site's template, and are cut from each page.
+(presentation), by how little its blocks of text spread over pages (content), and by how much such text it gives a
+page (information). Branches that matter little are the site's template, and are cut from each page.
 
 The tree is a table with a row per node, made by counting, so a host with a third of all pages is no special case.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,7 @@ from brinelab.llm.frames import named, spare_name, with_findings
 from brinelab.llm.outline import Outline
 from brinelab.llm.urls import url_host
 
-NODES = """array<struct<path: bigint, parent: int, aside: boolean, style: bigint,
+NODES = """array<struct<path: bigint, parent: int, aside: boolean, titled: boolean, style: bigint,
     blocks: array<struct<block: bigint, chars: int>>>>"""
 BLOCKS = "array<struct<place: int, text: string>>"
 # With each further style of a node, its children count this much less and its own presentation more.
@@ -42,7 +43,7 @@ def _nodes_of(outline: Outline) -> list[tuple]:
     for node in outline.nodes:
         paths.append(_hash(node.name, paths[node.parent] if paths else 0))
     return [
-        (path, node.parent, node.aside, _hash(" ".join(node.style)), list(own.items()))
+        (path, node.parent, node.aside, node.titled, _hash(" ".join(node.style)), list(own.items()))
         for path, node, own in zip(paths, outline.nodes, blocks)
     ]
 
@@ -70,9 +71,10 @@ def page_nodes(pages: DataFrame) -> DataFrame:
 
 
 def site_style_tree(nodes: DataFrame) -> DataFrame:
-    """Merge ``page_nodes``: each ``node`` with its ``n_pages``, ``n_styles``, ``presentation`` and ``content``.
+    """Merge ``page_nodes``: each ``node`` with its ``n_pages``, ``n_styles`` and measures of importance.
 
-    Both importances lie between 0 and 1, entropies being taken to the base ``n_pages``. A node of one page has 1.
+    ``presentation`` and ``content`` lie between 0 and 1, entropies being taken to the base ``n_pages``; a node of one
+    page has 1. ``information`` is the node's mean number of characters on a page, weighted by ``content``.
     """
     uses = nodes.groupBy("node", "style").count()
     styles = uses.groupBy("node").agg(
@@ -82,48 +84,97 @@ def site_style_tree(nodes: DataFrame) -> DataFrame:
     )
     blocks = nodes.select("node", F.inline("blocks")).groupBy("node", "block", "chars").count()
     # A block that c pages have is spread over them with entropy ln c. Blocks count by their length.
-    texts = blocks.groupBy("node").agg(F.expr("sum(count * chars * ln(count)) / sum(count * chars) AS text_spread"))
+    texts = blocks.groupBy("node").agg(
+        F.expr("sum(count * chars) AS all_chars"),
+        F.expr("sum(count * chars * ln(count)) / sum(count * chars) AS text_spread"),
+    )
+    content = "round(1 - nvl(try_divide(text_spread, ln(n_pages)), 0), 9)"
     return styles.join(texts, "node", "left").selectExpr(
         "node",
         "n_pages",
         "n_styles",
         "round(1 - nvl(try_divide(style_spread, ln(n_pages)), 0), 9) AS presentation",
-        "round(1 - nvl(try_divide(text_spread, ln(n_pages)), 0), 9) AS content",
+        f"{content} AS content",
+        f"{content} * nvl(all_chars, 0) / n_pages AS information",
     )
 
 
-def _prune(nodes: list[dict], threshold: float, trust_markup: bool) -> list[bool]:
-    """Whether each node of one page keeps its text. Parents come before their children."""
-    cut = []
-    for node in nodes:
-        cut.append(trust_markup and (node["aside"] or (node["parent"] >= 0 and cut[node["parent"]])))
-    chars = [0 if gone else node["chars"] for node, gone in zip(nodes, cut)]
-    worth = [node["content"] * size for node, size in zip(nodes, chars)]
-    main = max(range(len(nodes)), key=lambda place: (worth[place], chars[place]))
-    limit = threshold * nodes[main]["content"]
-
-    leads_to_main = {main}
-    for place in range(len(nodes) - 1, 0, -1):
-        node, inherited = nodes[place], ATTENUATION ** nodes[place]["n_styles"]
-        composite = (1 - inherited) * node["presentation"] + inherited * worth[place] / max(chars[place], 1)
-        chars[node["parent"]] += chars[place]
-        worth[node["parent"]] += composite * chars[place]
-        if place in leads_to_main:
-            leads_to_main.add(node["parent"])
-        elif composite < limit:
-            cut[place] = True
-    for place in range(1, len(nodes)):
-        cut[place] = cut[place] or cut[nodes[place]["parent"]]
+@dataclass
+class _Branch:
+    """A node with all below it on one page. ``worth`` is its text weighted by importance."""
+
+    chars: int
+    worth: float
+    information: float
+    presentation: float
+    titled: bool
+    importance: float = 0.0
+
+
+def _weigh_branches(nodes: list[dict], ignored: list[bool]) -> list[_Branch]:
+    """Carry the tree's figures up from the leaves of one page. Parents come before their children."""
+    branches = [
+        _Branch(0, 0.0, 0.0, 0.0, False)
+        if gone
+        else _Branch(n["chars"], n["content"] * n["chars"], n["information"], n["presentation"], n["titled"])
+        for n, gone in zip(nodes, ignored)
+    ]
+    for node, branch in zip(nodes[:0:-1], branches[:0:-1]):
+        inherited, below = ATTENUATION ** node["n_styles"], branch.worth / max(branch.chars, 1)
+        # Styles are few beside the pages of a large site, so their entropy may raise a branch but never sink it.
+        branch.importance = max(below, (1 - inherited) * node["presentation"] + inherited * below)
+        parent = branches[node["parent"]]
+        parent.chars += branch.chars
+        parent.worth += branch.importance * branch.chars
+        parent.information += branch.information
+        parent.presentation = max(parent.presentation, branch.presentation)
+        parent.titled |= branch.titled
+    return branches
+
+
+def _with_descendants(nodes: list[dict], marked: list[bool]) -> list[bool]:
+    """Whether each node is ``marked`` or lies below one that is."""
+    reached = []
+    for node, own in zip(nodes, marked):
+        reached.append(own or (node["parent"] >= 0 and reached[node["parent"]]))
+    return reached
+
+
+def _prune(nodes: list[dict], threshold: float, slot_share: float, trust_markup: bool) -> list[bool]:
+    """Whether each node of one page keeps its text."""
+    ignored = _with_descendants(nodes, [trust_markup and node["aside"] for node in nodes])
+    branches, places = _weigh_branches(nodes, ignored), range(len(nodes))
+    trunk = [max(places, key=lambda place: (not ignored[place], nodes[place]["information"], nodes[place]["chars"]))]
+    while trunk[-1] > 0:
+        trunk.append(nodes[trunk[-1]]["parent"])
+    height = next((height for height, place in enumerate(trunk) if branches[place].titled), len(trunk) - 1)
+    story, around_story, on_trunk = branches[trunk[height]], set(trunk[height + 1 :]), set(trunk)
+    limit = threshold * nodes[trunk[0]]["content"]
+
+    def is_template(place: int) -> bool:
+        branch = branches[place]
+        is_slot = (
+            nodes[place]["parent"] in around_story
+            and branch.presentation < threshold * story.presentation
+            and branch.information < slot_share * story.information
+        )
+        return place not in on_trunk and (branch.importance < limit or is_slot)
+
+    cut = _with_descendants(nodes, [is_template(place) or ignored[place] for place in places])
     return [not gone and node["content"] >= limit for node, gone in zip(nodes, cut)]
 
 
-def extract_main_text(pages: DataFrame, threshold: float = 0.5, trust_markup: bool = True) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, threshold: float = 0.5, slot_share: float = 0.25, trust_markup: bool = True
+) -> DataFrame:
     """Add ``text``, the main text of ``html``, to rows that also have a ``url``.
 
-    A page's main node is the one with the most text, weighted by importance. A branch or a node's own text goes if
-    its importance is below ``threshold`` times the main node's. With ``trust_markup``, branches that the page itself
-    marks as menus, footers, adverts, comments and the like have no importance. That catches what changes from page
-    to page, which entropy takes for content, and is all there is to go by on a host of one page.
+    A page's main node is the one with the most information in the site's tree, and its story is the smallest branch
+    around that node with a headline. A branch or a node's own text goes if its importance is below ``threshold``
+    times the main node's. So does a slot that the template fills anew on each page, like an advert: a branch outside
+    the story with under ``threshold`` times the story's presentation and under ``slot_share`` of its information.
+    With ``trust_markup``, branches that the page itself marks as menus, comments and the like have no importance.
+    That catches readers' comments, which vary as a story does, and is all there is to go by on a host of one page.
 
     Character references are decoded, white space in a block becomes one space, and blocks are joined by an empty
     line. Null html, or a page without text, gives an empty text. URLs without a host share one tree. Pages of a host
@@ -131,13 +182,15 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5, trust_markup: bo
     """
 
     def prune(batch: pa.Array) -> pa.Array:
-        return pa.array([_prune(nodes, threshold, trust_markup) for nodes in batch.to_pylist()], pa.list_(pa.bool_()))
+        kept = [_prune(nodes, threshold, slot_share, trust_markup) for nodes in batch.to_pylist()]
+        return pa.array(kept, pa.list_(pa.bool_()))
 
     with Workspace(pages.sparkSession) as work:
         nodes = work.store(page_nodes(pages))
         sized = nodes.withColumn("chars", F.expr("aggregate(blocks.chars, 0, (total, chars) -> total + chars)"))
         rated = sized.join(work.store(site_style_tree(nodes)), "node")
-        node = F.struct("place", "parent", "aside", "chars", "n_styles", "presentation", "content")
+        own, shared = ("parent", "aside", "titled", "chars"), ("n_styles", "presentation", "content", "information")
+        node = F.struct("place", *own, *shared)
         outlines = rated.groupBy("site", "page").agg(F.sort_array(F.collect_list(node)).alias("nodes"))
         verdicts = sliced_udf(prune, "array<boolean>", lambda batch: NODE_BYTES * list_sizes(batch))
         findings = store(outlines.select("site", "page", verdicts("nodes").alias("kept")))

@@ -10,6 +10,7 @@ import pytest
 from brinelab.llm.frames import named
 from brinelab.llm.jobs import page_texts
 from brinelab.llm.style_tree import extract_main_text, page_nodes, site_style_tree
+from brinelab.llm.tables import read_text_table
 from brinelab.llm.urls import judge_urls, lexical_features, train_url_classifier
 from tests.llm.samples import in_order, sentence, stored_rows, table
 
@@ -91,7 +92,34 @@ def test_entropy_alone_finds_the_template_of_each_host(spark):
 def test_importances_are_the_entropies_of_styles_and_blocks(spark):
     pages = [("http://a.test/", f"<p>same</p><p>{n:04}</p>{'<ul></ul>' * (n % 2)}") for n in range(4)]
     root = site_style_tree(page_nodes(table(spark, pages, PAGES))).where("n_pages = 4").first()
-    assert (root.n_styles, root.presentation, root.content) == (2, 0.5, 0.5)
+    assert (root.n_styles, root.presentation, root.content, root.information) == (2, 0.5, 0.5, 4.0)
+
+
+def test_slots_that_change_on_every_page_go_but_short_parts_of_the_story_stay(spark):
+    def blocks(number):
+        return [sentence(10 * number + part, 4 if part < 2 else 40) for part in range(3 + number % 5)]
+
+    def page(number):
+        headline, lead, *body = blocks(number)
+        return f"""<div><div>{sentence(-number, 6)}</div>
+            <div><h1>{headline}</h1><div>{lead}</div><div><p>{"<p>".join(body)}</div></div>
+            <div><ul><li>{sentence(-100 - number, 2)}<li>{sentence(-200 - number, 2)}</ul></div></div>"""
+
+    pages = table(spark, [("http://a.test/", page(number)) for number in range(1, 11)], PAGES)
+    texts = [row["text"] for row in in_order(extract_main_text(pages, trust_markup=False))]
+    assert texts == ["\n\n".join(blocks(number)) for number in range(1, 11)]
+
+
+def test_varied_and_deep_parts_of_a_story_stay_on_a_large_site(spark):
+    def blocks(number):
+        return [sentence(number, 80), f"note {number}", *(f"item {number} {item}" for item in range(1 + number % 25))]
+
+    def page(number):
+        body, note, *items = blocks(number)
+        return f"<article><p>{body}</p>{'<div>' * 9}{note}{'</div>' * 9}<div>{'<p>'.join(items)}</div></article>"
+
+    rows = in_order(extract_main_text(table(spark, [("http://a.test/", page(n)) for n in range(2000)], PAGES)))
+    assert [row["text"] for row in rows] == ["\n\n".join(blocks(number)) for number in range(2000)]
 
 
 def test_markup_is_read_like_a_browser_would(spark):
@@ -117,9 +145,19 @@ def test_markup_is_read_like_a_browser_would(spark):
     assert extract_main_text(table(spark, [], PAGES)).collect() == []
 
 
+def article_of(page):
+    blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
+    return "\n\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+
+
 def test_the_sample_pages_give_their_whole_articles(spark, small):
     texts = {row.page_id: (row.text, row.n_chars) for row in page_texts(spark, small).collect()}
     for page in stored_rows(small, "pages"):
-        blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
-        article = "\n\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
-        assert texts[page["page_id"]] == (article, len(article))
+        assert texts[page["page_id"]] == (article_of(page), len(article_of(page)))
+
+
+def test_the_tree_finds_most_sample_articles_without_trusting_their_markup(spark, small):
+    rows = extract_main_text(read_text_table(spark, small, "pages"), trust_markup=False).collect()
+    assert all(article_of(row) in row.text for row in rows)
+    # Some hosts have too few pages to show a template.
+    assert sum(row.text == article_of(row) for row in rows) >= 0.95 * len(rows)
