@@ -20,9 +20,13 @@ from brinelab.cluster import broadcast_model
 from brinelab.llm.batches import list_sizes, offsets_of, sliced_udf, text_sizes
 from brinelab.llm.bpe import BytePairCodec
 from brinelab.llm.frames import with_derived
+from brinelab.llm.pieces import cut_into_pieces
 
 FORMATTED = "token_ids array<int>, loss_mask array<boolean>, formatted string"
 READ_BACK = "turns array<struct<role: string, text: string>>, loss_text string"
+PIECE_BYTES = 4 << 20
+# Counted on top of its role and text, so that a piece of empty turns doesn't hold too many.
+TURN_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -121,13 +125,17 @@ def _lossless_codec(rows: DataFrame, tokenizer_path: str) -> Broadcast:
     return broadcast_model(rows.sparkSession, codec)
 
 
-def format_conversations(turns: DataFrame, tokenizer_path: str, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Make one training example per ``conv_id``: its ``token_ids``, their ``loss_mask`` and the ``formatted`` text.
+def format_conversations(
+    turns: DataFrame, tokenizer_path: str, template: ChatTemplate = ChatTemplate(), piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """Make a training example per ``conv_id``: its ``token_ids``, their ``loss_mask`` and the ``formatted`` text.
+
+    A conversation of up to ``piece_bytes`` is one row, marked ``whole``. A longer one is cut between turns into rows
+    of about that size, which different tasks encode; laid end to end by ``piece``, they are the very same example.
 
     Rows are taken in the order of ``turn``, null last, and ties by ``role`` and ``text``. A null role or text is
     empty, repeated rows are separate turns, and nothing is truncated. Rows without a ``conv_id`` belong to no
-    conversation and give no example. Other columns are ignored. An example is one row, so like a document it
-    must fit in a task's memory.
+    conversation and give no example. Other columns are ignored.
     """
     codec = _lossless_codec(turns, tokenizer_path)
 
@@ -136,10 +144,11 @@ def format_conversations(turns: DataFrame, tokenizer_path: str, template: ChatTe
         return np.diff(ends[offsets_of(list_sizes(conversations))])
 
     assemble = sliced_udf(lambda conversations: _assemble(conversations, codec.value, template), FORMATTED, sizes)
-    turn = F.expr("struct(turn IS NULL AS unnumbered, turn, nvl(role, '') AS role, nvl(text, '') AS text)")
-    by_conversation = turns.where("conv_id IS NOT NULL").groupBy("conv_id")
-    gathered = by_conversation.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    return gathered.select("conv_id", assemble("turns").alias("example")).select("conv_id", "example.*")
+    turn = "struct(turn IS NULL AS unnumbered, turn, nvl(role, '') AS role, nvl(text, '') AS text) AS item"
+    size = F.expr(f"{TURN_BYTES}L + octet_length(item.role) + octet_length(item.text)")
+    sized = turns.where("conv_id IS NOT NULL").selectExpr("conv_id", turn).withColumn("size", size)
+    pieces = cut_into_pieces(sized, "conv_id", piece_bytes)
+    return pieces.withColumn("example", assemble("items")).select("conv_id", "piece", "whole", "example.*")
 
 
 def read_conversations(examples: DataFrame, tokenizer_path: str, template: ChatTemplate = ChatTemplate()) -> DataFrame:

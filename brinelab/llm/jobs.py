@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brinelab.llm.bpe import decode_ids, encode_texts, tokenizer_file
-from brinelab.llm.chat import format_conversations, read_conversations
+from brinelab.llm.chat import PIECE_BYTES, format_conversations, read_conversations
 from brinelab.llm.decontamination import mark_contamination
 from brinelab.llm.lines import remove_repeated_lines
 from brinelab.llm.near_duplicates import mark_near_duplicates
+from brinelab.llm.pieces import digest_pieces
 from brinelab.llm.quality import MEASURES, calibrate_cutoffs, judge_quality
 from brinelab.llm.spans import words_of
 from brinelab.llm.style_tree import extract_main_text
@@ -79,16 +80,19 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     )
 
 
-def chat_round_trip(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def chat_round_trip(turns: DataFrame, tokenizer_dir: str | None = None, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Format conversations, and summarise the turns and the trained text as read back from the token ids."""
     path = tokenizer_file(CHAT_TOKENIZER, tokenizer_dir)
     lines = F.expr(r"transform(turns, turn -> turn.role || '\n' || turn.text || '\n')")
-    return read_conversations(format_conversations(turns, path), path).select(
-        "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        _digest(lines, "").alias("turns_sha256"),
-        F.length("loss_text").cast("bigint").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
-        F.length("formatted").cast("bigint").alias("formatted_chars"),
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
+    texts = {"turns_sha256": F.array_join(lines, ""), "loss_sha256": F.col("loss_text")}
+    sizes = {
+        "n_turns": F.size("turns"),
+        "loss_chars": F.length("loss_text"),
+        "formatted_chars": F.length("formatted"),
+        "n_tokens": F.size("token_ids"),
+    }
+    pieces = read_conversations(format_conversations(turns, path, piece_bytes=piece_bytes), path)
+    measured = pieces.withColumns(texts | {name: size.cast("bigint") for name, size in sizes.items()})
+    return digest_pieces(measured, "conv_id", list(texts), list(sizes)).select(
+        "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_tokens"
     )

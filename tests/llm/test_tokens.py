@@ -107,6 +107,25 @@ def test_conversations_are_read_back_from_their_ids(spark, loss_on_end):
         assert library.decode(trained, False) == "".join(escaped)
 
 
+def test_a_huge_conversation_is_encoded_in_bounded_pieces_that_spell_the_same_example(spark):
+    roles, path = ("user", "assistant"), tokenizer_file(CHAT_TOKENIZER)
+    huge = [(7, number // 40, roles[number % 2], sentence(number % 90, 12)) for number in range(600)]
+    huge += [(7, 3, "assistant", "the same again")] * 200
+    turns = table(spark, [*CONVERSATIONS[:2], *huge], TURNS)
+    pieces = format_conversations(turns, path, piece_bytes=2000).where("conv_id = 7").toArrow().sort_by("piece")
+    assert len(pieces) > 40 and not any(pieces["whole"].to_pylist())
+    assert max(map(len, pieces["formatted"].to_pylist())) < 2000
+
+    ordered = [(role, text) for *_, role, text in sorted(huge)]
+    rendered = "".join(f"<s>{role}<|text|>{text}</s>" for role, text in ordered)
+    assert "".join(pieces["formatted"].to_pylist()) == rendered
+    spelled = digest("".join(f"{role}\n{text}\n" for role, text in ordered))
+    trained = "".join(text for role, text in ordered if role == "assistant")
+    short, long = sorted(chat_round_trip(turns, piece_bytes=2000).collect())
+    assert long[:6] == (7, 800, spelled, len(trained), digest(trained), len(rendered))
+    assert (short.conv_id, short.n_turns, short.loss_sha256) == (1, 2, digest(CONVERSATIONS[0][-1]))
+
+
 def test_a_tokenizer_that_changes_text_is_refused_for_chats(spark):
     with pytest.raises(ValueError, match="changes the text"):
         format_conversations(table(spark, [], TURNS), tokenizer_file(DOCUMENT_TOKENIZER))
