@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from brinelab.cluster import create_marker, glob, scratch_path
 from brinelab.sources.tables import literal_table
+from brinelab.sources.versions import current_version, next_version
 
 # RFC 4180 quoting, with outer spaces and microseconds kept.
 CSV_DIALECT = {
@@ -34,8 +35,9 @@ def read_csv(
 
 
 def read_parameters(spark: SparkSession, path: str) -> dict:
-    """Read one JSON object of parameters, indented or not."""
-    return spark.read.json(path, multiLine=True, mode="FAILFAST").first().asDict()
+    """Read the current version of one JSON object of parameters, indented or not."""
+    current = current_version(spark, str(path).rstrip("/"))
+    return spark.read.json(current, multiLine=True, mode="FAILFAST").first().asDict()
 
 
 def recipe_of(*ingredients) -> str:
@@ -54,7 +56,7 @@ def recipe_of(*ingredients) -> str:
 class Outputs:
     """The named outputs of a job, each in a subfolder of ``folder``.
 
-    Writing a name again replaces that output and leaves everything else in the folder alone.
+    Writing a name again replaces that output by a new version, ``<name>.v2`` and so on; nothing is ever deleted.
     Without a folder, the outputs go to a fresh one under ``spark.checkpoint.dir``.
     """
 
@@ -63,22 +65,25 @@ class Outputs:
         self.folder = str(folder).rstrip("/") if folder else scratch_path(spark, "outputs")
 
     def path(self, name: str) -> str:
-        """Where the output ``name`` lives."""
-        return f"{self.folder}/{name}"
+        """Where the current version of the output ``name`` lives."""
+        return current_version(self.spark, f"{self.folder}/{name}")
+
+    def _new_path(self, name: str) -> str:
+        return next_version(self.spark, f"{self.folder}/{name}")
 
     def finished(self, name: str) -> bool:
         """Whether the output was written to its end, with something in it to read."""
-        return all(glob(self.spark, self.path(f"{name}/{pattern}")) for pattern in ("_SUCCESS", "[!_.]*"))
+        return all(glob(self.spark, f"{self.path(name)}/{pattern}") for pattern in ("_SUCCESS", "[!_.]*"))
 
     def stage(
         self, name: str, recipe: str, make: Callable[[], DataFrame], partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """The table ``name``, written from ``make()`` unless a run has finished it under the same ``recipe_of``."""
-        marker = self.path(f"{name}/_RECIPE-{recipe}")
-        if self.finished(name) and glob(self.spark, marker):
+        marker = f"_RECIPE-{recipe}"
+        if self.finished(name) and glob(self.spark, f"{self.path(name)}/{marker}"):
             return self.read(name)
         table = self.table(name, make(), partition_by)
-        create_marker(self.spark, marker)
+        create_marker(self.spark, f"{self.path(name)}/{marker}")
         return table
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
@@ -89,17 +94,23 @@ class Outputs:
             return self.spark.read.schema(schema).parquet(self.path(name))
         return literal_table(self.spark, [], schema)
 
+    def read_parts(self, name: str, schema: str) -> DataFrame:
+        """Load the finished tables in the folder ``name`` as one. None may have been finished twice."""
+        parts = [found.removesuffix("/_SUCCESS") for found in glob(self.spark, f"{self.path(name)}/*/_SUCCESS")]
+        return self.spark.read.schema(schema).parquet(*parts) if parts else literal_table(self.spark, [], schema)
+
     def table(
         self, name: str, df: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
     ) -> DataFrame:
         """Write a table and return it as read back, so that later steps don't recompute it."""
-        df.write.mode("overwrite").partitionBy(*partition_by).save(self.path(name), file_format)
-        return self.spark.read.load(self.path(name), file_format, df.schema).select(*df.columns)
+        path = self._new_path(name)
+        df.write.partitionBy(*partition_by).save(path, file_format)
+        return self.spark.read.load(path, file_format, df.schema).select(*df.columns)
 
     def csv(self, name: str, df: DataFrame) -> None:
         """Write headed UTF-8 CSV files, in parallel. File names follow the order of a sorted table."""
         writer = df.write.options(**CSV_DIALECT, emptyValue="", maxRecordsPerFile=CSV_ROWS_PER_FILE)
-        writer.mode("overwrite").csv(self.path(name))
+        writer.csv(self._new_path(name))
 
     def report(self, name: str, df: DataFrame, *order: Column | str) -> None:
         """Write a summary, whose size doesn't follow the number of input rows, as a single CSV file."""
@@ -109,4 +120,4 @@ class Outputs:
     def parameters(self, name: str, parameters: Mapping) -> None:
         """Write one indented JSON object."""
         text = literal_table(self.spark, [(json.dumps(parameters, indent=2),)], "value string")
-        text.write.mode("overwrite").text(self.path(name))
+        text.write.text(self._new_path(name))

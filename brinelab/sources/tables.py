@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from brinelab.cluster import cores, stored_bytes
+from brinelab.sources.versions import current_version
 
 SPLIT_BYTES = 128 << 20
 
@@ -39,10 +40,11 @@ SCHEMAS = {
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str, spread: bool = False) -> DataFrame:
-    """Read a table, which may be a single file or a folder of files.
+    """Read the current version of a table, which may be a single file or a folder of files.
 
     ``spread`` is for CPU-heavy work: a table too small to give every core a split is dealt out by its first column.
     """
+    path = current_version(spark, path)
     table = spark.read.schema(schema).parquet(path)
     if spread and len(table.inputFiles()) < cores(spark) and stored_bytes(spark, path) < cores(spark) * SPLIT_BYTES:
         return table.repartition(cores(spark), table.columns[0])
@@ -57,8 +59,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
     """Read one input table as a stream of arriving files."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_batch_bytes)
+    folder, _, current = current_version(spark, f"{data_dir}/{name}.parquet").rpartition("/")
     # The braces make the path a glob, which a file stream accepts for a single file as well as a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{folder}/{{{current}}}")
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -37,10 +37,15 @@ def featurization_writer(structures: DataFrame, out: Outputs) -> DataStreamWrite
     """Append usable structures to ``stream_descriptors`` and the others to ``stream_rejects``."""
 
     def describe_batch(batch: DataFrame, number: int) -> None:
-        # Each batch owns one partition of both tables, so one that is replayed after a stop replaces itself.
         described = checkpoint(featurize(deal_out(batch, KEY), CORE))
-        out.table(f"stream_descriptors/batch={number}", described.where("status = 'ok'").drop("smiles"))
-        out.table(f"stream_rejects/batch={number}", described.where("status != 'ok'").drop(*CORE))
+        parts = {
+            f"stream_descriptors/batch-{number}": described.where("status = 'ok'").drop("smiles"),
+            f"stream_rejects/batch-{number}": described.where("status != 'ok'").drop(*CORE),
+        }
+        # Each batch owns one part of both tables, so one that is replayed after a stop writes only what is missing.
+        for name, rows in parts.items():
+            if not out.finished(name):
+                out.table(name, rows)
 
     writer = structures.select(KEY, "smiles").writeStream.foreachBatch(describe_batch)
     return writer.option("checkpointLocation", out.path("progress/featurization"))
@@ -50,7 +55,7 @@ def stream_featurization(spark: SparkSession, data_dir: str, out_dir: str | None
     """Validate and describe structures as they arrive, and return all rows seen so far with their status."""
     out = Outputs(spark, out_dir)
     _catch_up(featurization_writer(stream_table(spark, data_dir, "wide_compounds"), out))
-    return stack([out.read("stream_descriptors", DESCRIBED), out.read("stream_rejects", REJECTED)]).drop("batch")
+    return stack([out.read_parts("stream_descriptors", DESCRIBED), out.read_parts("stream_rejects", REJECTED)])
 
 
 def scoring_writer(rows: DataFrame, network: Networks, out: Outputs) -> DataStreamWriter:

@@ -10,7 +10,7 @@ from brinelab import __main__ as command_line
 from brinelab.catalog import JOBS
 from brinelab.cluster import shared_folder
 from brinelab.plans import cleaning, ingest, profiling, reports, structures
-from brinelab.sources.files import Outputs, read_csv
+from brinelab.sources.files import Outputs, read_csv, read_parameters
 from brinelab.sources.tables import read_table
 from tests.helpers import frame, load, plan_of, read_report
 
@@ -47,13 +47,28 @@ def test_types_are_inferred_only_without_a_schema(spark, tmp_path):
         read_csv(spark, str(tmp_path), "x double, n double").collect()
 
 
-def test_a_rerun_replaces_only_its_own_outputs(spark, tiny, awkward, tmp_path):
+def test_a_rerun_replaces_its_outputs_and_deletes_nothing(spark, tiny, awkward, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
     ingest.compound_csv_ingest(spark, tiny, tmp_path)
+    earlier, out = set(tmp_path.rglob("*")), Outputs(spark, tmp_path)
     ok = frame(ingest.compound_csv_ingest(spark, awkward, tmp_path)).status == "ok"
-    assert len(pd.read_parquet(tmp_path / "measurements")) == ok.sum()
-    assert pd.read_parquet(tmp_path / "quarantine").line_text.count() == (~ok).sum()
-    assert (tmp_path / "notes.txt").read_text() == "kept"
+    assert len(pd.read_parquet(out.path("measurements"))) == ok.sum()
+    assert pd.read_parquet(out.path("quarantine")).line_text.count() == (~ok).sum()
+    assert (tmp_path / "notes.txt").read_text() == "kept" and earlier < set(tmp_path.rglob("*"))
+
+
+def test_readers_take_the_last_finished_version(spark, tmp_path):
+    out, ids = Outputs(spark, tmp_path), spark.range(3, numPartitions=1).toDF("player_id")
+    out.table("players.parquet", ids.limit(1))
+    with pytest.raises(Exception, match="made-up failure"):
+        out.table("players.parquet", ids.selectExpr("bigint(raise_error('made-up failure')) AS player_id"))
+    assert read_table(spark, str(tmp_path), "players").count() == 1
+    (tmp_path / "players.parquet.v9").mkdir()
+    out.table("players.parquet", ids)
+    assert out.path("players.parquet").endswith(".v10") and read_table(spark, str(tmp_path), "players").count() == 3
+    for depth in (1, 2):
+        out.parameters("settings", {"depth": depth})
+    assert read_parameters(spark, str(tmp_path / "settings")) == {"depth": 2}
 
 
 def test_cleaning_reports_before_and_after(spark, tiny, tmp_path):

@@ -9,6 +9,7 @@ import pytest
 from brinelab.molecules import atoms
 from brinelab.molecules.featurize import VALID, featurize
 from brinelab.plans import structures
+from brinelab.sources.files import Outputs
 from brinelab.sources.tables import literal_table, read_table
 from brinelab.study import CORE, EXPANDED, FINAL
 from tests import plain_chemistry
@@ -244,6 +245,6 @@ def test_expanding_reuses_the_frozen_table_and_is_idempotent(spark, tiny, tmp_pa
 def test_a_rerun_replaces_the_wide_tables(spark, tiny, awkward, tmp_path):
     structures.wide_dataset_preparation(spark, tiny, tmp_path)
     usable = structures.wide_dataset_preparation(spark, awkward, tmp_path).count()
-    final = pd.read_parquet(tmp_path / "wide_final")
+    final, rejects = (pd.read_parquet(Outputs(spark, tmp_path).path(name)) for name in ("wide_final", "wide_rejects"))
     assert (len(final), list(final.columns)) == (usable, ["row_id", "smiles", "log_s", *FINAL])
-    assert usable + len(pd.read_parquet(tmp_path / "wide_rejects")) == len(load(awkward, "wide_compounds"))
+    assert usable + len(rejects) == len(load(awkward, "wide_compounds"))
