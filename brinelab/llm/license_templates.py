@@ -1,5 +1,17 @@
 """The wording of common licences and of the notices that refer to them, by SPDX identifier."""
 
+from importlib.resources import files
+from typing import NamedTuple
+
+
+class Template(NamedTuple):
+    """A licence's id and a wording. A window must hold the words of ``name``, as it may end just short of another."""
+
+    license: str
+    wording: str
+    name: str = ""
+
+
 PROPRIETARY = "LicenseRef-Proprietary"
 
 # The names by which notices call each licence.
@@ -32,6 +44,28 @@ NAMES = {
     ],
 }
 NOTICES = ["{}", "Licensed under the {}", "Released under the {}", "This work is licensed under the terms of the {}"]
+# Further spellings, each a template by itself.
+ALIASES = {
+    "MIT": ["MIT licensed", "Licensed under MIT", "Released under MIT", "Distributed under MIT"],
+    "ISC": ["ISC licensed", "Licensed under ISC", "Released under ISC", "Distributed under ISC"],
+    "Apache-2.0": ["Apache License v2.0", "Apache License v2", "Apache 2 License", "under Apache 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause"],
+    "BSD-3-Clause": ["BSD 3-Clause", "Modified BSD License"],
+    "MPL-2.0": ["MPL 2.0", "Mozilla Public License 2.0", "Mozilla Public License v2.0", "Mozilla Public License v 2.0"],
+    "EPL-2.0": ["EPL 2.0", *(f"Eclipse Public License {version}" for version in ("v2.0", "v 2.0", "version 2.0"))],
+}
+
+CC_LICENSES = {
+    "CC-BY-4.0": "Attribution",
+    "CC-BY-SA-4.0": "Attribution-ShareAlike",
+    "CC-BY-ND-4.0": "Attribution-NoDerivatives",
+    "CC-BY-NC-4.0": "Attribution-NonCommercial",
+    "CC-BY-NC-SA-4.0": "Attribution-NonCommercial-ShareAlike",
+    "CC-BY-NC-ND-4.0": "Attribution-NonCommercial-NoDerivatives",
+}
+CC_TITLES = ["{} 4.0 International", "Creative Commons {} 4.0"]
+CC_OPENING = """By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and
+conditions of this Creative Commons {} 4.0 International Public License ("Public License")."""
 
 # For each GNU licence, the words of its name, its version and its date.
 GNU_LICENSES = {
@@ -64,25 +98,80 @@ MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtai
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
 limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
 and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"""
+MIT_TERMS = """The above copyright notice and this permission notice shall be included in all copies or substantial
+portions of the Software. The software is provided "as is", without warranty of any kind, express or implied, including
+but not limited to the warranties of merchantability, fitness for a particular purpose and noninfringement. In no event
+shall the authors or copyright holders be liable for any claim, damages or other liability, whether in an action of
+contract, tort or otherwise, arising from, out of or in connection with the software or the use or other dealings in
+the software."""
 ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
 hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""
+ISC_DISCLAIMER = """The software is provided "as is" and the author disclaims all warranties with regard to this
+software including all implied warranties of merchantability and fitness. In no event shall the author be liable for
+any special, direct, indirect, or consequential damages or any damages whatsoever resulting from loss of use, data or
+profits, whether in an action of contract, negligence or other tortious action, arising out of or in connection with
+the use or performance of this software."""
+APACHE_FOUNDATION_HEADER = """Licensed to the Apache Software Foundation (ASF) under one or more contributor license
+agreements. See the NOTICE file distributed with this work for additional information regarding copyright ownership.
+The ASF licenses this file to You under the Apache License, Version 2.0 (the "License"); you may not use this file
+except in compliance with the License. You may obtain a copy of the License at"""
 APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at"""
 MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at"""
+ECLIPSE_HEADER = """This program and the accompanying materials are made available under the terms of the Eclipse
+Public License 2.0 which is available at"""
+ECLIPSE_OPENING = """Eclipse Public License - v 2.0. The accompanying program is provided under the terms of this
+Eclipse Public License ("Agreement"). Any use, reproduction or distribution of the program constitutes recipient's
+acceptance of this agreement."""
 
-TEMPLATES = (
-    *((spdx, notice.format(name)) for spdx, names in NAMES.items() for name in names for notice in NOTICES),
+
+def full_text(spdx: str) -> str:
+    """The published text of a long licence."""
+    return (files("brinelab.llm") / "license_texts" / f"{spdx}.txt").read_text(encoding="utf-8")
+
+
+def _gnu_templates(spdx: str, kind: str, version: str, date: str) -> list[Template]:
+    """A GNU licence's text, its header, its title and the spellings of its name."""
+    (short, number), title = spdx.split("-"), GNU_TITLE.format(kind, version, date)
+    versions = sorted({f"{prefix}{digits}" for prefix in ("", "v", "version ") for digits in (version, number)})
+    spellings = [f"{name} {ending}" for name in (short, f"GNU {kind} Public License") for ending in versions]
+    if spdx == "AGPL-3.0":
+        # It differs from the GPL in a few paragraphs only, and without a text of its own would be taken for that.
+        text = full_text("GPL-3.0").replace(GNU_LICENSES["GPL-3.0"][2], date)
+        text = text.replace("GNU General", f"GNU {kind}").replace("GNU GENERAL", f"GNU {kind}")
+    else:
+        text = full_text(spdx)
+    return [
+        *(Template(spdx, wording, f"GNU {kind} {version}") for wording in (text, GNU_HEADER.format(kind, version))),
+        *(Template(spdx, name, name) for name in (title, f"{short}v{version}", *spellings)),
+    ]
+
+
+TAGS = [
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in NAMES),
     *((spdx, f"SPDX-License-Identifier: {spdx}-{reach}") for spdx in GNU_LICENSES for reach in ("only", "or-later")),
-    *((spdx, text.format(*parts)) for spdx, parts in GNU_LICENSES.items() for text in (GNU_HEADER, GNU_TITLE)),
+]
+TEMPLATES = (
+    *((spdx, notice.format(name), name) for spdx, names in NAMES.items() for name in names for notice in NOTICES),
+    *((spdx, name, name) for spdx, names in ALIASES.items() for name in names),
+    *((spdx, tag, tag) for spdx, tag in TAGS),
+    *(template for spdx, parts in GNU_LICENSES.items() for template in _gnu_templates(spdx, *parts)),
+    *((spdx, title.format(kind), title.format(kind)) for spdx, kind in CC_LICENSES.items() for title in CC_TITLES),
+    *((spdx, CC_OPENING.format(kind), f"{kind} 4.0") for spdx, kind in CC_LICENSES.items()),
+    *((spdx, full_text(spdx)) for spdx in ("Apache-2.0", "CC0-1.0", "MPL-2.0")),
     ("BSD-2-Clause", f"{BSD_TERMS} {BSD_DISCLAIMER}"),
-    ("BSD-3-Clause", f"{BSD_TERMS} {BSD_ENDORSEMENT} {BSD_DISCLAIMER}"),
+    ("BSD-3-Clause", f"{BSD_TERMS} {BSD_ENDORSEMENT} {BSD_DISCLAIMER}", "endorse"),
     ("MIT", MIT_GRANT),
+    ("MIT", f"{MIT_GRANT} {MIT_TERMS}"),
     ("ISC", ISC_GRANT),
-    ("Apache-2.0", APACHE_HEADER),
-    ("MPL-2.0", MOZILLA_HEADER),
-    ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    (PROPRIETARY, "All rights reserved."),
-    (PROPRIETARY, "Copyright (c) All rights reserved."),
+    ("ISC", f"{ISC_GRANT} {ISC_DISCLAIMER}"),
+    ("Apache-2.0", APACHE_HEADER, "Apache 2.0"),
+    ("Apache-2.0", APACHE_FOUNDATION_HEADER, "Apache 2.0"),
+    ("MPL-2.0", MOZILLA_HEADER, "Mozilla 2.0"),
+    ("EPL-2.0", ECLIPSE_HEADER, "Eclipse 2.0"),
+    ("EPL-2.0", ECLIPSE_OPENING, "Eclipse 2.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain.", "unencumbered"),
+    (PROPRIETARY, "All rights reserved.", "rights reserved"),
+    (PROPRIETARY, "Copyright (c) All rights reserved.", "rights reserved"),
 )

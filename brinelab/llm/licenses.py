@@ -1,70 +1,36 @@
 """Licence scans: match notices and licence files to templates by TF-IDF cosine, and let files inherit from folders.
 
-Vectors are sparse: rows of a term and its weight, multiplied by joining on the term. The templates are the collection
-that is searched, so they give the document frequencies, and a file's result doesn't depend on the rest of the corpus.
+The templates go to every task, so texts are matched where they are read, and only their findings are shuffled.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from brinelab.cluster import Workspace, store
+from brinelab.llm.batches import sliced_udf
 from brinelab.llm.frames import named, with_findings
+from brinelab.llm.license_matching import TemplateIndex
 from brinelab.llm.license_templates import PROPRIETARY, TEMPLATES
-from brinelab.operators.joins import SideTable
-from brinelab.sources.tables import literal_table
 
 # A passage is a possible notice if it has one of these, in lower case.
 CUES = "licen[cs]|copyright|rights reserved|permission|redistribut|public domain|released under|cc[ -]by|cc0|gpl"
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(-[\w.-]+|\.(txt|md|rst|lesser))?\z"
-# A term is a word or a version number. Years say nothing about a licence.
-TERM = r"(?<![\p{L}\p{N}])(?!(?:19|20)\d\d\b)[\p{L}\p{N}]+(?:\.\d+)?"
-COMMENT_MARK = r"[ \t]*+(?:[#;%*]|//|/\*|--)"
-PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
-SENTENCE_BREAK = r"\n|(?<=[.!?;])\s"
+MATCH = "struct<grants: boolean, evidence: double, license: string, is_passage: boolean, similarity: double>"
 
 
-def _passages(text: Column, is_license_file: Column, cues: str) -> Column:
-    """Each sentence, paragraph and run of comment lines anywhere in a text, and a licence file as a whole."""
-    comments = F.split(text, rf"(?md)^(?!{COMMENT_MARK}).*\n?")
-    pieces = F.concat(F.split(text, SENTENCE_BREAK), F.split(text, PARAGRAPH_BREAK), comments)
-    return F.array_distinct(F.filter(F.array_append(pieces, F.when(is_license_file, text)), lambda p: p.rlike(cues)))
+def _own_match(templates: Sequence[tuple], threshold: float) -> Column:
+    """The strongest match in each row's ``text``, or null."""
+    index, arrow_type = TemplateIndex(templates), to_arrow_type(DataType.fromDDL(MATCH))
 
+    def match(texts: pa.Array) -> pa.Array:
+        return pa.array([index.strongest(text or "", threshold) for text in texts.to_pylist()], arrow_type)
 
-def _term_weights(passages: DataFrame, key: str) -> DataFrame:
-    """The ``frequency`` of each ``term`` in each passage, damped by its logarithm."""
-    terms = passages.select(key, F.explode(F.regexp_extract_all("passage", F.lit(TERM), 0)).alias("term"))
-    return terms.groupBy(key, "term").agg((1 + F.ln(F.count("*"))).alias("frequency"))
-
-
-def _template_index(templates: DataFrame, n_templates: int) -> DataFrame:
-    """For each ``term``, its ``idf`` and its ``postings``: its weight in the unit vector of each template with it."""
-    idf = 1 + F.ln((1 + n_templates) / (1 + F.count("*").over(Window.partitionBy("term"))))
-    weighted = _term_weights(templates, "template").withColumn("idf", idf).selectExpr("*", "frequency * idf AS weight")
-    unit = weighted.withColumn("weight", F.expr("weight / sqrt(sum(weight * weight) OVER (PARTITION BY template))"))
-    return unit.groupBy("term", "idf").agg(F.collect_list(F.struct("template", "weight")).alias("postings"))
-
-
-def match_passages(passages: DataFrame, templates: Sequence[tuple[str, str]], threshold: float) -> DataFrame:
-    """Per ``digest`` of a lower-case ``passage``, the nearest template's ``license``, if it is near enough.
-
-    ``similarity`` is their cosine, and ``evidence`` the length of the passage's vector along the template's.
-    """
-    rows = [((number, name), text.lower()) for number, (name, text) in enumerate(templates)]
-    table = literal_table(passages.sparkSession, rows, "template struct<number: int, license: string>, passage string")
-    index = SideTable(_template_index(table, len(templates)), ["term"])
-    # A term that no template has is as rare as can be, and only makes the passage's vector longer.
-    own_weight = F.expr(f"frequency * nvl(idf, 1 + ln({1 + len(templates)})) AS own_weight")
-    terms = index.join_to(_term_weights(passages, "digest"), "left").select("digest", "postings", own_weight)
-    normed = terms.selectExpr("*", "sqrt(sum(own_weight * own_weight) OVER (PARTITION BY digest)) AS norm")
-    products = normed.select("*", F.inline("postings")).groupBy("digest", "template")
-    scores = products.agg(
-        F.expr("round(sum(own_weight * weight / norm), 9) AS similarity"),
-        F.expr("round(sum(own_weight * weight), 9) AS evidence"),
-    )
-    nearest = F.max(F.struct("similarity", "evidence", "template.license")).alias("nearest")
-    return scores.where(F.col("similarity") >= threshold).groupBy("digest").agg(nearest).select("digest", "nearest.*")
+    return sliced_udf(match, MATCH)("text")
 
 
 def _folder() -> Column:
@@ -90,27 +56,29 @@ def _inherited(files: DataFrame, declared: DataFrame, work: Workspace) -> DataFr
 
 
 def scan_licenses(
-    files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8, cues: str = CUES
+    files: DataFrame, templates: Sequence[tuple] = TEMPLATES, threshold: float = 0.8, cues: str = CUES
 ) -> DataFrame:
     """Add ``license``, ``similarity``, ``origin`` and ``license_path`` to rows of ``path`` and ``text``.
 
-    ``templates`` pair a licence's id with a wording. Every passage of the whole text in which the pattern ``cues``
-    occurs is matched to its nearest template, if their cosine reaches ``threshold``. A file takes its match with the
-    most evidence (origin "own"); ties go to the later id. Failing that, it takes the match of the nearest recognised
-    licence file (LICENSE, COPYING and the like) in its folder or above ("inherited"). Otherwise the origin is
-    "none" and the other columns are null. Paths use ``/`` and should begin with the name of their repository.
+    ``templates`` hold the fields of a ``Template``. Each is compared with every sentence, paragraph and run of comment
+    lines, with the whole text, and with every window of its own length, so the words around a notice don't hide it.
+    A match has a cosine of at least ``threshold`` and three of the template's words, or all of a shorter one. A text
+    that only mentions a licence by name matches too.
+
+    A file takes its match with the most evidence (origin "own"); ties go to the later id. Failing that, it takes the
+    match of the nearest recognised licence file (LICENSE, COPYING and the like) in its folder or above ("inherited").
+    Otherwise the origin is "none" and the other columns are null. Paths use ``/`` and should begin with the name of
+    their repository.
 
     A null or empty text declares nothing but inherits. A row with a null path inherits nothing. Repeated rows get
     the same result, and rows that share a path are each judged by their own text.
     """
     file_key = {"path_hash": F.xxhash64("path"), "text_hash": F.xxhash64("text")}
     with Workspace(files.sparkSession) as work:
-        lowered = files.select(*named(file_key), "path", F.lower("text").alias("text"))
-        passage = F.explode_outer(_passages(F.col("text"), F.col("path").rlike(LICENSE_FILE), cues)).alias("passage")
-        suspects = lowered.where(F.col("text").rlike(cues)).select(*file_key, "path", passage)
-        passages = work.store(suspects.withColumn("digest", F.unhex(F.sha2("passage", 256))))
-        matches = work.store(match_passages(passages.select("digest", "passage").distinct(), templates, threshold))
-        strongest = passages.join(matches, "digest").groupBy(*file_key).agg(_strongest())
+        suspects = files.where(F.lower("text").rlike(cues))
+        scanned = suspects.select(*named(file_key), "path", _own_match(templates, threshold).alias("own"))
+        matches = scanned.where("own IS NOT NULL").select(*file_key, "path", "own.*")
+        strongest = matches.groupBy(*file_key).agg(_strongest())
         declared = store(strongest.select(*file_key, "best.*"))
         inherited = store(_inherited(files, declared, work))
 

@@ -1,11 +1,13 @@
 """Licence matching and inheritance, on repositories that are made up for the tests."""
 
+import random
 from collections import Counter
 from math import hypot, log
 
 import pytest
 
 from brinelab.llm import license_templates as wording
+from brinelab.llm.license_matching import TemplateIndex
 from brinelab.llm.licenses import scan_licenses
 from tests.llm.samples import in_order, sentence, table
 
@@ -58,5 +60,39 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     assert (row["license"], row["similarity"]) == ("A", pytest.approx(cosine))
 
 
+def test_notices_are_found_among_other_words(spark):
+    cases = {
+        "This project is licensed under the MIT License.": "MIT",
+        "Distributed under the MIT License.": "MIT",
+        "Widget and its manual come to you under the ISC licence, without any support.": "ISC",
+        commented(wording.APACHE_FOUNDATION_HEADER, "#") + "import os": "Apache-2.0",
+        "Copy Widget as the GNU Lesser General Public License v3.0 allows.": "LGPL-3.0",
+        "Photographs by Nobody, shared under CC BY-NC-SA 4.0 unless noted.": "CC-BY-NC-SA-4.0",
+        f"{sentence(1, 500)} {wording.GNU_HEADER.format('General', '3')[:-1]} program {sentence(2, 500)}": "GPL-3.0",
+        "Widget, a tool of ours, is licensed under the Apache License, Version 1.1 for now.": None,
+        "All of this work is licensed under the terms of the Frobnicator License.": None,
+    }
+    rows = in_order(scan_licenses(table(spark, [("f", text) for text in cases], FILES)))
+    assert [row["license"] for row in rows] == list(cases.values())
+
+
+def test_a_full_licence_text_overrules_the_folder_above(spark):
+    names = ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    files = [(f"a/{name}/x.py", "x = 1") for name in names] + [("a/LICENSE", wording.MIT_GRANT)]
+    files += [(f"a/{name}/LICENSE", f"{sentence(1, 30)}\n{wording.full_text(name)[:-300]}") for name in names]
+    rows = in_order(scan_licenses(table(spark, files, FILES)))[: len(names)]
+    assert [(row["license"], row["license_path"]) for row in rows] == [(name, f"a/{name}/LICENSE") for name in names]
+
+
+def test_sliding_windows_score_as_if_each_were_cut_out():
+    index = TemplateIndex([("A", "free license for all all users"), ("B", "closed license")])
+    for seed in range(50):
+        terms = random.Random(seed).choices("free license for all users closed odd other".split(), k=30)
+        apart = [m for start in range(25) for m in index.matches(" ".join(terms[start : start + 6]), [0], 0.6)]
+        expected = max((m.evidence, m.similarity) for m in apart if m.is_passage)
+        (slid,) = [m for m in index.matches(" ".join(terms), [0], 0.6) if not m.is_passage]
+        assert (slid.evidence, slid.similarity) == pytest.approx(expected)
+
+
 def test_an_empty_table(spark):
     assert scan_licenses(table(spark, [], FILES)).collect() == []
