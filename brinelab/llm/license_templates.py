@@ -160,6 +160,8 @@ TEMPLATES = (
     *((spdx, title.format(kind), title.format(kind)) for spdx, kind in CC_LICENSES.items() for title in CC_TITLES),
     *((spdx, CC_OPENING.format(kind), f"{kind} 4.0") for spdx, kind in CC_LICENSES.items()),
     *((spdx, full_text(spdx)) for spdx in ("Apache-2.0", "CC0-1.0", "MPL-2.0")),
+    # Older versions, which would otherwise be taken for their successors.
+    *((spdx, full_text(spdx)) for spdx in ("GPL-1.0", "LGPL-2.0", "MPL-1.1")),
     ("BSD-2-Clause", f"{BSD_TERMS} {BSD_DISCLAIMER}"),
     ("BSD-3-Clause", f"{BSD_TERMS} {BSD_ENDORSEMENT} {BSD_DISCLAIMER}", "endorse"),
     ("MIT", MIT_GRANT),

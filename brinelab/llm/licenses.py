@@ -17,8 +17,6 @@ from brinelab.llm.frames import named, with_findings
 from brinelab.llm.license_matching import TemplateIndex
 from brinelab.llm.license_templates import PROPRIETARY, TEMPLATES
 
-# A passage is a possible notice if it has one of these, in lower case.
-CUES = "licen[cs]|copyright|rights reserved|permission|redistribut|public domain|released under|cc[ -]by|cc0|gpl"
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(-[\w.-]+|\.(txt|md|rst|lesser))?\z"
 MATCH = "struct<grants: boolean, evidence: double, license: string, is_passage: boolean, similarity: double>"
 
@@ -55,9 +53,7 @@ def _inherited(files: DataFrame, declared: DataFrame, work: Workspace) -> DataFr
     return found.groupBy("folder").agg(F.max_by("best", "depth").alias("best")).select("folder", "best.*")
 
 
-def scan_licenses(
-    files: DataFrame, templates: Sequence[tuple] = TEMPLATES, threshold: float = 0.8, cues: str = CUES
-) -> DataFrame:
+def scan_licenses(files: DataFrame, templates: Sequence[tuple] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
     """Add ``license``, ``similarity``, ``origin`` and ``license_path`` to rows of ``path`` and ``text``.
 
     ``templates`` hold the fields of a ``Template``. Each is compared with every sentence, paragraph and run of comment
@@ -75,8 +71,7 @@ def scan_licenses(
     """
     file_key = {"path_hash": F.xxhash64("path"), "text_hash": F.xxhash64("text")}
     with Workspace(files.sparkSession) as work:
-        suspects = files.where(F.lower("text").rlike(cues))
-        scanned = suspects.select(*named(file_key), "path", _own_match(templates, threshold).alias("own"))
+        scanned = files.select(*named(file_key), "path", _own_match(templates, threshold).alias("own"))
         matches = scanned.where("own IS NOT NULL").select(*file_key, "path", "own.*")
         strongest = matches.groupBy(*file_key).agg(_strongest())
         declared = store(strongest.select(*file_key, "best.*"))

@@ -7,7 +7,7 @@ from math import hypot, log
 import pytest
 
 from brinelab.llm import license_templates as wording
-from brinelab.llm.license_matching import TemplateIndex
+from brinelab.llm.license_matching import TemplateIndex, terms_of
 from brinelab.llm.licenses import scan_licenses
 from tests.llm.samples import in_order, sentence, table
 
@@ -77,7 +77,7 @@ def test_notices_are_found_among_other_words(spark):
 
 
 def test_a_full_licence_text_overrules_the_folder_above(spark):
-    names = ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    names = ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0"]
     files = [(f"a/{name}/x.py", "x = 1") for name in names] + [("a/LICENSE", wording.MIT_GRANT)]
     files += [(f"a/{name}/LICENSE", f"{sentence(1, 30)}\n{wording.full_text(name)[:-300]}") for name in names]
     rows = in_order(scan_licenses(table(spark, files, FILES)))[: len(names)]
@@ -89,9 +89,30 @@ def test_sliding_windows_score_as_if_each_were_cut_out():
     for seed in range(50):
         terms = random.Random(seed).choices("free license for all users closed odd other".split(), k=30)
         apart = [m for start in range(25) for m in index.matches(" ".join(terms[start : start + 6]), [0], 0.6)]
-        expected = max((m.evidence, m.similarity) for m in apart if m.is_passage)
-        (slid,) = [m for m in index.matches(" ".join(terms), [0], 0.6) if not m.is_passage]
-        assert (slid.evidence, slid.similarity) == pytest.approx(expected)
+        expected = sorted((m.evidence, m.similarity) for m in apart if m.is_passage)[-1:]
+        slid = [(m.evidence, m.similarity) for m in index.matches(" ".join(terms), [0], 0.6) if not m.is_passage]
+        assert slid == [pytest.approx(best) for best in expected]
+
+
+def test_a_notice_needs_no_cue_word_and_a_stray_word_is_no_notice(spark):
+    cases = {
+        "Creative Commons Attribution-NonCommercial 4.0 International": ("CC-BY-NC-4.0", "own"),
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International": ("CC-BY-NC-ND-4.0", "own"),
+        "Copyright Nobody.\n\nCreative Commons Attribution-ShareAlike 4.0 International": ("CC-BY-SA-4.0", "own"),
+        "Kommst du? Mit. The new. Simplified.": ("ISC", "inherited"),
+    }
+    files = [("a/LICENSE", wording.ISC_GRANT), *(("a/doc.txt", text) for text in cases)]
+    rows = in_order(scan_licenses(table(spark, files, FILES)))[1:]
+    assert [(row["license"], row["origin"]) for row in rows] == list(cases.values())
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+def test_skipping_unreachable_templates_loses_no_match(threshold):
+    index, draw = TemplateIndex(wording.TEMPLATES), random.Random(0)
+    for template in index.templates[::7]:
+        text = " ".join(word for word in template.wording.split() if draw.random() < 0.9) + f". {sentence(1, 5)}"
+        pruned = index.matches(text, index.reachable(terms_of(text), threshold), threshold)
+        assert sorted(pruned) == sorted(index.matches(text, range(len(index.templates)), threshold))
 
 
 def test_an_empty_table(spark):
