@@ -49,12 +49,13 @@ SIDE_WORDS = frozenset(
 class Node:
     """A container. ``name`` tells it from its siblings, and ``style`` lists the kinds of its children in order.
 
-    It is ``titled`` if it is an article or holds a headline.
+    It is ``titled`` if it is an article or holds a headline, and ``no_story`` if it is hidden or a ``nav``.
     """
 
     parent: int
     name: str
     aside: bool = False
+    no_story: bool = False
     titled: bool = False
     style: list[str] = field(default_factory=list)
 
@@ -130,7 +131,7 @@ class Outline:
             kind = ".".join([tag, *sorted(words)])
             self._note_child(node, kind)
             self._siblings[node, kind] += 1
-            self.nodes.append(Node(node, f"{kind}[{self._siblings[node, kind]}]", aside))
+            self.nodes.append(Node(node, f"{kind}[{self._siblings[node, kind]}]", aside, hidden or tag == "nav"))
             node = len(self.nodes) - 1
         if tag in ("article", "h1"):
             self.nodes[node].titled = True
@@ -140,7 +141,7 @@ class Outline:
     def _clear_wrappers(self, node: int) -> None:
         """What wraps the page's first main content is layout, even if it is a form or calls itself "has-sidebar"."""
         while node > 0 and not self._found_main:
-            self.nodes[node].aside = False
+            self.nodes[node].aside = self.nodes[node].no_story = False
             node = self.nodes[node].parent
         self._found_main = True
 

@@ -24,7 +24,7 @@ from brinelab.llm.frames import named, spare_name, with_findings
 from brinelab.llm.outline import Outline
 from brinelab.llm.urls import url_host
 
-NODES = """array<struct<path: bigint, parent: int, aside: boolean, titled: boolean, style: bigint,
+NODES = """array<struct<path: bigint, parent: int, aside: boolean, no_story: boolean, titled: boolean, style: bigint,
     blocks: array<struct<block: bigint, chars: int>>>>"""
 BLOCKS = "array<struct<place: int, text: string>>"
 # With each further style of a node, its children count this much less and its own presentation more.
@@ -43,7 +43,7 @@ def _nodes_of(outline: Outline) -> list[tuple]:
     for node in outline.nodes:
         paths.append(_hash(node.name, paths[node.parent] if paths else 0))
     return [
-        (path, node.parent, node.aside, node.titled, _hash(" ".join(node.style)), list(own.items()))
+        (path, node.parent, node.aside, node.no_story, node.titled, _hash(" ".join(node.style)), list(own.items()))
         for path, node, own in zip(paths, outline.nodes, blocks)
     ]
 
@@ -140,13 +140,34 @@ def _with_descendants(nodes: list[dict], marked: list[bool]) -> list[bool]:
     return reached
 
 
+def _way_to_root(nodes: list[dict], place: int) -> list[int]:
+    way = [place]
+    while way[-1] > 0:
+        way.append(nodes[way[-1]]["parent"])
+    return way
+
+
+def _set_aside(nodes: list[dict], slot_share: float) -> list[bool]:
+    """Whether each node is in a branch that is marked as aside, and in which the tree doesn't find the story."""
+    marked, barred = (_with_descendants(nodes, [node[sign] for node in nodes]) for sign in ("aside", "no_story"))
+    main = max(range(len(nodes)), key=lambda place: (not barred[place], nodes[place]["information"], not marked[place]))
+    if not marked[main]:
+        return marked
+    trunk, least = set(_way_to_root(nodes, main)), slot_share * nodes[main]["information"]
+    ignored = _with_descendants(nodes, [node["aside"] and place not in trunk for place, node in enumerate(nodes)])
+    # A reader's comment may well outweigh the article beside it, but the article has the headline.
+    has_headline = any(node["titled"] and was and not gone for node, was, gone in zip(nodes, marked, ignored))
+    beside = (branch for place, branch in enumerate(_weigh_branches(nodes, marked)) if place not in trunk)
+    has_rival = any(branch.titled and branch.information >= least for branch in beside)
+    return marked if has_rival and not has_headline else ignored
+
+
 def _prune(nodes: list[dict], threshold: float, slot_share: float, trust_markup: bool) -> list[bool]:
     """Whether each node of one page keeps its text."""
-    ignored = _with_descendants(nodes, [trust_markup and node["aside"] for node in nodes])
+    ignored = _set_aside(nodes, slot_share) if trust_markup else [False] * len(nodes)
     branches, places = _weigh_branches(nodes, ignored), range(len(nodes))
-    trunk = [max(places, key=lambda place: (not ignored[place], nodes[place]["information"], nodes[place]["chars"]))]
-    while trunk[-1] > 0:
-        trunk.append(nodes[trunk[-1]]["parent"])
+    main = max(places, key=lambda place: (not ignored[place], nodes[place]["information"], nodes[place]["chars"]))
+    trunk = _way_to_root(nodes, main)
     height = next((height for height, place in enumerate(trunk) if branches[place].titled), len(trunk) - 1)
     story, around_story, on_trunk = branches[trunk[height]], set(trunk[height + 1 :]), set(trunk)
     limit = threshold * nodes[trunk[0]]["content"]
@@ -175,6 +196,9 @@ def extract_main_text(
     the story with under ``threshold`` times the story's presentation and under ``slot_share`` of its information.
     With ``trust_markup``, branches that the page itself marks as menus, comments and the like have no importance.
     That catches readers' comments, which vary as a story does, and is all there is to go by on a host of one page.
+    The tree decides first, though: marks around the main node, such as class="has-sidebar", are void. They stand only
+    on a hidden element, on a ``nav``, and on a branch without a headline beside an unmarked one that has a headline
+    and at least ``slot_share`` of the main node's information.
 
     Character references are decoded, white space in a block becomes one space, and blocks are joined by an empty
     line. Null html, or a page without text, gives an empty text. URLs without a host share one tree. Pages of a host
@@ -189,8 +213,8 @@ def extract_main_text(
         nodes = work.store(page_nodes(pages))
         sized = nodes.withColumn("chars", F.expr("aggregate(blocks.chars, 0, (total, chars) -> total + chars)"))
         rated = sized.join(work.store(site_style_tree(nodes)), "node")
-        own, shared = ("parent", "aside", "titled", "chars"), ("n_styles", "presentation", "content", "information")
-        node = F.struct("place", *own, *shared)
+        own = ("parent", "aside", "no_story", "titled", "chars")
+        node = F.struct("place", *own, "n_styles", "presentation", "content", "information")
         outlines = rated.groupBy("site", "page").agg(F.sort_array(F.collect_list(node)).alias("nodes"))
         verdicts = sliced_udf(prune, "array<boolean>", lambda batch: NODE_BYTES * list_sizes(batch))
         findings = store(outlines.select("site", "page", verdicts("nodes").alias("kept")))

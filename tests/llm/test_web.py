@@ -145,6 +145,23 @@ def test_markup_is_read_like_a_browser_would(spark):
     assert extract_main_text(table(spark, [], PAGES)).collect() == []
 
 
+def test_a_mark_around_the_story_does_not_remove_it(spark):
+    layouts = [
+        "<nav>Home</nav><div class='layout has-sidebar'><div>{story}</div><div class=sidebar>{short}</div></div>",
+        "<form><div class=share-enabled>{story}</div></form><div hidden>{long}</div>",
+        "<main><div class='post comments-open'>{story}</div></main><nav>{long}</nav>",
+        "<article>{story}</article><div id=comments><div>{long}</div></div>",
+    ]
+    texts = [{"story": sentence(n, 60), "short": sentence(-n, 5), "long": sentence(n + 50, 90)} for n in range(6)]
+    pages = [
+        (f"http://{'many' if n else 'single'}{number}.test/", layout.format(**own))
+        for number, layout in enumerate(layouts)
+        for n, own in enumerate(texts)
+    ]
+    rows = in_order(extract_main_text(table(spark, pages, PAGES)))
+    assert [row["text"] for row in rows] == [own["story"] for own in texts] * len(layouts)
+
+
 def article_of(page):
     blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
     return "\n\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
