@@ -1,24 +1,34 @@
 """A single shallow regression tree, fitted by MLlib."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brinelab.cluster import MAX_TASKS, ROWS_PER_TASK, checkpoint
 from brinelab.functions.numeric import all_finite
-from brinelab.models.base import Spec, collect_per_group, without_test
+from brinelab.models.base import Spec, without_test
+from brinelab.models.binning import Coding, measure_codings
 from brinelab.study import SEED
 
 FEWEST_TASKS = 8
+# MLlib squares its maxBins in 32 bits.
+MOST_BINS = math.isqrt(2**31 - 1)
 
 
-def _assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="_vector", handleInvalid="keep").transform(rows)
+def _assemble(rows: DataFrame, features: Sequence[str], coding: Coding) -> DataFrame:
+    """Add ``_vector``, the bin of each feature. A value on a threshold is in the lower bin."""
+    bins = [f"_bin_{number}" for number in range(len(features))]
+    # Bucketizer wants two bins even for a constant feature, so the largest double gets one of its own.
+    edges = [[-math.inf, *np.nextafter(own, math.inf), np.finfo(float).max, math.inf] for own in coding.thresholds]
+    binned = Bucketizer(splitsArray=edges, inputCols=list(features), outputCols=bins, handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=bins, outputCol="_vector", handleInvalid="keep")
+    return assembler.transform(binned.transform(rows)).drop(*bins)
 
 
 def _in_group(by: Sequence[str], keys: Sequence) -> Column:
@@ -27,37 +37,45 @@ def _in_group(by: Sequence[str], keys: Sequence) -> Column:
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted MLlib tree for the keys of each group, and the columns that make up their feature vector."""
+    """A fitted MLlib tree with the coding of each group, and the columns that make up their feature vector."""
 
     features: Sequence[str]
     by: Sequence[str]
-    trees: Mapping[tuple, DecisionTreeRegressionModel]
+    trees: Sequence[tuple[Coding, DecisionTreeRegressionModel]]
 
     def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and ``prediction``, the mean target of the row's leaf."""
-        scored, estimates = _assemble(rows, self.features), [F.lit(None).cast("double")]
-        for keys, tree in self.trees.items():
-            scored = tree.transform(scored)
-            estimates.append(F.when(_in_group(self.by, keys), F.col(tree.getPredictionCol())))
+        scored, estimates = rows, [F.lit(None).cast("double")]
+        for coding, tree in self.trees:
+            scored = tree.transform(_assemble(scored, self.features, coding)).drop("_vector")
+            estimates.append(F.when(_in_group(self.by, coding.keys), F.col(tree.getPredictionCol())))
         return scored.select(*keep, F.when(all_finite(self.features), F.coalesce(*estimates)).alias("prediction"))
 
 
 @dataclass(frozen=True)
 class TreeSpec(Spec):
-    """A squared-error tree that tries up to ``max_bins`` thresholds per feature. Groups are fitted one by one."""
+    """A squared-error tree that tries up to ``max_bins`` thresholds per feature. Groups are fitted one by one.
+
+    The thresholds come from counts of all rows, as a forest's do. MLlib sees every bin in groups of up to 2.1 billion
+    rows; in a larger one it looks for the occupied bins in a sample of that size.
+    """
 
     max_depth: int = 5
     max_bins: int = 256
     seed: int = SEED
 
     def fit(self, rows: DataFrame, by: Sequence[str] = ()) -> TreeModel:
-        train, trees = checkpoint(without_test(rows).select(*by, self.key, *self.features, self.target)), {}
+        train, trees = checkpoint(without_test(rows).select(*by, self.key, *self.features, self.target)), []
         regressor = DecisionTreeRegressor(
-            featuresCol="_vector", labelCol=self.target, maxDepth=self.max_depth, maxBins=self.max_bins, seed=self.seed
+            featuresCol="_vector", labelCol=self.target, maxDepth=self.max_depth, seed=self.seed
         )
-        for number, (*keys, n_rows) in enumerate(collect_per_group(train.groupBy(*by).count().where("count > 0"))):
-            # MLlib samples each partition for its thresholds. A layout that the rows alone decide makes reruns agree.
-            n_tasks = min(max(FEWEST_TASKS, math.ceil(n_rows / ROWS_PER_TASK)), MAX_TASKS)
-            fixed = train.where(_in_group(by, keys)).repartition(n_tasks, self.key).sortWithinPartitions(self.key)
-            trees[tuple(keys)] = regressor.setPredictionCol(f"_estimate_{number}").fit(_assemble(fixed, self.features))
+        for number, coding in enumerate(measure_codings(train, self, by, self.max_bins)):
+            # MLlib sums in the order of the rows. A layout that the rows alone decide makes reruns agree.
+            n_tasks = min(max(FEWEST_TASKS, math.ceil(coding.n_rows / ROWS_PER_TASK)), MAX_TASKS)
+            own = train.where(_in_group(by, coding.keys))
+            fixed = own.repartition(n_tasks, self.key).sortWithinPartitions(self.key)
+            # MLlib finds its cuts in maxBins squared rows, so that must cover all. The bins still bound its histograms.
+            regressor.setMaxBins(max(self.max_bins + 1, min(math.isqrt(coding.n_rows) + 1, MOST_BINS)))
+            regressor.setPredictionCol(f"_estimate_{number}")
+            trees.append((coding, regressor.fit(_assemble(fixed, self.features, coding))))
         return TreeModel(self.features, by, trees)

@@ -146,6 +146,12 @@ def test_feature_sets_are_fitted_without_the_features_they_lack(rows):
     assert list(scores.r2 > 0.95) == [True, False, False] and list(scores.r2 > 0.5) == [True, True, False]
 
 
+def test_a_tree_takes_its_thresholds_from_all_rows(spark):
+    table = spark.range(200_000).selectExpr("id AS row_id", "double(least(id, 7)) AS a", "1 AS b", "a AS log_s")
+    model = TreeSpec(["a", "b"], max_depth=7, max_bins=16).fit(table)
+    np.testing.assert_allclose(frame(score(model, table.where("row_id < 8")), "row_id").prediction, range(8))
+
+
 def test_tree_training(spark, small, tmp_path):
     scored = frame(forests.tree_training(spark, small, tmp_path), "row_id")
     train, test = scored[scored.split == "train"], scored[scored.split == "test"]
