@@ -79,7 +79,7 @@ def block_pairs(members: DataFrame, block_weight: int) -> DataFrame:
     n_settled = F.when(F.sum("weight") > block_weight, blocks_of(settled)).otherwise(0)
     sizes = group_figures(members, "bucket", n_open=blocks_of(~settled), n_settled=n_settled)
     own_block = "pmod(xxhash64(node), {})".format
-    placed = members.join(sizes.where("n_open > 0"), "bucket").selectExpr(
+    placed = members.join(sizes.where("n_open > 0").hint("merge"), "bucket").selectExpr(
         "*",
         f"if(settled AND n_settled > 0, n_open + {own_block('n_settled')}, {own_block('n_open')}) AS block",
         "explode(sequence(0L, n_open + if(settled, 0, n_settled) - 1)) AS partner",

@@ -9,7 +9,9 @@ from brinelab.llm.decontamination import mark_contamination
 from brinelab.llm.lines import remove_repeated_lines
 from brinelab.llm.near_duplicates import mark_near_duplicates
 from brinelab.llm.pieces import digest_pieces
+from brinelab.llm.prefix_trie import PrefixTrie
 from brinelab.llm.quality import MEASURES, calibrate_cutoffs, judge_quality
+from brinelab.llm.simhash import mark_simhash_duplicates
 from brinelab.llm.spans import words_of
 from brinelab.llm.style_tree import extract_main_text
 from brinelab.llm.substrings import remove_repeated_passages
@@ -63,6 +65,12 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.selectExpr("doc_id", "class_id", "doc_id = class_id AS kept")
 
 
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its SimHash in hexadecimal, and the smallest id that steps of two bits or fewer reach."""
+    marked = mark_simhash_duplicates(read_text_table(spark, data_dir, "documents"))
+    return marked.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of every web page."""
     extracted = extract_main_text(read_text_table(spark, data_dir, "pages"))
@@ -96,3 +104,14 @@ def chat_round_trip(turns: DataFrame, tokenizer_dir: str | None = None, piece_by
     return digest_pieces(measured, "conv_id", list(texts), list(sizes)).select(
         "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_tokens"
     )
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """Each node's figures, with a token per byte, and the digest of the ids that end there, joined by commas."""
+    listed = trie.ends.selectExpr("node", "piece", "false AS whole", "concat_ws(',', conv_ids) AS ends_sha256")
+    digests = digest_pieces(listed, "node", ["ends_sha256"], separator=",")
+    return trie.nodes.join(digests.hint("merge"), "node", "left").selectExpr(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves"),
+        "saved_bytes AS saved_tokens",
+        "nvl(ends_sha256, sha2('', 256)) AS ends_sha256",
+    )

@@ -38,23 +38,25 @@ def cut_into_pieces(rows: DataFrame, key: str, piece_bytes: int) -> DataFrame:
     return placed.groupBy(key, "piece").agg(F.every("whole").alias("whole"), items)
 
 
-def digest_pieces(pieces: DataFrame, key: str, texts: Sequence[str], counts: Sequence[str]) -> DataFrame:
+def digest_pieces(
+    pieces: DataFrame, key: str, texts: Sequence[str], counts: Sequence[str] = (), separator: str = ""
+) -> DataFrame:
     """Per ``key``, the sums of the ``counts`` and the SHA-256 digest of each of the ``texts`` over all its pieces.
 
     A ``whole`` group is digested where it is. A digest can't be put together from parts, so the other groups' texts
-    are streamed through it in the order of ``piece``, a batch at a time.
+    are streamed through it in the order of ``piece``, a batch at a time, with ``separator`` between them.
     """
     schema = pieces.select(key, *texts, *counts).schema
     arrow_schema = to_arrow_schema(schema)
 
     def summarise(own: Iterable[dict]) -> dict:
         digests, sums = {name: sha256() for name in texts}, dict.fromkeys(counts, 0)
-        for piece in own:
+        for number, piece in enumerate(own):
             if piece["whole"]:
                 return piece
             sums = {name: total + piece[name] for name, total in sums.items()}
             for name, digest in digests.items():
-                digest.update(piece[name].encode())
+                digest.update(((separator if number else "") + piece[name]).encode())
         return piece | sums | {name: digest.hexdigest() for name, digest in digests.items()}
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
