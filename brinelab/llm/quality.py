@@ -1,10 +1,11 @@
 """Quality rules whose cutoffs carry a guarantee on how many good documents they reject.
 
 The cutoffs are chosen by testing (Angelopoulos et al. 2021, "Learn then Test"). A policy gives each rule one of its
-candidate cutoffs or switches it off. In each stratum, an exact binomial test on the good labelled documents certifies
-the policies that reject at most a given share of good documents, with Bonferroni's correction over all policies and
-strata. Of the certified policies, the one that misjudges the fewest labelled documents is taken, and of equals the
-most lenient.
+candidate cutoffs or switches it off, and the policies form a ladder from lenient to strict that is fixed beforehand.
+In each stratum, exact binomial tests on the good labelled documents certify policy after policy as rejecting at most
+a given share of good documents, until one test fails. Testing in a fixed sequence needs no correction along the ladder;
+across strata, Bonferroni's applies. Of the certified policies, the one that misjudges the fewest labelled documents is
+taken, and of equals the most lenient.
 """
 
 import math
@@ -25,7 +26,7 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
 BASE_FAILURE = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
-CUTOFFS = """stratum string, pooled boolean, n_good bigint, n_bad bigint, certified boolean, cutoffs array<double>,
+CUTOFFS = """stratum string, n_good bigint, n_bad bigint, certified boolean, cutoffs array<double>,
     good_rejected bigint, bad_rejected bigint, false_rejection_bound double"""
 
 
@@ -112,41 +113,41 @@ def binomial_upper_bound(k: int, n: int, level: float) -> float:
     return high
 
 
+def policy_ladder(rules: Sequence[Rule]) -> np.ndarray:
+    """A row per policy: how many of each rule's candidate cutoffs a document may exceed.
+
+    The first has every rule off. Each further one tightens a single rule by one candidate, the rules taking turns so
+    that all reach their strictest cutoffs together.
+    """
+    sizes = [len(rule.candidates) for rule in rules]
+    steps = sorted((taken / size, number) for number, size in enumerate(sizes) for taken in range(size))
+    tightened = np.eye(len(rules), dtype=int)[[number for _, number in steps]]
+    return np.vstack([sizes, sizes - tightened.cumsum(axis=0)])
+
+
 def choose_policy(cells: pa.Table, rules: Sequence[Rule], max_false_rejection: float, level: float) -> pa.Table:
-    """Test all policies of one stratum at ``level`` and choose one.
+    """Climb the ``policy_ladder`` for one stratum while the tests at ``level`` pass, and choose among those steps.
 
     ``cells`` counts its labelled documents by ``grades``: how many of each rule's candidate cutoffs they exceed.
     """
-    options = [[*sorted(rule.candidates), None] for rule in rules]
-    grades = tuple(np.array(cells["grades"].to_pylist()).T)
-
-    def rejected(label: str) -> np.ndarray:
-        kept = np.zeros([len(option) for option in options], np.int64)
-        np.add.at(kept, grades, cells[label].to_numpy())
-        for axis in range(kept.ndim):
-            kept = kept.cumsum(axis)
-        return kept.max() - kept
-
-    good, bad = rejected("n_good"), rejected("n_bad")
-    n_good, n_bad = (int(cells[label].to_numpy().sum()) for label in ("n_good", "n_bad"))
+    ladder, grades = policy_ladder(rules), np.array(cells["grades"].to_pylist())
+    labels = np.stack([cells["n_good"].to_numpy(), cells["n_bad"].to_numpy()])
+    (n_good, n_bad), (good, bad) = labels.sum(axis=1).tolist(), labels @ (grades[:, None] > ladder).any(axis=2)
     log_p_values = binomial_log_cdf(int(n_good * max_false_rejection), n_good, max_false_rejection)
-    certified = good < np.count_nonzero(log_p_values <= math.log(level))
-    # The last policy switches every rule off. It rejects nothing, so it needs no certificate.
-    all_off = good.size - 1
-    allowed = np.union1d(np.flatnonzero(certified), [all_off])
-    leniency = np.indices(good.shape).sum(0)
-    best = allowed[np.lexsort((-leniency.flat[allowed], (good - bad).flat[allowed]))[0]]
-    cutoffs = [option[at] for option, at in zip(options, np.unravel_index(best, good.shape))]
+    # Each policy rejects all that those before it do, so none passes once one has failed.
+    n_certified = np.count_nonzero(good < np.count_nonzero(log_p_values <= math.log(level)))
+    # The first policy rejects nothing, so it needs no certificate.
+    best = int(np.argmin((good - bad)[: max(n_certified, 1)]))
+    cutoffs = [[*sorted(rule.candidates), None][allowed] for rule, allowed in zip(rules, ladder[best])]
     policy = {
         "stratum": cells["stratum"][:1],
-        "pooled": cells["pooled"][:1],
         "n_good": [n_good],
         "n_bad": [n_bad],
-        "certified": [bool(certified.any())],
+        "certified": [bool(n_certified)],
         "cutoffs": pa.array([cutoffs], pa.list_(pa.float64())),
-        "good_rejected": [good.flat[best]],
-        "bad_rejected": [bad.flat[best]],
-        "false_rejection_bound": [0.0 if best == all_off else binomial_upper_bound(good.flat[best], n_good, level)],
+        "good_rejected": [good[best]],
+        "bad_rejected": [bad[best]],
+        "false_rejection_bound": [binomial_upper_bound(good[best], n_good, level) if best else 0.0],
     }
     return pa.table(policy)
 
@@ -163,7 +164,7 @@ def calibrate_cutoffs(
     max_false_rejection: float = 0.05,
     confidence: float = 0.95,
 ) -> DataFrame:
-    """Choose ``cutoffs``, one per rule or null for off, for each stratum and for all strata ``pooled``.
+    """Choose ``cutoffs``, one per rule or null for off, for each stratum.
 
     With probability ``confidence``, all rows' cutoffs at once reject at most ``max_false_rejection`` of their good
     documents that pass the base rules. That holds if ``labels`` (``doc_id``, ``quality`` 1 or 0) are a random holdout
@@ -182,12 +183,10 @@ def calibrate_cutoffs(
     verdicts = labels.where("quality IS NOT NULL").groupBy("doc_id").agg((F.max("quality") > 0).alias("good"))
     labelled = graded.join(verdicts, "doc_id").distinct()
     counts = F.count_if("good").alias("n_good"), F.count_if(~F.col("good")).alias("n_bad")
-    by_stratum = labelled.groupingSets([["stratum", "grades"], ["grades"]], "stratum", "grades")
     with Workspace(docs.sparkSession) as work:
-        cells = work.store(by_stratum.agg((F.grouping("stratum") == 1).alias("pooled"), *counts))
-        n_tests = cells.select("stratum").distinct().count() * math.prod(len(rule.candidates) + 1 for rule in rules)
-        level = (1 - confidence) / max(n_tests, 1)
-        # A stratum has at most one cell per policy, however many documents it holds.
+        cells = work.store(labelled.groupBy("stratum", "grades").agg(*counts))
+        level = (1 - confidence) / max(cells.select("stratum").distinct().count(), 1)
+        # A stratum has at most one cell per combination of grades, however many documents it holds.
         choose = cells.groupBy("stratum").applyInArrow
         return store(choose(lambda own: choose_policy(own, rules, max_false_rejection, level), CUTOFFS))
 
@@ -198,21 +197,18 @@ def judge_quality(
     """Add the columns of ``measure_quality``, the names of the ``failed_rules``, ``kept`` and ``guarantee``.
 
     ``cutoffs`` come from ``calibrate_cutoffs`` with the same strata and rules. ``guarantee`` is "stratum" if the
-    document's stratum has a certificate of its own. Otherwise the pooled cutoffs apply, whose bound holds only for
-    the corpus as a whole ("pooled"); leave their row out to prevent that. Without either, only the base rules
-    reject ("none"). Null and empty texts fail the base rules. Each row is judged alone, whatever its id.
+    document's stratum has a certificate. Otherwise it is "none", and only the base rules reject: no document is
+    judged by a cutoff that wasn't certified for its own stratum. Null and empty texts fail the base rules. Each row is
+    judged alone, whatever its id.
     """
     key, own = spare_name(docs, "_stratum"), spare_name(docs, "_cutoffs")
-    certified = cutoffs.where("certified")
-    pooled = certified.where("pooled").first()
-    table = SideTable(certified.where("NOT pooled").select("stratum", "cutoffs").toDF(key, own), [key])
-    measured = measure_quality(table.join_to(docs.withColumn(key, _stratum(strata)), "left"))
-    chosen = F.coalesce(own, F.lit(pooled and pooled.cutoffs).cast("array<double>"))
+    table = SideTable(cutoffs.where("certified").select("stratum", "cutoffs").toDF(key, own), [key])
+    measured, chosen = measure_quality(table.join_to(docs.withColumn(key, _stratum(strata)), "left")), F.col(own)
     failed = F.array_compact(F.array(*(F.when(F.expr(r.score) > chosen[at], r.name) for at, r in enumerate(rules))))
     verdict = {
         "failed_rules": failed,
         "kept": ~F.col("base_failed") & (F.size(failed) == 0),
-        "guarantee": F.when(F.col(own).isNotNull(), "stratum").otherwise("pooled" if pooled else "none"),
+        "guarantee": F.when(F.col(own).isNotNull(), "stratum").otherwise("none"),
     }
     return measured.withColumns(verdict).drop(key, own)
 

@@ -19,6 +19,8 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tiny, tmp_path):
         5: sentence(1, 200),
         6: f"{sentence(2, 200)} and a few words more",
         7: f"{sentence(7, 200)} {leak}",
+        8: "",
+        9: "\n".join(sentence(100 + line, 500) for line in range(200)),
         None: sentence(8, 200),
     }
     rows = [(doc_id, text, None, None, None) for doc_id, text in texts.items()]
@@ -29,7 +31,7 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tiny, tmp_path):
         stage(spark, docs, tiny).write.parquet(str(tmp_path / name))
         docs = spark.read.parquet(str(tmp_path / name))
         survivors.append(sorted(row.doc_id or 0 for row in docs.select("doc_id").collect()))
-    assert survivors == [[0, 1, 1, 2, 5, 6, 7], [0, 1, 1, 2, 6, 7], [0, 1, 2, 7], [0, 1, 2], [0, 1, 2]]
+    assert survivors == [[0, 1, 1, 2, 5, 6, 7, 9], [0, 1, 1, 2, 6, 7, 9], [0, 1, 2, 7, 9], [0, 1, 2, 9], [0, 1, 2, 9]]
     second, library = docs.where("doc_id = 2").first(), Tokenizer.from_file(tokenizer_file(DOCUMENT_TOKENIZER))
     assert (second.token_ids, second.n_chars) == (library.encode(sentence(2, 200)).ids, len(sentence(2, 200)))
 
