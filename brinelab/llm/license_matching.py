@@ -21,6 +21,14 @@ COMMENT_BREAK = re.compile(r"(?m)^(?![ \t]*+(?:[#;%*]|//|/\*|--)).*\n?")
 # One rare word would carry a short template's cosine: the German "Mit." is very near "MIT License".
 FEWEST_SHARED = 3
 ROUNDING = 1e-6
+# A clause that rules a licence out, such as "not available under the MIT License".
+DENIAL = re.compile(r"(?i)(?:\b(?:not|never|no longer|neither|nor)|n['’]t)(?: \w+){0,2} under\b(?:(?! but )[^,;.\n])*")
+# A template of fewer terms than this is little more than a name. Among other words, it is a notice only with a cue in
+# it or just before it. Otherwise it is a mention, which counts within a text's header alone.
+NAME_TERMS = 12
+CUES, CUE_REACH = ("under", "spdx"), 5
+HEADER_TERMS = 50
+MENTION, RESERVATION, NOTICE = range(3)
 
 # Sums over the distinct terms of each span: a value per term, times a function of the term's count in the span.
 Totals = Callable[[np.ndarray, Callable[[np.ndarray], np.ndarray]], np.ndarray]
@@ -29,10 +37,10 @@ Totals = Callable[[np.ndarray, Callable[[np.ndarray], np.ndarray]], np.ndarray]
 class Match(NamedTuple):
     """``similarity`` is a cosine, and ``evidence`` the length of the span's vector along the template's.
 
-    Matches sort by strength. A mere reservation of rights counts only where nothing is granted.
+    Matches sort by strength, first of all by ``standing``: a notice, a reservation of rights, or a mere mention.
     """
 
-    grants: bool
+    standing: int
     evidence: float
     license: str
     is_passage: bool
@@ -74,6 +82,13 @@ def _window_totals(sequence: np.ndarray, width: int) -> Totals:
     return totals
 
 
+def _name_standings(terms: list[str], width: int) -> np.ndarray:
+    """What a licence's name would be in each window of ``width`` terms: a notice, a mention, or less than either."""
+    starts, cues = np.arange(len(terms) - width + 1), np.cumsum([0, *(term in CUES for term in terms)])
+    has_cue = cues[starts + width] > cues[np.maximum(starts - CUE_REACH, 0)]
+    return np.select([has_cue, starts < HEADER_TERMS], [NOTICE, MENTION], MENTION - 1)
+
+
 class TemplateIndex:
     """The templates as ``unit`` vectors: a column for each, a row per term, and a last row for all other terms."""
 
@@ -119,9 +134,15 @@ class TemplateIndex:
                 if fits.any() and not is_passage:
                     in_name = np.isin(np.arange(len(numbers)), [numbers[term] for term in name])
                     fits &= totals(in_name, np.sign) == len(name)
-                if fits.any():
-                    strength, cosine = max(zip(evidence[fits].round(6).tolist(), similarity[fits].tolist()))
-                    yield Match(spdx != PROPRIETARY, strength, spdx, is_passage, cosine)
+                if not fits.any():
+                    continue
+                standings = np.full(len(fits), RESERVATION if spdx == PROPRIETARY else NOTICE)
+                if not is_passage and spdx != PROPRIETARY and self.lengths[number] < NAME_TERMS:
+                    standings = _name_standings(terms, width(number))
+                found = zip(standings[fits].tolist(), evidence[fits].round(6).tolist(), similarity[fits].tolist())
+                standing, strength, cosine = max(found)
+                if standing >= MENTION:
+                    yield Match(standing, strength, spdx, is_passage, cosine)
 
         def width(number: int) -> int:
             return min(self.lengths[number], len(terms))
@@ -132,6 +153,6 @@ class TemplateIndex:
             yield from score(_window_totals(sequence, size), list(group), False)
 
     def strongest(self, text: str, threshold: float) -> Match | None:
-        """The strongest match anywhere in a text."""
+        """The strongest match anywhere in a text, outside the clauses that deny a licence."""
         chosen = self.reachable(terms_of(text), threshold)
-        return max(self.matches(text, chosen, threshold), default=None) if len(chosen) else None
+        return max(self.matches(DENIAL.sub(" not", text), chosen, threshold), default=None) if len(chosen) else None

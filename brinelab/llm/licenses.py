@@ -13,12 +13,13 @@ from pyspark.sql.types import DataType
 
 from brinelab.cluster import Workspace, store
 from brinelab.llm.batches import sliced_udf
-from brinelab.llm.frames import named, with_findings
-from brinelab.llm.license_matching import TemplateIndex
-from brinelab.llm.license_templates import PROPRIETARY, TEMPLATES
+from brinelab.llm.frames import named, spare_name, with_findings
+from brinelab.llm.license_matching import MENTION, NOTICE, TemplateIndex
+from brinelab.llm.license_templates import TEMPLATES
 
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(-[\w.-]+|\.(txt|md|rst|lesser))?\z"
-MATCH = "struct<grants: boolean, evidence: double, license: string, is_passage: boolean, similarity: double>"
+UNKNOWN = "unknown"
+MATCH = "struct<standing: int, evidence: double, license: string, is_passage: boolean, similarity: double>"
 
 
 def _own_match(templates: Sequence[tuple], threshold: float) -> Column:
@@ -38,9 +39,13 @@ def _folder() -> Column:
 
 
 def _strongest() -> Column:
-    """The match with the most evidence. A mere reservation of rights counts only where nothing is granted."""
-    grants = (F.col("license") != PROPRIETARY).alias("grants")
-    return F.max(F.struct(grants, "evidence", "license", "similarity", "path")).alias("best")
+    return F.max(F.struct("standing", "evidence", "license", "similarity", "path")).alias("best")
+
+
+def _declared(own: Column) -> Column:
+    """What a file declares. A licence file always declares something, if only terms that aren't recognised."""
+    is_unknown = F.col("path").rlike(LICENSE_FILE) & (own.isNull() | (own["standing"] == MENTION))
+    return F.when(is_unknown, F.struct(*map(F.lit, (MENTION, 0, UNKNOWN, False, None))).cast(MATCH)).otherwise(own)
 
 
 def _inherited(files: DataFrame, declared: DataFrame, work: Workspace) -> DataFrame:
@@ -58,36 +63,45 @@ def scan_licenses(files: DataFrame, templates: Sequence[tuple] = TEMPLATES, thre
 
     ``templates`` hold the fields of a ``Template``. Each is compared with every sentence, paragraph and run of comment
     lines, with the whole text, and with every window of its own length, so the words around a notice don't hide it.
-    A match has a cosine of at least ``threshold`` and three of the template's words, or all of a shorter one. A text
-    that only mentions a licence by name matches too.
+    A match has a cosine of at least ``threshold`` and three of the template's words, or all of a shorter one. A clause
+    that denies a licence is skipped. Among matches of one kind the most evidence wins, and ties go to the later id.
+
+    A file takes the first of these that it has:
+
+    - a notice of its own (origin "own");
+    - the terms of the nearest licence file (LICENSE, COPYING and the like) in its folder or above ("inherited"). One
+      that matches no template still hides those further up, and gives the licence "unknown";
+    - a bare reservation of rights ("own");
+    - a licence that its header merely names ("mention").
 
-    A file takes its match with the most evidence (origin "own"); ties go to the later id. Failing that, it takes the
-    match of the nearest recognised licence file (LICENSE, COPYING and the like) in its folder or above ("inherited").
     Otherwise the origin is "none" and the other columns are null. Paths use ``/`` and should begin with the name of
     their repository.
 
-    A null or empty text declares nothing but inherits. A row with a null path inherits nothing. Repeated rows get
-    the same result, and rows that share a path are each judged by their own text.
+    Texts of any length are scanned whole. A null or empty text declares nothing but inherits. A row with a null path
+    inherits nothing. Repeated rows get the same result, and rows that share a path are each judged by their own text.
     """
     file_key = {"path_hash": F.xxhash64("path"), "text_hash": F.xxhash64("text")}
     with Workspace(files.sparkSession) as work:
         scanned = files.select(*named(file_key), "path", _own_match(templates, threshold).alias("own"))
-        matches = scanned.where("own IS NOT NULL").select(*file_key, "path", "own.*")
+        judged = scanned.withColumn("own", _declared(F.col("own")))
+        matches = judged.where("own IS NOT NULL").select(*file_key, "path", "own.*")
         strongest = matches.groupBy(*file_key).agg(_strongest())
         declared = store(strongest.select(*file_key, "best.*"))
         inherited = store(_inherited(files, declared, work))
 
-    def verdict(found: Column, origin: str) -> dict[str, Column]:
+    def verdict(above: Column) -> dict[str, Column]:
+        own = F.col(name)
+        inherits = above.isNotNull() & ~own["standing"].eqNullSafe(NOTICE) & ~own.eqNullSafe(above)
+        chosen = F.when(inherits, above).otherwise(own)
+        is_mention = (own["standing"] == MENTION) & (own["license"] != UNKNOWN)
+        origin = F.when(inherits, "inherited").when(is_mention, "mention").when(own.isNotNull(), "own")
         return {
-            "license": found["license"],
-            "similarity": found["similarity"],
-            "origin": F.when(found.isNotNull(), origin).otherwise("none"),
-            "license_path": found["path"],
+            "license": chosen["license"],
+            "similarity": chosen["similarity"],
+            "origin": origin.otherwise("none"),
+            "license_path": chosen["path"],
         }
 
-    def unless_own(found: Column) -> dict[str, Column]:
-        has_own = F.col("origin") == "own"
-        return {name: F.when(has_own, F.col(name)).otherwise(new) for name, new in verdict(found, "inherited").items()}
-
-    with_own = with_findings(files, declared, file_key, lambda found: verdict(found, "own"))
-    return with_findings(with_own, inherited, {"folder": _folder()}, unless_own)
+    name = spare_name(files, "_own")
+    with_own = with_findings(files, declared, file_key, lambda found: {name: found})
+    return with_findings(with_own, inherited, {"folder": _folder()}, verdict).drop(name)

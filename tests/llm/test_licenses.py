@@ -2,14 +2,16 @@
 
 import random
 from collections import Counter
+from itertools import product
 from math import hypot, log
+from pathlib import PurePosixPath
 
 import pytest
 
 from brinelab.llm import license_templates as wording
 from brinelab.llm.license_matching import TemplateIndex, terms_of
 from brinelab.llm.licenses import scan_licenses
-from tests.llm.samples import in_order, sentence, table
+from tests.llm.samples import in_order, prose, sentence, table
 
 FILES = "path string, text string"
 
@@ -30,7 +32,9 @@ def test_files_declare_or_inherit_from_the_nearest_folder(spark):
         ("./a//deep/er/x.py", None, "MIT", "inherited", "a/LICENSE"),
         ("a/vendor/Copying.txt", three_clauses, "BSD-3-Clause", "own", "a/vendor/Copying.txt"),
         ("a/vendor/lib/y.c", "", "BSD-3-Clause", "inherited", "a/vendor/Copying.txt"),
-        ("a/vendor/lib/LICENSE", "Ask the owner.", "BSD-3-Clause", "inherited", "a/vendor/Copying.txt"),
+        ("a/vendor/closed/LICENSE", "No copying. Ask the owner.", "unknown", "own", "a/vendor/closed/LICENSE"),
+        ("a/vendor/closed/y.c", "int y;", "unknown", "inherited", "a/vendor/closed/LICENSE"),
+        ("a/reserved.c", f"// {owner}\n// See the LICENSE file.\nint r;", "MIT", "inherited", "a/LICENSE"),
         ("a/vendored/z.c", "int license = 3;", "MIT", "inherited", "a/LICENSE"),
         ("a/w.c", commented(f"{owner}\n\n{lesser}", " *") + "int w;", "LGPL-3.0", "own", "a/w.c"),
         ("b/v.go", "package v\n" + commented(three_clauses, "//") + "var v", "BSD-3-Clause", "own", "b/v.go"),
@@ -115,5 +119,53 @@ def test_skipping_unreachable_templates_loses_no_match(threshold):
         assert sorted(pruned) == sorted(index.matches(text, range(len(index.templates)), threshold))
 
 
+def test_a_licence_that_is_only_named_or_is_denied_never_beats_a_licence_file(spark):
+    cases = {
+        "This file is not available under the MIT License": (None, "none"),
+        "Not licensed under the MIT License.": (None, "none"),
+        f"{sentence(1, 3000)}. Our rival uses the MIT License. {sentence(2, 3000)}": (None, "none"),
+        "Our rival uses the MIT License for all its widgets.": ("MIT", "mention"),
+    }
+    files = [(f"{folder}/doc.txt", text) for folder in ("free", "bound") for text in cases]
+    files += [("bound/x", "Widget isn't released under the MIT License but under the ISC License, as you can see.")]
+    files += [("bound/LICENSE", wording.full_text("GPL-3.0"))]
+    verdicts = [(row["license"], row["origin"]) for row in in_order(scan_licenses(table(spark, files, FILES)))]
+    assert verdicts == [*cases.values(), *[("GPL-3.0", "inherited")] * 4, ("ISC", "own"), ("GPL-3.0", "own")]
+
+
+def test_random_repositories_equal_a_plain_scan_and_a_walk_up_the_folders(spark):
+    rng = random.Random(0)
+    # The last two are worded alike, so that they tie.
+    templates = [(name, sentence(seed, 14)) for name, seed in zip("ABCDE", (1, 2, 3, 4, 4))]
+    frequency = Counter(term for _, template in templates for term in set(template.split()))
+
+    def weights(terms):
+        return {term: (1 + log(n)) * (1 + log(6 / (1 + frequency[term]))) for term, n in Counter(terms).items()}
+
+    def plain_match(text):
+        terms, found = text.split(), []
+        windows = [terms[at : at + 14] for at in range(len(terms) - 13)]
+        for (name, template), span in product(templates, [terms, *windows]):
+            own, theirs = weights(span), weights(template.split())
+            evidence = sum(weight * theirs.get(term, 0) for term, weight in own.items()) / hypot(*theirs.values())
+            found += [(round(evidence, 6), name)] if evidence >= 0.8 * hypot(*own.values()) else []
+        return max(found, default=(0, None))[1]
+
+    def text(number):
+        quoted = [word for word in rng.choice(templates)[1].split() if rng.random() < 0.75]
+        return " ".join([*prose(100 + number, rng.randint(1, 20)), *quoted, *prose(900 + number, rng.randint(0, 20))])
+
+    names = ["LICENSE", *"tuvwxyz"]
+    paths = {"/".join([*rng.choices("ab", k=rng.randint(1, 5)), rng.choice(names)]) for _ in range(150)}
+    files, expected = {path: text(number) for number, path in enumerate(sorted(paths))}, []
+    for path in files:
+        above = (f"{folder}/LICENSE" for folder in PurePosixPath(path).parents)
+        source = path if plain_match(files[path]) else next((name for name in above if name in files), None)
+        expected.append((source and (plain_match(files[source]) or "unknown"), source))
+    rows = in_order(scan_licenses(table(spark, files.items(), FILES), templates))
+    assert [(row["license"], row["license_path"]) for row in rows] == expected
+    assert {name for name, _ in expected} >= {"A", "B", "C", "E", "unknown"}
+
+
 def test_an_empty_table(spark):
     assert scan_licenses(table(spark, [], FILES)).collect() == []
