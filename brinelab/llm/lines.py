@@ -1,9 +1,8 @@
-"""Line deduplication by a segment-partition edit join (Li et al. 2011, "Pass-Join").
+"""Line deduplication by a segment-partition edit join.
 
-Cut into one segment more than the edits allowed, a line keeps at least one segment whole under those edits. Each
-distinct line is indexed by its length and its segments, and probes the indexes of its own and slightly shorter
-lengths with the few substrings that could be such a segment. Lines that meet in an index entry are compared in
-blocks of bounded size, first by their counts of characters and then by edit distance.
+Lines travel as hashes: equal ones are merged by a 128-bit digest, and the others find their candidates in the indexes
+of ``segments``. Only lines that meet another get their text back. They are compared in blocks of bounded size, first by
+their counts of characters and then by edit distance.
 """
 
 from collections.abc import Iterator
@@ -17,15 +16,8 @@ from pyspark.sql import functions as F
 from brinelab.cluster import Workspace, store
 from brinelab.llm.batches import list_sizes, offsets_of
 from brinelab.llm.edit_distance import bounded_edit_distance
-from brinelab.llm.frames import (
-    DOCUMENT,
-    block_pairs,
-    document_key,
-    group_figures,
-    keyed_texts,
-    spare_name,
-    with_findings,
-)
+from brinelab.llm.frames import DOCUMENT, block_pairs, document_key, keyed_texts, spare_name, with_findings
+from brinelab.llm.segments import bucket_members, meetings, split_crowded_buckets, with_entries
 from brinelab.llm.spans import WHITE_SPACE, once
 
 PLACE = "struct<doc_id: bigint, text_hash: int, line_no: int>"
@@ -40,44 +32,20 @@ def _is_blank(line: Column) -> Column:
     return ~line.rlike(f"[^{WHITE_SPACE}]")
 
 
-def distinct_lines(docs: DataFrame) -> DataFrame:
-    """Each distinct ``line`` that isn't blank, with the ``place`` of its first occurrence."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """Each ``line`` that isn't blank, with its ``place``, as a text for the segment join."""
     lines = keyed_texts(docs).select(*DOCUMENT, F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
-    place = F.min(F.struct(*DOCUMENT, "line_no"))
-    return lines.where(~_is_blank(F.col("line"))).groupBy("line").agg(place.alias("place"))
+    placed = lines.where(~_is_blank(F.col("line"))).select(F.struct(*DOCUMENT, "line_no").alias("place"), "line")
+    return placed.selectExpr("*", "xxhash64(place) AS node", "line AS rest", "0L AS scope", "false AS settled")
 
 
-def _entry(max_edits: int, shorter: int, segment: int, shift: int) -> Column:
-    """The index entry for one segment of lines that are ``shorter`` than this one, read here ``shift`` further on."""
-    length = f"(length - {shorter})"
-    start, end = (f"int({length} * {bound}L DIV {max_edits + 1})" for bound in (segment, segment + 1))
-    return F.expr(f"xxhash64({length}, {segment}, substring(line, {start} + {shift + 1}, {end} - {start}))")
-
-
-def _foreign_probes(max_edits: int) -> list[Column]:
-    """The entries, besides its own, under which a line may find one within ``max_edits`` that isn't longer.
-
-    Some whole segment has no more edits before it than segments, and likewise after it; that bounds its shift.
-    """
-    return [
-        _entry(max_edits, shorter, segment, shift)
-        for shorter in range(max_edits + 1)
-        for segment in range(max_edits + 1)
-        for shift in range(-segment, segment + 1)
-        if abs(shift - shorter) <= max_edits - segment and (shorter or shift)
-    ]
-
-
-def _meetings(lines: DataFrame, max_edits: int) -> DataFrame:
-    """Each ``node`` that meets another in an index entry, its ``bucket``. It is ``settled`` if it only probes there."""
-    own = [_entry(max_edits, 0, segment, 0) for segment in range(max_edits + 1)]
-    indexed = lines.select("node", F.explode_outer(F.array(*own)).alias("bucket"))
-    index = group_figures(indexed, "bucket", first_node=F.min("node"))
-    entries = F.array(*own, *_foreign_probes(max_edits))
-    probes = lines.select("node", F.posexplode_outer(entries).alias("probe", "bucket"))
-    found = probes.join(index, "bucket").where("node != first_node")
-    both = f"stack(2, bucket, node, probe > {max_edits}, bucket, first_node, false) AS (bucket, node, settled)"
-    return found.selectExpr(both).groupBy("bucket", "node").agg(F.min("settled").alias("settled"))
+def _first_occurrences(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """The first ``place`` of each distinct line, with its index ``entries`` if it is long enough to be compared."""
+    entries = F.when(F.col("length") >= min_chars, F.col("entries")).alias("entries")
+    digest = F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low")
+    hashed = with_entries(lines, max_edits).select(*digest, F.struct("place", entries).alias("first"))
+    firsts = hashed.groupBy("high", "low").agg(F.min("first").alias("first")).select("first.*")
+    return firsts.selectExpr("*", "xxhash64(place) AS node", "false AS settled")
 
 
 def _character_counts(lines: list[str]) -> np.ndarray:
@@ -93,7 +61,8 @@ def _first_matches(lines: list[str], side: np.ndarray, max_edits: int) -> Iterat
         # An edit changes at most two of the counts, by one each.
         close = np.abs(counts[:later] - counts[later]).sum(axis=1) <= 2 * max_edits
         for earlier in np.flatnonzero(close & (side[:later] != side[later])):
-            if (distance := bounded_edit_distance(lines[earlier], lines[later], max_edits)) is not None:
+            # A line that reached the bucket by several probes is at distance 0 from itself.
+            if distance := bounded_edit_distance(lines[earlier], lines[later], max_edits):
                 yield later, earlier, distance
                 break
 
@@ -111,22 +80,14 @@ def _verify(batches: Iterator[pa.RecordBatch], max_edits: int) -> Iterator[pa.Re
         yield pa.record_batch({"place": places.take(later), "earlier": places.take(earlier), "distance": distance})
 
 
-def match_lines(
-    lines: DataFrame, work: Workspace, max_edits: int = 2, min_chars: int = 10, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
-    """The ``place`` of each of the ``distinct_lines`` that is within ``max_edits`` of an ``earlier`` one.
-
-    The earliest such line is given, with its ``distance``. Lines of fewer than ``min_chars`` code points take no part.
-    """
-    if not 0 <= max_edits < min_chars:
-        raise ValueError("max_edits must be at least 0 and below min_chars")
-    measured = lines.select("*", F.xxhash64("place").alias("node"), F.length("line").alias("length"))
-    long_enough = measured.where(F.col("length") >= min_chars)
-    members = work.store(_meetings(long_enough, max_edits)).join(long_enough.drop("length"), "node")
-    blocks = block_pairs(work.store(members.withColumn("weight", F.octet_length("line") + LINE_BYTES)), block_bytes)
+def _close_lines(lines: DataFrame, firsts: DataFrame, work: Workspace, max_edits: int, block_bytes: int) -> DataFrame:
+    """The ``place`` of each of the ``firsts`` that is within ``max_edits`` of an ``earlier`` one, once or more."""
+    members = work.store(bucket_members(work.store(meetings(firsts, max_edits)), lines, max_edits))
+    weight = (F.octet_length("line") + LINE_BYTES).alias("weight")
+    split = split_crowded_buckets(members, work, max_edits).select("bucket", "node", "settled", "place", "line", weight)
     in_order = F.expr("sort_array(transform(members, m -> struct(m.place AS place, m.side AS side, m.line AS line)))")
-    matches = blocks.withColumn("members", in_order).mapInArrow(partial(_verify, max_edits=max_edits), MATCHES)
-    return matches.groupBy("place").agg(F.min(F.struct("earlier", "distance")).alias("best")).select("place", "best.*")
+    blocks = block_pairs(work.store(split), block_bytes).withColumn("members", in_order)
+    return blocks.mapInArrow(partial(_verify, max_edits=max_edits), MATCHES)
 
 
 def _kept_lines(originals: Column) -> Column:
@@ -141,10 +102,12 @@ def _kept_lines(originals: Column) -> Column:
 
 
 def _with_kept_lines(docs: DataFrame, name: str, max_edits: int, min_chars: int, block_bytes: int) -> DataFrame:
+    if not 0 <= max_edits < min_chars:
+        raise ValueError("max_edits must be at least 0 and below min_chars")
     with Workspace(docs.sparkSession) as work:
-        lines = work.store(distinct_lines(docs))
-        close = match_lines(lines, work, max_edits, min_chars, block_bytes).select("place.*")
-        originals = lines.select("place.*").join(close, close.columns, "left_anti")
+        firsts = work.store(_first_occurrences(_lines(docs), max_edits, min_chars))
+        close = _close_lines(_lines(docs), firsts, work, max_edits, block_bytes).select("place.*")
+        originals = firsts.select("place.*").join(close.hint("merge"), close.columns, "left_anti")
         findings = store(originals.groupBy(*DOCUMENT).agg(F.collect_list("line_no").alias("originals")))
     return with_findings(docs, findings, document_key(), lambda found: {name: _kept_lines(found["originals"])})
 
@@ -159,9 +122,9 @@ def remove_repeated_lines(
     at least ``min_chars``. Lines are judged on the input, so no two that stay are close. Blank lines always stay.
     ``block_bytes`` bounds the text compared at once and doesn't affect the result.
 
-    A null text stays null and has no lines; an empty text is one blank line. Repeated rows get the same result, and
-    different texts under one id are ordered by their hashes. A row without an id has no place in the order: it
-    neither loses lines nor makes others lose them.
+    Lines and texts of any length are compared whole. A null text stays null and has no lines; an empty text is one
+    blank line. Repeated rows get the same result, and different texts under one id are ordered by their hashes. A row
+    without an id has no place in the order: it neither loses lines nor makes others lose them.
     """
     kept = spare_name(docs, "_kept")
     n_lines = F.coalesce(F.array_size(F.split("text", "\n")), F.lit(0)).cast("bigint")

@@ -5,6 +5,8 @@ from itertools import product
 
 import pytest
 
+from brinelab.llm import lines as lines_module
+from brinelab.llm import segments
 from brinelab.llm.edit_distance import bounded_edit_distance
 from brinelab.llm.jobs import line_deduplication
 from brinelab.llm.lines import drop_repeated_lines, remove_repeated_lines
@@ -65,6 +67,29 @@ def test_kept_lines_equal_comparing_all_pairs(spark, max_edits, block_bytes):
     assert [(row["n_lines"], row["n_removed"]) for row in rows[40:43]] == [(0, 0), (1, 0), (2, 0)]
 
 
+def test_splitting_crowded_buckets_loses_no_close_line(spark, monkeypatch):
+    rng, templates = random.Random(0), ["Posted in the forum by {}", "{} said of {}", "ababababab{}abababab", "{}{}{}"]
+    fields = (["".join(rng.choices("abé😀", k=rng.randint(3, 5))) for _ in range(3)] for _ in range(400))
+    lines = [edited(rng.choice(templates).format(*own), rng, rng.choice([0, 0, 0, 1, 2])) for own in fields]
+    docs = list(enumerate("\n".join(lines[at : at + 8]) for at in range(0, len(lines), 8)))
+    monkeypatch.setattr(segments, "CROWD", 12)
+    assert [row["text"] for row in in_order(remove_repeated_lines(table(spark, docs)))] == plain_texts(docs, 2)
+
+
+def test_lines_from_one_template_are_not_all_compared(spark, monkeypatch):
+    sizes, block_pairs = [], lines_module.block_pairs
+
+    def measured(members, block_bytes):
+        sizes.extend(row["count"] for row in members.groupBy("bucket").count().collect())
+        return block_pairs(members, block_bytes)
+
+    monkeypatch.setattr(lines_module, "block_pairs", measured)
+    line = "'This entry was filed under the tracking number ' || left(md5(string(id % 20000)), 15) || id DIV 20000"
+    cleaned = remove_repeated_lines(spark.range(20_050).selectExpr("id AS doc_id", f"{line} AS text"))
+    assert sorted(row.doc_id for row in cleaned.where("n_removed = 1").collect()) == list(range(20_000, 20_050))
+    assert sum(size**2 for size in sizes) < 5 * 20_000
+
+
 def test_documents_that_lose_all_words_are_dropped(spark):
     long = sentence(1, 100_000)
     docs = with_odd_rows([long, f"own line\nX{long}X", f"{long[1:]}\n \n", f"XX{long}XXX"])
