@@ -31,6 +31,8 @@ from brinelab.llm.spans import WHITE_SPACE
 
 # A similarity that equals the threshold must not miss it by a rounding error.
 TOLERANCE = 1e-9
+# Counted on top of its text, so that a block of short texts doesn't hold too many.
+MEMBER_BYTES = 8192
 
 
 @dataclass(frozen=True)
@@ -138,12 +140,14 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
         candidates = work.store(texts.selectExpr("doc_id AS node", "text").join(wanted, "node").distinct())
 
         def verify(comparisons: DataFrame) -> DataFrame:
-            weighed = work.store(comparisons).join(candidates, "node").withColumn("weight", F.octet_length("text"))
+            weight = F.octet_length("text") + MEMBER_BYTES
+            weighed = work.store(comparisons).join(candidates.hint("merge"), "node").withColumn("weight", weight)
             return block_pairs(weighed, likeness.block_bytes).mapInArrow(likeness.links, "a bigint, b bigint")
 
         classes = connected_components(verify(_around_pivots(members)), work)
         classes = connected_components(classes.union(verify(_still_divided(members, classes, work))), work)
-        placed = signed.join(nodes.select("digest", "node"), "digest").join(classes, "node", "left")
+        copied = signed.join(nodes.select("digest", "node").hint("merge"), "digest")
+        placed = copied.join(classes.hint("merge"), "node", "left")
         followers = placed.selectExpr(*DOCUMENT, "nvl(parent, node) AS class_id").where("class_id != doc_id")
         return store(followers.groupBy(*DOCUMENT).agg(F.min("class_id").alias("class_id")))
 
@@ -155,9 +159,9 @@ def mark_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     occur, reaches the threshold. Shingles are runs of lower-cased words parted by ASCII white space; a shorter text
     is one shingle. Where no shingle repeats, this is the usual Jaccard similarity.
 
-    A text without words (null, empty or blank) resembles nothing and keeps its own id. Repeated rows get the same
-    class, and different texts whose smallest id is the same count as one document. A row without an id takes no
-    part and gets null.
+    Texts of any length are compared whole. One without words (null, empty or blank) resembles nothing and keeps its
+    own id. Repeated rows get the same class, and different texts whose smallest id is the same count as one document.
+    A row without an id takes no part and gets null.
     """
     return with_findings(
         docs,
