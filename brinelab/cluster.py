@@ -108,6 +108,12 @@ def _locate(spark: SparkSession, path: str) -> tuple:
     return handle.getFileSystem(spark._jsc.hadoopConfiguration()), handle
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path with its file system and all its folders. A catalog would resolve a relative one from its warehouse."""
+    file_system, handle = _locate(spark, path)
+    return file_system.makeQualified(handle).toString()
+
+
 def glob(spark: SparkSession, pattern: str) -> dict[str, int]:
     """The sorted paths that match ``pattern``, with their modification times."""
     file_system, handle = _locate(spark, pattern)

@@ -18,9 +18,14 @@ def _finite_sql(name: str) -> str:
     return f"({quoted(name)} > double('-inf') AND {quoted(name)} < double('inf'))"
 
 
+def all_finite_sql(names: Iterable[str]) -> str:
+    """``all_finite`` as SQL text."""
+    return " AND ".join(map(_finite_sql, names))
+
+
 def all_finite(names: Iterable[str]) -> Column:
     """A filter that keeps the rows where every named column is finite."""
-    return F.expr(" AND ".join(map(_finite_sql, names)))
+    return F.expr(all_finite_sql(names))
 
 
 def finite(value: Column | str) -> Column:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from brinelab.cluster import checkpoint
+from brinelab.cluster import Workspace, checkpoint
 from brinelab.operators.missing import missing_to_null
 from brinelab.operators.shaping import normalize_headers
+from brinelab.sources.csv_import import CsvScan
 from brinelab.sources.files import Outputs, read_csv
 from brinelab.sources.tables import SCHEMAS, read_table
 from brinelab.sources.uploads import parse_uploads
@@ -20,16 +21,19 @@ def import_table(spark: SparkSession, csv_path: str, data_dir: str, name: str, h
     """Add the input table ``name`` to a data folder from headed CSV files. An existing table is an error.
 
     Headers match whatever their case and padding; ``headers`` maps those that differ to the table's columns.
-    Absent columns and unreadable values are null, except that absent ids are numbered.
+    Absent columns and unreadable values are null, except that absent ids are numbered. Files of any size are read in
+    parallel, and damaged records go to ``<name>_quarantine`` in the same folder.
     """
     renames = {header.strip().lower(): column for header, column in headers.items()}
-    rows = normalize_headers(read_csv(spark, csv_path, infer_types=False)).withColumnsRenamed(renames)
-    columns = []
-    for field in StructType.fromDDL(SCHEMAS[name]):
-        absent = F.monotonically_increasing_id() if field.name.endswith("_id") else F.lit(None)
-        value = F.col(field.name) if field.name in rows.columns else absent
-        columns.append(value.try_cast(field.dataType).alias(field.name))
-    rows.select(*columns).write.parquet(f"{data_dir}/{name}.parquet")
+    with Workspace(spark) as work:
+        scan = CsvScan(csv_path, work, multi_line=True)
+        rows, columns = normalize_headers(scan.accepted()).withColumnsRenamed(renames), []
+        for field in StructType.fromDDL(SCHEMAS[name]):
+            absent = F.monotonically_increasing_id() if field.name.endswith("_id") else F.lit(None)
+            value = F.col(field.name) if field.name in rows.columns else absent
+            columns.append(value.try_cast(field.dataType).alias(field.name))
+        rows.select(*columns).write.parquet(f"{data_dir}/{name}.parquet")
+        Outputs(spark, data_dir).table(f"{name}_quarantine", scan.quarantined())
 
 
 def compound_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from brinelab.cluster import create_marker, glob, scratch_path
+from brinelab.functions.numeric import quoted
 from brinelab.sources.tables import literal_table
 from brinelab.sources.versions import current_version, next_version
 
@@ -27,7 +28,10 @@ CSV_ROWS_PER_FILE = 1_000_000
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | str | None = None, infer_types: bool = True
 ) -> DataFrame:
-    """Read headed CSV files; an empty field is missing. Without a schema, types are inferred or all are text."""
+    """Read sound, headed CSV files, a task per file. For large or damaged ones, see ``csv_import``.
+
+    An empty field is missing. Without a schema, types are inferred or all are text.
+    """
     reader = spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST")
     if schema is None:
         return reader.csv(path, inferSchema=infer_types)
@@ -105,7 +109,7 @@ class Outputs:
         """Write a table and return it as read back, so that later steps don't recompute it."""
         path = self._new_path(name)
         df.write.partitionBy(*partition_by).save(path, file_format)
-        return self.spark.read.load(path, file_format, df.schema).select(*df.columns)
+        return self.spark.read.load(path, file_format, df.schema).select(*map(quoted, df.columns))
 
     def csv(self, name: str, df: DataFrame) -> None:
         """Write headed UTF-8 CSV files, in parallel. File names follow the order of a sorted table."""

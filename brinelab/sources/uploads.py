@@ -6,29 +6,16 @@ from pyspark.sql import functions as F
 from brinelab.functions.numeric import parse_decimal
 from brinelab.functions.text import empty_to_null
 from brinelab.operators.joins import attach
+from brinelab.sources.records import split_fields, unquote
 
 # The header names under which uploads give a structure and its measured solubility.
 SMILES_HEADERS = ("SMILES",)
 SOLUBILITY_HEADERS = ("Solubility", "measured log(solubility:mol/L)")
 
-# One RFC 4180 field. Possessive quantifiers keep matching linear and off the stack on very long lines.
-FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-
-
-def _fields(line: Column) -> Column:
-    """A record's fields, still quoted; null if the quoting is bad, which ``from_csv`` would let through."""
-    record = F.concat(line, F.lit(","))
-    return F.when(record.rlike(rf"\A(?:(?:{FIELD}),)++\z"), F.regexp_extract_all(record, F.lit(f"({FIELD}),")))
-
-
-def _unquote(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
 
 def _leftmost(names: Column, wanted: tuple[str, ...]) -> Column:
     """The position, from 0, of the first name that is wanted; null if there is none."""
-    hits = F.transform(names, lambda name: F.trim(_unquote(name)).isin(*wanted))
+    hits = F.transform(names, lambda name: F.trim(unquote(name)).isin(*wanted))
     return (F.nullifzero(F.array_position(hits, True)) - 1).cast("int")
 
 
@@ -37,7 +24,7 @@ def upload_headers(lines: DataFrame) -> DataFrame:
     headers = lines.where("line_no = 1").select("file_id", "line_text").distinct()
     names = F.col("names")
     return (
-        headers.withColumn("names", _fields(F.col("line_text")))
+        headers.withColumn("names", split_fields(F.col("line_text")))
         .select(
             "file_id",
             F.array_size(names).alias("n_fields"),
@@ -56,9 +43,9 @@ def parse_uploads(lines: DataFrame) -> DataFrame:
     """
     records = lines.where("line_no > 1 AND line_text != ''").select("file_id", "line_no", "line_text").distinct()
     headed = attach(records, upload_headers(lines), ["file_id"], "left")
-    split = headed.withColumn("fields", _fields(F.col("line_text")))
+    split = headed.withColumn("fields", split_fields(F.col("line_text")))
     picked = split.withColumns(
-        {"structure": _unquote(F.get("fields", "smiles_at")), "number": F.trim(_unquote(F.get("fields", "log_s_at")))}
+        {"structure": unquote(F.get("fields", "smiles_at")), "number": F.trim(unquote(F.get("fields", "log_s_at")))}
     ).withColumn("value", parse_decimal(F.col("number")))
     status = F.expr("""CASE
         WHEN usable IS NOT TRUE THEN 'bad_header'
