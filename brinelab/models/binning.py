@@ -6,21 +6,17 @@ Sums of whole numbers don't depend on their order, so trees grown on them don't
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brinelab.functions.numeric import finite_array
 from brinelab.models.base import Spec, collect_per_group, number_groups, to_matrix
+from brinelab.models.thresholds import measure_thresholds
 
 POINTS = "_group int, key bigint, bins array<smallint>, label bigint"
-# Values are counted on a logarithmic grid this fine. Those in one cell, which agree to four digits, share a bin.
-CELLS_PER_OCTAVE = 1 << 14
-LOWEST_OCTAVE = -1100
 
 
 class Coding(NamedTuple):
@@ -34,26 +30,14 @@ class Coding(NamedTuple):
 
 
 def measure_codings(rows: DataFrame, spec: Spec, by: Sequence[str], max_bins: int) -> list[Coding]:
-    """Count all rows of each group, and place each feature's thresholds between its values or at its quantiles."""
-    values = rows.select(*by, F.posexplode(finite_array([*spec.features, spec.target])).alias("_column", "value"))
-    cell = F.expr(f"signum(value) * floor((log2(abs(value)) - {LOWEST_OCTAVE}) * {CELLS_PER_OCTAVE}) AS cell")
-    figures = F.count("*").alias("n"), F.min("value").alias("least"), F.max("value").alias("most")
-    cells = values.groupBy(*by, "_column", cell).agg(*figures)
-
-    rising = Window.partitionBy(*by, "_column").orderBy("least")
-    whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    reach, rows_per_bin = F.sum("n").over(rising), F.sum("n").over(whole) / max_bins
-    ends_bin = F.floor(reach / rows_per_bin) > F.floor((reach - F.col("n")) / rows_per_bin)
-    midpoint = F.col("most") / 2 + F.lead("least").over(rising) / 2
-    cuts = cells.withColumn("threshold", F.when(ends_bin | (F.count("*").over(whole) <= max_bins), midpoint))
-    summary = cuts.groupBy(*by, "_column").agg(F.collect_list("threshold"), F.sum("n"), F.min("least"), F.max("most"))
-
-    codings, measured = [], sorted(collect_per_group(summary, len(spec.features) + 1))
-    for keys, columns in groupby(measured, lambda row: row[: len(by)]):
-        *features, (*_, n_rows, least, most) = columns
+    """Count the rows of each group, and find its features' thresholds and the range of its target."""
+    thresholds, codings = measure_thresholds(rows, spec.features, max_bins, by), []
+    target = F.col(spec.target).cast("double")
+    summary = rows.groupBy(*by).agg(F.count("*").alias("_size"), F.min(target), F.max(target)).where("_size > 0")
+    for *keys, n_rows, least, most in sorted(collect_per_group(summary)):
         # Any bootstrap sample's labels then sum to less than 2**63.
         unit = 2.0 ** (math.frexp(max(-least, most))[1] + (n_rows + 64).bit_length() - 61)
-        codings.append(Coding(keys, n_rows, [np.sort(column[-4]) for column in features], unit, (least, most)))
+        codings.append(Coding(tuple(keys), n_rows, thresholds[tuple(keys)], unit, (least, most)))
     return codings
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from brinelab.models import forest as forest_module
 from brinelab.models.forest import ForestSpec
-from brinelab.models.tree import TreeSpec
+from brinelab.models.pipelines import TreeSpec
 from brinelab.operators import joins
 from brinelab.operators.experiments import cross_validate, score, score_feature_sets, search_forest_grid
 from brinelab.operators.explain import partial_dependence
