@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from brinelab.plans import (
     cleaning,
     diagnostics,
+    estimators,
     forests,
     ingest,
     linear,
     networks,
     players,
     profiling,
+    publishing,
     reports,
     scoring,
     selection,
@@ -27,7 +29,7 @@ from brinelab.streaming import jobs as streams
 
 MODULES = (
     *(ingest, cleaning, players, structures, profiling, splitting, linear, forests, networks, studies, selection),
-    *(reports, diagnostics, sweeps, scoring, stores, streams),
+    *(estimators, reports, diagnostics, sweeps, scoring, stores, publishing, streams),
 )
 
 

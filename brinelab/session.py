@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Lets a join of sorted buckets skip its sort as well as its shuffle.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Jobs run the same steps again and again; the default keeps only 100 compiled classes.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site for every column makes wide plans several times slower to build.
