@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from brinelab.cluster import checkpoint, deal_out
 from brinelab.functions.numeric import finite
 from brinelab.molecules.featurize import VALID, describe_valid, featurize, summarize_atoms
+from brinelab.molecules.tokens import prescreen
 from brinelab.operators.missing import missing_profile
 from brinelab.operators.ranking import greatest_per_group
 from brinelab.operators.shaping import stack_labelled
@@ -28,6 +29,11 @@ def _wide_descriptors(spark: SparkSession, data_dir: str, descriptors: Sequence[
     return molecules.where(F.col("status").isin(*VALID)).drop("status")
 
 
+def structure_prescreen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort raw structures by syntax and carbon and count their atoms and rings, in one scan that stays in the JVM."""
+    return prescreen(_wide_structures(spark, data_dir)).select(KEY, "status", "heavy_atoms", "ring_count")
+
+
 def smiles_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give every raw structure a status. Writes the usable ones to ``accepted`` and the others to ``rejects``."""
     out = Outputs(spark, out_dir)
