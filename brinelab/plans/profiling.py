@@ -8,6 +8,7 @@ from brinelab.functions.numeric import all_finite
 from brinelab.operators.distributions import histogram
 from brinelab.operators.selection import audit_features, is_collinear, kept_features
 from brinelab.operators.statistics import correlation_matrix, describe
+from brinelab.operators.vectors import vector_correlations
 from brinelab.sources.files import Outputs
 from brinelab.sources.tables import read_table
 from brinelab.study import EXPANDED, KEY, TARGET
@@ -28,6 +29,13 @@ def descriptor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.select("feature_a", "feature_b", "n_rows", "r", collinear.alias("collinear"))
 
 
+def feature_vector_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the full correlation matrix of the embeddings' features, numbered from 0, marking collinear pairs."""
+    matrix = vector_correlations(read_table(spark, data_dir, "embeddings"), "embedding")
+    marked = matrix.withColumn("collinear", is_collinear())
+    return marked.withColumnsRenamed({"position_a": "feature_a", "position_b": "feature_b"})
+
+
 def descriptor_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flag nearly constant and redundant descriptors.
 

@@ -17,6 +17,7 @@ NODE = pa.struct(
     {"feature": pa.string(), "threshold": pa.float64(), "low": pa.int32(), "high": pa.int32(), "estimate": pa.float64()}
 )
 TYPES = {**dict.fromkeys(INT32, pa.int32()), "hidden": pa.list_(pa.int32()), "nodes": pa.list_(NODE)}
+TYPES |= {"embedding": pa.list_(pa.float32()), "label": pa.int32()}
 
 TEXTS = ["a\r\nb", "a\rb", "\n", " x ", '"', '""', 'a",\n"b', "\\", 'a\\"', "#x", "﻿a", "α😀", "", " ", None, "x" * 9000]
 STRUCTURES = [
@@ -262,7 +263,19 @@ def players(rng):
     ]
 
 
+def embeddings(rng):
+    def vector():
+        x = rng.gauss(0, 1)
+        # A near copy, a constant, a feature that barely varies and one that is mostly zero.
+        values = [x, rng.gauss(-3 * x, 0.5), 1e6 + 0.1, rng.gauss(0, 1e-9), float(rng.random() < 0.05), 1e5 + x * x]
+        return [_sometimes(rng, value, 0.02) for value in values]
+
+    vectors = [*(vector() for _ in range(120)), *[[0.0, 0.0, 1e6 + 0.1, 0.0, 0.0, 1e5]] * 60]
+    vectors += [None, [], [1.0, 2.0]] * len(vectors)
+    return [{"vec_id": number, "embedding": own, "label": None} for number, own in enumerate(vectors)]
+
+
 TABLES = [
     *(narrow_compounds, wide_compounds, upload_lines, descriptors, prediction_log, loss_curves, sweep_trials),
-    *(study_reports, saved_networks, saved_trees, passengers, players),
+    *(study_reports, saved_networks, saved_trees, passengers, players, embeddings),
 ]
