@@ -1,4 +1,4 @@
-"""Seeded splits, folds and mini-batches with exact sizes.
+"""Seeded splits, folds and mini-batches.
 
 All of them order rows by a hash of a seed and the row's unique key, so they don't depend on how the input
 is partitioned or sorted, and a task that is run again makes the same choice.
@@ -82,6 +82,22 @@ def _positions_at(positions: DataFrame, shares: Sequence[Decimal]) -> list[Row]:
     return [find("", math.ceil(total * share)) for share in shares] if total else []
 
 
+def assign_stable_split(
+    df: DataFrame, shares: Mapping[str, float] = TRAIN_TEST, key: str = KEY, seed: int | Column = SEED
+) -> DataFrame:
+    """Set ``split`` from the row's key alone, so that no row moves when others are added, also on a stream.
+
+    The named sides take their shares of the range of the hash's first 32 bits in turn, and the rest is 'train'. Sizes
+    are therefore only near their shares. Rows that share a ``key``, such as a structure's id, stay on one side.
+    """
+    ends = list(accumulate(Decimal(str(share)) for share in shares.values()))
+    if any(share < 0 for share in shares.values()) or max(ends, default=0) > 1:
+        raise ValueError("Shares can't be negative or add up to more than 1.")
+    position = F.conv(F.left(_digest(seed, "split", key), F.lit(8)), 16, 10).cast("bigint")
+    sides = [F.when(position < math.ceil(end * 2**32), name) for name, end in zip(shares, ends)]
+    return df.withColumn("split", F.coalesce(*sides, F.lit("train")))
+
+
 def repeated_split(
     df: DataFrame, seeds: Iterable[int], shares: Mapping[str, float], key: str = KEY, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -17,11 +17,12 @@ from brinelab.models.network import Networks
 from brinelab.molecules.featurize import featurize
 from brinelab.operators.experiments import score
 from brinelab.operators.shaping import stack
+from brinelab.operators.splits import assign_stable_split
 from brinelab.plans.inputs import usable_predictions
 from brinelab.sources.files import Outputs
 from brinelab.sources.store import KeyedStore
-from brinelab.sources.tables import read_table, stream_table
-from brinelab.study import CORE, KEY
+from brinelab.sources.tables import SCHEMAS, read_table, stream_table
+from brinelab.study import CORE, EXPANDED, KEY, TARGET
 
 DESCRIBED = "row_id bigint, status string, molwt double, logp double, tpsa double, rotb int, aroprop double"
 REJECTED = "row_id bigint, status string"
@@ -73,6 +74,25 @@ def stream_network_scoring(spark: SparkSession, data_dir: str, out_dir: str | No
     return out.read("stream_predictions", SCORED)
 
 
+def split_writer(rows: DataFrame, out: Outputs) -> DataStreamWriter:
+    """Append every complete modelling row to its side of ``stream_split``, exactly once. This keeps no state."""
+    sides = assign_stable_split(rows.where(all_finite([TARGET, *EXPANDED])))
+    places = {"path": out.path("stream_split"), "checkpointLocation": out.path("progress/split")}
+    return sides.writeStream.format("parquet").partitionBy("split").options(**places)
+
+
+def streamed_split(out: Outputs) -> DataFrame:
+    """All rows that ``split_writer`` has committed. Choosing a ``side`` of them reads only that side's files."""
+    return out.read("stream_split", f"{SCHEMAS['descriptors']}, split string")
+
+
+def stream_split_assignment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Send modelling rows to train or test as they arrive, so that a growing dataset never moves an earlier row."""
+    out = Outputs(spark, out_dir)
+    _catch_up(split_writer(stream_table(spark, data_dir, "descriptors"), out))
+    return streamed_split(out).select(KEY, "split", "dataset", TARGET)
+
+
 def daily_error_store(out: Outputs) -> KeyedStore:
     """One row per model and day. A day only ever gains rows, so its row count tells which figures are newest."""
     return KeyedStore(out.spark, out.path("daily_errors"), DAILY_ERRORS, keys=["model", "log_day"], version=["n_rows"])

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from brinelab.molecules.featurize import featurize
+from brinelab.operators.splits import TRAIN_VALIDATION_TEST, assign_stable_split, side
 from brinelab.plans import stores
+from brinelab.sources.files import Outputs
 from brinelab.sources.store import KeyedStore
 from brinelab.sources.tables import literal_table, read_table
 from brinelab.streaming import jobs
@@ -93,6 +95,23 @@ def test_stream_scoring(spark, awkward, tmp_path):
     np.testing.assert_allclose(result, expected)
 
 
+def test_streamed_rows_keep_their_side_through_restarts_and_each_side_loads_alone(spark, awkward, tmp_path):
+    result = run_with_stops(spark, jobs.stream_split_assignment, awkward, "descriptors", tmp_path)
+    at_once = jobs.stream_split_assignment(spark, awkward)
+    assert_same_rows(result.toArrow(), at_once.toArrow())
+    for file in (tmp_path / "out/stream_split/split=train").iterdir():
+        file.unlink()
+    test = side(jobs.streamed_split(Outputs(spark, tmp_path / "out")), "test")
+    assert len(frame(test).dropna(subset="bertz_ct")) == side(at_once, "test").count() > 0
+
+
+def test_a_stable_split_moves_no_row_as_the_table_grows(spark):
+    before, after = (frame(assign_stable_split(spark.range(n), TRAIN_VALIDATION_TEST, "id"), "id") for n in (99, 9999))
+    assert list(before.split) == list(after.split[:99])
+    shares = after.split.value_counts(normalize=True).to_dict()
+    assert shares == pytest.approx({"train": 0.8, "validation": 0.1, "test": 0.1}, abs=0.01)
+
+
 def test_daily_errors_ignore_arrival_order_and_restarts(spark, awkward, tmp_path):
     result = run_with_stops(spark, jobs.stream_daily_errors, awkward, "prediction_log", tmp_path)
     assert_same_rows(result.toArrow(), jobs.stream_daily_errors(spark, awkward).toArrow())
