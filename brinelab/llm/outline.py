@@ -41,19 +41,27 @@ SIDE_TAGS = frozenset("nav aside header footer form dialog menu button select sv
 SIDE_WORDS = frozenset(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead banner footer contentinfo sidebar
     complementary ad ads advert advertisement sponsor sponsored promo cookie cookies consent notice newsletter
-    subscribe share social related popup modal comment comments""".split()
+    subscribe share social related popup modal comment comments commentlist responses replies""".split()
+)
+# Words that may go with those in one name. Any other changes its sense, as in "related-work" or "has-sidebar".
+LAYOUT_WORDS = frozenset(
+    """site page main global primary secondary top bottom left right side sub mobile inline area bar block box button
+    buttons container form icons item items link links list panel signup slot unit widget wrap wrapper post posts
+    articles stories reader user""".split()
 )
 
 
 @dataclass
 class Node:
-    """A container. ``name`` tells it from its siblings, and ``style`` lists the kinds of its children in order.
+    """A container: sibling ``number`` of its ``kind``, a tag with class words. ``style`` lists its children's kinds.
 
-    It is ``titled`` if it is an article or holds a headline, and ``no_story`` if it is hidden or a ``nav``.
+    It is ``aside`` if the page marks it so, ``no_story`` if it is hidden or a ``nav``, and ``titled`` if it holds a
+    headline.
     """
 
     parent: int
-    name: str
+    kind: str
+    number: int = 1
     aside: bool = False
     no_story: bool = False
     titled: bool = False
@@ -69,11 +77,13 @@ class _Element(NamedTuple):
     muted: bool
 
 
-def _describe(attributes: str) -> tuple[set[str], bool]:
-    """The words of an element's class, id and role, without numbers; and whether it is hidden."""
+def _describe(attributes: str) -> tuple[set[str], set[str], bool]:
+    """The words of an element's classes, id and role; those of them that set it aside; and whether it is hidden."""
     values = dict(ATTRIBUTE.findall(attributes.lower()))
-    words = re.findall("[a-z]+", " ".join(values.get(name, "") for name in ("class", "id", "role")))
-    return set(words), "hidden" in values or bool(HIDING_STYLE.search(values.get("style", "")))
+    written = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
+    names = [set(re.findall("[a-z]+", name)) for name in written]
+    signs = set().union(*(name & SIDE_WORDS for name in names if name - SIDE_WORDS <= LAYOUT_WORDS))
+    return set().union(*names), signs, "hidden" in values or bool(HIDING_STYLE.search(values.get("style", "")))
 
 
 class Outline:
@@ -123,17 +133,19 @@ class Outline:
         _, node, block, muted = self._open[-1]
         if tag == "main" or (tag == "h1" and self._depths["article"]):
             self._clear_wrappers(node)
-        words, hidden = _describe(attributes) if TELLING.search(attributes) else (set(), False)
-        signs = set() if tag == "main" else (words & SIDE_WORDS) | ({tag} & SIDE_TAGS)
+        words, signs, hidden = _describe(attributes) if TELLING.search(attributes) else (set(), set(), False)
+        # In a listing, classes name the parts of the code.
+        names_count = not (tag == "main" or self._depths["pre"] or self._depths["code"])
+        signs = (signs if names_count else set()) | ({tag} & SIDE_TAGS)
         # An article's own header holds its headline.
         aside = hidden or bool(signs - {"header"} if self._depths["article"] else signs)
         if is_block and (aside or words or tag in CONTAINERS):
             kind = ".".join([tag, *sorted(words)])
             self._note_child(node, kind)
             self._siblings[node, kind] += 1
-            self.nodes.append(Node(node, f"{kind}[{self._siblings[node, kind]}]", aside, hidden or tag == "nav"))
+            self.nodes.append(Node(node, kind, self._siblings[node, kind], aside, hidden or tag == "nav"))
             node = len(self.nodes) - 1
-        if tag in ("article", "h1"):
+        if tag == "h1":
             self.nodes[node].titled = True
         self._open.append(_Element(tag, node, tag, muted) if is_block else _Element(tag, node, block, muted or aside))
         self._depths[tag] += 1

@@ -9,7 +9,6 @@ The tree is a table with a row per node, made by counting, so a host with a thir
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,17 +17,16 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 from xxhash import xxh3_64_intdigest
 
-from brinelab.cluster import Workspace, store
+from brinelab.cluster import Workspace, shuffle_width, store
 from brinelab.llm.batches import list_sizes, sliced_udf
 from brinelab.llm.frames import named, spare_name, with_findings
 from brinelab.llm.outline import Outline
+from brinelab.llm.pruning import Page
 from brinelab.llm.urls import url_host
 
-NODES = """array<struct<path: bigint, parent: int, aside: boolean, no_story: boolean, titled: boolean, style: bigint,
-    blocks: array<struct<block: bigint, chars: int>>>>"""
+NODES = """array<struct<path: bigint, parent: int, kind: string, aside: boolean, no_story: boolean, titled: boolean,
+    style: bigint, is_list: boolean, blocks: array<struct<block: bigint, chars: int>>>>"""
 BLOCKS = "array<struct<place: int, text: string>>"
-# With each further style of a node, its children count this much less and its own presentation more.
-ATTENUATION = 0.9
 NODE_BYTES = 64
 
 
@@ -40,12 +38,13 @@ def _nodes_of(outline: Outline) -> list[tuple]:
     paths, blocks = [], [{} for _ in outline.nodes]
     for place, text in outline.blocks:
         blocks[place][_hash(text)] = len(text)
-    for node in outline.nodes:
-        paths.append(_hash(node.name, paths[node.parent] if paths else 0))
-    return [
-        (path, node.parent, node.aside, node.no_story, node.titled, _hash(" ".join(node.style)), list(own.items()))
-        for path, node, own in zip(paths, outline.nodes, blocks)
-    ]
+    lists, nodes = {node.parent for node in outline.nodes if node.number > 1}, []
+    for place, (node, own) in enumerate(zip(outline.nodes, blocks)):
+        paths.append(_hash(f"{node.kind}[{node.number}]", paths[node.parent] if paths else 0))
+        layout = _hash(" ".join(node.style)), place in lists or "li" in node.style
+        marks = node.aside, node.no_story, node.titled
+        nodes.append((paths[-1], node.parent, node.kind, *marks, *layout, list(own.items())))
+    return nodes
 
 
 def _from_outline(function: Callable[[Outline], list], return_type: str) -> Column:
@@ -75,12 +74,14 @@ def site_style_tree(nodes: DataFrame) -> DataFrame:
 
     ``presentation`` and ``content`` lie between 0 and 1, entropies being taken to the base ``n_pages``; a node of one
     page has 1. ``information`` is the node's mean number of characters on a page, weighted by ``content``.
+    ``repetition`` is the share of its pages on which it is a list: of items, or of containers of one kind.
     """
-    uses = nodes.groupBy("node", "style").count()
+    uses = nodes.groupBy("node", "style").agg(F.count("*").alias("count"), F.count_if("is_list").alias("n_lists"))
     styles = uses.groupBy("node").agg(
         F.sum("count").alias("n_pages"),
         F.count("*").alias("n_styles"),
         F.expr("sum(count * ln(count)) / sum(count) AS style_spread"),
+        F.expr("sum(n_lists) / sum(count) AS repetition"),
     )
     blocks = nodes.select("node", F.inline("blocks")).groupBy("node", "block", "chars").count()
     # A block that c pages have is spread over them with entropy ln c. Blocks count by their length.
@@ -93,129 +94,49 @@ def site_style_tree(nodes: DataFrame) -> DataFrame:
         "node",
         "n_pages",
         "n_styles",
+        "repetition",
         "round(1 - nvl(try_divide(style_spread, ln(n_pages)), 0), 9) AS presentation",
         f"{content} AS content",
         f"{content} * nvl(all_chars, 0) / n_pages AS information",
     )
 
 
-@dataclass
-class _Branch:
-    """A node with all below it on one page. ``worth`` is its text weighted by importance."""
-
-    chars: int
-    worth: float
-    information: float
-    presentation: float
-    titled: bool
-    importance: float = 0.0
-
-
-def _weigh_branches(nodes: list[dict], ignored: list[bool]) -> list[_Branch]:
-    """Carry the tree's figures up from the leaves of one page. Parents come before their children."""
-    branches = [
-        _Branch(0, 0.0, 0.0, 0.0, False)
-        if gone
-        else _Branch(n["chars"], n["content"] * n["chars"], n["information"], n["presentation"], n["titled"])
-        for n, gone in zip(nodes, ignored)
-    ]
-    for node, branch in zip(nodes[:0:-1], branches[:0:-1]):
-        inherited, below = ATTENUATION ** node["n_styles"], branch.worth / max(branch.chars, 1)
-        # Styles are few beside the pages of a large site, so their entropy may raise a branch but never sink it.
-        branch.importance = max(below, (1 - inherited) * node["presentation"] + inherited * below)
-        parent = branches[node["parent"]]
-        parent.chars += branch.chars
-        parent.worth += branch.importance * branch.chars
-        parent.information += branch.information
-        parent.presentation = max(parent.presentation, branch.presentation)
-        parent.titled |= branch.titled
-    return branches
-
-
-def _with_descendants(nodes: list[dict], marked: list[bool]) -> list[bool]:
-    """Whether each node is ``marked`` or lies below one that is."""
-    reached = []
-    for node, own in zip(nodes, marked):
-        reached.append(own or (node["parent"] >= 0 and reached[node["parent"]]))
-    return reached
-
-
-def _way_to_root(nodes: list[dict], place: int) -> list[int]:
-    way = [place]
-    while way[-1] > 0:
-        way.append(nodes[way[-1]]["parent"])
-    return way
-
-
-def _set_aside(nodes: list[dict], slot_share: float) -> list[bool]:
-    """Whether each node is in a branch that is marked as aside, and in which the tree doesn't find the story."""
-    marked, barred = (_with_descendants(nodes, [node[sign] for node in nodes]) for sign in ("aside", "no_story"))
-    main = max(range(len(nodes)), key=lambda place: (not barred[place], nodes[place]["information"], not marked[place]))
-    if not marked[main]:
-        return marked
-    trunk, least = set(_way_to_root(nodes, main)), slot_share * nodes[main]["information"]
-    ignored = _with_descendants(nodes, [node["aside"] and place not in trunk for place, node in enumerate(nodes)])
-    # A reader's comment may well outweigh the article beside it, but the article has the headline.
-    has_headline = any(node["titled"] and was and not gone for node, was, gone in zip(nodes, marked, ignored))
-    beside = (branch for place, branch in enumerate(_weigh_branches(nodes, marked)) if place not in trunk)
-    has_rival = any(branch.titled and branch.information >= least for branch in beside)
-    return marked if has_rival and not has_headline else ignored
-
-
-def _prune(nodes: list[dict], threshold: float, slot_share: float, trust_markup: bool) -> list[bool]:
-    """Whether each node of one page keeps its text."""
-    ignored = _set_aside(nodes, slot_share) if trust_markup else [False] * len(nodes)
-    branches, places = _weigh_branches(nodes, ignored), range(len(nodes))
-    main = max(places, key=lambda place: (not ignored[place], nodes[place]["information"], nodes[place]["chars"]))
-    trunk = _way_to_root(nodes, main)
-    height = next((height for height, place in enumerate(trunk) if branches[place].titled), len(trunk) - 1)
-    story, around_story, on_trunk = branches[trunk[height]], set(trunk[height + 1 :]), set(trunk)
-    limit = threshold * nodes[trunk[0]]["content"]
-
-    def is_template(place: int) -> bool:
-        branch = branches[place]
-        is_slot = (
-            nodes[place]["parent"] in around_story
-            and branch.presentation < threshold * story.presentation
-            and branch.information < slot_share * story.information
-        )
-        return place not in on_trunk and (branch.importance < limit or is_slot)
-
-    cut = _with_descendants(nodes, [is_template(place) or ignored[place] for place in places])
-    return [not gone and node["content"] >= limit for node, gone in zip(nodes, cut)]
-
-
 def extract_main_text(
     pages: DataFrame, threshold: float = 0.5, slot_share: float = 0.25, trust_markup: bool = True
 ) -> DataFrame:
     """Add ``text``, the main text of ``html``, to rows that also have a ``url``.
 
-    A page's main node is the one with the most information in the site's tree, and its story is the smallest branch
-    around that node with a headline. A branch or a node's own text goes if its importance is below ``threshold``
-    times the main node's. So does a slot that the template fills anew on each page, like an advert: a branch outside
-    the story with under ``threshold`` times the story's presentation and under ``slot_share`` of its information.
-    With ``trust_markup``, branches that the page itself marks as menus, comments and the like have no importance.
-    That catches readers' comments, which vary as a story does, and is all there is to go by on a host of one page.
-    The tree decides first, though: marks around the main node, such as class="has-sidebar", are void. They stand only
-    on a hidden element, on a ``nav``, and on a branch without a headline beside an unmarked one that has a headline
-    and at least ``slot_share`` of the main node's information.
+    A page's main node is the one with the most information in the site's tree, and of equals the first. Its story is
+    the article around that node, or else the smallest branch around it with a headline. The tree then cuts:
+
+    - the template: a branch or a node's own text with under ``threshold`` times the main node's importance. Headings
+      and tables within the story are judged with the branch that holds them;
+    - slots that the template fills anew on each page, like adverts: branches beside the story with under ``threshold``
+      times its presentation and under ``slot_share`` of its information;
+    - threads, like readers' comments: lists that follow the story, and whatever follows an article.
+
+    With ``trust_markup``, what the page itself marks as a menu, an advert and the like is cut afterwards, unless the
+    tree finds the story in it or finds it a weighty part of the story. Hosts of few pages have little else to go by.
 
     Character references are decoded, white space in a block becomes one space, and blocks are joined by an empty
-    line. Null html, or a page without text, gives an empty text. URLs without a host share one tree. Pages of a host
-    with the same html count once and get the same text; no id is needed.
+    line. Pages of any length are read whole. Null html, or a page without text, gives an empty text. URLs without a
+    host share one tree. Pages of a host with the same html count once and get the same text; no id is needed.
     """
 
     def prune(batch: pa.Array) -> pa.Array:
-        kept = [_prune(nodes, threshold, slot_share, trust_markup) for nodes in batch.to_pylist()]
+        kept = [Page(nodes, threshold, slot_share, trust_markup).kept() for nodes in batch.to_pylist()]
         return pa.array(kept, pa.list_(pa.bool_()))
 
     with Workspace(pages.sparkSession) as work:
         nodes = work.store(page_nodes(pages))
-        sized = nodes.withColumn("chars", F.expr("aggregate(blocks.chars, 0, (total, chars) -> total + chars)"))
-        rated = sized.join(work.store(site_style_tree(nodes)), "node")
-        own = ("parent", "aside", "no_story", "titled", "chars")
-        node = F.struct("place", *own, "n_styles", "presentation", "content", "information")
-        outlines = rated.groupBy("site", "page").agg(F.sort_array(F.collect_list(node)).alias("nodes"))
+        tree = work.store(site_style_tree(nodes))
+        sizes = "aggregate(blocks.chars, 0, (total, chars) -> total + chars) AS chars", "size(blocks) AS n_blocks"
+        rated = nodes.selectExpr("*", *sizes).join(tree, "node")
+        own = ("parent", "kind", "aside", "no_story", "titled", "chars", "n_blocks")
+        node = F.struct("place", *own, *tree.drop("node").columns)
+        # These rows are small but costly, and adaptive execution would leave them to few tasks.
+        by_page = rated.repartition(shuffle_width(pages.sparkSession), "site", "page").groupBy("site", "page")
+        outlines = by_page.agg(F.sort_array(F.collect_list(node)).alias("nodes"))
         verdicts = sliced_udf(prune, "array<boolean>", lambda batch: NODE_BYTES * list_sizes(batch))
         findings = store(outlines.select("site", "page", verdicts("nodes").alias("kept")))
 

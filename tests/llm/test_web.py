@@ -4,11 +4,14 @@ import html
 import math
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
 from brinelab.llm.frames import named
 from brinelab.llm.jobs import page_texts
+from brinelab.llm.outline import Outline
+from brinelab.llm.pruning import Page
 from brinelab.llm.style_tree import extract_main_text, page_nodes, site_style_tree
 from brinelab.llm.tables import read_text_table
 from brinelab.llm.urls import judge_urls, lexical_features, train_url_classifier
@@ -162,6 +165,93 @@ def test_a_mark_around_the_story_does_not_remove_it(spark):
     assert [row["text"] for row in rows] == [own["story"] for own in texts] * len(layouts)
 
 
+def layered_pages():
+    """Twenty pages each of layouts in which names and entropies mislead, as URL, html and the expected blocks."""
+    thread = "<div><b>{name}</b><p>{remark}</p></div><div><p>{essay}</p></div>"
+    article = "<article><h1>{title}</h1><p>{body}</p>%s</article>"
+    layouts = [
+        (article % "<section id=related-work><p>{part}</p></section>", ["{part}"]),
+        (article % "<section id=social-history><p>{part}</p></section>", ["{part}"]),
+        (article % "<section class=notice><p>{essay}</p></section>", ["{essay}"]),
+        ("<main><h1>{title}</h1><p>{body}</p><h2 class=section-header>{name}</h2></main>", ["{name}"]),
+        (article % "<pre><code>x <span class=hljs-comment>y</span> <i class=comment>z</i></code></pre>", ["x y z"]),
+        (article % "<h2 class=title>Ingredients</h2><p>{part}</p>", ["Ingredients", "{part}"]),
+        (article % "<table><tr><th>The cook's full name<tr><td>{name}</table>", ["The cook's full name", "{name}"]),
+        (article % "<div class=ad-slot>{name}</div><div>Share this page</div>", []),
+        (article % f"<section id=comments>{thread}</section>", []),
+        (article % "" + "<ol class=commentlist><li>{remark}<li>{essay}</ol>", []),
+        (article % "" + f"<div id=responses>{thread}</div>", []),
+        (article % "" + "<ol><li>{remark}<li>{essay}</ol>", []),
+        (f"<div class=entry><h1>{{title}}</h1><p>{{body}}<p>{{essay}}!</div><div>{thread}</div>", ["{essay}!"]),
+    ]
+    sizes = {"title": 5, "body": 80, "part": 12, "name": 2, "remark": 20, "essay": 120}
+    for site, (layout, blocks) in enumerate(layouts):
+        for number in range(20):
+            own = {name: sentence(1000 * number + size, size) for name, size in sizes.items()}
+            page = f"<div><a>Home</a> <a>Archive</a></div>{layout}<div>Made by nobody.</div>".format(**own)
+            yield f"http://site{site}.test/", page, "\n\n".join(["{title}", "{body}", *blocks]).format(**own)
+
+
+def test_the_whole_story_stays_whatever_its_parts_are_called_and_comments_go(spark):
+    pages = list(layered_pages())
+    rows = in_order(extract_main_text(table(spark, [page[:2] for page in pages], PAGES)))
+    assert {url for (url, _, expected), row in zip(pages, rows) if row["text"] != expected} == set()
+
+
+def plain_texts(pages):
+    """The main texts of one host's pages, from a style tree that is merged in memory."""
+    outlines, tree = [Outline(page) for page in pages], defaultdict(list)
+
+    def path(outline, place):
+        node = outline.nodes[place]
+        return (*path(outline, node.parent), node.kind, node.number) if place else ()
+
+    def texts(outline, place):
+        return {text for own, text in outline.blocks if own == place}
+
+    def rated(outline, place):
+        uses, own = tree[path(outline, place)], texts(outline, place)
+        n = len(uses)
+        styles = Counter(tuple(other.nodes[at].style) for other, at in uses)
+        blocks = Counter(text for use in uses for text in texts(*use))
+        chars = sum(len(text) * count for text, count in blocks.items())
+        spread = sum(len(text) * count * math.log(count, n) for text, count in blocks.items()) if n > 1 else 0
+        lists = ["li" in o.nodes[at].style or any(c.parent == at and c.number > 1 for c in o.nodes) for o, at in uses]
+        return vars(outline.nodes[place]) | {
+            "chars": sum(map(len, own)),
+            "n_blocks": len(own),
+            "n_pages": n,
+            "n_styles": len(styles),
+            "repetition": sum(lists) / n,
+            "presentation": -sum(count / n * math.log(count / n, n) for count in styles.values()) if n > 1 else 1,
+            "content": 1 - spread / max(chars, 1),
+            "information": (chars - spread) / n,
+        }
+
+    for outline in outlines:
+        for place in range(len(outline.nodes)):
+            tree[path(outline, place)].append((outline, place))
+    for outline in outlines:
+        kept = Page([rated(outline, place) for place in range(len(outline.nodes))], 0.5, 0.25, False).kept()
+        yield "\n\n".join(text for place, text in outline.blocks if kept[place])
+
+
+def test_random_sites_equal_a_style_tree_merged_in_memory(spark):
+    rng = random.Random(0)
+
+    def branch(depth):
+        seeds = [rng.randrange(rng.choice([2, 999])) for _ in range(rng.randint(0, 3))]
+        blocks = (f"<p>{sentence(seed, 3 + 7 * depth)}" for seed in seeds)
+        children = (branch(depth + 1) for _ in range(rng.randint(0, 3 - depth)))
+        tag = rng.choice(["div", "div", "section", "article"])
+        return f"<{tag}>{''.join([*blocks, *children])}</{tag}>"
+
+    sites = [sorted({f"<div>Menu</div>{branch(0)}{branch(1)}" for _ in range(size)}) for size in (1, 4, 90)]
+    pages = [(f"http://site{number}.test/", page) for number, site in enumerate(sites) for page in site]
+    rows = in_order(extract_main_text(table(spark, pages, PAGES), trust_markup=False))
+    assert [row["text"] for row in rows] == [text for site in sites for text in plain_texts(site)]
+
+
 def article_of(page):
     blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
     return "\n\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
