@@ -4,6 +4,7 @@ The descriptors are SQL aggregates over this table, so they run in generated cod
 a molecule's atoms to one row before anything is shuffled.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from functools import cached_property
 from itertools import pairwise
@@ -15,13 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from brinelab.molecules.bertz import bertz_index
+from brinelab.molecules.bonds import BERTZ_INDEX, ROTATABLE_BONDS
+from brinelab.molecules.distances import distance_classes
 from brinelab.molecules.elements import SYMBOLS
 from brinelab.molecules.graph import build_graph, in_triangle
-from brinelab.molecules.notation import AROMATIC, DOUBLE, SINGLE, TOKEN_SEQUENCE, TRIPLE, read_skeletons
+from brinelab.molecules.notation import AROMATIC, DOUBLE, SINGLE, TRIPLE, read_skeletons
 from brinelab.molecules.standard_form import perceive_aromaticity, separate_charges, structure_hashes
+from brinelab.molecules.tokens import ring_count
 
 CHARACTERS_AT_ONCE = 1 << 19
+BOND = pa.struct({"there": pa.int32(), "kind": pa.int32(), "in_ring": pa.bool_()})
 
 # Sets of neighbours are bit masks over these labels. Lower case is aromatic, and X is any other element.
 LABELS = "H C N O P S F Cl Br I X b c n o p s".split()
@@ -38,9 +42,8 @@ class Surroundings:
     """Tallies over the bonds of a batch of molecules, from which the table's columns are made."""
 
     def __init__(self, texts: pa.Array, kekule: bool, standardize: bool):
-        skeletons = read_skeletons(texts)
-        self.broken = skeletons.broken
-        self.written, self.rings = build_graph(skeletons)
+        self.written, self.rings = build_graph(read_skeletons(texts))
+        self.first_atoms = np.searchsorted(self.written.molecule, np.arange(len(texts) + 1))
         charged = separate_charges(self.written) if standardize else self.written
         self.graph = perceive_aromaticity(charged) if kekule or standardize else charged
         self.to_heavy = ~self.graph.is_element("H")[self.graph.there]
@@ -69,21 +72,13 @@ class Surroundings:
         """Per atom, how many bonds of this kind it has to heavy atoms."""
         return self.graph.count((self.graph.kind == kind) & self.to_heavy)
 
-    def rotors(self) -> np.ndarray:
-        """Per atom, its chain single bonds to later atoms where both ends are free and not both amide-like."""
+    def bonds(self) -> pa.ListArray:
+        """Per atom, each ``BOND`` that it has, with the other atom's position in their molecule."""
         graph = self.graph
-        here, there = graph.here, graph.there
-        carbon = graph.is_element("C")
-        tips = (*map(graph.is_element, ("F", "Cl", "Br")), carbon & ~graph.aromatic & (graph.hydrogens == 3))
-        three_alike = carbon & np.any([graph.count(tip[there]) > 2 for tip in tips], axis=0)
-        free = (graph.degree > 1) & (graph.count(graph.kind == TRIPLE) == 0) & ~three_alike
-
-        chain_single = (graph.kind == SINGLE) & ~graph.in_ring
-        polar_double = graph.count((graph.kind == DOUBLE) & graph.is_element("N", "O", "S")[there]) > 0
-        acyl = carbon & ~graph.aromatic & (graph.degree == 3) & polar_double
-        partner = graph.is_element("N", "O") | (graph.is_element("S") & (graph.degree > 1))
-        amide = graph.count(chain_single & ((acyl[here] & partner[there]) | (partner[here] & acyl[there]))) > 0
-        return graph.count(chain_single & (here < there) & free[here] & free[there] & ~(amide[here] & amide[there]))
+        there = graph.there - self.first_atoms[graph.molecule[graph.there]]
+        fields = [pa.array(values, field.type) for values, field in zip((there, graph.kind, graph.in_ring), BOND)]
+        starts = np.searchsorted(graph.here, np.arange(len(graph.element) + 1))
+        return pa.ListArray.from_arrays(starts, pa.StructArray.from_arrays(fields, type=BOND))
 
 
 Source = tuple[pa.DataType, Callable[[Surroundings], np.ndarray | pa.Array]]
@@ -103,7 +98,8 @@ ATOM_COLUMNS: dict[str, Source] = {
     "hydrogen_rows": (pa.int32(), lambda batch: batch.graph.count(slice(None)) - batch.graph.degree),
     "on_ring": (pa.bool_(), lambda batch: batch.graph.count(batch.graph.in_ring) > 0),
     "in_triangle": (pa.bool_(), lambda batch: in_triangle(batch.graph)),
-    "rotors": (pa.int32(), Surroundings.rotors),
+    "distance_class": (pa.int32(), lambda batch: distance_classes(batch.graph)),
+    "bonds": (pa.list_(BOND), Surroundings.bonds),
     # Bonds to heavy atoms, by kind.
     "n_single": (pa.int32(), lambda batch: batch.heavy_bonds(SINGLE)),
     "n_double": (pa.int32(), lambda batch: batch.heavy_bonds(DOUBLE)),
@@ -120,10 +116,9 @@ ATOM_COLUMNS: dict[str, Source] = {
     "conjugated": (pa.int32(), lambda batch: batch.union(batch.bonded(DOUBLE, True), batch.graph.kind == SINGLE)),
 }
 MOLECULE_COLUMNS: dict[str, Source] = {
-    "rings": (pa.int32(), lambda batch: batch.rings),
-    "bertz": (pa.float64(), lambda batch: bertz_index(batch.graph, len(batch.rings))),
     "graph_hash": (pa.int64(), lambda batch: structure_hashes(batch.graph, batch.rings)),
 }
+BOND_RULES = {"rotors": ROTATABLE_BONDS, "bertz": BERTZ_INDEX}
 
 
 def atom_table(
@@ -133,7 +128,9 @@ def atom_table(
 
     A structure that is missing or has bad syntax gives one row of nulls. Outer spaces are ignored.
     """
-    atom_columns = {name: source for name, source in ATOM_COLUMNS.items() if name == "element" or name in wanted}
+    rules = {name: sql for name, sql in BOND_RULES.items() if name in wanted}
+    needed = {"element", *wanted, *re.findall(r"\w+", " ".join(rules.values()))}
+    atom_columns = {name: source for name, source in ATOM_COLUMNS.items() if name in needed}
     molecule_columns = {name: source for name, source in MOLECULE_COLUMNS.items() if name in wanted}
     atom_type = pa.struct({name: kind for name, (kind, _) in atom_columns.items()})
     molecule_fields = {name: kind for name, (kind, _) in molecule_columns.items()}
@@ -146,18 +143,18 @@ def atom_table(
         def arrays(columns: dict[str, Source]) -> list[pa.Array]:
             return [pa.array(values(batch), kind, from_pandas=True) for kind, values in columns.values()]
 
-        offsets = np.searchsorted(batch.graph.molecule, np.arange(len(batch.broken) + 1))
-        atoms = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(arrays(atom_columns), type=atom_type))
-        fields = [atoms, *arrays(molecule_columns)]
-        return pa.StructArray.from_arrays(fields, type=molecule_type, mask=pa.array(batch.broken)).take(encoded.indices)
+        atoms = pa.StructArray.from_arrays(arrays(atom_columns), type=atom_type)
+        fields = [pa.ListArray.from_arrays(batch.first_atoms, atoms), *arrays(molecule_columns)]
+        return pa.StructArray.from_arrays(fields, type=molecule_type).take(encoded.indices)
 
     @F.arrow_udf(from_arrow_type(molecule_type))
     def read_molecules(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([read_distinct(part) for part in _bounded_parts(texts)])
 
-    text = F.trim(column)
-    molecules = df.select(*keep, read_molecules(F.when(text.rlike(TOKEN_SEQUENCE), text)).alias("molecule"))
-    return molecules.select("*", "molecule.*").select("*", F.inline_outer("atoms")).drop("molecule", "atoms")
+    checked = df.select(*keep, F.trim(column).alias("text"), ring_count(F.trim(column)).alias("rings"))
+    molecules = checked.withColumn("molecule", read_molecules(F.when(F.isnotnull("rings"), F.col("text"))))
+    described = molecules.select("*", "molecule.*").withColumns({name: F.expr(sql) for name, sql in rules.items()})
+    return described.select("*", F.inline_outer("atoms")).drop("text", "molecule", "atoms")
 
 
 def _bounded_parts(texts: pa.Array) -> list[pa.Array]:

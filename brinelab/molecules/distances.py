@@ -1,4 +1,4 @@
-"""The Bertz complexity index (Bertz 1981). It needs shortest paths, which SQL can't state."""
+"""Classes of atoms that lie alike in their molecule. They need shortest paths, which SQL can't state."""
 
 import heapq
 
@@ -16,40 +16,17 @@ SIXTHS = 6
 UNREACHABLE = 16_000
 
 
-def bertz_index(graph: Graph, molecules: int) -> np.ndarray:
-    """Per molecule: high for many unlike pairs of adjacent bonds and a mix of elements, low for symmetry."""
-    heavy = ~graph.is_element("H")
+def distance_classes(graph: Graph) -> np.ndarray:
+    """Per atom, a number that heavy atoms of one molecule share exactly where their ``NEAREST`` distances agree."""
+    heavy, classes = ~graph.is_element("H"), np.zeros(len(graph.element), np.intp)
     between_heavy = heavy[graph.here] & heavy[graph.there]
     here, there = (heavy.cumsum() - 1)[np.stack([graph.here, graph.there])[:, between_heavy]]
     order = np.where(graph.kind == AROMATIC, 1.5, graph.kind)[between_heavy]
-    molecule = graph.molecule[heavy]
-    classes = _number_alike(molecule, _distance_classes(molecule, here, there, (SIXTHS / order).astype(int)))
-
-    def information(owner: np.ndarray, kind: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        """Per molecule, the sum of w log w over the total weights w of its kinds."""
-        return np.bincount(owner, weight * np.log2(np.bincount(kind, weight)[kind]), molecules)
-
-    # Two bonds at one atom connect their far ends, and a multiple bond connects its own ends.
-    one, other = expand_ranges(np.arange(len(here)) + 1, np.bincount(here).cumsum()[here])
-    multiple = np.flatnonzero((order > 1) & (here < there))
-    centre = np.append(classes[here[one]] + 1, np.zeros_like(multiple))
-    ends = np.hstack([there[[one, other]], [here[multiple], there[multiple]]])
-    weight = np.append(order[one] * order[other], order[multiple] * (order[multiple] - 1) / 2)
-    kind = _number_alike(centre, _number_alike(classes[ends].min(axis=0), classes[ends].max(axis=0)))
-
-    owner, ones = molecule[ends[0]], np.ones(len(molecule))
-    element = _number_alike(molecule, graph.element[heavy])
-    connectivity = 2 * information(owner, owner, weight) - information(owner, kind, weight)
-    return connectivity + information(molecule, molecule, ones) - information(molecule, element, ones)
-
-
-def _number_alike(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Number the distinct pairs from 0."""
-    return pa.array((first << 32) + second).dictionary_encode().indices.to_numpy().astype(np.intp)
+    classes[heavy] = _classify(graph.molecule[heavy], here, there, (SIXTHS / order).astype(int))
+    return classes
 
 
-def _distance_classes(molecule: np.ndarray, here: np.ndarray, there: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """Give atoms of one molecule the same number exactly where their ``NEAREST`` smallest distances agree."""
+def _classify(molecule: np.ndarray, here: np.ndarray, there: np.ndarray, length: np.ndarray) -> np.ndarray:
     size = np.bincount(molecule)[molecule]
     first_bond = np.append(0, np.bincount(here, minlength=len(molecule)).cumsum())
     classes = np.zeros(len(molecule), np.intp)

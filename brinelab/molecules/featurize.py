@@ -37,7 +37,7 @@ DESCRIPTORS = {
     "molwt": _total(rules.WEIGHT),
     "logp": _total(*LOGP_TERMS),
     "tpsa": _total(rules.POLAR_AREA),
-    "rotb": "int(sum(rotors))",
+    "rotb": "max(rotors)",
     "aroprop": f"zeroifnull(try_divide(count_if(aromatic), count_if({rules.IS_HEAVY})))",
     "hbd": f"int(count_if({rules.IS_DONOR}))",
     "hba": f"int(count_if({rules.IS_ACCEPTOR}))",

@@ -1,7 +1,7 @@
 """The SMILES notation (Weininger 1988), read a whole Arrow batch at a time.
 
-Spark checks the sequence of tokens with ``TOKEN_SEQUENCE``. What a regular expression can't do, pairing
-parentheses and ring labels, is done here with array operations over all characters of the batch.
+Spark has checked the syntax beforehand. Here the texts become atoms and bonds, by array operations over all characters
+of the batch.
 """
 
 import re
@@ -33,11 +33,11 @@ class WrittenAtom(NamedTuple):
 class Skeletons(NamedTuple):
     """A batch of structures as written, with atoms numbered through the batch.
 
-    Per structure there is ``broken``; per atom, its ``word`` in the ``vocabulary`` and its ``molecule``; and
-    per bond, its two ``ends``, the earlier atom first, and its ``mark``.
+    Per atom there is its ``word`` in the ``vocabulary`` and its ``molecule``; and per bond, its two ``ends``, the
+    earlier atom first, and its ``mark``.
     """
 
-    broken: np.ndarray
+    n_molecules: int
     vocabulary: list[WrittenAtom]
     word: np.ndarray
     molecule: np.ndarray
@@ -46,7 +46,7 @@ class Skeletons(NamedTuple):
 
 
 def read_skeletons(texts: pa.Array) -> Skeletons:
-    """Read texts that match ``TOKEN_SEQUENCE``. Those in which something fails to pair up are ``broken``."""
+    """Read texts whose syntax is good."""
     words, word, molecule = _tokenize(texts)
 
     def per_token(meaning, dtype) -> np.ndarray:
@@ -58,35 +58,21 @@ def read_skeletons(texts: pa.Array) -> Skeletons:
     label = per_token(lambda text: int(text[-2:]) if text[-1].isdigit() else -1, np.int8)
     mark_before = np.roll(per_token(lambda text: BOND_MARKS.get(text, UNMARKED), np.int8), 1)
 
-    unclosed = np.bincount(molecule, nesting, len(texts)).astype(int)
-    depth = nesting.cumsum() - (unclosed.cumsum() - unclosed)[molecule]
-    broken = unclosed != 0
-    broken[molecule[(depth < 0) | (is_dot & (depth > 0))]] = True
-
     atom = is_atom.cumsum() - 1
-    anchor = atom[_last_atom_before(is_atom, depth - (nesting > 0))]
+    anchor = atom[_last_atom_before(is_atom, nesting.cumsum() - (nesting > 0))]
 
     # An atom is bonded to the one before it in its chain; the first of a branch, to the one before the parenthesis.
     chained = np.flatnonzero(is_atom[1:] & ~is_dot[:-1] & (molecule[1:] == molecule[:-1])) + 1
     lead = chained - 1 - (mark_before[chained] != UNMARKED)
     parent = anchor[np.where(nesting[lead] > 0, lead, chained)]
 
-    opening, closing, unpaired = _pair_labels(label, molecule)
-    marks = np.sort([mark_before[opening], mark_before[closing]], axis=0)
-    broken[molecule[unpaired]] = True
-    broken[molecule[closing[(marks[0] != UNMARKED) & (marks[0] != marks[1])]]] = True
+    # Equal ring labels pair up in turn.
+    labels = np.flatnonzero(label >= 0)
+    opening, closing = labels[np.argsort(label[labels], kind="stable")].reshape(-1, 2).T
 
-    # No two atoms may be bonded twice, and none to itself.
-    owner = molecule[np.append(chained, closing)]
     ends = np.hstack([[parent, atom[chained]], np.sort([anchor[opening], anchor[closing]], axis=0)])
-    pairs = np.sort((ends[1] * len(word) + ends[0])[~broken[owner]])
-    broken[molecule[is_atom][pairs[1:][pairs[1:] == pairs[:-1]] // len(word)]] = True
-    broken[owner[ends[0] == ends[1]]] = True
-
-    sound = ~broken[owner]
-    mark = np.append(mark_before[chained], marks[1])
-    vocabulary = list(map(_read_atom, words))
-    return Skeletons(broken, vocabulary, word[is_atom], molecule[is_atom], ends[:, sound], mark[sound])
+    mark = np.append(mark_before[chained], np.maximum(mark_before[opening], mark_before[closing]))
+    return Skeletons(len(texts), list(map(_read_atom, words)), word[is_atom], molecule[is_atom], ends, mark)
 
 
 def _tokenize(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -113,15 +99,6 @@ def _last_atom_before(is_atom: np.ndarray, level: np.ndarray) -> np.ndarray:
     return before
 
 
-def _pair_labels(label: np.ndarray, molecule: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pair equal ring labels in turn: the opening tokens, their closing tokens, and the tokens left over."""
-    tokens = np.flatnonzero(label >= 0)
-    _, group, sizes = np.unique(molecule[tokens] * 100 + label[tokens], return_inverse=True, return_counts=True)
-    even = sizes[group] % 2 == 0
-    paired = tokens[even][np.argsort(group[even], kind="stable")]
-    return paired[::2], paired[1::2], tokens[~even]
-
-
 def _read_atom(token: str) -> WrittenAtom:
     if not token.startswith("["):
         return WrittenAtom(token)
