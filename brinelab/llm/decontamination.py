@@ -73,8 +73,9 @@ def mark_contamination(
     broadcast if it measures at most ``broadcast_bytes``, and joined by shuffle otherwise. Every match of hashes is
     confirmed on the words themselves.
 
-    Null and empty texts have no words, on either side. An item without an id hits words but isn't listed, and a
-    repeated item is listed once. Repeated documents and those without an id are judged like any other.
+    Texts of any length are scanned whole, and null and empty ones have no words, on either side. An item without an id
+    hits words but isn't listed, and a repeated item is listed once. Repeated documents and those without an id are
+    judged like any other.
     """
     findings = _findings(docs, benchmark, window, broadcast_bytes)
     no_items = F.array().cast(findings.schema["item_ids"].dataType)

@@ -111,9 +111,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     fingerprints. Adds ``n_words`` (before), ``n_removed``, ``removed_spans``, and ``longest_repeat``: the words in
     the longest window that survived the doubling, a lower bound on the longest passage taken from one document.
 
-    Null, empty and short texts stay as they are, and so do repeats within one document. Rows that share an id take
-    nothing from each other, and repeated rows get the same result. A row without an id has no place in the order:
-    it neither loses words nor makes others lose them.
+    Texts of any length are searched whole. Null, empty and short ones stay as they are, and so do repeats within one
+    document. Rows that share an id take nothing from each other, and repeated rows get the same result. A row without
+    an id has no place in the order: it neither loses words nor makes others lose them.
     """
     return with_findings(
         docs.withColumn("n_words", count_words("text")),

@@ -145,6 +145,22 @@ def train_url_classifier(
         return UrlClassifier(GBTClassifier(maxIter=trees, maxDepth=depth, seed=seed).fit(ordered), statistics, prior)
 
 
+def held_out_scores(labelled: DataFrame, threshold: float = 0.5, **training) -> DataFrame:
+    """How well ``train_url_classifier`` carries over to new hosts: ``n_urls``, accuracy, precision and recall.
+
+    A fifth of the hosts, chosen by hash, is scored by a classifier that has seen none of their URLs. Rows with a null
+    are ignored, and a share of no URLs is null.
+    """
+    known, is_held_out = labelled.select("url", "blocked").dropna(), F.pmod(F.xxhash64(url_host()), F.lit(5)) == 0
+    scored = train_url_classifier(known.where(~is_held_out), **training).score(known.where(is_held_out))
+    return scored.withColumn("flagged", F.col("block_probability") >= threshold).selectExpr(
+        "count(*) AS n_urls",
+        "try_divide(count_if(flagged = blocked), count(*)) AS accuracy",
+        "try_divide(count_if(flagged AND blocked), count_if(flagged)) AS precision",
+        "try_divide(count_if(flagged AND blocked), count_if(blocked)) AS recall",
+    )
+
+
 def _with_rule(rows: DataFrame, rules: DataFrame, name: str) -> DataFrame:
     """Add the longest fitting rule as the struct ``name``, with the fields ``rule`` and ``verdict``."""
     usable = rules.select(ascii_lower("host").alias("domain"), F.expr("nvl(path, '') AS path"), "verdict").dropna()
@@ -166,7 +182,8 @@ def judge_urls(rows: DataFrame, rules: DataFrame, classifier: UrlClassifier, thr
     One of the ``rules`` (``host``, ``path``, ``verdict`` "allow" or "block") fits its host and all subdomains, if the
     URL's path starts with its own. The longest rule wins, and of two equally long ones the blocking one. Where none
     fits, the classifier blocks from ``threshold`` on. A rule's null path is empty, and a rule without a host or a
-    verdict is ignored. A null URL, or one without ``://``, has an empty host and path. Each row is judged alone.
+    verdict is ignored. A null URL, or one without ``://``, has an empty host and path. URLs of any length are read
+    whole, and each row is judged alone.
     """
     best = spare_name(rows, "_rule")
     ruled = _with_rule(rows.withColumns({"host": url_host(), "path": url_path()}), rules, best)

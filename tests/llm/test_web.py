@@ -5,16 +5,18 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from urllib.parse import urlsplit
 
 import pytest
 
+from brinelab.llm import urls as url_filters
 from brinelab.llm.frames import named
 from brinelab.llm.jobs import page_texts
 from brinelab.llm.outline import Outline
 from brinelab.llm.pruning import Page
 from brinelab.llm.style_tree import extract_main_text, page_nodes, site_style_tree
 from brinelab.llm.tables import read_text_table
-from brinelab.llm.urls import judge_urls, lexical_features, train_url_classifier
+from brinelab.llm.urls import held_out_scores, judge_urls, lexical_features, train_url_classifier
 from tests.llm.samples import in_order, sentence, stored_rows, table
 
 LABELLED = "url string, blocked boolean"
@@ -54,6 +56,36 @@ def test_lexical_features(spark):
     assert row.host_entropy == pytest.approx(4 / 7 * math.log2(7 / 2) + 3 / 7 * math.log2(7))
 
 
+def test_all_features_and_suffix_statistics_equal_plain_counting(spark):
+    rng = random.Random(0)
+
+    def drawn(letters, separator, most):
+        return separator.join("".join(rng.choices(letters, k=2)) for _ in range(rng.randint(1, most)))
+
+    def entropy(text):
+        return -sum(n / len(text) * math.log2(n / len(text)) for n in Counter(text).values())
+
+    def share(text, letters):
+        return sum(character in letters for character in text) / len(text)
+
+    urls = [f"http://{drawn('a1-', '.', 3)}/{drawn('p.', '/', 3)}?{drawn('%1', '&', 3)}" for _ in range(300)]
+    labels = {url: rng.random() < 0.3 for url in urls}
+    labelled, counts = table(spark, labels.items(), LABELLED), defaultdict(list)
+    for url, fold, *features in labelled.select("url", url_filters._fold(), *named(lexical_features())).collect():
+        _, host, path, query, _ = urlsplit(url)
+        sizes = [*map(len, (url, host, path, query)), host.count(".") + 1, path.count("/")]
+        letters = [share(url, "1"), share(host, "1"), share(host, "a"), host.count("-"), entropy(url), entropy(host)]
+        assert features == pytest.approx([*sizes, *letters, query.count("&") + 1, url.count("%11")])
+        extension = ".p" if path.endswith(".p") else ""
+        for kind, suffix in enumerate([host[-2:], host[-5:], extension]):
+            for other in set(range(url_filters.FOLDS)) - {fold}:
+                counts[f"{kind}:{suffix}", other].append(labels[url])
+    statistics = {row[:2]: row.figures for row in url_filters._suffix_statistics(labelled, 0.25).collect()}
+    assert statistics.keys() == counts.keys()
+    for key, own in counts.items():
+        assert statistics[key] == pytest.approx([(sum(own) + 5) / (len(own) + 20), math.log(1 + len(own))])
+
+
 def test_the_trees_judge_urls_of_unseen_hosts(spark):
     rng = random.Random(0)
 
@@ -74,6 +106,8 @@ def test_the_trees_judge_urls_of_unseen_hosts(spark):
     rows = in_order(judge_urls(held_out, table(spark, [], RULE_COLUMNS, False), classifier))
     assert sum((row["verdict"] == "block") == row["blocked"] for row in rows[:300]) >= 294
     assert all(0 <= row["block_probability"] <= 1 for row in rows)
+    report = held_out_scores(labelled, trees=4).first()
+    assert 130 < report.n_urls < 230 and min(report.accuracy, report.precision, report.recall) > 0.95
 
 
 def unmarked_page(number):
@@ -165,6 +199,11 @@ def test_a_mark_around_the_story_does_not_remove_it(spark):
     assert [row["text"] for row in rows] == [own["story"] for own in texts] * len(layouts)
 
 
+def test_of_two_equally_weighty_stories_the_first_is_the_main_one(spark):
+    page = "<article class=one><p>same size</p></article><article class=two><p>also nine</p></article>"
+    assert [row["text"] for row in in_order(extract_main_text(table(spark, [(None, page)], PAGES)))] == ["same size"]
+
+
 def layered_pages():
     """Twenty pages each of layouts in which names and entropies mislead, as URL, html and the expected blocks."""
     thread = "<div><b>{name}</b><p>{remark}</p></div><div><p>{essay}</p></div>"
