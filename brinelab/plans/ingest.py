@@ -27,7 +27,7 @@ def import_table(spark: SparkSession, csv_path: str, data_dir: str, name: str, h
     renames = {header.strip().lower(): column for header, column in headers.items()}
     with Workspace(spark) as work:
         scan = CsvScan(csv_path, work, multi_line=True)
-        rows, columns = normalize_headers(scan.accepted()).withColumnsRenamed(renames), []
+        rows, columns = normalize_headers(scan.accepted(in_order=True)).withColumnsRenamed(renames), []
         for field in StructType.fromDDL(SCHEMAS[name]):
             absent = F.monotonically_increasing_id() if field.name.endswith("_id") else F.lit(None)
             value = F.col(field.name) if field.name in rows.columns else absent

@@ -75,11 +75,13 @@ class CsvScan:
         widest = dict(values.groupBy("number").agg(kind).dropna().collect())
         return {name: list(KINDS)[widest.get(number, -1)] for number, name in enumerate(self.columns)}
 
-    def accepted(self, kinds: Mapping[str, str] | None = None) -> DataFrame:
-        """The sound records, with columns of the given ``kinds``, or else of text."""
+    def accepted(self, kinds: Mapping[str, str] | None = None, in_order: bool = False) -> DataFrame:
+        """The sound records, with columns of the given ``kinds``, or else of text. The files' order costs a sort."""
+        sound = self._judged.where("reason IS NULL")
+        records = sound.orderBy("file", "split_start", "position") if in_order else sound
         values = (empty_to_null(unquote(F.get("fields", number))) for number in range(len(self.columns)))
         typed = (value.cast(KINDS[(kinds or {}).get(name, "text")]) for name, value in zip(self.columns, values))
-        return self._judged.where("reason IS NULL").select(*typed).toDF(*self.columns)
+        return records.select(*typed).toDF(*self.columns)
 
     def quarantined(self) -> DataFrame:
         """The damaged records with their ``reason`` and raw ``text``, by ``file`` and the byte ``split_start``."""
