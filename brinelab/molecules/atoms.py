@@ -151,7 +151,9 @@ def atom_table(
     def read_molecules(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([read_distinct(part) for part in _bounded_parts(texts)])
 
-    checked = df.select(*keep, F.trim(column).alias("text"), ring_count(F.trim(column)).alias("rings"))
+    # Exploding one value keeps the optimizer from moving it into the UDF's argument, where its lambdas can't run.
+    rings = F.explode_outer(F.array(ring_count(F.trim(column)))).alias("rings")
+    checked = df.select(*keep, F.trim(column).alias("text"), rings)
     molecules = checked.withColumn("molecule", read_molecules(F.when(F.isnotnull("rings"), F.col("text"))))
     described = molecules.select("*", "molecule.*").withColumns({name: F.expr(sql) for name, sql in rules.items()})
     return described.select("*", F.inline_outer("atoms")).drop("text", "molecule", "atoms")
