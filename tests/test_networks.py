@@ -50,7 +50,7 @@ def test_gradient_matches_finite_differences():
 def test_updates_are_textbook_adam_with_weight_decay():
     rng = np.random.default_rng(0)
     x, y = rng.normal(size=(20, 2)), rng.normal(size=20)
-    cohort = minibatch.Cohort(("n",), (0.05,), (0.1,), ("a", "b"), (2, 1), True, 0.0, 64, 30, 0)
+    cohort = minibatch.Cohort(("n",), (0.05,), (0.1,), ("a", "b"), (2, 1), True, 0.0, 64, 0)
     state = minibatch.initial_state(cohort, [0])
     design, weights, first, second = np.column_stack([x, np.ones(20)]), state[0, 0].astype(float), 0, 0
     for step in range(1, 31):
@@ -69,10 +69,10 @@ def test_a_network_depends_on_neither_companions_nor_layout_nor_test_rows(rows):
     assert Trainer(spoiled.repartition(7), SMALL_NETWORK).train(company).named("network").table.first() == alone
 
 
-@pytest.mark.parametrize("sync_steps", [8, 32])
-def test_averaging_over_workers_learns_and_keeps_the_best_epoch(rows, monkeypatch, sync_steps):
+@pytest.mark.parametrize("sync_epochs", [1, 3])
+def test_averaging_over_workers_learns_and_keeps_the_best_epoch(rows, monkeypatch, sync_epochs):
     grouped = rows.withColumn("sign", F.explode(F.lit([-1, 1]))).withColumn("log_s", F.expr("sign * log_s"))
-    spec = replace(SMALL_NETWORK, sync_steps=sync_steps)
+    spec = replace(SMALL_NETWORK, sync_epochs=sync_epochs)
     fitted = spec.fit(grouped, ["sign"])
     scored, table = frame(score(fitted, grouped, ["sign", "split"])), frame(fitted.table, "sign")
     for trained in table.itertuples():
@@ -82,11 +82,9 @@ def test_averaging_over_workers_learns_and_keeps_the_best_epoch(rows, monkeypatc
         assert np.mean(validation.residual**2) == pytest.approx(trained.best_val_mse)
         assert r2(test.log_s, test.prediction) > 0.9
 
-    monkeypatch.setattr(training, "FETCHED_BYTES", 0)
     monkeypatch.setattr(training, "FAN_IN", 2)
-    monkeypatch.setattr(training, "WAVE_PARAMETERS", 1)
-    summed_remotely = frame(replace(spec, epochs=2).fit(grouped.repartition(5), ["sign"]).table, "sign")
-    np.testing.assert_allclose(np.stack(summed_remotely.val_curve), np.stack(table.val_curve)[:, :2], rtol=1e-5)
+    summed_in_steps = frame(replace(spec, epochs=2).fit(grouped.repartition(5), ["sign"]).table, "sign")
+    np.testing.assert_allclose(np.stack(summed_in_steps.val_curve), np.stack(table.val_curve)[:, :2], rtol=1e-5)
 
 
 def test_baseline_training(spark, small, tmp_path):
@@ -118,23 +116,22 @@ def test_full_sweep(spark, tiny, tmp_path):
 
 
 def test_a_restarted_sweep_trains_only_what_is_missing(spark, rows, tmp_path, monkeypatch):
-    trained, train_wave = [], Trainer._train_wave
+    trained, train = [], Trainer.train
 
     def sweep(rates, data=rows, stop_at=None):
-        def recorded(trainer, wave):
-            ((_, cohort),) = wave
-            if stop_at in cohort.rates:
+        def recorded(trainer, specs):
+            (spec,) = specs.values()
+            if spec.lr == stop_at:
                 raise OSError("a stop made up for the test")
-            trained.extend(cohort.rates)
-            return train_wave(trainer, wave)
+            trained.append(spec.lr)
+            return train(trainer, specs)
 
         trained.clear()
-        monkeypatch.setattr(Trainer, "_train_wave", recorded)
+        monkeypatch.setattr(Trainer, "train", recorded)
         return frame(networks.resumable_sweep(data, SMALL_NETWORK, {"lr": rates}, Outputs(spark, tmp_path)), "lr")
 
     unbroken = frame(replace(SMALL_NETWORK, lr=0.02).fit(rows).table)
-    monkeypatch.setattr(training, "COHORT_NETWORKS", 1)
-    monkeypatch.setattr(training, "WAVE_NETWORKS", 1)
+    monkeypatch.setattr(networks, "TRIALS_PER_COMMIT", 1)
     with pytest.raises(OSError, match="a stop"):
         sweep((0.01, 0.02), stop_at=0.02)
     widened = sweep((0.01, 0.02, 0.03))
@@ -144,11 +141,21 @@ def test_a_restarted_sweep_trains_only_what_is_missing(spark, rows, tmp_path, mo
     assert trained == [0.01] and list(on_other_rows.n_train) == [1800]
 
 
-def test_rows_are_shared_among_the_workers_at_any_size(rows):
-    for n_rows in (200, 6000):
-        dealt = Trainer(rows.where(F.col("row_id") < n_rows), SMALL_NETWORK).rows
-        sizes = frame(dealt.groupBy(F.spark_partition_id()).count())["count"]
-        assert len(sizes) == SMALL_NETWORK.workers and sizes.sum() == 0.8 * n_rows
+def test_more_rows_make_more_shards_but_no_more_rounds(rows, monkeypatch):
+    spec, rounds, one_round = replace(SMALL_NETWORK, shard_rows=300), [], Trainer._round
+    monkeypatch.setattr(Trainer, "_round", lambda *arguments: rounds.append(arguments[-1]) or one_round(*arguments))
+    for n_rows, n_shards in ((200, spec.workers), (6000, 16)):
+        trainer = Trainer(rows.where(F.col("row_id") < n_rows), spec)
+        sizes = frame(trainer.rows.groupBy("_shard").count())["count"]
+        assert len(sizes) == n_shards and sizes.sum() == 0.8 * n_rows
+        assert trainer.train({"network": spec}).table.first().n_fit == 0.6 * n_rows
+    assert rounds == [range(8), range(8, 8)] * 2
+
+
+def test_without_validation_rows_the_last_epoch_is_kept_and_without_any_nothing(rows):
+    (trained,) = SMALL_NETWORK.fit(rows.where("row_id < 2")).table.collect()
+    assert (trained.best_epoch, trained.best_val_mse, len(trained.layers)) == (None, None, 3)
+    assert SMALL_NETWORK.fit(rows.limit(0)).table.isEmpty()
 
 
 def test_exported_networks_predict_as_the_trained_ones(spark, small, tmp_path):
