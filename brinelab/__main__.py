@@ -5,9 +5,13 @@ import inspect
 from collections.abc import Sequence
 
 from brinelab.catalog import JOBS
+from brinelab.models.batched_forest import BatchedForestSpec
+from brinelab.models.mllib_forest import MllibForestSpec
 from brinelab.session import build_session
 from brinelab.sources.files import Outputs
 
+ENGINES = {"mllib": MllibForestSpec, "batched": BatchedForestSpec}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job named on the command line, and save its result as the table ``results/<job>``."""
@@ -17,6 +21,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("out_dir", nargs="?", help="the folder for the job's outputs")
     parser.add_argument("--cores", type=int, help="run locally on this many cores; leave out under spark-submit")
     parser.add_argument("--parameters", dest="parameters_path", help="a JSON file with the tuned forest's settings")
+    parser.add_argument("--workers", type=int, help="the fewest tasks that share a network's fit")
+    parser.add_argument("--engine", choices=ENGINES, help="how forests are grown")
+    parser.add_argument("--database", help="the catalog database in which to publish datasets")
     options = parser.parse_args(arguments)
     if options.job is None:
         for name, job in JOBS.items():
@@ -30,7 +37,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(f"{options.job} doesn't use the tuned forest")
 
     spark = build_session(options.cores)
-    result = job(spark, **{name: value for name, value in vars(options).items() if name in accepted})
+    given = vars(options) | {"engine": ENGINES.get(options.engine)}
+    result = job(spark, **{name: value for name, value in given.items() if name in accepted and value is not None})
     Outputs(spark, options.out_dir).table(f"results/{options.job}", result).show()
 
 

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import KW_ONLY, dataclass
+from functools import reduce
+from operator import and_
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from brinelab.sources.tables import literal_table
@@ -43,6 +45,11 @@ def without_test(rows: DataFrame) -> DataFrame:
     return rows.where("split != 'test'") if "split" in rows.columns else rows
 
 
+def in_group(by: Sequence[str], keys: Sequence) -> Column:
+    """Whether a row's ``by`` columns have these values."""
+    return reduce(and_, (F.col(name) == key for name, key in zip(by, keys)), F.lit(True))
+
+
 def collect_per_group(summary: DataFrame, rows_per_group: int = 1) -> list[Row]:
     """Fetch a summary of the groups to be fitted, such as seeds or folds, refusing more than ``MAX_GROUPS``."""
     rows = summary.take(MAX_GROUPS * rows_per_group + 1)

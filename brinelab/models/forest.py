@@ -4,7 +4,6 @@ import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -13,24 +12,17 @@ from pyspark.sql import DataFrame, GroupedData, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from brinelab.cluster import MAX_TASKS, Workspace, cores, store, task_count
+from brinelab.cluster import MAX_TASKS, cores
 from brinelab.functions.text import name_at
-from brinelab.models.base import Spec, collect_per_group, to_matrix, without_test
-from brinelab.models.binning import Coding, encode_rows, measure_codings
-from brinelab.models.splitting import NODE_FIELDS, Limits, grow_trees
+from brinelab.models.base import Spec, collect_per_group, to_matrix
 from brinelab.models.walking import Trees, pruned_estimates, sum_over_trees, swept_totals, unpack_trees
 from brinelab.operators.shaping import repeat_rows
-from brinelab.sources.tables import literal_table
 from brinelab.study import SEED
 
 DEEPEST = 30
 # The layout of saved trees, with each node's number of rows and the squared error that its split removes.
 FITTED_NODES = """array<struct<feature: string, threshold: double, low: int, high: int, estimate: double,
     size: bigint, gain: double>>"""
-# A row is drawn as often as a uniform 32-bit hash passes these limits of the Poisson distribution with mean 1.
-POISSON_LIMITS = [int(share * 2**32) for share in accumulate(1 / math.e / math.factorial(k) for k in range(12))]
-# The training rows from which one task draws the samples of its trees.
-SLICE_ROWS = 1 << 17
 # The nodes that are broadcast, or that one task applies; and the values, read and written, of the rows it scores.
 BUNDLE_NODES = 1 << 20
 PROBE_VALUES = 1 << 25
@@ -189,36 +181,12 @@ def _sweep(features: Sequence[str], grids: Mapping[int, np.ndarray], trees: Tree
     return pa.Table.from_pylist(points, pa.schema(kinds))
 
 
-def _link_nodes(features: Sequence[str], codings: Sequence[Coding], parts: pa.Table) -> pa.Table:
-    """One tree's heap-numbered nodes as a row of ``FITTED_NODES``, in the units of the features and the target."""
-    coding = codings[parts["_group"][0].as_py()]
-    nodes = pa.Table.from_struct_array(parts["nodes"].combine_chunks().flatten()).sort_by("node")
-    number, size, weight, total, feature, cut, gain = (nodes[name].to_numpy() for name in NODE_FIELDS)
-    leaf, threshold = gain == 0, np.zeros(len(nodes))
-    for column, edges in enumerate(coding.thresholds):
-        own = ~leaf & (feature == column)
-        threshold[own] = edges[cut[own].astype(int)]
-    low = np.searchsorted(number, 2 * number).astype(np.int32)
-    fields = {
-        "feature": pa.array(features).take(pa.array(feature, mask=leaf)),
-        "threshold": pa.array(threshold, mask=leaf),
-        "low": pa.array(low, mask=leaf),
-        "high": pa.array(low + 1, mask=leaf),
-        "estimate": np.clip(total / weight * coding.unit, *coding.target_range),
-        "size": size,
-        "gain": gain * coding.unit**2,
-    }
-    linked = pa.ListArray.from_arrays([0, len(nodes)], pa.StructArray.from_arrays(list(fields.values()), list(fields)))
-    return pa.table({"_group": parts["_group"][:1], "tree_id": parts["tree"][:1].cast(pa.int64()), "nodes": linked})
-
-
 @dataclass(frozen=True)
 class ForestSpec(Spec):
     """A forest that weighs every feature, at up to ``max_bins`` thresholds, for every split.
 
-    Each tree has its own Poisson bootstrap sample from the root on, drawn by a hash of the seed, the tree and the
-    row's key. Trees are at most ``DEEPEST`` levels deep. ``task_rows`` only says from what size on a node is finished
-    within one task, and has no effect on the trees.
+    Each tree has its own Poisson bootstrap sample from the root on, and at most ``DEEPEST`` levels. Subclasses say
+    how the trees are grown.
     """
 
     trees: int = 200
@@ -228,11 +196,6 @@ class ForestSpec(Spec):
     bootstrap: bool = True
     max_bins: int = 256
     seed: int = SEED
-    task_rows: int = 1 << 14
-
-    def __post_init__(self):
-        if self.max_bins >= 1 << 15 or self.task_rows >= 1 << 20:
-            raise ValueError("max_bins must be below 2**15 and task_rows below 2**20.")
 
     @classmethod
     def from_parameters(cls, features: Sequence[str], parameters: Mapping) -> "ForestSpec":
@@ -243,35 +206,14 @@ class ForestSpec(Spec):
         """The settings as a parameter file holds them."""
         return {name: getattr(self, field) for name, field in PARAMETER_NAMES.items()}
 
-    def fit(self, rows: DataFrame, by: Sequence[str] = ()) -> Forest:
-        spark, features = rows.sparkSession, tuple(self.features)
-        depth = DEEPEST if self.max_depth is None else min(self.max_depth, DEEPEST)
-        limits = Limits(depth, self.min_split, max(self.min_leaf, 1))
-        with Workspace(spark) as work:
-            codings = measure_codings(without_test(rows), self, by, self.max_bins)
-            points = work.store(encode_rows(without_test(rows), self, by, codings))
-            n_draws = self.trees * sum(coding.n_rows for coding in codings)
-            n_tasks = task_count(spark, n_draws)
-            parts = grow_trees(self._draws(points, codings, n_tasks), len(features), limits, self.task_rows, n_draws)
-            by_tree = parts.repartition(n_tasks, "_group", "tree").groupBy("_group", "tree")
-            schema = f"_group int, tree_id bigint, nodes {FITTED_NODES}"
-            trees = by_tree.applyInArrow(lambda own: _link_nodes(features, codings, own), schema)
-            keys = [(*coding.keys, number) for number, coding in enumerate(codings)]
-            groups = literal_table(spark, keys, rows.select(*by).schema.add("_group", "integer"))
-            return Forest(store(trees.join(F.broadcast(groups), "_group").drop("_group")), features, by)
-
-    def _draws(self, points: DataFrame, codings: Sequence[Coding], n_tasks: int) -> DataFrame:
-        """Every tree's sample. Few rows are shared out by trees and many by rows, so that histograms stay whole."""
-        n_slices = math.ceil(max((coding.n_rows for coding in codings), default=1) / SLICE_ROWS)
-        n_lanes = min(self.trees, math.ceil(cores(points.sparkSession) / n_slices))
-        n_tasks = min(n_tasks, max(len(codings), 1) * n_slices * n_lanes)
-        task = f"pmod((bigint(_group) * {n_slices} + pmod(key, {n_slices})) * {n_lanes} + lane, {n_tasks})"
-        lanes = repeat_rows(points, "lane", range(n_lanes)).repartitionById(n_tasks, F.expr(f"int({task})"))
-        copies = lanes.selectExpr("*", f"explode(sequence(lane, {self.trees - 1}, {n_lanes})) AS tree")
-        hashed = copies.selectExpr("*", f"shiftrightunsigned(xxhash64({self.seed}, tree, key), 32) AS chance")
-        weight = " + ".join(f"int(chance >= {limit}L)" for limit in POISSON_LIMITS) if self.bootstrap else "1"
-        drawn = hashed.where(f"chance >= {POISSON_LIMITS[0] * self.bootstrap}L").withColumn("weight", F.expr(weight))
-        return drawn.selectExpr("_group", "tree", "bins", "weight", "weight * label AS total")
+    @property
+    def depth(self) -> int:
+        """The most levels that a tree may have."""
+        return DEEPEST if self.max_depth is None else min(self.max_depth, DEEPEST)
+
+
+# How a job's forests are grown.
+Engine = type[ForestSpec]
 
 
 def load_forest(trees: DataFrame, features: Sequence[str]) -> Forest:

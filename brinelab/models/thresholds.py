@@ -50,8 +50,15 @@ def measure_thresholds(
     return thresholds
 
 
+def binner(thresholds: Sequence[np.ndarray], features: Sequence[str], bins: Sequence[str]) -> Bucketizer:
+    """A stage that adds the ``bins`` of the features. A value on a threshold is in the lower bin."""
+    # Bucketizer wants two bins even for a constant feature, so the largest double gets one of its own.
+    edges = [[-math.inf, *np.nextafter(own, math.inf), np.finfo(float).max, math.inf] for own in thresholds]
+    return Bucketizer(splitsArray=edges, inputCols=list(features), outputCols=list(bins), handleInvalid="keep")
+
+
 class RankBinner(Estimator, HasInputCols, HasOutputCols):
-    """A pipeline stage that replaces features by their bins. A value on a threshold is in the lower bin.
+    """A pipeline stage that gives each feature its bin by ``measure_thresholds``.
 
     It fits to a plain ``Bucketizer``, so the fitted pipeline runs in the JVM and loads without this library.
     """
@@ -64,7 +71,4 @@ class RankBinner(Estimator, HasInputCols, HasOutputCols):
 
     def _fit(self, rows: DataFrame) -> Bucketizer:
         thresholds = measure_thresholds(rows, self.getInputCols(), self.getOrDefault(self.maxBins))[()]
-        # Bucketizer wants two bins even for a constant feature, so the largest double gets one of its own.
-        edges = [[-math.inf, *np.nextafter(own, math.inf), np.finfo(float).max, math.inf] for own in thresholds]
-        columns = {"inputCols": self.getInputCols(), "outputCols": self.getOutputCols()}
-        return Bucketizer(splitsArray=edges, handleInvalid="keep", **columns)
+        return binner(thresholds, self.getInputCols(), self.getOutputCols())

@@ -2,12 +2,14 @@
 
 import json
 from collections.abc import Mapping
+from dataclasses import replace
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
 from brinelab.functions.numeric import all_finite
-from brinelab.models.forest import ForestSpec
+from brinelab.models.forest import Engine, ForestSpec
+from brinelab.models.mllib_forest import MllibForestSpec
 from brinelab.models.training import NetworkSpec
 from brinelab.operators.metrics import with_residuals
 from brinelab.operators.splits import TRAIN_TEST, assign_split
@@ -21,14 +23,20 @@ FROZEN_SPLIT = "frozen_split"
 BASELINE_NETWORK = NetworkSpec(FINAL, hidden=(64, 32), dropout=0.3, lr=0.001, weight_decay=0.0001, standardize=False)
 BASE_NETWORK = NetworkSpec(FINAL, hidden=(64, 32, 16, 8), dropout=0.0, lr=0.002, weight_decay=0.001)
 EXPANDED_NETWORK = NetworkSpec(EXPANDED, hidden=(256, 128), dropout=0.1, lr=0.002, weight_decay=0.00001)
-TUNED_NETWORKS = {"MLP_base": BASE_NETWORK, "MLP_ext": EXPANDED_NETWORK}
 
 
-def tuned_forest(spark: SparkSession, parameters_path: str | None = None) -> ForestSpec:
+def tuned_networks(workers: int) -> dict[str, NetworkSpec]:
+    """Both tuned networks by name, each to be trained by at least ``workers`` tasks."""
+    return {"MLP_base": replace(BASE_NETWORK, workers=workers), "MLP_ext": replace(EXPANDED_NETWORK, workers=workers)}
+
+
+def tuned_forest(
+    spark: SparkSession, parameters_path: str | None = None, engine: Engine = MllibForestSpec
+) -> ForestSpec:
     """The forest that a JSON parameter file describes: one a grid search wrote, or else the packaged one."""
     if parameters_path:
-        return ForestSpec.from_parameters(FINAL, read_parameters(spark, parameters_path))
-    return ForestSpec.from_parameters(FINAL, json.loads((files(__package__) / "tuned_forest.json").read_text()))
+        return engine.from_parameters(FINAL, read_parameters(spark, parameters_path))
+    return engine.from_parameters(FINAL, json.loads((files(__package__) / "tuned_forest.json").read_text()))
 
 
 def complete_rows(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:

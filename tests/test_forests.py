@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from brinelab.models import forest as forest_module
-from brinelab.models.forest import ForestSpec
+from brinelab.models.batched_forest import BatchedForestSpec
+from brinelab.models.mllib_forest import MllibForestSpec
 from brinelab.models.pipelines import TreeSpec
 from brinelab.operators import joins
 from brinelab.operators.experiments import cross_validate, score, score_feature_sets, search_forest_grid
@@ -20,7 +21,7 @@ from brinelab.sources.tables import literal_table
 from brinelab.study import ADDED, CORE, FINAL, LEADING
 from tests.helpers import complete, frame, load, r2, read_report, rmse, run_forest, with_split
 
-SMALL_FOREST = ForestSpec(["a", "b", "noise"], trees=6, max_depth=6, min_leaf=2)
+SMALL_FOREST = BatchedForestSpec(["a", "b", "noise"], trees=6, max_depth=6, min_leaf=2)
 
 
 @pytest.fixture(scope="module")
@@ -64,13 +65,33 @@ def test_trees_make_the_best_cut_at_every_node(spark, limits):
     x[60:] = x[:30]
     y = x[:, 0] ** 2 + x[:, 1] + rng.normal(size=90)
     table = spark.createDataFrame(pd.DataFrame(x, columns=["a", "b", "c"]).assign(row_id=range(90), log_s=y))
-    trees = frame(ForestSpec(["a", "b", "c"], 1, *limits, bootstrap=False).fit(table).saved_trees())
+    trees = frame(BatchedForestSpec(["a", "b", "c"], 1, *limits, bootstrap=False).fit(table).saved_trees())
     np.testing.assert_allclose(run_forest(trees, frame(table, "row_id")), plain_tree(x, y, np.ones(90), *limits))
 
 
+def test_exported_mllib_trees_make_the_best_cuts_in_every_group(spark):
+    rng = np.random.default_rng(1)
+    x = np.column_stack([rng.normal(size=90) + 1e6, rng.integers(0, 4, 90), np.ones(90)])
+    local = pd.DataFrame(x, columns=["a", "b", "c"]).assign(row_id=range(90), part=np.arange(90) % 2)
+    local["log_s"] = (x[:, 0] - 1e6) ** 2 + x[:, 1] * local.part + rng.normal(size=90)
+    spec = MllibForestSpec(["a", "b", "c"], trees=1, max_depth=5, min_split=9, min_leaf=2, bootstrap=False)
+    trees = frame(spec.fit(spark.createDataFrame(local), ["part"]).saved_trees())
+    for part, own in local.groupby("part"):
+        expected = plain_tree(x[own.index], own.log_s.to_numpy(), np.ones(45), 5, 9, 2)
+        np.testing.assert_allclose(run_forest(trees[trees.part == part], own), expected)
+
+
+def test_mllib_trees_have_their_own_samples_whatever_the_layout_and_the_test_labels(rows):
+    spec = MllibForestSpec(["a", "b", "noise"], trees=30, max_depth=3)
+    other_labels = rows.withColumn("log_s", F.expr("if(split = 'test', 99, log_s)")).repartition(7)
+    first, again = (spec.fit(own).table.orderBy("tree_id").collect() for own in (rows, other_labels))
+    assert first == again and [tree.tree_id for tree in first] == list(range(30))
+    assert len({tree.nodes[0].estimate for tree in first}) == 30
+
+
 def test_leaf_sizes_count_rows_even_if_their_features_are_equal(spark):
     table = literal_table(spark, [(43, 0, 0), (599, 0, 0), (1, 1, 10), (2, 1, 10)], "row_id bigint, a int, log_s int")
-    (tree,) = ForestSpec(["a"], trees=1, min_leaf=2, bootstrap=False).fit(table).table.collect()
+    (tree,) = BatchedForestSpec(["a"], trees=1, min_leaf=2, bootstrap=False).fit(table).table.collect()
     nodes = [(node.threshold, node.estimate, node.size) for node in tree.nodes]
     assert nodes == [(0.5, 5, 4), (None, 0, 2), (None, 10, 2)]
 
@@ -106,7 +127,7 @@ def test_predictions_are_accurate_and_the_same_however_the_trees_travel(rows, fi
 
 
 def test_a_forest_without_rows_predicts_null(rows):
-    for spec in (SMALL_FOREST, TreeSpec(["a"])):
+    for spec in (SMALL_FOREST, MllibForestSpec(["a"]), TreeSpec(["a"])):
         assert frame(score(spec.fit(rows.limit(0)), rows.limit(3))).prediction.isna().tolist() == [True] * 3
 
 
@@ -117,14 +138,15 @@ def test_partial_dependence_equals_scoring_every_grid_point(rows, fitted):
         np.testing.assert_allclose(curve.mean_prediction, frame(swept).groupby(feature).prediction.mean())
 
 
-def test_importances_are_shares_of_the_squared_error_removed(spark):
+@pytest.mark.parametrize("engine", [MllibForestSpec, BatchedForestSpec])
+def test_importances_are_shares_of_the_squared_error_removed(spark, engine):
     table = spark.range(40).selectExpr("id AS row_id", "id % 2 AS a", "id DIV 20 AS b", "1 AS c", "3 * a + b AS log_s")
-    shares = frame(ForestSpec(["a", "b", "c"], trees=2, bootstrap=False).fit(table).importances(), "feature")
+    shares = frame(engine(["a", "b", "c"], trees=2, bootstrap=False).fit(table).importances(), "feature")
     np.testing.assert_allclose(shares.importance, [0.9, 0.1, 0])
 
 
 def test_grid_settings_score_as_if_fitted_alone(rows):
-    spec = ForestSpec(["a", "b", "noise"])
+    spec = BatchedForestSpec(["a", "b", "noise"])
     grid = {"trees": [2, 5], "max_depth": [4, 40], "min_split": [2, 200], "min_leaf": [3]}
     results = search_forest_grid(rows, spec, grid, folds=2)
     for setting in ({"trees": 2, "max_depth": 4, "min_split": 2}, {"trees": 5, "max_depth": 40, "min_split": 200}):
