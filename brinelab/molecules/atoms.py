@@ -5,7 +5,7 @@ a molecule's atoms to one row before anything is shuffled.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import cached_property
 from itertools import pairwise
 
@@ -19,9 +19,10 @@ from pyspark.sql.pandas.types import from_arrow_type
 from brinelab.molecules.bonds import BERTZ_INDEX, ROTATABLE_BONDS
 from brinelab.molecules.distances import distance_classes
 from brinelab.molecules.elements import SYMBOLS
-from brinelab.molecules.graph import build_graph, in_triangle
+from brinelab.molecules.graph import Graph, build_graph, in_triangle, unpack_graph
+from brinelab.molecules.identity import STRUCTURE_HASH
 from brinelab.molecules.notation import AROMATIC, DOUBLE, SINGLE, TRIPLE, read_skeletons
-from brinelab.molecules.standard_form import perceive_aromaticity, separate_charges, structure_hashes
+from brinelab.molecules.standard_form import ATOM_FIELDS, perceive_aromaticity, separate_charges
 from brinelab.molecules.tokens import ring_count
 
 CHARACTERS_AT_ONCE = 1 << 19
@@ -41,11 +42,8 @@ def has(column: str, labels: str) -> str:
 class Surroundings:
     """Tallies over the bonds of a batch of molecules, from which the table's columns are made."""
 
-    def __init__(self, texts: pa.Array, kekule: bool, standardize: bool):
-        self.written, self.rings = build_graph(read_skeletons(texts))
-        self.first_atoms = np.searchsorted(self.written.molecule, np.arange(len(texts) + 1))
-        charged = separate_charges(self.written) if standardize else self.written
-        self.graph = perceive_aromaticity(charged) if kekule or standardize else charged
+    def __init__(self, graph: Graph, n_molecules: int):
+        self.graph, self.first_atoms = graph, np.searchsorted(graph.molecule, np.arange(n_molecules + 1))
         self.to_heavy = ~self.graph.is_element("H")[self.graph.there]
 
     @cached_property
@@ -86,7 +84,7 @@ Source = tuple[pa.DataType, Callable[[Surroundings], np.ndarray | pa.Array]]
 ATOM_COLUMNS: dict[str, Source] = {
     "element": (pa.string(), lambda batch: pa.array(SYMBOLS).take(batch.graph.element - 1)),
     "aromatic": (pa.bool_(), lambda batch: batch.graph.aromatic),
-    "lower_case": (pa.bool_(), lambda batch: batch.written.aromatic),
+    "lower_case": (pa.bool_(), lambda batch: batch.graph.lower_case),
     "bracketed": (pa.bool_(), lambda batch: batch.graph.bracketed),
     "charge": (pa.int32(), lambda batch: batch.graph.charge),
     "mass_number": (pa.float64(), lambda batch: batch.graph.mass_number),
@@ -115,10 +113,7 @@ ATOM_COLUMNS: dict[str, Source] = {
     "far_double": (pa.int32(), lambda batch: batch.union(batch.bonded(DOUBLE), batch.to_heavy)),
     "conjugated": (pa.int32(), lambda batch: batch.union(batch.bonded(DOUBLE, True), batch.graph.kind == SINGLE)),
 }
-MOLECULE_COLUMNS: dict[str, Source] = {
-    "graph_hash": (pa.int64(), lambda batch: structure_hashes(batch.graph, batch.rings)),
-}
-BOND_RULES = {"rotors": ROTATABLE_BONDS, "bertz": BERTZ_INDEX}
+BOND_RULES = {"rotors": ROTATABLE_BONDS, "bertz": BERTZ_INDEX, "graph_hash": STRUCTURE_HASH}
 
 
 def atom_table(
@@ -130,37 +125,58 @@ def atom_table(
     """
     rules = {name: sql for name, sql in BOND_RULES.items() if name in wanted}
     needed = {"element", *wanted, *re.findall(r"\w+", " ".join(rules.values()))}
-    atom_columns = {name: source for name, source in ATOM_COLUMNS.items() if name in needed}
-    molecule_columns = {name: source for name, source in MOLECULE_COLUMNS.items() if name in wanted}
-    atom_type = pa.struct({name: kind for name, (kind, _) in atom_columns.items()})
-    molecule_fields = {name: kind for name, (kind, _) in molecule_columns.items()}
-    molecule_type = pa.struct({"atoms": pa.list_(atom_type), **molecule_fields})
+    # Exploding one value keeps the optimizer from moving it into the UDF's argument, where its lambdas can't run.
+    rings = F.explode_outer(F.array(ring_count(F.trim(column)))).alias("rings")
+    checked = df.select(*keep, F.trim(column).alias("text"), rings)
+    text = F.when(F.isnotnull("rings"), F.col("text"))
+    if kekule or standardize:
+        written = checked.withColumn("atoms", _parsed(text, _atom_type(ATOM_FIELDS)))
+        rewritten = perceive_aromaticity(separate_charges(written) if standardize else written)
+        molecules = rewritten.withColumn("atoms", _with_surroundings("atoms", _atom_type(needed)))
+    else:
+        molecules = checked.withColumn("atoms", _parsed(text, _atom_type(needed)))
+    described = molecules.withColumns({name: F.expr(sql) for name, sql in rules.items()})
+    return described.select("*", F.inline_outer("atoms")).drop("text", "atoms")
+
+
+def _atom_type(wanted: Collection[str]) -> pa.StructType:
+    return pa.struct({name: kind for name, (kind, _) in ATOM_COLUMNS.items() if name in wanted})
+
+
+def _tabulate(graph: Graph, n_molecules: int, atom_type: pa.StructType) -> pa.ListArray:
+    batch = Surroundings(graph, n_molecules)
+    fields = [pa.array(ATOM_COLUMNS[field.name][1](batch), field.type, from_pandas=True) for field in atom_type]
+    return pa.ListArray.from_arrays(batch.first_atoms, pa.StructArray.from_arrays(fields, type=atom_type))
+
+
+def _parsed(text: Column, atom_type: pa.StructType) -> Column:
+    """The array of atoms that a text with good syntax spells."""
 
     def read_distinct(texts: pa.Array) -> pa.Array:
         encoded = texts.dictionary_encode()
-        batch = Surroundings(encoded.dictionary, kekule, standardize)
+        graph = build_graph(read_skeletons(encoded.dictionary))
+        return _tabulate(graph, len(encoded.dictionary), atom_type).take(encoded.indices)
 
-        def arrays(columns: dict[str, Source]) -> list[pa.Array]:
-            return [pa.array(values(batch), kind, from_pandas=True) for kind, values in columns.values()]
+    @F.arrow_udf(from_arrow_type(pa.list_(atom_type)))
+    def read_molecules(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([read_distinct(part) for part in _bounded_parts(texts, pc.binary_length(texts))])
 
-        atoms = pa.StructArray.from_arrays(arrays(atom_columns), type=atom_type)
-        fields = [pa.ListArray.from_arrays(batch.first_atoms, atoms), *arrays(molecule_columns)]
-        return pa.StructArray.from_arrays(fields, type=molecule_type).take(encoded.indices)
+    return read_molecules(text)
 
-    @F.arrow_udf(from_arrow_type(molecule_type))
-    def read_molecules(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([read_distinct(part) for part in _bounded_parts(texts)])
 
-    # Exploding one value keeps the optimizer from moving it into the UDF's argument, where its lambdas can't run.
-    rings = F.explode_outer(F.array(ring_count(F.trim(column)))).alias("rings")
-    checked = df.select(*keep, F.trim(column).alias("text"), rings)
-    molecules = checked.withColumn("molecule", read_molecules(F.when(F.isnotnull("rings"), F.col("text"))))
-    described = molecules.select("*", "molecule.*").withColumns({name: F.expr(sql) for name, sql in rules.items()})
-    return described.select("*", F.inline_outer("atoms")).drop("text", "molecule", "atoms")
+def _with_surroundings(atoms: str, atom_type: pa.StructType) -> Column:
+    """An array of atoms that Spark has rewritten, with the fields that follow from their new bonds."""
+
+    @F.arrow_udf(from_arrow_type(pa.list_(atom_type)))
+    def tally_surroundings(molecules: pa.Array) -> pa.Array:
+        parts = _bounded_parts(molecules, pc.list_value_length(molecules))
+        return pa.concat_arrays([_tabulate(unpack_graph(part), len(part), atom_type) for part in parts])
+
+    return tally_surroundings(atoms)
 
 
-def _bounded_parts(texts: pa.Array) -> list[pa.Array]:
-    """Cut a batch between texts into parts of about ``CHARACTERS_AT_ONCE``, so that polymers can't exhaust memory."""
-    part = np.cumsum(pc.binary_length(texts).fill_null(0)) // CHARACTERS_AT_ONCE
-    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(texts)]
-    return [texts[start:stop] for start, stop in pairwise(cuts)]
+def _bounded_parts(molecules: pa.Array, sizes: pa.Array) -> list[pa.Array]:
+    """Cut a batch into parts whose sizes sum to about ``CHARACTERS_AT_ONCE``, so that polymers can't exhaust memory."""
+    part = np.cumsum(sizes.fill_null(0)) // CHARACTERS_AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(molecules)]
+    return [molecules[start:stop] for start, stop in pairwise(cuts)]

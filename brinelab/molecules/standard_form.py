@@ -1,143 +1,179 @@
-"""One bond graph for all spellings of a molecule, and a hash that identifies it."""
+"""One bond graph for all spellings of a molecule, as SQL that rewrites a column of ``atoms`` with their bonds.
 
-from itertools import combinations
+A molecule is one row, and its atoms refer to each other by position. Nothing is joined or shuffled, so a structure
+that fills a third of the table costs what any others would.
+"""
 
-import numpy as np
-import pandas as pd
+from collections.abc import Sequence
 
-from brinelab.molecules.graph import Graph, expand_ranges
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from brinelab.molecules.identity import atom_colours, let
 from brinelab.molecules.notation import AROMATIC, DOUBLE, SINGLE, TRIPLE
+from brinelab.molecules.rings import smallest_rings
 
+ATOM_FIELDS = "element aromatic lower_case bracketed charge mass_number valence degree hydrogens bonds".split()
+BOND_FIELDS = ("there", "kind", "in_ring")
 
-def separate_charges(graph: Graph) -> Graph:
-    """Write five-valent nitrogen with charges, as ``[N+](=O)[O-]`` for ``N(=O)=O``; likewise oxides and azides."""
-    crowded = graph.is_element("N") & (graph.charge == 0) & (graph.valence + graph.aromatic == 5)
-    terminal = graph.is_element("N", "O") & (graph.degree == 1) & (graph.charge == 0)
-    bonds = np.flatnonzero(crowded[graph.here] & terminal[graph.there] & np.isin(graph.kind, (DOUBLE, TRIPLE)))
-    # Of several such neighbours, an oxygen or the end of a triple bond takes the charge.
-    bonds = bonds[np.lexsort((-graph.element[graph.there[bonds]], -graph.kind[bonds].astype(int)))]
-    bonds = bonds[np.unique(graph.here[bonds], return_index=True)[1]]
-    shift = np.zeros_like(graph.charge)
-    shift[graph.here[bonds]], shift[graph.there[bonds]] = 1, -1
-    return graph._replace(
-        charge=graph.charge + shift,
-        bracketed=graph.bracketed | (shift != 0),
-        valence=graph.valence - (shift != 0),
-        kind=graph.kind - (shift[graph.here] * shift[graph.there] < 0),
-    )
 
+def _changed(name: str, fields: Sequence[str], **changes: str) -> str:
+    """The struct ``name`` with new values for some of its fields."""
+    values = (f"{changes.get(field, f'{name}.{field}')} AS {field}" for field in fields)
+    return f"struct({', '.join(values)})"
 
-def _smallest_ring(adjacent: dict[int, list[int]], start: int, end: int) -> frozenset[int]:
-    """The atoms of the shortest cycles through one bond, or none if it is on no cycle."""
-    layers, seen = [{start}, set(adjacent[start]) - {end}], {start}
-    while layers[-1] and end not in layers[-1]:
-        seen |= layers[-1]
-        layers.append({other for atom in layers[-1] for other in adjacent[atom]} - seen)
-    ring = front = layers.pop() & {end}
-    for layer in reversed(layers):
-        front = {other for atom in front for other in adjacent[atom]} & layer
-        ring |= front
-    return frozenset(ring)
-
-
-def _aromatic_bonds(bonds: list[tuple[int, int]], electrons: list[int]) -> list[bool]:
-    """Which of one molecule's conjugated bonds lie in a ring, two fused rings or a whole system of 4n + 2 electrons."""
-    adjacent, rings, systems = {}, set(), []
-    for atom, other in bonds:
-        adjacent.setdefault(atom, []).append(other)
-    for atom, other in bonds:
-        # Bonds along one unbranched stretch share their ring.
-        unbranched = len(adjacent[atom]) == len(adjacent[other]) == 2
-        if atom < other and not (unbranched and any(atom in ring for ring in rings)):
-            rings.add(_smallest_ring(adjacent, atom, other))
-    for ring in rings:
-        systems = [ring.union(*(s for s in systems if s & ring)), *(s for s in systems if not s & ring)]
-    candidates = {*rings, *systems, *(one | other for one, other in combinations(rings, 2) if one & other)}
-    aromatic = [atoms for atoms in candidates if sum(map(electrons.__getitem__, atoms)) % 4 == 2]
-    return [any(atom in atoms and other in atoms for atoms in aromatic) for atom, other in bonds]
-
-
-def _pair_up(graph: Graph, bonds: np.ndarray, rank: np.ndarray) -> np.ndarray:
-    """Choose among ``bonds`` so that no atom has two: first where an atom has the fewest options, then by ``rank``."""
-    partner, bonds = np.full(len(graph.element), -1), np.flatnonzero(bonds)
-    while len(bonds):
-        bonds = bonds[np.lexsort((rank[bonds], graph.count(bonds)[graph.here[bonds]]))]
-        taken = bonds[np.unique(graph.molecule[graph.here[bonds]], return_index=True)[1]]
-        partner[graph.here[taken]], partner[graph.there[taken]] = graph.there[taken], graph.here[taken]
-        bonds = bonds[(partner[graph.here[bonds]] < 0) & (partner[graph.there[bonds]] < 0)]
-    return partner[graph.here] == graph.there
-
-
-def perceive_aromaticity(graph: Graph) -> Graph:
-    """Make exactly those rings aromatic in which Hückel's rule holds, whatever their size and spelling.
 
-    The other conjugated rings get alternating bonds. One in lower case that can't have them stays as written.
-    """
-    here, there, double = graph.here, graph.there, graph.kind == DOUBLE
-    connections, carbon = graph.degree + graph.hydrogens, graph.is_element("C")
-    offers = [
-        ((connections > 3) | (graph.count(double) > 1) | (graph.count(graph.kind == TRIPLE) > 0), -1),
-        (graph.count(double & graph.in_ring) > 0, 1),
-        (carbon & (graph.count(double & graph.is_element("N", "O", "S")[there]) > 0), 0),
-        (graph.count(double) > 0, -1),
-        (carbon & (graph.aromatic | (graph.charge != 0)), 1 - graph.charge),
-        (graph.is_element("B"), 3 - connections - graph.charge),
-        (graph.is_element("N", "P", "As"), connections - 1 - graph.charge),
-        (graph.is_element("O", "S", "Se", "Te") & (connections == 2), 2 - graph.charge),
-    ]
-    electrons = np.select(*zip(*offers), default=-1)
-    conjugated = graph.in_ring & (electrons[here] >= 0) & (electrons[there] >= 0)
-    within, counts, bonds = np.zeros_like(conjugated), electrons.tolist(), np.flatnonzero(conjugated)
-    for own in np.split(bonds, np.flatnonzero(np.diff(graph.molecule[here[bonds]])) + 1):
-        within[own] = _aromatic_bonds(list(zip(here[own].tolist(), there[own].tolist())), counts)
-
-    found, unsaturated = graph.count(within) > 0, (electrons == 1) & (graph.count(double & ~conjugated) == 0)
-    kind = np.select([within, conjugated | (graph.in_ring & (graph.kind == AROMATIC))], [AROMATIC, SINGLE], graph.kind)
-    plain = graph._replace(aromatic=found, kind=kind)
-    possible = conjugated & unsaturated[here] & unsaturated[there] & ~(found[here] & found[there])
-    colours = _atom_colours(plain, np.unique(graph.molecule[here[possible]]))
-    rank = colours[here] + colours[there]
-    paired = _pair_up(graph, possible & ~found[here] & ~found[there], rank)
-    # An atom with no partner left keeps a double bond to an aromatic neighbour.
-    free = graph.count(paired) == 0
-    paired |= _pair_up(graph, possible & free[here] & free[there], rank)
+def _rewritten(atoms: str, kind: str, **changes: str) -> str:
+    """The ``atoms`` with changes to each ``atom``, at position ``here``, and a new kind for its ``nth`` ``bond``."""
+    bonds = f"transform(atom.bonds, (bond, nth) -> {_changed('bond', BOND_FIELDS, kind=kind)})"
+    return f"transform({atoms}, (atom, here) -> {_changed('atom', ATOM_FIELDS, bonds=bonds, **changes)})"
 
-    written = unsaturated & ~found & (graph.count(paired) == 0) | graph.aromatic & (graph.count(graph.in_ring) == 0)
-    while ((reached := written | (graph.count(graph.in_ring & written[there]) > 0)) != written).any():
-        written = reached
-    kind = np.select([written[here] & graph.in_ring, paired], [graph.kind, DOUBLE], kind)
-    return graph._replace(aromatic=np.where(written, graph.aromatic, found), kind=kind)
 
+def _rewrite(molecules: DataFrame, steps: dict[str, str | Column], atoms: str) -> DataFrame:
+    """Replace the column ``atoms`` by an expression over named ``steps``, each of which may use the earlier ones."""
+    kept = molecules.drop("atoms").columns
+    for name, step in {**steps, "rewritten": atoms}.items():
+        # Exploding one value keeps the optimizer from moving a step into a lambda, which would repeat it per atom.
+        once = F.explode_outer(F.array(F.expr(step) if isinstance(step, str) else step))
+        molecules = molecules.withColumn(name, once)
+    return molecules.select(*kept, F.col("rewritten").alias("atoms"))
 
-def _scramble(*columns: np.ndarray) -> np.ndarray:
-    hashes = np.uint64(0)
-    for column in columns:
-        hashes = pd.util.hash_array(hashes + column.astype(np.uint64) + np.uint64(1))
-    return hashes
 
+def separate_charges(molecules: DataFrame) -> DataFrame:
+    """Write five-valent nitrogen with charges, as ``[N+](=O)[O-]`` for ``N(=O)=O``; likewise oxides and azides."""
+    other = "atoms[bond.there]"
+    terminal = f"""filter(atom.bonds, bond -> bond.kind IN ({DOUBLE}, {TRIPLE})
+        AND {other}.element IN ('N', 'O') AND {other}.degree = 1 AND {other}.charge = 0)"""
+    # Of several such neighbours, the end of a triple bond or else an oxygen takes the negative charge.
+    takers = f"""transform(atoms, atom -> CASE
+        WHEN atom.valence + int(atom.aromatic) = 5 AND atom.element = 'N' AND atom.charge = 0
+        THEN array_max(transform({terminal}, bond ->
+            struct(bond.kind, {other}.element, {other}.mass_number, bond.there AS there))).there END)"""
+    shift = "(int(takers[here] IS NOT NULL) - int(exists(atom.bonds, link -> takers[link.there] <=> here)))"
+    charged = _rewritten(
+        "atoms",
+        kind="bond.kind - int(takers[here] <=> bond.there OR takers[bond.there] <=> here)",
+        charge=f"atom.charge + {shift}",
+        bracketed=f"atom.bracketed OR {shift} != 0",
+        valence=f"atom.valence - abs({shift})",
+    )
+    return _rewrite(molecules, {"takers": takers}, f"if(array_max(takers) IS NULL, atoms, {charged})")
+
+
+def _has_double(condition: str = "true") -> str:
+    return f"exists(atom.bonds, bond -> bond.kind = {DOUBLE} AND {condition})"
+
+
+_CONNECTIONS = "(atom.degree + atom.hydrogens)"
+# The pi electrons that each atom offers its ring; negative if it interrupts the conjugation.
+_ELECTRONS = f"""transform(atoms, atom -> CASE
+    WHEN NOT array_contains(atom.bonds.in_ring, true) OR {_CONNECTIONS} > 3 THEN -1
+    WHEN array_contains(atom.bonds.kind, {TRIPLE}) OR size(filter(atom.bonds, bond -> bond.kind = {DOUBLE})) > 1 THEN -1
+    WHEN {_has_double("bond.in_ring")} THEN 1
+    WHEN atom.element = 'C' AND {_has_double("atoms[bond.there].element IN ('N', 'O', 'S')")} THEN 0
+    WHEN {_has_double()} THEN -1
+    WHEN atom.element = 'C' AND (atom.aromatic OR atom.charge != 0) THEN 1 - atom.charge
+    WHEN atom.element = 'B' THEN 3 - {_CONNECTIONS} - atom.charge
+    WHEN atom.element IN ('N', 'P', 'As') THEN {_CONNECTIONS} - 1 - atom.charge
+    WHEN atom.element IN ('O', 'S', 'Se', 'Te') AND {_CONNECTIONS} = 2 THEN 2 - atom.charge
+    ELSE -1 END)"""
+_IS_CONJUGATED = "(bond.in_ring AND electrons[here] >= 0 AND electrons[bond.there] >= 0)"
+
+_FUSED_PAIRS = """flatten(transform(cycles, (ring, nth) -> transform(
+    filter(slice(cycles, 1, nth), other -> arrays_overlap(ring, other)), other -> array_union(ring, other))))"""
+_FUSED_SYSTEMS = """aggregate(cycles, CAST(array() AS array<array<int>>), (systems, ring) -> concat(
+    filter(systems, other -> NOT arrays_overlap(ring, other)),
+    array(array_union(ring, flatten(filter(systems, other -> arrays_overlap(ring, other)))))))"""
+_HUECKEL_STEPS = {
+    # The rings, pairs of fused rings and whole fused systems that have 4n + 2 electrons.
+    "circuits": f"""filter(concat(cycles, {_FUSED_PAIRS}, {_FUSED_SYSTEMS}),
+        ring -> aggregate(ring, 0, (total, member) -> total + electrons[member]) % 4 = 2)""",
+    # What all spellings share: aromatic bonds in the circuits, and no double bond yet in any other conjugated ring.
+    "plain": _rewritten(
+        "atoms",
+        aromatic="exists(circuits, ring -> array_contains(ring, here))",
+        kind=f"""CASE
+            WHEN NOT {_IS_CONJUGATED} THEN if(bond.in_ring AND bond.kind = {AROMATIC}, {SINGLE}, bond.kind)
+            WHEN exists(circuits, ring -> array_contains(ring, here) AND array_contains(ring, bond.there))
+            THEN {AROMATIC} ELSE {SINGLE} END""",
+    ),
+}
+
+
+def _pair_up(members: str) -> str:
+    """Pairs of conjugated ``members`` that share no atom: first where an atom has the fewest options, then by colour.
+
+    Colours don't depend on the order of the atoms, so all spellings get the same pairs, up to symmetry.
+    """
+    rank = "xxhash64(least(colours[here], colours[there]), greatest(colours[here], colours[there]))"
+    waiting = f"""transform({members}, here -> struct(here AS here, sort_array(transform(
+        filter(linked[here], there -> array_contains({members}, there)
+            AND NOT (plain[here].aromatic AND plain[there].aromatic)),
+        there -> struct({rank} AS rank, there AS there))) AS options))"""
+    chosen = """array_min(transform(filter(state.waiting, one -> size(one.options) > 0), one -> struct(
+        size(one.options), one.options[0].rank, sort_array(array(one.here, one.options[0].there)) AS ends))).ends"""
+    after = """if(pair IS NULL, struct(slice(state.waiting, 1, 0) AS waiting, state.pairs AS pairs), struct(
+        transform(filter(state.waiting, one -> NOT array_contains(pair, one.here)), one -> struct(
+            one.here AS here, filter(one.options, option -> NOT array_contains(pair, option.there)) AS options))
+            AS waiting,
+        concat(state.pairs, array(pair)) AS pairs))"""
+    return f"""aggregate(
+        {members},
+        struct({waiting} AS waiting, CAST(array() AS array<array<int>>) AS pairs),
+        (state, turn) -> {let("pair", chosen, after)},
+        state -> state.pairs)"""
+
+
+def _positions(condition: str) -> str:
+    """The positions ``here`` at which an ``atom`` meets the condition."""
+    return f"filter(transform(atoms, (atom, here) -> if({condition}, here, -1)), place -> place >= 0)"
+
+
+def _ring_systems_of(members: str) -> str:
+    """The ``members`` and all atoms that ring bonds connect with them."""
+    beside = "flatten(transform(state.front, here -> filter(atoms[here].bonds, bond -> bond.in_ring).there))"
+    seen = "concat(state.behind, state.front)"
+    return f"""aggregate(
+        atoms,
+        struct({members} AS front, CAST(array() AS array<int>) AS behind),
+        (state, turn) -> if(
+            size(state.front) = 0, state, struct(array_except({beside}, {seen}) AS front, {seen} AS behind)),
+        state -> state.behind)"""
+
+
+_STRAY = _positions("atom.aromatic AND NOT array_contains(atom.bonds.in_ring, true)")
+_ALTERNATION_STEPS = {
+    "unsaturated": _positions(f"electrons[here] = 1 AND NOT {_has_double(f'NOT {_IS_CONJUGATED}')}"),
+    # Outside the circuits, each unsaturated atom needs a double bond. Colours matter only if one has a choice.
+    "needy": "filter(unsaturated, here -> NOT plain[here].aromatic)",
+    "colours": f"""CASE WHEN exists(needy, here -> size(array_intersect(linked[here], unsaturated)) > 1)
+        THEN {atom_colours("plain")} END""",
+    "pairs": _pair_up("needy"),
+    # An atom with no partner left keeps a double bond to an aromatic neighbour.
+    "unpaired": "if(size(needy) = 2 * size(pairs), array(), array_except(unsaturated, flatten(pairs)))",
+    "doubles": f"concat(pairs, {_pair_up('unpaired')})",
+    "as_written": _ring_systems_of(f"concat(array_except(needy, flatten(doubles)), {_STRAY})"),
+}
 
-def _atom_colours(graph: Graph, molecules: np.ndarray) -> np.ndarray:
-    """Hash the atoms of some molecules with ever more of their surroundings, until that parts no more of them.
 
-    This is colour refinement (Morgan 1965). Plain hydrogen atoms get 0, as their neighbours count them already.
+def perceive_aromaticity(molecules: DataFrame) -> DataFrame:
+    """Make exactly those rings aromatic in which Hückel's rule holds, whatever their size and spelling.
+
+    The other conjugated rings get alternating bonds. One in lower case that can't have them stays as written.
     """
-    counted = ~graph.is_element("H") | ~np.isnan(graph.mass_number) | (graph.degree == 0)
-    own = graph.element, graph.aromatic, graph.charge, np.nan_to_num(graph.mass_number).view(np.int64), graph.hydrogens
-    colours, atoms = _scramble(*own) * counted, np.flatnonzero(counted & np.isin(graph.molecule, molecules))
-    first_bond, variety = np.append(0, graph.count(slice(None)).cumsum()), np.zeros(len(colours), int)
-    while len(atoms):
-        atom, bonds = expand_ranges(first_bond[atoms], first_bond[atoms + 1])
-        around, others = np.zeros(len(atoms), np.uint64), graph.there[bonds]
-        np.add.at(around, atom, _scramble(colours[others], graph.kind[bonds], graph.in_ring[bonds]) * counted[others])
-        colours[atoms], owner = _scramble(colours[atoms], around), graph.molecule[atoms]
-        n_colours = np.bincount(owner[np.unique(_scramble(colours[atoms], owner), return_index=True)[1]])[owner]
-        finer, variety[atoms] = n_colours > variety[atoms], n_colours
-        atoms = atoms[finer]
-    return colours
-
-
-def structure_hashes(graph: Graph, rings: np.ndarray) -> np.ndarray:
-    """Per molecule, a hash of its graph that doesn't depend on the order of its atoms. Stereo marks don't count."""
-    sums = np.zeros(len(rings), np.uint64)
-    np.add.at(sums, graph.molecule, _atom_colours(graph, np.arange(len(rings))))
-    return _scramble(sums, rings).view(np.int64)
+    conjugation = {
+        "electrons": _ELECTRONS,
+        "linked": f"transform(atoms, (atom, here) -> filter(atom.bonds, bond -> {_IS_CONJUGATED}).there)",
+        "cycles": smallest_rings("linked"),
+    }
+    alternating = _rewritten(
+        "plain",
+        aromatic="if(array_contains(as_written, here), atoms[here].aromatic, atom.aromatic)",
+        kind=f"""CASE
+            WHEN NOT bond.in_ring THEN bond.kind
+            WHEN array_contains(as_written, here) THEN atoms[here].bonds[nth].kind
+            WHEN array_contains(doubles, sort_array(array(here, bond.there))) THEN {DOUBLE}
+            ELSE bond.kind END""",
+    )
+    steps = conjugation | _HUECKEL_STEPS | _ALTERNATION_STEPS
+    return _rewrite(molecules, steps, f"if(size(doubles) + size(as_written) = 0, plain, {alternating})")

@@ -1,6 +1,7 @@
 """Validation and descriptors, against known compounds and a plain one-molecule-at-a-time version."""
 
 import random
+import re
 from functools import cache
 
 import pandas as pd
@@ -179,7 +180,9 @@ def test_describing_takes_one_scan_one_exchange_and_no_join(spark, tiny):
 
 
 def test_structures_are_parsed_once(spark, tiny):
-    assert plan_of(structures.kekule_aromaticity(spark, tiny)).count("ArrowEvalPython") == 1
+    assert plan_of(structures.bertz_complexity(spark, tiny)).count("ArrowEvalPython") == 1
+    steps = re.findall(r"ArrowEvalPython \[(\w+)", plan_of(structures.kekule_aromaticity(spark, tiny)))
+    assert steps == ["tally_surroundings", "search_rings", "read_molecules"]
 
 
 @pytest.mark.parametrize(
