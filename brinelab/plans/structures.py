@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from brinelab.cluster import checkpoint, deal_out
 from brinelab.functions.numeric import finite
 from brinelab.molecules.featurize import VALID, describe_valid, featurize, summarize_atoms
+from brinelab.molecules.registry import register_molecules
 from brinelab.molecules.tokens import prescreen
 from brinelab.operators.missing import missing_profile
 from brinelab.operators.ranking import greatest_per_group
@@ -86,6 +87,16 @@ def kekule_aromaticity(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_valid(_wide_structures(spark, data_dir), ["kekule_atoms", *EXPANDED], kekule=True)
 
 
+def catalog_deduplication(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tell for every row of the vendors' catalogues which molecule it lists, and which row listed that first.
+
+    Writes each molecule once to ``catalog_molecules``, so that none is screened or ordered twice.
+    """
+    registry = register_molecules(read_table(spark, data_dir, "catalog_compounds"))
+    Outputs(spark, out_dir).table("catalog_molecules", registry.molecules)
+    return registry.members
+
+
 def _narrow_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "narrow_compounds", spread=True).withColumnRenamed("measured_log_s", TARGET)
     return raw.select(KEY, "compound_name", "smiles", finite(TARGET), finite("baseline_log_s"))
