@@ -8,7 +8,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +24,8 @@ from brinelab.llm.batches import list_sizes, offsets_of, sliced_udf, text_sizes
 # The larger a slice, the more of its words are repeats that need no tree.
 SLICE_BYTES = 4 << 20
 GAP = -1
+# A step over arrays costs as much as one merge in each of about this many trees.
+FEW_TREES = 16
 # How a byte-level pre-tokenizer cuts words unless the file gives its own pattern.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Byte-level vocabularies spell these bytes as themselves, and the others, in order, as the characters from U+0100 on.
@@ -64,7 +66,7 @@ class Merges:
             levels.insert(0, np.minimum(levels[0][:, 0::2], levels[0][:, 1::2]))
         # Node n of the tree of the word that begins at symbol s is at 2s + n. Node 0 isn't used.
         trees, starts = np.hstack([levels[0], *levels]).ravel(), np.arange(0, words.size, size)
-        while len(starts := starts[trees[2 * starts + 1] < no_rank * size]):
+        while len(starts := starts[trees[2 * starts + 1] < no_rank * size]) > FEW_TREES:
             rank, place = np.divmod(trees[2 * starts + 1], size)
             left, right = starts + place, after[starts + place]
             symbols[left], symbols[right] = self.merged[rank], GAP
@@ -74,8 +76,29 @@ class Merges:
             for _ in levels:
                 trees[origin + node] = keys
                 keys, node = np.minimum(keys, trees[origin + (node ^ 1)]), node >> 1
+        for start in starts.tolist():
+            self._finish(start, *map(memoryview, (trees[2 * start : 2 * (start + size)], symbols, after, before)))
         return symbols[:-1].reshape(words.shape)
 
+    @cached_property
+    def _ranks(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self.pairs)}
+
+    def _finish(self, start: int, tree: memoryview, symbols: memoryview, after: memoryview, before: memoryview) -> None:
+        """Make the remaining merges of one tree, which has too few companions left to advance with."""
+        size, no_rank, ranks, merged = len(tree) // 2, len(self.merged), self._ranks, memoryview(self.merged)
+        while tree[1] < no_rank * size:
+            rank, place = divmod(tree[1], size)
+            left, right = start + place, after[start + place]
+            symbols[left], symbols[right] = merged[rank], GAP
+            after[left], before[after[right]] = after[right], left
+            for at in (max(before[left], start), right, left):
+                rank, place = ranks.get(symbols[at] << 32 | symbols[after[at]], no_rank), at - start
+                node, key = size + place, rank * size + place
+                while node and tree[node] != key:
+                    tree[node] = key
+                    key, node = min(key, tree[node ^ 1]), node >> 1
+
 
 def _normalizer(step: dict) -> Callable[[str], str]:
     match step:
