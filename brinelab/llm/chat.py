@@ -98,8 +98,16 @@ def _assemble(conversations: pa.ListArray, codec: BytePairCodec, template: ChatT
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
+def _flat_mask(masks: pa.ListArray, sizes: np.ndarray) -> np.ndarray:
+    """The masks end to end, each cut to its size or filled up with false."""
+    if (list_sizes(masks) != sizes).any():
+        fitted = [[*(mask or ()), *[False] * size][:size] for mask, size in zip(masks.to_pylist(), sizes)]
+        masks = pa.array(fitted, masks.type)
+    return masks.flatten().fill_null(False).to_numpy(False)
+
+
 def _read_back(examples: pa.StructArray, codec: BytePairCodec, template: ChatTemplate) -> pa.StructArray:
-    ids = examples.field("token_ids").flatten().to_numpy()
+    ids = examples.field("token_ids").flatten().fill_null(-1).to_numpy()
     bounds = offsets_of(list_sizes(examples.field("token_ids")))
 
     def texts_between(starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -112,7 +120,7 @@ def _read_back(examples: pa.StructArray, codec: BytePairCodec, template: ChatTem
     starts, middles, ends = (np.flatnonzero(ids == codec.size + marker) for marker in range(3))
     parts = texts_between(starts + 1, middles), texts_between(middles + 1, ends)
     turns = by_example(starts, pa.StructArray.from_arrays(parts, ["role", "text"]))
-    masked = examples.field("loss_mask").flatten().to_numpy(False) & (ids < codec.size)
+    masked = _flat_mask(examples.field("loss_mask"), np.diff(bounds)) & (ids < codec.size)
     rises, falls = np.flatnonzero(np.diff(masked, prepend=False, append=False)).reshape(-1, 2).T
     loss_text = pc.binary_join(by_example(rises, texts_between(rises, falls)), "")
     return pa.StructArray.from_arrays([turns, loss_text], ["turns", "loss_text"])
@@ -154,7 +162,9 @@ def format_conversations(
 def read_conversations(examples: DataFrame, tokenizer_path: str, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Add the ``turns`` that ``token_ids`` spell and the ``loss_text`` under ``loss_mask``, both unescaped.
 
-    The examples must come from ``format_conversations`` with the same tokenizer and template.
+    The examples must come from ``format_conversations`` with the same tokenizer and template. Null or empty
+    ``token_ids`` spell no turns and an empty ``loss_text``, and a null id is skipped. Where the mask is null or too
+    short, it covers nothing. Each row is read alone and whole, so repeats and other columns don't matter.
     """
     codec = _lossless_codec(examples, tokenizer_path)
     read = sliced_udf(

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from brinelab.llm.bpe import GAP, Merges, decode_ids, encode_texts, tokenizer_file
+from brinelab.llm.bpe import FEW_TREES, GAP, Merges, decode_ids, encode_texts, tokenizer_file
 from brinelab.llm.chat import ChatTemplate, format_conversations, read_conversations
 from brinelab.llm.jobs import CHAT_TOKENIZER, DOCUMENT_TOKENIZER, chat_round_trip, token_round_trip
 from tests.llm.samples import digest, in_order, sentence, stored_rows, table, with_odd_rows
@@ -43,9 +43,12 @@ def test_the_tree_merges_like_scanning_for_the_lowest_rank():
         while ranked := [(merges[pair], at) for at, pair in enumerate(zip(expected, expected[1:])) if pair in merges]:
             (_, merged), at = min(ranked)
             expected[at : at + 2] = [merged]
-        padded = np.array([symbols + [GAP] * (64 - len(symbols))] * 2)
-        for row in Merges([(*pair, merged) for pair, (_, merged) in merges.items()]).apply(padded):
-            assert row[row != GAP].tolist() == expected
+        table_of_merges = Merges([(*pair, merged) for pair, (_, merged) in merges.items()])
+        # The word is merged alone, side by side with others, and first with others and then alone.
+        for companion in ([], symbols, symbols[: len(symbols) // 2]):
+            padded = np.array([word + [GAP] * (64 - len(word)) for word in [symbols, *[companion] * FEW_TREES] * 2])
+            for row in table_of_merges.apply(padded)[:: FEW_TREES + 1]:
+                assert row[row != GAP].tolist() == expected
 
 
 @pytest.mark.parametrize("name", [DOCUMENT_TOKENIZER, CHAT_TOKENIZER])
@@ -107,6 +110,23 @@ def test_conversations_are_read_back_from_their_ids(spark, loss_on_end):
         assert library.decode(trained, False) == "".join(escaped)
 
 
+def test_examples_without_ids_or_masks_are_read_back(spark):
+    path = tokenizer_file(CHAT_TOKENIZER)
+    example = format_conversations(table(spark, [(1, 0, "assistant", "one two")], TURNS), path).first()
+    ids, mask, said = example.token_ids, example.loss_mask, [{"role": "assistant", "text": "one two"}]
+    cases = [
+        ((None, None), ([], "")),
+        (([], [True]), ([], "")),
+        ((ids, None), (said, "")),
+        ((ids, mask[:-2]), (said, "one")),
+        (([None, *ids], [None, *mask]), (said, "one two")),
+    ]
+    for chosen in (cases[:1], cases * 3):
+        examples = table(spark, [given for given, _ in chosen], "ids array<int>, loss_mask array<boolean>")
+        rows = in_order(read_conversations(examples.withColumn("token_ids", examples.ids), path))
+        assert [(row["turns"], row["loss_text"]) for row in rows] == [expected for _, expected in chosen]
+
+
 def test_a_huge_conversation_is_encoded_in_bounded_pieces_that_spell_the_same_example(spark):
     roles, path = ("user", "assistant"), tokenizer_file(CHAT_TOKENIZER)
     huge = [(7, number // 40, roles[number % 2], sentence(number % 90, 12)) for number in range(600)]
