@@ -69,6 +69,18 @@ def test_classes_equal_comparing_all_pairs(spark, docs, block_bytes):
     assert [row["class_id"] for row in rows] == plain_classes(docs)
 
 
+def test_recall_of_pairs_exactly_at_the_threshold(spark, record_property):
+    n_pairs = 5000
+    # A text of 100 shingles is 0.8 alike with its first 80, and 0.79 with its first 79.
+    sizes = [(104, 84)] * n_pairs + [(104, 83)] * n_pairs
+    texts = [sentence(seed, n_words) for seed, pair in enumerate(sizes) for n_words in pair]
+    marked = mark_near_duplicates(table(spark, list(enumerate(texts)), clashing=False))
+    linked = dict(marked.where("class_id != doc_id").select("doc_id", "class_id").collect())
+    record_property("recall", len(linked) / n_pairs)
+    assert linked.items() <= {(2 * pair + 1, 2 * pair) for pair in range(n_pairs)}
+    assert len(linked) >= 0.998 * n_pairs
+
+
 def test_one_document_of_each_class_stays(spark):
     docs = with_odd_rows([sentence(1, 100), sentence(2, 100), sentence(1, 101), sentence(2, 100)])
     kept = drop_near_duplicates(table(spark, docs))
