@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from brinelab.plans import (
+    baselines,
     cleaning,
     diagnostics,
     estimators,
@@ -29,7 +30,7 @@ from brinelab.streaming import jobs as streams
 
 MODULES = (
     *(ingest, cleaning, players, structures, profiling, splitting, linear, forests, networks, studies, selection),
-    *(estimators, reports, diagnostics, sweeps, scoring, stores, publishing, streams),
+    *(baselines, estimators, reports, diagnostics, sweeps, scoring, stores, publishing, streams),
 )
 
 

@@ -13,8 +13,8 @@ from brinelab.models.base import Model, Spec, collect_per_group
 from brinelab.models.forest import ForestSpec
 from brinelab.models.linear import measure_moments, pool
 from brinelab.models.network import Networks
-from brinelab.operators.joins import lookup
-from brinelab.operators.metrics import regression_metrics, with_residuals
+from brinelab.operators.joins import attach, lookup
+from brinelab.operators.metrics import holdout_report, regression_metrics, with_residuals
 from brinelab.operators.shaping import pivot, repeat_rows, stack, stack_labelled
 from brinelab.operators.splits import assign_folds, side
 from brinelab.sources.tables import literal_table
@@ -81,6 +81,16 @@ def cross_validate(train: DataFrame, spec: Spec, folds: int = FOLDS) -> DataFram
     return summarize_folds(regression_metrics(scored, ["fold", "split"], spec.target), [])
 
 
+def validated_holdout(rows: DataFrame, spec: Spec, folds: int = FOLDS) -> DataFrame:
+    """Any regressor's one-row ``holdout_report``, with the mean and deviation of its RMSE over the training folds."""
+    validated = cross_validate(side(rows, "train"), spec, folds)
+    scored = score(spec.fit(rows), rows, ["split"], spec.target, spec.key)
+    return attach(holdout_report(scored, actual=spec.target), validated, []).selectExpr(
+        *("n_train", "n_test", "mean_val_rmse AS cv_rmse_mean", "std_val_rmse AS cv_rmse_std"),
+        *("train_rmse", "train_r2", "test_rmse", "test_r2"),
+    )
+
+
 def cross_validate_linear(
     rows: DataFrame, sets: Mapping[str, Sequence[str]], folds: int = FOLDS, target: str = TARGET, key: str = KEY
 ) -> DataFrame:

@@ -21,6 +21,7 @@ from brinelab.operators.metrics import (
     residuals_against,
 )
 from brinelab.operators.ranking import number_rows
+from brinelab.operators.repetition import RUN, paired_differences
 from brinelab.operators.shaping import pivot
 from brinelab.operators.statistics import correlations_with, group_summary
 from brinelab.plans.inputs import usable_predictions
@@ -29,7 +30,8 @@ from brinelab.sources.tables import read_table
 from brinelab.study import COMPLEXITY_EDGES, EXPANDED, KEY, LEADING, RESIDUAL_BINS, SIZE_EDGES, SOLUBILITY_EDGES
 
 PAIR = ["train_set", "test_set"]
-RUN = ["model", *PAIR, "split_no"]
+# A run tests on a tenth of a dataset's rows and learns from the rest.
+TEST_PER_FITTED = 1 / 9
 # The study's final models in the order, and under the names, in which they are presented.
 PRESENTED = {"MLP_ext": "MLP (Expanded)", "MLP_base": "MLP (Base)", "RF": "Random Forest (Tuned)"}
 SHARED_BINS = 59
@@ -77,6 +79,11 @@ def model_stability_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def paired_model_comparison(spark: SparkSession, data_dir: str, baseline: str = "RF") -> DataFrame:
+    """Test, split by split, whether each logged model's RMSE differs from the forest's by more than luck explains."""
+    return paired_differences(checkpoint(run_metrics(spark, data_dir)), baseline, PAIR, TEST_PER_FITTED)
+
+
 def transfer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the RMSE over runs for every model and pair of training and test dataset."""
     summary = group_summary(run_metrics(spark, data_dir), ["model", *PAIR], "rmse")
