@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from brinelab.models.linear import LinearSpec
+from brinelab.models.pipelines import TreeSpec
 from brinelab.operators.repetition import RUN, as_log, paired_differences, repeated_predictions
 from brinelab.plans import baselines, diagnostics
 from brinelab.sources.tables import SCHEMAS, literal_table
@@ -51,6 +52,14 @@ def test_rows_without_a_dataset_take_no_part_and_a_log_can_be_continued(spark):
     assert as_log(repeated_predictions(rows.where("id < 0"), specs, [3], key="id"), stamp, key="id").isEmpty()
 
 
+def test_a_tree_beats_a_line_on_a_step_under_every_seed(spark, tmp_path):
+    rows = spark.range(400).selectExpr("id AS row_id", "'own' AS dataset", "id % 8 AS a", "double(a > 3) AS log_s")
+    predictions = repeated_predictions(rows, {"line": LinearSpec(["a"]), "tree": TreeSpec(["a"])}, range(3))
+    as_log(predictions, datetime.now(UTC)).write.parquet(str(tmp_path / "prediction_log.parquet"))
+    (duel,) = diagnostics.paired_model_comparison(spark, str(tmp_path), baseline="line").collect()
+    assert (duel.model, duel.n_splits, duel.n_wins) == ("tree", 3, 3) and duel.t_value < -4.3
+
+
 def test_selection_never_sees_the_test_rows_and_the_report_describes_its_outcome(spark, tiny, tmp_path):
     reports = frame(baselines.baseline_selection_report(spark, tiny, tmp_path)).set_index("model")
     ablations, rows = read_report(tmp_path, "baseline_ablation"), with_split(complete(tiny))
