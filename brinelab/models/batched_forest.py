@@ -1,54 +1,46 @@
-"""Many forests at once, for studies that need one per seed, fold or feature set.
+"""Forests of any depth, and many at once for studies that need one per seed, fold or feature set.
 
-MLlib has a fixed cost for every node, which such a study would pay tens of millions of times. Here the trees of all
-groups grow in the same passes over their bootstrap samples.
+MLlib has a fixed cost for every node, which deep trees on many rows would pay tens of millions of times. Here the
+trees of all groups grow in the same passes over their bootstrap samples, and no node passes through the driver.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brinelab.cluster import Workspace, cores, store, task_count
+from brinelab.models import cuts
 from brinelab.models.base import without_test
 from brinelab.models.binning import Coding, encode_rows, measure_codings
-from brinelab.models.forest import FITTED_NODES, Forest, ForestSpec
-from brinelab.models.splitting import NODE_FIELDS, Limits, grow_trees
-from brinelab.operators.shaping import repeat_rows
+from brinelab.models.forest import PACKED_TREE, Forest, ForestSpec
+from brinelab.models.splitting import Grower
+from brinelab.models.walking import pack_nodes
 from brinelab.sources.tables import literal_table
 
-# A row is drawn as often as a uniform 32-bit hash passes these limits of the Poisson distribution with mean 1.
-POISSON_LIMITS = [int(share * 2**32) for share in accumulate(1 / math.e / math.factorial(k) for k in range(12))]
-# The training rows from which one task draws the samples of its trees.
-SLICE_ROWS = 1 << 17
 
-
-def _link_nodes(features: Sequence[str], codings: Sequence[Coding], parts: pa.Table) -> pa.Table:
-    """One tree's heap-numbered nodes as a row of ``FITTED_NODES``, in the units of the features and the target."""
-    coding = codings[parts["_group"][0].as_py()]
-    nodes = pa.Table.from_struct_array(parts["nodes"].combine_chunks().flatten()).sort_by("node")
-    number, size, weight, total, feature, cut, gain = (nodes[name].to_numpy() for name in NODE_FIELDS)
-    leaf, threshold = gain == 0, np.zeros(len(nodes))
-    for column, edges in enumerate(coding.thresholds):
-        own = ~leaf & (feature == column)
-        threshold[own] = edges[cut[own].astype(int)]
-    low = np.searchsorted(number, 2 * number).astype(np.int32)
+def _link_nodes(features: Sequence[str], codings: Sequence[Coding], group: int, tree: int, nodes: np.ndarray) -> tuple:
+    """One tree's group, and its heap-numbered nodes as a ``PACKED_TREE`` in the units of features and target."""
+    coding, order = codings[group], np.argsort(nodes[cuts.NUMBER])
+    wanted = cuts.SIZE, cuts.WEIGHT, cuts.TOTAL, cuts.FEATURE, cuts.BIN, cuts.GAIN
+    size, weight, total, feature, cut, gain = (nodes[field].take(order) for field in wanted)
+    leaf, first_edge = gain == 0, np.cumsum([0, *map(len, coding.thresholds)])
+    edge = pa.array((first_edge.take(feature) + cut).astype(np.int32), mask=leaf)
+    # In the order of a heap, children follow each other as their parents do.
+    low = (2 * np.cumsum(~leaf, dtype=np.int32) - 1) * ~leaf
+    estimate = np.clip(total / weight * coding.unit, *coding.target_range)
     fields = {
-        "feature": pa.array(features).take(pa.array(feature, mask=leaf)),
-        "threshold": pa.array(threshold, mask=leaf),
+        "feature": pa.DictionaryArray.from_arrays(pa.array(feature.astype(np.int16), mask=leaf), list(features)),
+        "threshold": pa.DictionaryArray.from_arrays(edge, np.concatenate(coding.thresholds)),
         "low": pa.array(low, mask=leaf),
-        "high": pa.array(low + 1, mask=leaf),
-        "estimate": np.clip(total / weight * coding.unit, *coding.target_range),
-        "size": size,
-        "gain": gain * coding.unit**2,
+        "estimate": estimate,
+        "size": size.astype(np.min_scalar_type(size[0])),
+        "gain": gain.view(float) * coding.unit**2,
     }
-    linked = pa.ListArray.from_arrays([0, len(nodes)], pa.StructArray.from_arrays(list(fields.values()), list(fields)))
-    return pa.table({"_group": parts["_group"][:1], "tree_id": parts["tree"][:1].cast(pa.int64()), "nodes": linked})
+    return group, tree, len(leaf), estimate.min(), estimate.max(), pack_nodes(pa.table(fields))
 
 
 @dataclass(frozen=True)
@@ -56,40 +48,25 @@ class BatchedForestSpec(ForestSpec):
     """A forest whose samples are drawn by a hash of the seed, the tree and the row's key.
 
     ``min_leaf`` and ``min_split`` count distinct rows. ``task_rows`` only says from what size on a node is finished
-    within one task, and has no effect on the trees.
+    within one task, and has no effect on the trees. With ``first_cut``, ties between cuts go to the first feature and
+    the lowest threshold, as in MLlib.
     """
 
-    task_rows: int = 1 << 14
+    task_rows: int = 1 << 19
+    first_cut: bool = False
 
     def __post_init__(self):
         if self.max_bins >= 1 << 15 or self.task_rows >= 1 << 20:
             raise ValueError("max_bins must be below 2**15 and task_rows below 2**20.")
 
     def fit(self, rows: DataFrame, by: Sequence[str] = ()) -> Forest:
-        spark, features = rows.sparkSession, tuple(self.features)
-        limits = Limits(self.depth, self.min_split, max(self.min_leaf, 1))
-        with Workspace(spark) as work:
-            codings = measure_codings(without_test(rows), self, by, self.max_bins)
-            points = work.store(encode_rows(without_test(rows), self, by, codings))
-            n_draws = self.trees * sum(coding.n_rows for coding in codings)
-            n_tasks = task_count(spark, n_draws)
-            parts = grow_trees(self._draws(points, codings, n_tasks), len(features), limits, self.task_rows, n_draws)
-            by_tree = parts.repartition(n_tasks, "_group", "tree").groupBy("_group", "tree")
-            schema = f"_group int, tree_id bigint, nodes {FITTED_NODES}"
-            trees = by_tree.applyInArrow(lambda own: _link_nodes(features, codings, own), schema)
-            keys = [(*coding.keys, number) for number, coding in enumerate(codings)]
-            groups = literal_table(spark, keys, rows.select(*by).schema.add("_group", "integer"))
-            return Forest(store(trees.join(F.broadcast(groups), "_group").drop("_group")), features, by)
-
-    def _draws(self, points: DataFrame, codings: Sequence[Coding], n_tasks: int) -> DataFrame:
-        """Every tree's sample. Few rows are shared out by trees and many by rows, so that histograms stay whole."""
-        n_slices = math.ceil(max((coding.n_rows for coding in codings), default=1) / SLICE_ROWS)
-        n_lanes = min(self.trees, math.ceil(cores(points.sparkSession) / n_slices))
-        n_tasks = min(n_tasks, max(len(codings), 1) * n_slices * n_lanes)
-        task = f"pmod((bigint(_group) * {n_slices} + pmod(key, {n_slices})) * {n_lanes} + lane, {n_tasks})"
-        lanes = repeat_rows(points, "lane", range(n_lanes)).repartitionById(n_tasks, F.expr(f"int({task})"))
-        copies = lanes.selectExpr("*", f"explode(sequence(lane, {self.trees - 1}, {n_lanes})) AS tree")
-        hashed = copies.selectExpr("*", f"shiftrightunsigned(xxhash64({self.seed}, tree, key), 32) AS chance")
-        weight = " + ".join(f"int(chance >= {limit}L)" for limit in POISSON_LIMITS) if self.bootstrap else "1"
-        drawn = hashed.where(f"chance >= {POISSON_LIMITS[0] * self.bootstrap}L").withColumn("weight", F.expr(weight))
-        return drawn.selectExpr("_group", "tree", "bins", "weight", "weight * label AS total")
+        features, train = tuple(self.features), without_test(rows)
+        limits = self.depth, self.min_split, max(self.min_leaf, 1)
+        rules = cuts.Rules(*limits, len(features), (self.max_bins - 1).bit_length(), self.first_cut)
+        codings = measure_codings(train, self, by, self.max_bins)
+        link, schema = partial(_link_nodes, features, codings), PACKED_TREE.insert(0, pa.field("_group", pa.int32()))
+        grower = Grower(rules, self.trees, self.seed, self.bootstrap, self.task_rows, link, schema)
+        trees = grower.grow(encode_rows(train, self, by, codings), [coding.n_rows for coding in codings])
+        keys = [(*coding.keys, number) for number, coding in enumerate(codings)]
+        groups = literal_table(rows.sparkSession, keys, rows.select(*by).schema.add("_group", "integer"))
+        return Forest.from_packed(trees.join(F.broadcast(groups), "_group").drop("_group"), features, by)

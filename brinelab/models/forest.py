@@ -1,7 +1,7 @@
 """Bootstrap regression forests (Breiman 2001): fitted once into a table with a row per tree, and applied from it."""
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -10,12 +10,13 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from brinelab.cluster import MAX_TASKS, cores
 from brinelab.functions.text import name_at
 from brinelab.models.base import Spec, collect_per_group, to_matrix
-from brinelab.models.walking import Trees, pruned_estimates, sum_over_trees, swept_totals, unpack_trees
+from brinelab.models.walking import Trees, pruned_estimates, sum_over_trees, swept_totals, unpack_nodes, unpack_trees
 from brinelab.operators.shaping import repeat_rows
 from brinelab.study import SEED
 
@@ -23,9 +24,15 @@ DEEPEST = 30
 # The layout of saved trees, with each node's number of rows and the squared error that its split removes.
 FITTED_NODES = """array<struct<feature: string, threshold: double, low: int, high: int, estimate: double,
     size: bigint, gain: double>>"""
+# A tree as one value, which Spark moves without converting every node, beside its size and the range of its estimates.
+PACKED_TREE = pa.schema(
+    {"tree_id": pa.int64(), "_size": pa.int64(), "_low": pa.float64(), "_high": pa.float64(), "nodes": pa.binary()}
+)
 # The nodes that are broadcast, or that one task applies; and the values, read and written, of the rows it scores.
 BUNDLE_NODES = 1 << 20
 PROBE_VALUES = 1 << 25
+# How many packed nodes take the room of a plain one.
+PACKING = 6
 # Estimates on this grid add up exactly in any order, so equal rows get equal predictions however trees are bundled.
 ESTIMATE_BITS = 40
 
@@ -36,6 +43,8 @@ PARAMETER_NAMES = {
     "min_samples_split": "min_split",
     "n_estimators": "trees",
 }
+# What a task makes of a bundle of trees, which it gets a few at a time, and a slice of the rows.
+Visitor = Callable[[Iterable[Trees], pa.Table], pa.Table]
 
 
 @dataclass(frozen=True)
@@ -43,12 +52,26 @@ class Forest:
     """A forest per group: ``table`` has the ``by`` columns, and a row of ``nodes`` per ``tree_id``.
 
     A single forest that proves small is broadcast. Otherwise bundles of trees meet slices of the rows by shuffle,
-    and no process holds more than a bundle.
+    and no process holds more than a bundle. If the trees are also given as ``packed``, they travel in that form.
     """
 
     table: DataFrame
     features: Sequence[str]
     by: Sequence[str] = ()
+    packed: DataFrame | None = None
+
+    @classmethod
+    def from_packed(cls, packed: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> "Forest":
+        """The forests of a table with the ``by`` columns and a ``PACKED_TREE`` per row."""
+        schema = packed.select("tree_id", F.lit(None).cast(FITTED_NODES).alias("nodes"), *by).schema
+        node = pa.schema(to_arrow_type(schema["nodes"].dataType.elementType))
+
+        def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for tree in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+                nodes = unpack_nodes(tree["nodes"][0]).select(node.names).cast(node).to_struct_array()
+                yield tree.set_column(1, "nodes", pa.ListArray.from_arrays([0, len(nodes)], nodes))
+
+        return cls(packed.select(schema.names).mapInArrow(spell_out, schema), features, by, packed)
 
     def saved_trees(self) -> DataFrame:
         """The trees without the figures of their training, in the layout in which forests are saved."""
@@ -75,7 +98,7 @@ class Forest:
         schema = rows.select(*keep, *(F.lit(None).cast("double").alias(name) for name in sums)).schema
         task = partial(_add_estimates, self.features, keep, sums, tree_counts, prunings, grid)
         scored = self._visit(rows.select(*dict.fromkeys([*keep, *self.by, *self.features])), task, schema)
-        if self._n_bundles > 1:
+        if self._n_bundles() > 1:
             scored = scored.groupBy(*keep).agg(*(F.sum(name).alias(name) for name in sums))
         mean = "if({count} > 0, least(greatest({total} / {count}, {lowest!r}D), {highest!r}D), NULL)".format
         means = (mean(total=total, count=count, lowest=lowest, highest=highest) for total, count in totals.items())
@@ -99,12 +122,18 @@ class Forest:
         importance = F.coalesce(F.round(F.avg("share"), 14), F.lit(1 / len(self.features)))
         return shares.groupBy(*self.by, "feature").agg(importance.alias("importance"))
 
+    @property
+    def _stored(self) -> DataFrame:
+        return self.table if self.packed is None else self.packed
+
     @cached_property
     def _size(self) -> Row:
         """The number of forests, the most trees and nodes in one, and the range of all estimates."""
-        estimates = F.col("nodes.estimate")
-        figures = F.count("*"), F.sum(F.size(estimates)), F.min(F.array_min(estimates)), F.max(F.array_max(estimates))
-        forests = self.table.groupBy(*self.by).agg(*figures).toDF(*self.by, "trees", "nodes", "low", "high")
+        size, low, high = "_size", "_low", "_high"
+        if self.packed is None:
+            size, low, high = (figure("nodes.estimate") for figure in (F.size, F.array_min, F.array_max))
+        figures = F.count("*"), F.sum(size), F.min(low), F.max(high)
+        forests = self._stored.groupBy(*self.by).agg(*figures).toDF(*self.by, "trees", "nodes", "low", "high")
         sizes = "count(*) AS forests", "nvl(max(trees), 1) AS trees", "nvl(max(nodes), 0) AS nodes"
         return forests.selectExpr(*sizes, "min(low) AS lowest", "max(high) AS highest").first()
 
@@ -112,20 +141,20 @@ class Forest:
     def _broadcast(self) -> Broadcast | None:
         if self.by or self._size.nodes > BUNDLE_NODES:
             return None
-        return self.table.sparkSession.sparkContext.broadcast(self.table.select("tree_id", "nodes").toArrow())
+        return self.table.sparkSession.sparkContext.broadcast(self._stored.select("tree_id", "nodes").toArrow())
 
-    @cached_property
-    def _n_bundles(self) -> int:
-        """Enough bundles per forest to keep each small and every core busy."""
-        wanted = max(self._size.nodes / BUNDLE_NODES, cores(self.table.sparkSession) / max(self._size.forests, 1))
+    def _n_bundles(self, n_slices: int = 1) -> int:
+        """Enough bundles per forest to keep each small and, with so many slices of the rows, every core busy."""
+        room = BUNDLE_NODES * (1 if self.packed is None else PACKING)
+        wanted = max(self._size.nodes / room, cores(self.table.sparkSession) / max(self._size.forests, 1) / n_slices)
         return 1 if self._broadcast else min(math.ceil(wanted), self._size.trees)
 
-    def _visit(self, rows: DataFrame, task: Callable[[Trees, pa.Table], pa.Table], schema: StructType) -> DataFrame:
+    def _visit(self, rows: DataFrame, task: Visitor, schema: StructType) -> DataFrame:
         """Run ``task`` so that each row meets each bundle of its group's trees once."""
-        features, shared, n_bundles = self.features, self._broadcast, self._n_bundles
+        features, shared = self.features, self._broadcast
 
         def beside_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            trees = unpack_trees(features, shared.value)
+            trees = list(unpack_trees(features, shared.value))
             for batch in batches:
                 yield from task(trees, pa.table(batch)).to_batches()
 
@@ -134,7 +163,7 @@ class Forest:
 
         most_rows = max((row[-1] for row in collect_per_group(rows.groupBy(*self.by).count())), default=0)
         n_slices = max(1, math.ceil(most_rows * (len(rows.columns) + len(schema)) / PROBE_VALUES))
-        n_units = max(self._size.forests, 1) * n_slices
+        n_units, n_bundles = max(self._size.forests, 1) * n_slices, self._n_bundles(n_slices)
 
         def units(side: DataFrame) -> GroupedData:
             number = F.pmod(F.hash(*self.by, F.lit(0)).cast("bigint") + F.col("_slice"), n_units) * n_bundles
@@ -143,7 +172,7 @@ class Forest:
             dealt = placed.toDF(*placed.columns).repartitionById(min(n_units * n_bundles, MAX_TASKS), "_task")
             return dealt.groupBy("_task", *self.by, "_slice", "_bundle")
 
-        bundles = self.table.withColumn("_bundle", F.pmod("tree_id", n_bundles).cast("int"))
+        bundles = self._stored.withColumn("_bundle", F.pmod("tree_id", n_bundles).cast("int"))
         bundles = bundles.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(n_slices - 1))))
         slices = rows.withColumn("_slice", F.pmod(F.hash("*", F.spark_partition_id()), n_slices))
         paired = units(bundles).cogroup(units(repeat_rows(slices, "_bundle", range(n_bundles))))
@@ -157,23 +186,30 @@ def _add_estimates(
     tree_counts: Sequence[float],
     prunings: Sequence[tuple[float, int]],
     grid: float,
-    trees: Trees,
+    bundle: Iterable[Trees],
     rows: pa.Table,
 ) -> pa.Table:
     """For each tree count, how many of these trees score each row, and then their total estimate per pruning."""
     x = to_matrix(rows, features)
-    estimates = np.rint(np.column_stack([pruned_estimates(trees, *pruning) for pruning in prunings]) / grid) * grid
-    added = np.split(trees.roots, np.searchsorted(trees.numbers, tree_counts))[:-1]
-    counts = np.cumsum([len(roots) for roots in added], dtype=float)[:, None] * np.isfinite(x).all(axis=1)
-    totals = np.cumsum([sum_over_trees(trees._replace(roots=roots), x, estimates).T for roots in added], axis=0)
+    counts, totals = np.zeros(len(tree_counts)), np.zeros((len(tree_counts), len(x), len(prunings)))
+    for trees in bundle:
+        estimates = np.rint(np.column_stack([pruned_estimates(trees, *pruning) for pruning in prunings]) / grid) * grid
+        for step, roots in enumerate(np.split(trees.roots, np.searchsorted(trees.numbers, tree_counts))[:-1]):
+            if len(roots):
+                counts[step] += len(roots)
+                totals[step] += sum_over_trees(trees._replace(roots=roots), x, estimates)
+    counts, totals = counts.cumsum()[:, None] * np.isfinite(x).all(axis=1), totals.cumsum(axis=0).mT
     return pa.table([*rows.select(keep).columns, *counts, *np.concatenate(totals)], names=[*keep, *sums])
 
 
-def _sweep(features: Sequence[str], grids: Mapping[int, np.ndarray], trees: Trees, rows: pa.Table) -> pa.Table:
+def _sweep(
+    features: Sequence[str], grids: Mapping[int, np.ndarray], bundle: Iterable[Trees], rows: pa.Table
+) -> pa.Table:
     """Per swept feature and step, the total of the trees' estimates over the rows, and the number of its terms."""
     x = to_matrix(rows, features)
     points = [
         {"swept": column, "step": step, "total": total, "terms": len(x) * len(trees.roots)}
+        for trees in bundle
         for column, grid in grids.items()
         for step, total in enumerate(swept_totals(trees, x, column, grid) if len(x) else (), 1)
     ]

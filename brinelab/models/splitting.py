@@ -1,158 +1,199 @@
 """Growing many regression trees at once, a level at a time, by aggregations keyed on group, tree and node.
 
-A *draw* is a training row in one tree's bootstrap sample. Nodes are numbered as in a heap: the root is 1, and the
-children of n are 2n and 2n + 1. As in PLANET (Panda et al. 2009), a node that has become small isn't worth further
-passes over the cluster: its draws are shuffled together, and its remaining levels are worked out on the spot by the
-same rule. Where that happens has no effect on the trees.
+Tasks hold slices of the rows, draw each tree's sample from them, and pass on only histograms. As in PLANET (Panda et
+al. 2009), a node that has become small isn't worth further passes over the cluster: its draws are shuffled together,
+and its remaining levels are worked out on the spot by the same rule. Where that happens has no effect on the trees.
 """
 
-from typing import NamedTuple
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from brinelab.cluster import checkpoint, task_count
+from brinelab.cluster import Workspace, checkpoint, cores, store, task_count
+from brinelab.models import cuts
+from brinelab.models.cuts import Rules
 from brinelab.operators.joins import SideTable
 from brinelab.operators.shaping import stack
 
-NODE_KEY = ["_group", "tree", "node"]
-# A node has ``size`` rows, drawn ``weight`` times, whose labels sum to ``total``. Rows up to ``bin`` go low.
-NODE_FIELDS = {
-    "node": "bigint",
-    "size": "bigint",
-    "weight": "bigint",
-    "total": "bigint",
-    "feature": "bigint",
-    "bin": "bigint",
-    "gain": "double",
-}
-NODE = f"struct<{', '.join(f'{name}: {kind}' for name, kind in NODE_FIELDS.items())}>"
-PART = f"_group int, tree int, nodes array<{NODE}>"
-# Small nodes are finished together, about this many draws at a time.
-BATCH_DRAWS = 1 << 11
-
-
-class Limits(NamedTuple):
-    """When a node stays a leaf. ``min_split`` and ``min_leaf`` count distinct rows of the tree's sample."""
-
-    max_depth: int
-    min_split: int
-    min_leaf: int
-
-
-def _gain(low_weight, low_total, high_weight, high_total):
-    """The squared error that a cut removes. Columns and arrays take the same steps, and so round alike."""
-    gap = low_total / low_weight - high_total / high_weight
-    return gap * gap / (1 / low_weight + 1 / high_weight)
-
-
-def _preference(tree, node, feature, n_features: int):
-    """Decides among features whose cuts gain the same, without favouring any in the long run."""
-    return (tree + node + feature) % n_features
-
-
-def best_splits(draws: DataFrame, n_features: int, limits: Limits) -> DataFrame:
-    """The ``NODE_FIELDS`` of every node that holds draws, and ``low_size``. A leaf's ``gain`` is 0."""
-    sums = {"size": F.count("*"), "weight": F.sum("weight"), "total": F.sum("total")}
-    entries = draws.select(*NODE_KEY, "weight", "total", F.posexplode("bins").alias("feature", "bin"))
-    histograms = entries.groupBy(*NODE_KEY, "feature", "bin").agg(*(value.alias(name) for name, value in sums.items()))
-
-    rising = Window.partitionBy(*NODE_KEY, "feature").orderBy("bin")
-    whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cuts = histograms.select(
-        *NODE_KEY,
-        "feature",
-        F.shiftright(F.col("bin").cast("int") + F.lead("bin").over(rising) - 1, 1).alias("bin"),
-        *(F.sum(name).over(rising).alias(f"low_{name}") for name in sums),
-        *(F.sum(name).over(whole).alias(name) for name in sums),
-    )
-    allowed = F.expr(
-        f"node < {1 << limits.max_depth}L AND size >= {limits.min_split} "
-        f"AND least(low_size, size - low_size) >= {limits.min_leaf}"
-    )
-    gain = _gain(*map(F.expr, ("low_weight", "low_total", "weight - low_weight", "total - low_total")))
-    choice = F.struct(
-        F.when(allowed, gain).otherwise(0.0).alias("gain"),
-        _preference(*map(F.col, ("tree", "node", "feature")), n_features).alias("preference"),
-        *("bin", "feature", "low_size"),
-    )
-    best = cuts.groupBy(*NODE_KEY, *sums).agg(F.max(choice).alias("choice"))
-    return best.select(*NODE_KEY, *sums, "choice.*").drop("preference")
-
-
-def _best_cuts(
-    bins: np.ndarray, values: np.ndarray, place: np.ndarray, trees: np.ndarray, nodes: np.ndarray, limits: Limits
-) -> tuple[np.ndarray, ...]:
-    """``best_splits`` on arrays. Draw i, a column of ``bins`` and of weight and total, is in node ``place[i]``."""
-    size, rows = np.bincount(place), np.arange(len(place))
-    own, first = np.repeat(np.arange(len(nodes)), size), size.cumsum() - size
-    # For each feature, the draws in the order of their node and bin.
-    entries = np.sort(bins << 24 | (place << 40 | rows))
-    level, ordered = entries.ravel() >> 24 & 0xFFFF, values.take(entries & 0xFFFFFF, axis=1)
-    sums = np.add.reduceat(ordered[:, 0], first, axis=1)
-    ordered[:, :, first[1:]] -= sums[:, None, :-1]
-
-    splittable, low_size = (nodes < 1 << limits.max_depth) & (size >= limits.min_split), rows + 1 - first[own]
-    allowed = splittable[own] & (np.minimum(low_size, size[own] - low_size) >= limits.min_leaf)
-    at = np.flatnonzero(np.tile(allowed, len(bins))[:-1] & (level[:-1] != level[1:]))
-    node, low = np.tile(own, len(bins)).take(at), ordered.cumsum(axis=2, out=ordered).reshape(2, -1).take(at, axis=1)
-    gains, best = _gain(*low, *(sums.take(node, axis=1) - low)), np.zeros(len(nodes))
-    np.maximum.at(best, node, gains)
-
-    at, choice = at[gains == best.take(node)], np.zeros(len(nodes), np.int64)
-    feature, node, cut = at // len(rows), own[at % len(rows)], (level[at] + level[at + 1] - 1) >> 1
-    np.maximum.at(choice, node, _preference(trees[node], nodes[node], feature, len(bins)) << 32 | cut << 16 | feature)
-    return nodes, size, *sums, choice & 0xFFFF, choice >> 16 & 0xFFFF, best
-
-
-def _remaining_levels(draws: pa.Table, limits: Limits) -> pa.Table:
-    """A ``PART`` for each of a few small nodes: the node itself and, level by level, all below it."""
-    keys = np.stack([draws[name].to_numpy() for name in NODE_KEY])
-    order = np.lexsort(keys)
-    opens = np.diff(keys[:, order], prepend=-1).any(axis=0)
-    draws, (groups, trees, nodes), place = draws.take(order), keys[:, order[opens]], opens.cumsum() - 1
-    bins = draws["bins"].combine_chunks().flatten().to_numpy().reshape(len(draws), -1).T.astype(np.int64, order="C")
-    values, part, levels = np.stack([draws["weight"].to_numpy(), draws["total"].to_numpy()]), np.arange(len(nodes)), []
-    while len(nodes):
-        levels.append((part, *_best_cuts(bins, values, place, trees[part], nodes, limits)))
-        *_, feature, cut, gain = levels[-1]
-        rows, splits = np.flatnonzero(gain[place]), gain > 0
-        high = bins[feature[place[rows]], rows] > cut[place[rows]]
-        bins, values, place = bins.take(rows, 1), values.take(rows, 1), 2 * (splits.cumsum() - 1)[place[rows]] + high
-        nodes, part = (2 * nodes[splits, None] + [0, 1]).ravel(), np.repeat(part[splits], 2)
-    part, *fields = map(np.concatenate, zip(*levels))
-    found = pa.StructArray.from_arrays(fields, list(NODE_FIELDS)).take(np.argsort(part))
-    lists = pa.ListArray.from_arrays(np.append(0, np.bincount(part).cumsum()).astype(np.int32), found)
-    return pa.table({"_group": groups.astype(np.int32), "tree": trees.astype(np.int32), "nodes": lists})
-
-
-def grow_trees(draws: DataFrame, n_features: int, limits: Limits, task_rows: int, n_draws: int) -> DataFrame:
-    """All ``nodes`` of each ``_group`` and ``tree``, in parts, from its draws' ``bins``, ``weight`` and ``total``.
-
-    Every root is split by aggregation, and so is every node of more than ``task_rows`` rows. ``n_draws`` is
-    an estimate, for sizing tasks.
+TREE_KEY = ["_group", "tree"]
+NODE_KEY = [*TREE_KEY, "node"]
+# The ``content`` of a part is a slice's histogram or draws for a node, or else the node itself and any below it.
+PART = pa.schema({"_group": pa.int32(), "tree": pa.int32(), "node": pa.int64(), "content": pa.binary()})
+SPLIT = PART.append(pa.field("largest_child", pa.int64()))
+# A row is drawn as often as a uniform 32-bit hash passes these limits of the Poisson distribution with mean 1.
+POISSON_LIMITS = [int(share * 2**32) for share in accumulate(1 / math.e / math.factorial(k) for k in range(12))]
+PRIMES = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5
+# The rows of a slice, if a group has too many for one task.
+SLICE_ROWS = 1 << 18
+# Rows times trees: how many one task grows, one task counts into histograms, and one shuffle of draws covers.
+GROWN_ROWS = 1 << 22
+COUNTED_ROWS = 1 << 25
+WAVE_ROWS = 1 << 27
+
+
+def times_drawn(keys: np.ndarray, seed: int) -> np.ndarray:
+    """How often a sample has each row, by the upper half of the XXH64 of its 64-bit key."""
+
+    def rotated(value: np.ndarray, bits: int) -> np.ndarray:
+        return (value << bits | value >> 64 - bits) * PRIMES[0]
+
+    state = rotated(rotated(keys.view(np.uint64) * PRIMES[1], 31) ^ (seed + PRIMES[4] + 8) % 2**64, 27) + PRIMES[3]
+    state = (state ^ state >> 33) * PRIMES[1]
+    chance = ((state ^ state >> 29) * PRIMES[2] >> 32).astype(np.uint32)
+    return sum((chance >= limit).view(np.uint8) for limit in POISSON_LIMITS)
+
+
+def _matrix(content: bytes, n_fields: int = cuts.N_FIELDS) -> np.ndarray:
+    return np.frombuffer(content, np.int64).reshape(n_fields, -1)
+
+
+def _each_row(table: DataFrame, work: Callable[[dict], Iterator[tuple]], schema: pa.Schema) -> DataFrame:
+    """The rows that ``work`` makes of each row of a table of few and large ones."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch))):
+            yield from (pa.record_batch([[value] for value in made], schema) for made in work(row))
+
+    return table.mapInArrow(run, from_arrow_schema(schema))
+
+
+def _each_group(parts: DataFrame, keys: Sequence[str], n_tasks: int, work: Callable, schema: pa.Schema) -> DataFrame:
+    """The row that ``work`` makes of each group's keys and the list of its parts' contents."""
+
+    def run(own: pa.Table) -> pa.Table:
+        made = work(*(own[name][0].as_py() for name in keys), own["content"].to_pylist())
+        return pa.table([[value] for value in made], schema)
+
+    return parts.repartition(n_tasks, *keys).groupBy(*keys).applyInArrow(run, from_arrow_schema(schema))
+
+
+@dataclass(frozen=True)
+class Grower:
+    """Grows ``trees`` trees per group. Nodes of more than ``task_rows`` rows are split by aggregation.
+
+    ``link`` makes a row of ``schema`` from a group's number, a tree's number and all its nodes.
     """
-    draws, parts = draws.withColumns({"node": F.lit(1).cast("bigint"), "large": F.lit(True)}), []
-    while True:
-        splits = best_splits(draws.where("large"), n_features, limits)
-        packed = splits.select(*NODE_KEY, "low_size", F.struct(*NODE_FIELDS).cast(NODE).alias("split"))
-        level = SideTable(packed, NODE_KEY)
-        parts.append(level.df.selectExpr("_group", "tree", "array(split) AS nodes"))
-
-        high = "bins[int(split.feature)] > split.bin"
-        moved = {
-            "node": F.expr(f"if(large, 2 * node + int({high}), node)"),
-            "large": F.expr(f"large AND if({high}, split.size - low_size, low_size) > {task_rows}"),
-        }
-        growing = level.join_to(draws, "left").where("NOT large OR split.gain > 0")
-        draws = growing.withColumns(moved).select(draws.columns)
-        if not level.is_small:
-            # Broadcast joins are cheap to repeat for the next level, but shuffles aren't.
-            draws = checkpoint(draws)
-        if level.df.where(f"split.gain > 0 AND greatest(low_size, split.size - low_size) > {task_rows}").isEmpty():
-            break
-    batches = draws.withColumn("batch", F.pmod(F.xxhash64(*NODE_KEY), n_draws // BATCH_DRAWS + 1)).drop("large")
-    small = batches.repartition(task_count(draws.sparkSession, n_draws), "batch").groupBy("batch")
-    return stack([*parts, small.applyInArrow(lambda own: _remaining_levels(own, limits), PART)])
+
+    rules: Rules
+    trees: int
+    seed: int
+    bootstrap: bool
+    task_rows: int
+    link: Callable[[int, int, np.ndarray], tuple]
+    schema: pa.Schema
+
+    def grow(self, points: DataFrame, sizes: Sequence[int]) -> DataFrame:
+        """The stored table of all trees, from the ``POINTS`` of groups with these numbers of rows."""
+        spark, n_draws, most_rows = points.sparkSession, self.trees * sum(sizes), max(sizes, default=0)
+        if most_rows <= self.task_rows:
+            lanes = self._lanes(points, len(sizes), 1, task_count(spark, n_draws, GROWN_ROWS))
+            return store(_each_row(lanes, self._whole_trees, self.schema))
+
+        n_slices, n_waves = math.ceil(most_rows / SLICE_ROWS), min(math.ceil(n_draws / WAVE_ROWS), self.trees)
+        lanes = checkpoint(self._lanes(points, len(sizes), n_slices, task_count(spark, n_draws, COUNTED_ROWS)))
+        n_tasks, waves = task_count(spark, n_draws // n_waves), []
+        with Workspace(spark) as work:
+            upper, lanes = self._upper_levels(lanes, work)
+            # Every wave frees the disk that its draws took before the next one begins.
+            for wave in range(n_waves):
+                draws = _each_row(lanes, partial(self._small_nodes, range(wave, self.trees, n_waves)), PART)
+                lower = _each_group(draws, NODE_KEY, n_tasks, self._finish, PART)
+                parts = lower.union(upper.where(F.col("tree") % n_waves == wave))
+                waves.append(store(_each_group(parts, TREE_KEY, n_tasks, self._join_parts, self.schema)))
+        return stack(waves)
+
+    def _lanes(self, points: DataFrame, n_groups: int, n_slices: int, n_tasks: int) -> DataFrame:
+        """Each slice of a group's rows, once for each ``lane`` of ``trees``, with the ``seeds`` of their samples."""
+        n_units = max(n_groups, 1) * n_slices
+        n_lanes = min(self.trees, math.ceil(n_tasks / n_units))
+        unit = F.expr(f"int(_group * {n_slices} + pmod(key, {n_slices}))")
+        dealt = points.withColumn("unit", unit).repartitionById(min(n_units, n_tasks), "unit").groupBy("unit")
+        slices = dealt.applyInArrow(lambda own: self._pack(own), "_group int, unit int, keys binary, rows binary")
+        lanes = slices.selectExpr("*", f"explode(sequence(0, {n_lanes - 1})) AS lane")
+        placed = lanes.repartitionById(n_units * n_lanes, F.expr(f"unit * {n_lanes} + lane"))
+        listed = placed.selectExpr("*", f"sequence(lane, {self.trees - 1}, {n_lanes}) AS trees")
+        return listed.selectExpr("*", f"transform(trees, tree -> xxhash64({self.seed}, tree)) AS seeds")
+
+    def _upper_levels(self, lanes: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
+        """A ``PART`` for every root and large node, and the lanes with those of their trees as ``splits``."""
+        routed, levels, lane_key = lanes.withColumn("splits", F.lit(None).cast("array<int>")), [], ["_group", "lane"]
+        lane_of_tree = checkpoint(lanes.selectExpr("lane", "explode(trees) AS tree").distinct())
+        while True:
+            histograms = _each_row(routed, self._histograms, PART)
+            levels.append(work.store(_each_group(histograms, NODE_KEY, cores(work.spark), self._split, SPLIT)))
+            upper = stack(levels).select(PART.names)
+            splits = F.collect_list(F.struct("tree", "node", "content")).alias("splits")
+            known = upper.join(F.broadcast(lane_of_tree), "tree").groupBy(lane_key).agg(splits)
+            routed = SideTable(known, lane_key).join_to(lanes)
+            if levels[-1].where(F.col("largest_child") > self.task_rows).isEmpty():
+                return upper, routed
+
+    def _pack(self, points: pa.Table) -> pa.Table:
+        """A slice of ``POINTS`` as one row, in which each is drawn once."""
+        rows = np.zeros(len(points), self.rules.draw_type)
+        rows["total"], rows["weight"] = points["label"].to_numpy(), 1
+        rows["bins"] = points["bins"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+        packed = {"keys": [points["key"].to_numpy().tobytes()], "rows": [rows.view(np.uint8).tobytes()]}
+        return pa.table({"_group": points["_group"][:1], "unit": points["unit"][:1], **packed})
+
+    def _samples(self, lane: dict, wanted: range) -> Iterator[tuple[int, np.ndarray]]:
+        """Each of a lane's wanted trees that has any draws in its slice, with those draws."""
+        keys, rows = np.frombuffer(lane["keys"], np.int64), np.frombuffer(lane["rows"], self.rules.draw_type)
+        for tree, seed in zip(lane["trees"], lane["seeds"]):
+            if tree not in wanted:
+                continue
+            weight = times_drawn(keys, seed) if self.bootstrap else rows["weight"]
+            if len(drawn := np.flatnonzero(weight > 0)):
+                draws = rows.take(drawn)
+                draws["weight"] = weight.take(drawn)
+                draws["total"] *= draws["weight"]
+                yield tree, draws
+
+    def _open_nodes(self, lane: dict, wanted: range) -> Iterator[tuple[int, int, float, np.ndarray]]:
+        """Each node just below the lane's ``splits``: its tree, number, size in all slices, and draws in this one."""
+        known = {(own["tree"], own["node"]): _matrix(own["content"])[:, 0].tolist() for own in lane["splits"] or ()}
+        for tree, draws in self._samples(lane, wanted):
+            pending = [(1, math.inf, draws)]
+            while pending:
+                number, size, draws = pending.pop()
+                if not len(draws):
+                    continue
+                if (split := known.get((tree, number))) is None:
+                    yield tree, number, size, draws
+                elif split[cuts.GAIN]:
+                    high = draws["bins"][:, split[cuts.FEATURE]] > split[cuts.BIN]
+                    pending.append((2 * number, split[cuts.LOW_SIZE], draws.compress(~high)))
+                    pending.append((2 * number + 1, split[cuts.SIZE] - split[cuts.LOW_SIZE], draws.compress(high)))
+
+    def _histograms(self, lane: dict) -> Iterator[tuple]:
+        for tree, number, size, draws in self._open_nodes(lane, range(self.trees)):
+            if size > self.task_rows:
+                yield lane["_group"], tree, number, cuts.histogram(draws, np.array([len(draws)]), self.rules).tobytes()
+
+    def _split(self, group: int, tree: int, number: int, histograms: list[bytes]) -> tuple:
+        node = cuts.split_node([_matrix(own, 4) for own in histograms], tree, number, self.rules)[:, 0]
+        largest = max(node[cuts.LOW_SIZE], node[cuts.SIZE] - node[cuts.LOW_SIZE]) if node[cuts.GAIN] else 0
+        return group, tree, number, node.tobytes(), largest
+
+    def _small_nodes(self, wanted: range, lane: dict) -> Iterator[tuple]:
+        for tree, number, _, draws in self._open_nodes(lane, wanted):
+            yield lane["_group"], tree, number, draws.view(np.uint8).tobytes()
+
+    def _finish(self, group: int, tree: int, number: int, shares: list[bytes]) -> tuple:
+        draws = np.frombuffer(b"".join(shares), self.rules.draw_type)
+        return group, tree, number, cuts.finish_node(draws, tree, number, self.rules).tobytes()
+
+    def _join_parts(self, group: int, tree: int, parts: list[bytes]) -> tuple:
+        return self.link(group, tree, np.hstack([_matrix(part) for part in parts]))
+
+    def _whole_trees(self, lane: dict) -> Iterator[tuple]:
+        for tree, draws in self._samples(lane, range(self.trees)):
+            yield self.link(lane["_group"], tree, cuts.finish_node(draws, tree, 1, self.rules))

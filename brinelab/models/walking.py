@@ -13,6 +13,7 @@ LEAF = -1
 # Sizes at which the working arrays stay in a core's cache.
 ROUTED_ROWS = 1 << 14
 SWEPT_ROWS = 1 << 11
+UNPACKED_BYTES = 1 << 21
 
 
 class Trees(NamedTuple):
@@ -27,20 +28,50 @@ class Trees(NamedTuple):
     size: np.ndarray
 
 
-def unpack_trees(features: Sequence[str], stored: pa.Table) -> Trees:
-    """Turn stored rows of ``tree_id`` and ``nodes``, root first and with children by position, into arrays."""
-    stored = stored.sort_by("tree_id")
-    lists = stored["nodes"].combine_chunks()
-    nodes, lengths = pa.Table.from_struct_array(lists.flatten()), lists.value_lengths().to_numpy()
+def pack_nodes(nodes: pa.Table) -> bytes:
+    """One tree's nodes as a compressed value. They have no ``high``, since that child follows the ``low`` one."""
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, nodes.schema, options=options) as writer:
+        writer.write_table(nodes)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack_nodes(packed: pa.Scalar) -> pa.RecordBatch:
+    """The nodes that ``pack_nodes`` was given, and their ``high``."""
+    nodes = pa.ipc.open_stream(packed.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+    return nodes.append_column("high", pc.add(nodes["low"], pa.scalar(1, pa.int32())))
+
+
+def unpack_trees(features: Sequence[str], stored: pa.Table) -> Iterator[Trees]:
+    """Turn stored rows of ``tree_id`` and ``nodes``, root first and with children by position, into arrays.
+
+    Packed trees come a few at a time, so that the others stay compressed.
+    """
+    numbers = stored["tree_id"].to_numpy()
+    if pa.types.is_nested(stored["nodes"].type):
+        lists = stored.sort_by("tree_id")["nodes"].combine_chunks()
+        nodes, lengths = pa.Table.from_struct_array(lists.flatten()), lists.value_lengths().to_numpy()
+        yield _as_arrays(features, np.sort(numbers), nodes, lengths)
+        return
+    order = np.argsort(numbers)
+    turns = pc.binary_length(stored["nodes"]).to_numpy()[order].cumsum() // UNPACKED_BYTES
+    for own in (order[turns == turn] for turn in np.unique(turns)):
+        trees = [pa.table(unpack_nodes(stored["nodes"][at])) for at in own.tolist()]
+        nodes = pa.concat_tables(trees, promote_options="permissive")
+        yield _as_arrays(features, numbers[own], nodes, np.array([len(tree) for tree in trees]))
+
+
+def _as_arrays(features: Sequence[str], numbers: np.ndarray, nodes: pa.Table, lengths: np.ndarray) -> Trees:
     roots, leaf = lengths.cumsum() - lengths, nodes["feature"].is_null().to_numpy()
     feature = pc.index_in(nodes["feature"], pa.array(features)).fill_null(LEAF).to_numpy().astype(int)
-    if (feature[~leaf] == LEAF).any():
+    if ((feature == LEAF) != leaf).any():
         raise ValueError(f"A stored tree splits on a feature other than {', '.join(features)}.")
     children = to_matrix(nodes, ["low", "high"]) + np.repeat(roots, lengths)[:, None]
     children = np.where(leaf[:, None], np.arange(len(nodes))[:, None], children).astype(int)
     size = nodes["size"].to_numpy() if "size" in nodes.column_names else np.zeros(len(nodes))
-    values = nodes["threshold"].to_numpy(), nodes["estimate"].to_numpy()
-    return Trees(stored["tree_id"].to_numpy(), roots, children, feature, *values, size)
+    values = nodes["threshold"].cast(pa.float64()).to_numpy(), nodes["estimate"].to_numpy()
+    return Trees(numbers, roots, children, feature, *values, size)
 
 
 def inner_levels(trees: Trees) -> Iterator[np.ndarray]:
@@ -53,6 +84,8 @@ def inner_levels(trees: Trees) -> Iterator[np.ndarray]:
 
 def pruned_estimates(trees: Trees, max_depth: float, min_split: int) -> np.ndarray:
     """What each node's rows would be given had the trees been grown under these tighter limits."""
+    if max_depth == np.inf and not min_split:
+        return trees.estimate
     estimate = trees.estimate.copy()
     for depth, nodes in enumerate(inner_levels(trees)):
         stopped = nodes if depth >= max_depth else nodes[trees.size[nodes] < min_split]
