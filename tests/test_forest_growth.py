@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from brinelab.models import cuts, splitting
+from brinelab.models import cuts, splitting, walking
 from brinelab.models.batched_forest import BatchedForestSpec
 from tests.helpers import frame
 
@@ -47,3 +47,15 @@ def test_trees_grown_from_slices_in_waves_equal_those_grown_whole(rows, fitted,
     monkeypatch.setattr(splitting, "WAVE_ROWS", 6000)
     again = replace(DEEP_FOREST, task_rows=700).fit(rows)
     assert again.table.orderBy("tree_id").collect() == fitted.table.orderBy("tree_id").collect()
+
+
+def test_a_sweep_in_blocks_of_alike_rows_equals_walking_every_row(rows, fitted, monkeypatch):
+    monkeypatch.setattr(walking, "SWEPT_CELLS", 20_000)
+    monkeypatch.setattr(walking, "UNPACKED_BYTES", 1)
+    x, grid = frame(rows)[list(fitted.features)].to_numpy(float), np.array([-0.9, 0.5, 0.7, 4])
+    parts = list(walking.unpack_trees(fitted.features, fitted.packed.toArrow()))
+    assert [list(trees.numbers) for trees in parts] == [[0], [1], [2], [3]]
+    for trees, (column, swept) in zip(parts, enumerate(np.eye(3, dtype=bool))):
+        walked = [walking.sum_over_trees(trees, np.where(swept, value, x), trees.estimate[:, None]) for value in grid]
+        totals = walking.swept_totals(trees, walking.alike_together(x, column), column, grid)
+        np.testing.assert_allclose(totals, np.sum(walked, axis=(1, 2)))
