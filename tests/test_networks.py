@@ -213,3 +213,26 @@ def test_saved_network_importance_is_near_its_expectation(spark, tiny):
         expected = np.mean([rmse(table.log_s, run_network(saved, shuffled)) for shuffled in shuffles]) - baseline
         assert row.baseline_rmse == pytest.approx(baseline)
         assert row.delta_rmse == pytest.approx(expected, abs=0.05 + 0.05 * abs(expected))
+
+
+def test_shards_trained_side_by_side_end_exactly_as_they_would_alone():
+    rng = np.random.default_rng(0)
+    cohort = minibatch.Cohort(("m", "n"), (0.01, 0.02), (0.1, 0.0), ("a", "b"), (2, 6, 3, 1), True, 0.3, 8, 0)
+    for sizes in ((40, 45, 59), (0, 7, 20)):
+        shards, seeds = [(rng.normal(size=(size, 2)), rng.normal(size=size)) for size in sizes], [[1], [2], [3]]
+        together = np.stack([minibatch.initial_state(cohort, [0])] * 3, axis=1)
+        squares = minibatch.train_side_by_side(cohort, together, shards, 60, seeds)
+        for at, (x, y) in enumerate(shards):
+            alone = minibatch.initial_state(cohort, [0])
+            np.testing.assert_array_equal(minibatch.train_pass(cohort, alone, x, y, 60, seeds[at]), squares[at])
+            np.testing.assert_array_equal(alone, together[:, at])
+
+
+def test_rounds_move_one_record_per_shard_and_give_the_same_network_on_any_number_of_cores(rows, monkeypatch):
+    spec, trained = replace(SMALL_NETWORK, shard_rows=600, epochs=2, sync_epochs=1), []
+    trainer = Trainer(rows, spec)
+    assert trainer.shards.count() == 8
+    for n_cores in (1, 8):
+        monkeypatch.setattr(training, "cores", lambda _, n_cores=n_cores: n_cores)
+        trained.append(trainer.train({"network": spec}).table.first())
+    assert trained[0] == trained[1]
