@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -236,3 +237,14 @@ def test_rounds_move_one_record_per_shard_and_give_the_same_network_on_any_numbe
         monkeypatch.setattr(training, "cores", lambda _, n_cores=n_cores: n_cores)
         trained.append(trainer.train({"network": spec}).table.first())
     assert trained[0] == trained[1]
+
+
+def test_repeats_that_give_a_row_the_same_value_are_scored_once(monkeypatch):
+    line = {"features": ["a", "b"], "means": [0, 0], "scales": [1, 1], "layers": [(np.array([[1], [10]]), np.zeros(1))]}
+    monkeypatch.setattr(network, "_unpack", lambda _: [line])
+    scored = []
+    monkeypatch.setattr(network, "forward", lambda layers, x: scored.append(len(x)) or minibatch.forward(layers, x))
+    donors = [[-1.0, 5.0], [2.0, 5.0], [2.0, 5.0], [3.0, 5.0]]
+    pairs = pa.record_batch({"repeat": [0, 1] * 2, "donor": donors, "y": [0] * 4, "a": [1, 1, 2, 2], "b": [0, 0, 1, 1]})
+    sums = [batch["squares"].to_pylist() for batch in network._shuffled_errors(None, "y", [pairs])]
+    assert scored == [4, 2] and sums == [[1 + 12**2, 4 + 13**2], [51**2 + 52**2] * 2]
