@@ -4,7 +4,7 @@ A *draw* is a training row in one tree's bootstrap sample. Nodes are numbered as
 children of n are 2n and 2n + 1. All sums are of whole numbers, so every way to a node's best cut finds the same one.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -18,7 +18,7 @@ SUMS, LOW_SUMS = slice(SIZE, TOTAL + 1), slice(LOW_SIZE, LOW_TOTAL + 1)
 # Up to this size a node leaves most bins empty, so that sorting its draws is cheaper than a histogram.
 SORTED_ROWS = 64
 # The draws that are worked on at a time, so that the arrays stay in a core's cache.
-HISTOGRAM_DRAWS = 1 << 14
+HISTOGRAM_DRAWS = 1 << 17
 SORTED_DRAWS = (1 << 12) - SORTED_ROWS
 
 
@@ -43,6 +43,11 @@ class Rules(NamedTuple):
         layout = {"names": ["total", "bins", "weight"], "formats": [np.int64, bins, np.uint8]}
         return np.dtype(layout | {"itemsize": -(-(9 + bins.itemsize) // 16) * 16})
 
+    @property
+    def n_cells(self) -> int:
+        """The cells of one node's histogram."""
+        return self.n_features << self.bin_bits
+
     def may_split(self, nodes: np.ndarray) -> np.ndarray:
         """Whether each node is shallow and large enough to have children."""
         return (nodes[NUMBER] < 1 << self.max_depth) & (nodes[SIZE] >= max(self.min_split, 2 * self.min_leaf))
@@ -70,38 +75,47 @@ def _choose(nodes: np.ndarray, cuts: tuple[np.ndarray, ...], tree: int, rules: R
     nodes[GAIN] = best.view(np.int64)
 
 
-def histogram(draws: np.ndarray, sizes: np.ndarray, rules: Rules) -> np.ndarray:
-    """A column of cell, size, weight and total per occupied cell. Cells count through nodes, features and bins.
+def histogram(draws: np.ndarray, sizes: np.ndarray, rules: Rules, cell: np.ndarray | None = None) -> np.ndarray:
+    """A column of cell, size, weight and total per given or else occupied ``cell``.
 
-    The draws lie node by node, in runs of the given ``sizes``.
+    Cells count through nodes, features and bins. The draws lie node by node, in runs of the given ``sizes``.
     """
-    width = rules.n_features << rules.bin_bits
-    start, sums = np.repeat(np.arange(len(sizes)) * width, sizes), np.zeros((2, len(sizes) * width), np.int64)
+    start = np.repeat(np.arange(len(sizes)) * rules.n_cells, sizes)
+    sums = np.zeros((2, len(sizes) * rules.n_cells), np.int64)
     counts, totals = draws["weight"].astype(np.int64) + (1 << 32), draws["total"].copy()
     for feature, bins in enumerate(draws["bins"].T):
-        cell = start + bins
-        np.add.at(sums[0, feature << rules.bin_bits :], cell, counts)
-        np.add.at(sums[1, feature << rules.bin_bits :], cell, totals)
-    cell = np.flatnonzero(sums[0] > 0)
+        own = start + bins
+        np.add.at(sums[0, feature << rules.bin_bits :], own, counts)
+        np.add.at(sums[1, feature << rules.bin_bits :], own, totals)
+    cell = np.flatnonzero(sums[0] > 0) if cell is None else cell
     counts, totals = sums.take(cell, axis=1)
     return np.stack([cell, counts >> 32, counts & 0xFFFFFFFF, totals])
 
 
 def _cut_cells(nodes: np.ndarray, cells: np.ndarray, tree: int, rules: Rules) -> None:
-    """Find the nodes' best cuts in their ``histogram``."""
-    column, bins, low = cells[0] >> rules.bin_bits, cells[0] & (1 << rules.bin_bits) - 1, cells[1:]
-    place, ends = column // rules.n_features, np.flatnonzero(column[:-1] != column[1:])
-    low[:, ends + 1] -= nodes[SUMS].take(place.take(ends), axis=1)
+    """Find the nodes' best cuts in their ``histogram``. A cheaper formula rules out those that are clearly worse."""
+    (size, weight, total), cell, low = nodes[SUMS], cells[0], cells[1:].copy()
+    starts = cell.searchsorted(np.arange(len(size) * rules.n_features + 1) << rules.bin_bits)
+    low[:, starts[1:-1]] -= nodes[SUMS].repeat(rules.n_features, axis=1)[:, :-1]
     low.cumsum(axis=1, out=low)
-    at = np.flatnonzero(np.minimum(low[0], nodes[SIZE].take(place) - low[0]) >= rules.min_leaf)
-    place = place.take(at)
-    feature = column.take(at) - place * rules.n_features
-    _choose(nodes, (place, feature, bins.take(at), bins[1:].take(at), *low.take(at, axis=1)), tree, rules)
+    first, lengths, mean = starts[: -1 : rules.n_features], np.diff(starts[:: rules.n_features]), total / weight
+    allowed = np.minimum(low[0], size.repeat(lengths) - low[0]) >= rules.min_leaf
+
+    low_weight = low[1].astype(float)
+    rough = np.square(low[2] - low_weight * mean.repeat(lengths))
+    rough /= low_weight * np.maximum(weight.astype(float).repeat(lengths) - low_weight, 1)
+    rough *= allowed
+    error = np.sqrt(weight) * np.abs(mean) * 2.0**-46
+    bar = np.maximum(np.sqrt(np.maximum.reduceat(rough, first)) * (1 - 1e-9) - error, 0) ** 2
+    at = np.flatnonzero((rough >= bar.repeat(lengths)) & allowed)
+    place, feature = np.divmod(cell.take(at) >> rules.bin_bits, rules.n_features)
+    below, above = (cell[step:].take(at) & (1 << rules.bin_bits) - 1 for step in (0, 1))
+    _choose(nodes, (place, feature, below, above, *low.take(at, axis=1)), tree, rules)
 
 
 def split_node(histograms: list[np.ndarray], tree: int, number: int, rules: Rules) -> np.ndarray:
     """One node of any size with its best cut, from the ``histogram`` of each share of its draws."""
-    sums, node = np.zeros((3, rules.n_features << rules.bin_bits), np.int64), np.zeros((N_FIELDS, 1), np.int64)
+    sums, node = np.zeros((3, rules.n_cells), np.int64), np.zeros((N_FIELDS, 1), np.int64)
     for cells in histograms:
         sums[:, cells[0]] += cells[1:]
     node[NUMBER], node[SUMS, 0] = number, sums[:, : 1 << rules.bin_bits].sum(axis=1)
@@ -111,10 +125,6 @@ def split_node(histograms: list[np.ndarray], tree: int, number: int, rules: Rule
     return node
 
 
-def _cut_by_histogram(nodes: np.ndarray, draws: np.ndarray, tree: int, rules: Rules) -> None:
-    _cut_cells(nodes, histogram(draws, nodes[SIZE], rules), tree, rules)
-
-
 def _cut_by_sorting(nodes: np.ndarray, draws: np.ndarray, tree: int, rules: Rules) -> None:
     """Find small nodes' best cuts. Single precision rules out the cuts that are worse by more than its error."""
     (size, weight, total), rows = nodes[SUMS], np.arange(len(draws))
@@ -152,50 +162,100 @@ def _cut_by_sorting(nodes: np.ndarray, draws: np.ndarray, tree: int, rules: Rule
     _choose(nodes, (place, feature, below, above, low_size.take(row), low_weight, low_total), tree, rules)
 
 
-def _runs(nodes: np.ndarray, draws: np.ndarray, n_draws: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Views of a few whole nodes at a time, with about ``n_draws`` draws."""
+def _runs(nodes: np.ndarray, n_draws: int, extra: int = 0) -> Iterator[tuple[slice, slice]]:
+    """A few whole nodes at a time and their draws: about ``n_draws``, if each node counts as ``extra`` more."""
     starts = np.append(0, nodes[SIZE].cumsum())
-    bounds = np.unique(np.searchsorted(starts, [*range(0, len(draws), n_draws), len(draws)]))
-    return ((nodes[:, first:last], draws[starts[first] : starts[last]]) for first, last in pairwise(bounds))
+    load = starts + extra * np.arange(len(starts))
+    n_runs = load[-1] // n_draws + 1
+    bounds = sorted(set(load.searchsorted(np.arange(n_runs + 1) * load[-1] // n_runs)))
+    return ((slice(first, last), slice(starts[first], starts[last])) for first, last in pairwise(bounds))
 
 
 def _only(nodes: np.ndarray, draws: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if wanted.all():
         return nodes, draws
-    return nodes.compress(wanted, axis=1), draws.compress(np.repeat(wanted, nodes[SIZE]))
+    return nodes.compress(wanted, axis=1), draws.compress(wanted.repeat(nodes[SIZE]))
+
+
+def _only_cells(cells: np.ndarray, wanted: np.ndarray, rules: Rules) -> np.ndarray:
+    """The occupied cells of the wanted nodes, numbered as if there were no other nodes."""
+    lengths = np.diff(cells[0].searchsorted(np.arange(len(wanted) + 1) * rules.n_cells))
+    at = np.flatnonzero((cells[1] > 0) & wanted.repeat(lengths))
+    cells = cells.take(at, axis=1)
+    cells[0] -= ((~wanted).cumsum() * rules.n_cells).repeat(lengths).take(at)
+    return cells
 
 
 def _children(nodes: np.ndarray, draws: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The low children of the nodes that split and then the high ones, with their draws in the same order."""
-    nodes, draws = _only(nodes, draws, nodes[GAIN] > 0)
+    """The smaller child of each node and then the larger ones, with their draws in the same order."""
     kind, offset = draws.dtype.fields["bins"]
-    at = np.arange(offset, draws.nbytes, draws.itemsize) // kind.base.itemsize + np.repeat(nodes[FEATURE], nodes[SIZE])
-    high = draws.view(kind.base).take(at) > np.repeat(nodes[BIN].astype(kind.base), nodes[SIZE])
-    children = np.zeros((N_FIELDS, 2, nodes.shape[1]), np.int64)
-    children[NUMBER] = 2 * nodes[NUMBER] + [[0], [1]]
-    children[SUMS, 0], children[SUMS, 1] = nodes[LOW_SUMS], nodes[SUMS] - nodes[LOW_SUMS]
-    return children.reshape(N_FIELDS, -1), draws.take(np.append(np.flatnonzero(~high), np.flatnonzero(high)))
+    at = np.arange(*(n_bytes // kind.base.itemsize for n_bytes in (offset, draws.nbytes, draws.itemsize)))
+    at += nodes[FEATURE].repeat(nodes[SIZE])
+    high = draws.view(kind.base).take(at) > nodes[BIN].astype(kind.base).repeat(nodes[SIZE])
+    swapped, children = 2 * nodes[LOW_SIZE] > nodes[SIZE], np.zeros((N_FIELDS, 2, nodes.shape[1]), np.int64)
+    children[NUMBER] = 2 * nodes[NUMBER] + [swapped, ~swapped]
+    children[SUMS, 0] = nodes[LOW_SUMS] + swapped * (nodes[SUMS] - 2 * nodes[LOW_SUMS])
+    children[SUMS, 1] = nodes[SUMS] - children[SUMS, 0]
+    larger = high ^ swapped.repeat(nodes[SIZE])
+    return children.reshape(N_FIELDS, -1), draws.take(np.flatnonzero([~larger, larger]), mode="wrap")
+
+
+def _large_levels(nodes: np.ndarray, draws: np.ndarray, tree: int, rules: Rules, small: list) -> Iterator[np.ndarray]:
+    """These nodes and those below them, cut by histograms. Small ones are put off to ``small``, with their draws.
+
+    Only the smaller child's draws are counted, since the larger one has what is left of the parent's histogram.
+    """
+    pending = [(nodes, draws, histogram(draws, nodes[SIZE], rules))]
+    while pending:
+        nodes, draws, cells = pending.pop()
+        growing = rules.may_split(nodes)
+        large = growing & (nodes[SIZE] > SORTED_ROWS)
+        yield nodes.compress(~growing, axis=1)
+        if (growing & ~large).any():
+            small.append(_only(nodes, draws, growing & ~large))
+        (nodes, draws), cells = _only(nodes, draws, large), _only_cells(cells, large, rules)
+        for run, drawn in _runs(nodes, HISTOGRAM_DRAWS, rules.n_cells // 4):
+            own = cells[:, slice(*cells[0].searchsorted([run.start * rules.n_cells, run.stop * rules.n_cells]))].copy()
+            own[0] -= run.start * rules.n_cells
+            _cut_cells(nodes[:, run], own, tree, rules)
+            pending.append(_next_level(nodes[:, run], draws[drawn], own, rules))
+        yield nodes
+
+
+def _next_level(nodes: np.ndarray, draws: np.ndarray, cells: np.ndarray, rules: Rules) -> tuple[np.ndarray, ...]:
+    """The ``_children`` of the nodes that split, and their histograms."""
+    split = nodes[GAIN] > 0
+    cells, n_split = cells if split.all() else _only_cells(cells, split, rules), split.sum()
+    children, draws = _children(*_only(nodes, draws, split))
+    sizes = children[SIZE, :n_split]
+    smaller = histogram(draws[: sizes.sum()], sizes, rules, cells[0])
+    cells[0] += n_split * rules.n_cells
+    cells[1:] -= smaller[1:]
+    return children, draws, np.hstack([smaller, cells])
+
+
+def _small_levels(nodes: np.ndarray, draws: np.ndarray, tree: int, rules: Rules) -> Iterator[np.ndarray]:
+    """These nodes, which may all split, and those below them, cut by sorting."""
+    while nodes.size:
+        for run, drawn in _runs(nodes, SORTED_DRAWS):
+            _cut_by_sorting(nodes[:, run], draws[drawn], tree, rules)
+        yield nodes
+        nodes, draws = _children(*_only(nodes, draws, nodes[GAIN] > 0))
+        growing = rules.may_split(nodes)
+        yield nodes.compress(~growing, axis=1)
+        nodes, draws = _only(nodes, draws, growing)
+
+
+def _joined(parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    nodes, draws = zip(*parts)
+    return np.hstack(nodes), np.concatenate([own.view(np.uint8) for own in draws]).view(draws[0].dtype)
 
 
 def finish_node(draws: np.ndarray, tree: int, number: int, rules: Rules) -> np.ndarray:
     """The node that holds these draws and all below it, in no order."""
-    root, found, small = np.zeros((N_FIELDS, 1), np.int64), [], []
+    root, small = np.zeros((N_FIELDS, 1), np.int64), []
     root[: TOTAL + 1, 0] = number, len(draws), draws["weight"].sum(dtype=np.int64), draws["total"].sum()
-
-    def descend(nodes: np.ndarray, draws: np.ndarray, cut: Callable, n_draws: int, put_off: int = 0) -> None:
-        while nodes.size:
-            growing = rules.may_split(nodes)
-            found.append(nodes.compress(~growing, axis=1))
-            if (later := growing & (nodes[SIZE] <= put_off)).any():
-                small.append(_only(nodes, draws, later))
-            nodes, draws = _only(nodes, draws, growing & ~later)
-            for run in _runs(nodes, draws, n_draws):
-                cut(*run, tree, rules)
-            found.append(nodes)
-            nodes, draws = _children(nodes, draws)
-
-    descend(root, draws, _cut_by_histogram, HISTOGRAM_DRAWS, SORTED_ROWS)
+    found = list(_large_levels(root, draws, tree, rules, small))
     if small:
-        joined = np.concatenate([own.view(np.uint8) for _, own in small]).view(draws.dtype)
-        descend(np.hstack([nodes for nodes, _ in small]), joined, _cut_by_sorting, SORTED_DRAWS)
+        found += _small_levels(*_joined(small), tree, rules)
     return np.hstack(found)

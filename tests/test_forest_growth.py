@@ -59,3 +59,24 @@ def test_a_sweep_in_blocks_of_alike_rows_equals_walking_every_row(rows, fitted,
         walked = [walking.sum_over_trees(trees, np.where(swept, value, x), trees.estimate[:, None]) for value in grid]
         totals = walking.swept_totals(trees, walking.alike_together(x, column), column, grid)
         np.testing.assert_allclose(totals, np.sum(walked, axis=(1, 2)))
+
+
+def noisy_draws(rules, size):
+    rng, draws = np.random.default_rng(size), np.zeros(size, rules.draw_type)
+    draws["bins"], draws["weight"] = rng.integers(0, 256, (size, rules.n_features)), rng.integers(1, 4, size)
+    draws["total"] = draws["weight"] * (draws["bins"].sum(axis=1, dtype=int) + rng.integers(-99, 99, size) << 30)
+    return draws
+
+
+def spy(monkeypatch, module, name, measure):
+    """A list that gets the ``measure`` of the arguments of every call."""
+    seen, function = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *given: seen.append(measure(*given)) or function(*given))
+    return seen
+
+
+def test_below_the_root_only_the_smaller_child_is_counted(monkeypatch):
+    rules, counted = cuts.Rules(5, 2, 1, 3, 8), spy(monkeypatch, cuts, "histogram", lambda draws, *_: len(draws))
+    nodes = cuts.finish_node(noisy_draws(rules, 20_000), 0, 1, rules)
+    smaller = np.minimum(nodes[cuts.LOW_SIZE], nodes[cuts.SIZE] - nodes[cuts.LOW_SIZE])
+    assert nodes.shape[1] == 63 and sum(counted) == 20_000 + smaller.sum()
