@@ -18,8 +18,10 @@ SUMS, LOW_SUMS = slice(SIZE, TOTAL + 1), slice(LOW_SIZE, LOW_TOTAL + 1)
 # Up to this size a node leaves most bins empty, so that sorting its draws is cheaper than a histogram.
 SORTED_ROWS = 64
 # The draws that are worked on at a time, so that the arrays stay in a core's cache.
-HISTOGRAM_DRAWS = 1 << 17
-SORTED_DRAWS = (1 << 12) - SORTED_ROWS
+RUN_DRAWS = 1 << 17
+SORTED_DRAWS = 1 << 13
+# Columns of up to this many values are sorted faster by swapping neighbours in all of them at once.
+SWAPPED_ROWS = 20
 
 
 class Rules(NamedTuple):
@@ -63,9 +65,10 @@ def _choose(nodes: np.ndarray, cuts: tuple[np.ndarray, ...], tree: int, rules: R
 
     tied = np.flatnonzero(gains == best.take(place))
     place, feature = place.take(tied), cuts[1].take(tied)
-    # A node's cuts come in the order of feature and bin.
-    rank = -tied if rules.first_cut else (tree + nodes[NUMBER].take(place) + feature) % rules.n_features << 32 | tied
-    winner, split = np.full(len(best), -len(gains)), np.flatnonzero(best)
+    # A node's cuts on one feature come in the order of their bins.
+    turn = feature if rules.first_cut else (tree + nodes[NUMBER].take(place) + feature) % rules.n_features
+    rank = -(turn << 32 | tied) if rules.first_cut else turn << 32 | tied
+    winner, split = np.full(len(best), -(1 << 62)), np.flatnonzero(best > 0)
     np.maximum.at(winner, place, rank)
     chosen = np.abs(winner.take(split)) & 0xFFFFFFFF
     feature, below, above, *low = (values.take(chosen) for values in cuts[1:])
@@ -125,48 +128,76 @@ def split_node(histograms: list[np.ndarray], tree: int, number: int, rules: Rule
     return node
 
 
+def _sorted_columns(keys: np.ndarray) -> np.ndarray:
+    if len(keys) > SWAPPED_ROWS:
+        return np.sort(keys, axis=0)
+    keys = keys.copy()
+    for turn in range(len(keys)):
+        upper, lower = keys[turn % 2 : -1 : 2], keys[turn % 2 + 1 :: 2]
+        upper[:], lower[:] = np.minimum(upper, lower), np.maximum(upper, lower)
+    return keys
+
+
+def _close_cuts(sums: np.ndarray, block: np.ndarray, rules: Rules) -> tuple[np.ndarray, ...]:
+    """The cuts that single precision can't tell from their node's best, with exact sums.
+
+    Each column of the ``block`` has a node's draws, and is filled up with any others.
+    """
+    (size, weight, total), rows, mean = sums, np.arange(len(block))[:, None], sums[2] / sums[1]
+    own, weight_bits = rows < size, int(block["weight"].max()).bit_length()
+    excess = (block["total"] - block["weight"] * mean) * own
+    excess *= 2.0**30 / (np.abs(excess).max(axis=0) + np.abs(mean) * 2.0**-20 + 1)
+    # Behind its bin, a key carries the leading bits of the draw's excess over the node's mean, and its weight.
+    lost_bits, shift = rules.bin_bits + weight_bits, 32 - rules.bin_bits
+    carried = excess.astype(np.int32).view(np.uint32) >> lost_bits << weight_bits | block["weight"]
+    unsorted = block["bins"].mT.astype(np.uint32, order="C")
+    unsorted <<= shift
+    unsorted |= (carried | own - np.uint32(1))[:, None]
+    keys = _sorted_columns(unsorted)
+
+    low = np.empty((len(block) - 1, 2, *keys.shape[1:]), np.float32)
+    low[:, 0], low[:, 1] = (keys[:-1] << rules.bin_bits).view(np.int32), keys[:-1] & (1 << weight_bits) - 1
+    for earlier, later in pairwise(low):
+        later += earlier
+    large_enough = np.minimum(rows[1:], size - rows[1:]) >= rules.min_leaf
+    allowed = ((keys[:-1] ^ keys[1:]) >= 1 << shift) & large_enough[:, None]
+    rough = np.where(large_enough, weight.astype(np.float32), np.inf)[:, None] - low[:, 1]
+    rough *= low[:, 1]
+    np.divide(np.square(low[:, 0]), rough, out=rough)
+    rough *= allowed
+    error = len(block) * ((4 << lost_bits) + 128 * len(block))
+    bar = np.maximum(np.sqrt(rough.max(axis=0).max(axis=0)) * (1 - 1e-5) - error, 0) ** 2
+
+    at = np.flatnonzero((rough >= bar) & allowed)
+    row = at // keys[0].size
+    column = at - row * keys[0].size
+    feature, below, above = column // len(size), keys.take(at), keys[1:].take(at)
+    place, is_low = column - feature * len(size), unsorted.reshape(len(block), -1).take(column, axis=1) <= below
+    low_total = (block["total"].take(place, axis=1) * is_low).sum(axis=0)
+    low_weight = low.take(at + (row + 1) * keys[0].size).astype(np.int64)
+    return place, feature, below >> shift, above >> shift, row + 1, low_weight, low_total
+
+
 def _cut_by_sorting(nodes: np.ndarray, draws: np.ndarray, tree: int, rules: Rules) -> None:
-    """Find small nodes' best cuts. Single precision rules out the cuts that are worse by more than its error."""
-    (size, weight, total), rows = nodes[SUMS], np.arange(len(draws))
-    own, row_bits = np.repeat(np.arange(len(size)), size), (len(draws) - 1).bit_length()
-    kind = np.uint32 if len(size) << rules.bin_bits + row_bits <= 1 << 32 else np.int64
-    # For each feature, the draws in the order of their node and bin.
-    entries = draws["bins"].T.astype(kind, order="C")
-    entries <<= row_bits
-    entries |= (own << rules.bin_bits + row_bits | rows).astype(kind)
-    entries.sort()
-    order = (entries & (1 << row_bits) - 1).astype(np.intp)
-    entries = entries.ravel() >> row_bits
-    parted = np.append(entries[:-1] != entries[1:], False).reshape(order.shape)
-
-    # Measured from its node's mean, a running sum of labels returns to almost nothing at the node's end.
-    mean, remainder = np.divmod(total, weight)
-    first, lighter, carried = (values.cumsum() - values for values in (size, weight, remainder))
-    excess = (draws["total"] - draws["weight"] * mean.take(own)).take(order, mode="wrap").cumsum(axis=1)
-    low_weight = draws["weight"].astype(np.float32).take(order, mode="wrap").cumsum(axis=1)
-    low_weight -= lighter.astype(np.float32).take(own)
-    low_size = rows + 1 - first.take(own)
-    barred = np.where(np.minimum(low_size, size.take(own) - low_size) < rules.min_leaf, np.float32("inf"), 0)
-    rough = np.square(excess.astype(np.float32))
-    rough /= low_weight * (weight.astype(np.float32).take(own) + barred - low_weight)
-    rough *= parted
-    error = 2 * weight.sum() + weight * (np.abs(mean) >> 46)
-    bar = np.maximum(np.sqrt(np.maximum.reduceat(rough.max(axis=0), first)) * (1 - 1e-5) - error, 0) ** 2
-
-    at = np.flatnonzero((rough >= bar.astype(np.float32).take(own) + barred) & parted)
-    feature = at // len(rows)
-    row = at - feature * len(rows)
-    place, low_weight = own.take(row), low_weight.take(at).astype(np.int64)
-    low_total = excess.take(at) - carried.take(place) + low_weight * mean.take(place)
-    below, above = (entries[step:].take(at) & (1 << rules.bin_bits) - 1 for step in (0, 1))
-    _choose(nodes, (place, feature, below, above, low_size.take(row), low_weight, low_total), tree, rules)
-
-
-def _runs(nodes: np.ndarray, n_draws: int, extra: int = 0) -> Iterator[tuple[slice, slice]]:
-    """A few whole nodes at a time and their draws: about ``n_draws``, if each node counts as ``extra`` more."""
+    """Find small nodes' best cuts. Nodes of similar size are sorted side by side."""
+    order = nodes[SIZE].astype(np.uint16).argsort(kind="stable")
+    sums, starts = nodes[SUMS].take(order, axis=1), (nodes[SIZE].cumsum() - nodes[SIZE]).take(order)
+    last, found = len(order), []
+    while last:
+        longest = sums[0, last - 1]
+        first = max(0, last - 1 - SORTED_DRAWS // longest, sums[0].searchsorted(longest * 0.7) - 1024 // longest)
+        block = draws.take(starts[first:last] + np.arange(longest)[:, None], mode="clip")
+        place, *cut = _close_cuts(sums[:, first:last], block, rules)
+        found.append((order[first:last].take(place), *cut))
+        last = first
+    _choose(nodes, tuple(map(np.concatenate, zip(*found))), tree, rules)
+
+
+def _runs(nodes: np.ndarray, extra: int = 0) -> Iterator[tuple[slice, slice]]:
+    """A few whole nodes at a time and their draws: about ``RUN_DRAWS``, if each node counts as ``extra`` more."""
     starts = np.append(0, nodes[SIZE].cumsum())
     load = starts + extra * np.arange(len(starts))
-    n_runs = load[-1] // n_draws + 1
+    n_runs = load[-1] // RUN_DRAWS + 1
     bounds = sorted(set(load.searchsorted(np.arange(n_runs + 1) * load[-1] // n_runs)))
     return ((slice(first, last), slice(starts[first], starts[last])) for first, last in pairwise(bounds))
 
@@ -214,7 +245,7 @@ def _large_levels(nodes: np.ndarray, draws: np.ndarray, tree: int, rules: Rules,
         if (growing & ~large).any():
             small.append(_only(nodes, draws, growing & ~large))
         (nodes, draws), cells = _only(nodes, draws, large), _only_cells(cells, large, rules)
-        for run, drawn in _runs(nodes, HISTOGRAM_DRAWS, rules.n_cells // 4):
+        for run, drawn in _runs(nodes, rules.n_cells // 4):
             own = cells[:, slice(*cells[0].searchsorted([run.start * rules.n_cells, run.stop * rules.n_cells]))].copy()
             own[0] -= run.start * rules.n_cells
             _cut_cells(nodes[:, run], own, tree, rules)
@@ -237,7 +268,7 @@ def _next_level(nodes: np.ndarray, draws: np.ndarray, cells: np.ndarray, rules:
 def _small_levels(nodes: np.ndarray, draws: np.ndarray, tree: int, rules: Rules) -> Iterator[np.ndarray]:
     """These nodes, which may all split, and those below them, cut by sorting."""
     while nodes.size:
-        for run, drawn in _runs(nodes, SORTED_DRAWS):
+        for run, drawn in _runs(nodes):
             _cut_by_sorting(nodes[:, run], draws[drawn], tree, rules)
         yield nodes
         nodes, draws = _children(*_only(nodes, draws, nodes[GAIN] > 0))

@@ -80,3 +80,13 @@ def test_below_the_root_only_the_smaller_child_is_counted(monkeypatch):
     nodes = cuts.finish_node(noisy_draws(rules, 20_000), 0, 1, rules)
     smaller = np.minimum(nodes[cuts.LOW_SIZE], nodes[cuts.SIZE] - nodes[cuts.LOW_SIZE])
     assert nodes.shape[1] == 63 and sum(counted) == 20_000 + smaller.sum()
+
+
+def test_small_nodes_are_sorted_side_by_side_with_little_padding(monkeypatch):
+    rules = cuts.Rules(30, 2, 1, 3, 8)
+    blocks = spy(monkeypatch, cuts, "_close_cuts", lambda sums, block, *_: (sums[0].sum(), block.size))
+    nodes = cuts.finish_node(noisy_draws(rules, 20_000), 0, 1, rules)
+    n_draws, n_padded = np.sum(blocks, axis=0)
+    assert n_padded < 1.3 * n_draws and len(blocks) < nodes.shape[1] / 200
+    monkeypatch.setattr(cuts, "SORTED_ROWS", 0)
+    assert sorted(cuts.finish_node(noisy_draws(rules, 20_000), 0, 1, rules).T.tolist()) == sorted(nodes.T.tolist())
