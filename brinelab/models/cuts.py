@@ -4,7 +4,7 @@ A *draw* is a training row in one tree's bootstrap sample. Nodes are numbered as
 children of n are 2n and 2n + 1. All sums are of whole numbers, so every way to a node's best cut finds the same one.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -15,6 +15,8 @@ import numpy as np
 N_FIELDS = 10
 NUMBER, SIZE, WEIGHT, TOTAL, LOW_SIZE, LOW_WEIGHT, LOW_TOTAL, FEATURE, BIN, GAIN = range(N_FIELDS)
 SUMS, LOW_SUMS = slice(SIZE, TOTAL + 1), slice(LOW_SIZE, LOW_TOTAL + 1)
+# What a tree keeps of a node once its cut is settled.
+KEPT_NODE = np.dtype({"names": "size mean gain number feature bin".split(), "formats": "i8 f8 f8 i4 i2 i2".split()})
 # Up to this size a node leaves most bins empty, so that sorting its draws is cheaper than a histogram.
 SORTED_ROWS = 64
 # The draws that are worked on at a time, so that the arrays stay in a core's cache.
@@ -282,11 +284,26 @@ def _joined(parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
     return np.hstack(nodes), np.concatenate([own.view(np.uint8) for own in draws]).view(draws[0].dtype)
 
 
+def kept_nodes(nodes: np.ndarray) -> np.ndarray:
+    """Each node as a ``KEPT_NODE``."""
+    kept, mean = np.zeros(nodes.shape[1], KEPT_NODE), nodes[TOTAL] / nodes[WEIGHT]
+    fields = nodes[SIZE], mean, nodes[GAIN].view(float), nodes[NUMBER], nodes[FEATURE], nodes[BIN]
+    for name, values in zip(KEPT_NODE.names, fields):
+        kept[name] = values
+    return kept
+
+
+def in_order(parts: Iterable[bytes | np.ndarray]) -> np.ndarray:
+    """The ``kept_nodes`` of several parts, by their numbers."""
+    kept = np.frombuffer(b"".join(parts), KEPT_NODE)
+    return kept.take(np.sort(kept["number"].astype(np.int64) << 32 | np.arange(len(kept))) & 0xFFFFFFFF)
+
+
 def finish_node(draws: np.ndarray, tree: int, number: int, rules: Rules) -> np.ndarray:
-    """The node that holds these draws and all below it, in no order."""
+    """The node that holds these draws and all below it, as ``kept_nodes`` in order."""
     root, small = np.zeros((N_FIELDS, 1), np.int64), []
     root[: TOTAL + 1, 0] = number, len(draws), draws["weight"].sum(dtype=np.int64), draws["total"].sum()
-    found = list(_large_levels(root, draws, tree, rules, small))
+    found = list(map(kept_nodes, _large_levels(root, draws, tree, rules, small)))
     if small:
-        found += _small_levels(*_joined(small), tree, rules)
-    return np.hstack(found)
+        found += map(kept_nodes, _small_levels(*_joined(small), tree, rules))
+    return in_order(found)

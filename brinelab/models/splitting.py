@@ -79,7 +79,7 @@ def _each_group(parts: DataFrame, keys: Sequence[str], n_tasks: int, work: Calla
 class Grower:
     """Grows ``trees`` trees per group. Nodes of more than ``task_rows`` rows are split by aggregation.
 
-    ``link`` makes a row of ``schema`` from a group's number, a tree's number and all its nodes.
+    ``link`` makes a row of ``schema`` from a group's number, a tree's number and all its nodes in order.
     """
 
     rules: Rules
@@ -106,7 +106,7 @@ class Grower:
             for wave in range(n_waves):
                 draws = _each_row(lanes, partial(self._small_nodes, range(wave, self.trees, n_waves)), PART)
                 lower = _each_group(draws, NODE_KEY, n_tasks, self._finish, PART)
-                parts = lower.union(upper.where(F.col("tree") % n_waves == wave))
+                parts = lower.union(_each_row(upper.where(F.col("tree") % n_waves == wave), self._settled, PART))
                 waves.append(store(_each_group(parts, TREE_KEY, n_tasks, self._join_parts, self.schema)))
         return stack(waves)
 
@@ -189,10 +189,13 @@ class Grower:
 
     def _finish(self, group: int, tree: int, number: int, shares: list[bytes]) -> tuple:
         draws = np.frombuffer(b"".join(shares), self.rules.draw_type)
-        return group, tree, number, cuts.finish_node(draws, tree, number, self.rules).tobytes()
+        return group, tree, number, cuts.finish_node(draws, tree, number, self.rules).view(np.uint8).tobytes()
+
+    def _settled(self, split: dict) -> Iterator[tuple]:
+        yield split["_group"], split["tree"], split["node"], cuts.kept_nodes(_matrix(split["content"])).tobytes()
 
     def _join_parts(self, group: int, tree: int, parts: list[bytes]) -> tuple:
-        return self.link(group, tree, np.hstack([_matrix(part) for part in parts]))
+        return self.link(group, tree, cuts.in_order(parts))
 
     def _whole_trees(self, lane: dict) -> Iterator[tuple]:
         for tree, draws in self._samples(lane, range(self.trees)):

@@ -32,7 +32,7 @@ class Trees(NamedTuple):
 
 
 def pack_nodes(nodes: pa.Table) -> bytes:
-    """One tree's nodes as a compressed value. They have no ``high``, since that child follows the ``low`` one."""
+    """One tree's nodes as a compressed value. They come in the order of a heap, and needn't name their children."""
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(sink, nodes.schema, options=options) as writer:
@@ -41,9 +41,15 @@ def pack_nodes(nodes: pa.Table) -> bytes:
 
 
 def unpack_nodes(packed: pa.Scalar) -> pa.RecordBatch:
-    """The nodes that ``pack_nodes`` was given, and their ``high``."""
+    """The nodes that ``pack_nodes`` was given, with their children ``low`` and ``high``."""
     nodes = pa.ipc.open_stream(packed.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
-    return nodes.append_column("high", pc.add(nodes["low"], pa.scalar(1, pa.int32())))
+    # In the order of a heap, children follow each other as their parents do.
+    inner = nodes["feature"].is_valid()
+    high = 2 * inner.to_numpy(zero_copy_only=False).cumsum(dtype=np.int32)
+    for name, children in {"low": high - 1, "high": high}.items():
+        buffers = [inner.buffers()[1], pa.py_buffer(children)]
+        nodes = nodes.append_column(name, pa.Array.from_buffers(pa.int32(), len(nodes), buffers))
+    return nodes
 
 
 def unpack_trees(features: Sequence[str], stored: pa.Table) -> Iterator[Trees]:

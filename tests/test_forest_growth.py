@@ -78,8 +78,8 @@ def spy(monkeypatch, module, name, measure):
 def test_below_the_root_only_the_smaller_child_is_counted(monkeypatch):
     rules, counted = cuts.Rules(5, 2, 1, 3, 8), spy(monkeypatch, cuts, "histogram", lambda draws, *_: len(draws))
     nodes = cuts.finish_node(noisy_draws(rules, 20_000), 0, 1, rules)
-    smaller = np.minimum(nodes[cuts.LOW_SIZE], nodes[cuts.SIZE] - nodes[cuts.LOW_SIZE])
-    assert nodes.shape[1] == 63 and sum(counted) == 20_000 + smaller.sum()
+    smaller = nodes["size"][1:].reshape(-1, 2).min(axis=1)
+    assert len(nodes) == 63 and sum(counted) == 20_000 + smaller.sum()
 
 
 def test_small_nodes_are_sorted_side_by_side_with_little_padding(monkeypatch):
@@ -87,6 +87,15 @@ def test_small_nodes_are_sorted_side_by_side_with_little_padding(monkeypatch):
     blocks = spy(monkeypatch, cuts, "_close_cuts", lambda sums, block, *_: (sums[0].sum(), block.size))
     nodes = cuts.finish_node(noisy_draws(rules, 20_000), 0, 1, rules)
     n_draws, n_padded = np.sum(blocks, axis=0)
-    assert n_padded < 1.3 * n_draws and len(blocks) < nodes.shape[1] / 200
+    assert n_padded < 1.3 * n_draws and len(blocks) < len(nodes) / 200
     monkeypatch.setattr(cuts, "SORTED_ROWS", 0)
     assert sorted(cuts.finish_node(noisy_draws(rules, 20_000), 0, 1, rules).T.tolist()) == sorted(nodes.T.tolist())
+
+
+def test_finished_nodes_travel_in_order_and_without_their_working_sums():
+    rules = cuts.Rules(20, 2, 2, 3, 8)
+    draws = noisy_draws(rules, 2000)
+    nodes = cuts.finish_node(draws, 0, 5, rules)
+    assert nodes["number"][0] == 5 and (np.diff(nodes["number"]) > 0).all() and nodes.nbytes <= 40 * len(nodes)
+    assert nodes["mean"][0] == draws["total"].sum() / draws["weight"].sum()
+    assert nodes["size"][nodes["gain"] == 0].sum() == 2000
