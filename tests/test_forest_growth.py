@@ -4,8 +4,9 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from brinelab.models import cuts, splitting, walking
+from brinelab.models import cuts, forest, splitting, walking
 from brinelab.models.batched_forest import BatchedForestSpec
 from tests.helpers import frame
 
@@ -99,3 +100,22 @@ def test_finished_nodes_travel_in_order_and_without_their_working_sums():
     assert nodes["number"][0] == 5 and (np.diff(nodes["number"]) > 0).all() and nodes.nbytes <= 40 * len(nodes)
     assert nodes["mean"][0] == draws["total"].sum() / draws["weight"].sum()
     assert nodes["size"][nodes["gain"] == 0].sum() == 2000
+
+
+def test_rows_in_path_order_reach_fewer_nodes_per_block_and_keep_their_predictions(rows, fitted, monkeypatch):
+    (trees,) = walking.unpack_trees(fitted.features, fitted.packed.toArrow())
+    x = frame(rows)[list(fitted.features)].to_numpy(float)
+    leaves = walking._leaves(trees, trees.roots[1:], x)
+    assert len(np.unique(leaves[:, walking.path_order(trees, x)[:1000]])) < 0.7 * len(np.unique(leaves[:, :1000]))
+
+    as_given = frame(fitted.predict(rows, ["row_id"]), "row_id")
+    monkeypatch.setattr(forest, "ROUTED_ROWS", 100)
+    assert frame(fitted.predict(rows, ["row_id"]), "row_id").equals(as_given)
+
+
+def test_no_task_scores_two_groups_while_another_is_idle(rows):
+    folds = rows.withColumn("fold", F.expr("int(row_id % 10)"))
+    forests, schema = DEEP_FOREST.fit(folds, ["fold"]), folds.select("fold").schema
+    visited = forests._visit(folds, lambda trees, own: own.select(["fold"])[:1], schema)
+    tasks = frame(visited.select("fold", F.spark_partition_id().alias("task")))
+    assert tasks.fold.nunique() == 10 and tasks.task.is_unique
