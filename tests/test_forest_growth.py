@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brinelab.models import cuts, forest, splitting, walking
-from brinelab.models.batched_forest import BatchedForestSpec
+from brinelab.models.batched_forest import BatchedForestSpec, Variant
 from tests.helpers import frame
 
 DEEP_FOREST = BatchedForestSpec(["a", "b", "noise"], trees=4)
@@ -119,3 +119,26 @@ def test_no_task_scores_two_groups_while_another_is_idle(rows):
     visited = forests._visit(folds, lambda trees, own: own.select(["fold"])[:1], schema)
     tasks = frame(visited.select("fold", F.spark_partition_id().alias("task")))
     assert tasks.fold.nunique() == 10 and tasks.task.is_unique
+
+
+def test_variants_cut_shared_nodes_once_and_get_the_trees_that_they_would_get_alone(monkeypatch):
+    variants = [[1, 1, 1], [2, 2, 2], [4, 4, 4], [1, cuts.NEVER, 1], [cuts.NEVER, 90, 90], [cuts.NEVER] * 3]
+    rules = cuts.Rules(30, 2, 1, 3, 8, variants=variants)
+    draws, cut = noisy_draws(rules, 5000), spy(monkeypatch, cuts, "_choose", lambda nodes, *_: nodes[cuts.SIZE].sum())
+    trees, together = dict(cuts.by_variant(cuts.finish_node(draws, 2, 1, rules), rules)), sum(cut)
+    cut.clear()
+    for variant, sizes in enumerate(variants):
+        masked, fields = draws.copy(), ["number", "size", "mean", "gain", "feature", "bin"]
+        masked["bins"] *= np.less(sizes, cuts.NEVER)
+        alone = cuts.finish_node(masked, 2, 1, cuts.Rules(30, 2, min(sizes), 3, 8))
+        assert np.array_equal(trees[variant][fields], alone[fields])
+    assert together < 0.75 * sum(cut)
+
+
+@pytest.mark.parametrize("task_rows", [1200, 5000])
+def test_a_variant_is_the_forest_of_rows_whose_other_features_are_constant(rows, fitted, task_rows):
+    variants = {"all": Variant(DEEP_FOREST.features, 1), "fewer": Variant(["a", "noise"], 3)}
+    together = replace(DEEP_FOREST, task_rows=task_rows).fit_variants(rows, "label", variants).table
+    alone = {"all": fitted, "fewer": replace(DEEP_FOREST, min_leaf=3).fit(rows.withColumn("b", F.lit(0)))}
+    expected = {(label, tree.tree_id): tree.nodes for label, own in alone.items() for tree in own.table.collect()}
+    assert {(tree.label, tree.tree_id): tree.nodes for tree in together.collect()} == expected
