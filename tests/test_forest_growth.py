@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from brinelab.cluster import glob, shared_folder
 from brinelab.models import cuts, forest, splitting, walking
 from brinelab.models.batched_forest import BatchedForestSpec, Variant
+from brinelab.operators import experiments
 from tests.helpers import frame
 
 DEEP_FOREST = BatchedForestSpec(["a", "b", "noise"], trees=4)
@@ -142,3 +144,17 @@ def test_a_variant_is_the_forest_of_rows_whose_other_features_are_constant(rows,
     alone = {"all": fitted, "fewer": replace(DEEP_FOREST, min_leaf=3).fit(rows.withColumn("b", F.lit(0)))}
     expected = {(label, tree.tree_id): tree.nodes for label, own in alone.items() for tree in own.table.collect()}
     assert {(tree.label, tree.tree_id): tree.nodes for tree in together.collect()} == expected
+
+
+def test_a_grid_searched_in_turns_scores_the_same_and_leaves_no_trees_behind(spark, rows, monkeypatch):
+    grid = {"trees": [3], "max_depth": [5, 40], "min_split": [2, 9], "min_leaf": [1, 4]}
+    tables = f"{shared_folder(spark)}/[tw]*-*"
+    before = glob(spark, tables)
+    monkeypatch.setattr(experiments, "TURN_ROWS", 1)
+    results = experiments.search_forest_grid(rows, DEEP_FOREST, grid, folds=2)
+    left = [spark.read.parquet(path).columns for path in glob(spark, tables) if path not in before]
+    assert len(left) == 2 and not any("nodes" in columns for columns in left)
+
+    alone = experiments.cross_validate(rows, replace(DEEP_FOREST, trees=3, min_split=9, min_leaf=4), folds=2)
+    shared = results.where("max_depth = 40 AND min_split = 9 AND min_leaf = 4")
+    np.testing.assert_allclose(shared.select(alone.columns).first(), alone.first(), atol=1e-9)
