@@ -88,6 +88,21 @@ def test_averaging_over_workers_learns_and_keeps_the_best_epoch(rows, monkeypatc
     np.testing.assert_allclose(np.stack(summed_in_steps.val_curve), np.stack(table.val_curve)[:, :2], rtol=1e-5)
 
 
+def test_a_stack_of_shards_gets_the_weights_once(rows, monkeypatch):
+    spec, train_shards = replace(SMALL_NETWORK, epochs=2, sync_epochs=1, workers=7), training.train_shards
+
+    def checked(groups, cohorts, epochs, copies, shards):
+        assert len(copies["weights"].drop_null()) == bool(epochs.start)
+        return train_shards(groups, cohorts, epochs, copies, shards)
+
+    monkeypatch.setattr(training, "STACKED_SHARDS", 1)
+    apart = spec.fit(rows).table.first()
+    monkeypatch.setattr(training, "STACKED_SHARDS", 3)
+    monkeypatch.setattr(training, "cores", lambda spark: 2)
+    monkeypatch.setattr(training, "train_shards", checked)
+    assert spec.fit(rows).table.first() == apart
+
+
 def test_baseline_training(spark, small, tmp_path):
     scored = frame(networks.mlp_baseline_training(spark, small, tmp_path), "row_id")
     parts, curves = dict(list(scored.groupby("split"))), read_report(tmp_path, "baseline_curves")
