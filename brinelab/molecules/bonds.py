@@ -4,6 +4,7 @@ Every atom lists its ``bonds``: the position ``there`` of the other atom, the bo
 ``in_ring``. Following a bond is a lookup in the same row, so these rules need neither a join nor a shuffle.
 """
 
+from brinelab.molecules.identity import let
 from brinelab.molecules.notation import AROMATIC, DOUBLE, SINGLE, TRIPLE
 
 
@@ -14,8 +15,10 @@ def _is_chain_single(bond: str) -> str:
 def _is_free(atom: str) -> str:
     """Turning a bond changes the shape at this end: it isn't terminal, linear, or a carbon with three equal tips."""
     other = "atoms[tip.there]"
-    is_tip = f"{other}.element = name AND (name != 'C' OR {other}.hydrogens = 3 AND NOT {other}.aromatic)"
-    three_alike = f"exists(array('F', 'Cl', 'Br', 'C'), name -> size(filter({atom}.bonds, tip -> {is_tip})) > 2)"
+    tips = f"""filter({atom}.bonds, tip -> if({other}.element = 'C',
+        {other}.hydrogens = 3 AND NOT {other}.aromatic, {other}.element IN ('F', 'Cl', 'Br')))"""
+    alike = f"size(filter(tips, tip -> {other}.element = atoms[one.there].element))"
+    three_alike = let("tips", tips, f"size(tips) > 2 AND exists(tips, one -> {alike} > 2)")
     return f"""{atom}.degree > 1 AND NOT array_contains({atom}.bonds.kind, {TRIPLE})
         AND NOT ({atom}.element = 'C' AND {atom}.degree > 2 AND {three_alike})"""
 
@@ -35,41 +38,56 @@ ROTATABLE_BONDS = f"""size(flatten(transform(atoms, (atom, here) -> filter(atom.
     here < bond.there AND {_is_chain_single("bond")} AND {_is_free("atom")} AND {_is_free("atoms[bond.there]")}
     AND NOT ({_is_amide_like("atom")} AND {_is_amide_like("atoms[bond.there]")})))))"""
 
-_HEAVY_ATOMS = "filter(atoms, atom -> atom.element != 'H')"
-# Per atom, its bonds between heavy atoms, each with its order and the distance classes at both ends.
-_ARMS = f"""transform(atoms, atom -> transform(
-    filter(atom.bonds, bond -> atom.element != 'H' AND atoms[bond.there].element != 'H'),
-    bond -> struct(
-        atom.distance_class AS centre,
-        atoms[bond.there].distance_class AS outer_end,
-        if(bond.kind = {AROMATIC}, 1.5D, bond.kind) AS bond_order)))"""
-# Two bonds at one atom connect their far ends. A multiple bond connects its own ends, and is seen from both.
-_CONNECTIONS = f"""flatten(transform({_ARMS}, arms -> flatten(transform(arms, (one, number) -> concat(
-    transform(slice(arms, 1, number), other -> struct(
-        xxhash64(one.centre, least(one.outer_end, other.outer_end), greatest(one.outer_end, other.outer_end)) AS kind,
-        one.bond_order * other.bond_order AS weight)),
-    if(one.bond_order = 1, array(), array(struct(
-        xxhash64(-1, least(one.centre, one.outer_end), greatest(one.centre, one.outer_end)) AS kind,
-        one.bond_order * (one.bond_order - 1) / 4 AS weight))))))))"""
-_ELEMENTS = f"transform({_HEAVY_ATOMS}, atom -> struct(xxhash64(atom.element) AS kind, 1D AS weight))"
-
-
-def _information(items: str, size_terms: int) -> str:
-    """``size_terms`` times T log T for the items' total weight T, less the sum of w log w over their kinds' weights.
-
-    With one such term, this is T times the entropy of the kinds.
-    """
-    bits = "zeroifnull({0} * log2({0}))".format
-    return f"""aggregate(
-        sort_array({items}),
-        struct(0L AS kind, 0D AS run, 0D AS total, 0D AS closed),
-        (sums, item) -> struct(
-            item.kind AS kind,
-            item.weight + if(item.kind = sums.kind, sums.run, 0) AS run,
-            item.weight + sums.total AS total,
-            sums.closed + if(item.kind = sums.kind, 0, {bits("sums.run")}) AS closed),
-        sums -> {size_terms} * {bits("sums.total")} - sums.closed - {bits("sums.run")})"""
+# An item is one number that is never null, so that it sorts fast: the hash of its kind, then its weight in sixteenths.
+_WEIGHT_MASK = 511
+
+
+def _item(kind: str, weight: str) -> str:
+    return f"xxhash64({kind}) & ~{_WEIGHT_MASK}L | nvl({weight}, 0)"
 
 
+# Per atom, its bonds to heavy atoms, each with its order in quarters and the distance class at its far end.
+_ARMS = f"""transform(atoms, (atom, here) -> if(classes[here] IS NULL, array(), filter(
+    transform(atom.bonds, bond -> struct(
+        classes[bond.there] AS outer_end, if(bond.kind = {AROMATIC}, 6, 4 * bond.kind) AS quarters)),
+    arm -> arm.outer_end IS NOT NULL)))"""
+_ENDS = "least(one.outer_end, {0}), greatest(one.outer_end, {0})".format
+# Two bonds at one atom connect their far ends. A multiple bond connects its own ends, and is seen from both.
+_CONNECTIONS = let(
+    "classes",
+    "transform(atoms, atom -> if(atom.element = 'H', NULL, atom.distance_class))",
+    f"""flatten(zip_with({_ARMS}, classes, (arms, centre) -> flatten(transform(arms, (one, number) ->
+        transform(slice(arms, 1, if(one.quarters = 4, number, number + 1)), (other, nth) -> if(
+            nth = number,
+            {_item(f"-1, {_ENDS('centre')}", "one.quarters * (one.quarters - 4) DIV 4")},
+            {_item(f"centre, {_ENDS('other.outer_end')}", "one.quarters * other.quarters")}))))))""",
+)
+_ELEMENTS = "array_remove(atoms.element, 'H')"
+_BITS = "if({0} = 0, 0D, {0} * log2({0}))".format
+
+# Twice T log T for the total weight T, less the sum of w log w over the weights of the kinds.
+_CONNECTION_INFORMATION = f"""aggregate(
+    sort_array({_CONNECTIONS}),
+    struct(0L AS kind, 0D AS run, 0D AS total, 0D AS closed),
+    (sums, item) -> if(
+        item | {_WEIGHT_MASK} = sums.kind,
+        struct(sums.kind AS kind, sums.run + (item & {_WEIGHT_MASK}) / 16 AS run, sums.total AS total,
+            sums.closed AS closed),
+        struct(item | {_WEIGHT_MASK} AS kind, (item & {_WEIGHT_MASK}) / 16 AS run, sums.total + sums.run AS total,
+            sums.closed + {_BITS("sums.run")} AS closed)),
+    sums -> 2 * {_BITS("(sums.total + sums.run)")} - sums.closed - {_BITS("sums.run")})"""
+# The number of heavy atoms times the entropy of their elements.
+_ELEMENT_INFORMATION = let(
+    "symbols",
+    _ELEMENTS,
+    f"""aggregate(
+        sort_array(transform(array_distinct(symbols), symbol -> struct(xxhash64(symbol), symbol AS symbol))).symbol,
+        struct(0D AS run, 0D AS closed),
+        (sums, symbol) -> struct(
+            double(size(symbols) - size(array_remove(symbols, symbol))) AS run,
+            sums.closed + {_BITS("sums.run")} AS closed),
+        sums -> {_BITS("size(symbols)")} - sums.closed - {_BITS("sums.run")})""",
+)
+
 # High for many unlike pairs of adjacent bonds and a mix of elements, low for symmetry (Bertz 1981).
-BERTZ_INDEX = f"{_information(_CONNECTIONS, 2)} + {_information(_ELEMENTS, 1)}"
+BERTZ_INDEX = f"{_CONNECTION_INFORMATION} + {_ELEMENT_INFORMATION}"

@@ -14,17 +14,20 @@ def atom_colours(atoms: str) -> str:
     alone = f"""transform({atoms}, atom -> CASE
         WHEN atom.element != 'H' OR atom.mass_number IS NOT NULL OR atom.degree = 0
         THEN xxhash64(atom.element, atom.aromatic, atom.charge, atom.hydrogens, atom.mass_number) END)"""
-    # A hash passes over nulls.
-    around = f"""sort_array(transform({atoms}[here].bonds, bond -> CASE WHEN known.colours[bond.there] IS NOT NULL
-        THEN xxhash64(known.colours[bond.there], bond.kind, bond.in_ring) END))"""
-    wider = f"transform(known.colours, (own, here) -> CASE WHEN own IS NOT NULL THEN xxhash64(own, {around}) END)"
+    # Reading a stored bond is slow, so each is copied once for all turns.
+    links = f"""transform({atoms}, atom -> filter(
+        transform(atom.bonds, bond -> struct(bond.there AS there, bond.kind AS kind, bond.in_ring AS in_ring)),
+        link -> alone[link.there] IS NOT NULL))"""
+    around = "sort_array(transform(links[here], link -> xxhash64(known.colours[link.there], link.kind, link.in_ring)))"
+    wider = f"transform(known.colours, (own, here) -> if(own IS NULL, NULL, xxhash64(own, {around})))"
     state = "struct(wider AS colours, variety AS variety, variety <= known.variety AS settled)"
-    return f"""aggregate(
-        {atoms},
-        struct({alone} AS colours, 0 AS variety, false AS settled),
+    refined = f"""aggregate(
+        alone,
+        struct(alone AS colours, 0 AS variety, false AS settled),
         (known, turn) -> if(
             known.settled, known, {let("wider", wider, let("variety", "size(array_distinct(wider))", state))}),
         known -> known.colours)"""
+    return let("alone", alone, let("links", links, refined))
 
 
 # Doesn't depend on the order of the atoms. Stereo marks don't count.

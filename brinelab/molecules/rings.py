@@ -1,6 +1,7 @@
 """The smallest rings among some bonds of a molecule. Like distances, they need a search for shortest paths."""
 
 from functools import cache
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -33,13 +34,21 @@ def _rings(adjacent: Adjacent) -> list[list[int]]:
     return sorted(sorted(ring) for ring in rings if ring)
 
 
+def _nested(lists: pa.ListArray) -> tuple:
+    """Arrow's nested lists of numbers as tuples, with null as empty, and without an Arrow scalar for every item."""
+    items = lists.flatten()
+    items = _nested(items) if pa.types.is_nested(items.type) else tuple(items.to_numpy().tolist())
+    ends = lists.value_lengths().fill_null(0).to_numpy().cumsum().tolist()
+    return tuple(items[start:stop] for start, stop in pairwise([0, *ends]))
+
+
 def smallest_rings(neighbours: str) -> Column:
     """The atoms of the smallest ring through each bond, from a column that lists every atom's neighbours."""
 
     @F.arrow_udf("array<array<int>>")
     def search_rings(molecules: pa.Array) -> pa.Array:
         rings_of = cache(_rings)
-        found = [rings_of(tuple(map(tuple, molecule.as_py() or ()))) for molecule in molecules]
+        found = [rings_of(own) for own in _nested(molecules)]
         return pa.array(found, pa.list_(pa.list_(pa.int32())))
 
     return search_rings(neighbours)

@@ -23,10 +23,14 @@ def _changed(name: str, fields: Sequence[str], **changes: str) -> str:
     return f"struct({', '.join(values)})"
 
 
-def _rewritten(atoms: str, kind: str, **changes: str) -> str:
-    """The ``atoms`` with changes to each ``atom``, at position ``here``, and a new kind for its ``nth`` ``bond``."""
+def _rewritten(atoms: str, affected: str, kind: str, **changes: str) -> str:
+    """The ``atoms`` with changes to each ``atom``, at position ``here``, and a new kind for its ``nth`` ``bond``.
+
+    Atoms that aren't ``affected`` are passed on whole, which is much cheaper than building them again.
+    """
     bonds = f"transform(atom.bonds, (bond, nth) -> {_changed('bond', BOND_FIELDS, kind=kind)})"
-    return f"transform({atoms}, (atom, here) -> {_changed('atom', ATOM_FIELDS, bonds=bonds, **changes)})"
+    changed = _changed("atom", ATOM_FIELDS, bonds=bonds, **changes)
+    return f"transform({atoms}, (atom, here) -> if({affected}, {changed}, atom))"
 
 
 def _rewrite(molecules: DataFrame, steps: dict[str, str | Column], atoms: str) -> DataFrame:
@@ -46,12 +50,13 @@ def separate_charges(molecules: DataFrame) -> DataFrame:
         AND {other}.element IN ('N', 'O') AND {other}.degree = 1 AND {other}.charge = 0)"""
     # Of several such neighbours, the end of a triple bond or else an oxygen takes the negative charge.
     takers = f"""transform(atoms, atom -> CASE
-        WHEN atom.valence + int(atom.aromatic) = 5 AND atom.element = 'N' AND atom.charge = 0
+        WHEN atom.element = 'N' AND atom.valence + int(atom.aromatic) = 5 AND atom.charge = 0
         THEN array_max(transform({terminal}, bond ->
             struct(bond.kind, {other}.element, {other}.mass_number, bond.there AS there))).there END)"""
     shift = "(int(takers[here] IS NOT NULL) - int(exists(atom.bonds, link -> takers[link.there] <=> here)))"
     charged = _rewritten(
         "atoms",
+        affected="takers[here] IS NOT NULL OR array_contains(takers, here)",
         kind="bond.kind - int(takers[here] <=> bond.there OR takers[bond.there] <=> here)",
         charge=f"atom.charge + {shift}",
         bracketed=f"atom.bracketed OR {shift} != 0",
@@ -67,11 +72,13 @@ def _has_double(condition: str = "true") -> str:
 _CONNECTIONS = "(atom.degree + atom.hydrogens)"
 # The pi electrons that each atom offers its ring; negative if it interrupts the conjugation.
 _ELECTRONS = f"""transform(atoms, atom -> CASE
-    WHEN NOT array_contains(atom.bonds.in_ring, true) OR {_CONNECTIONS} > 3 THEN -1
-    WHEN array_contains(atom.bonds.kind, {TRIPLE}) OR size(filter(atom.bonds, bond -> bond.kind = {DOUBLE})) > 1 THEN -1
-    WHEN {_has_double("bond.in_ring")} THEN 1
-    WHEN atom.element = 'C' AND {_has_double("atoms[bond.there].element IN ('N', 'O', 'S')")} THEN 0
-    WHEN {_has_double()} THEN -1
+    WHEN {_CONNECTIONS} > 3 OR NOT exists(atom.bonds, bond -> bond.in_ring) THEN -1
+    WHEN exists(atom.bonds, bond -> bond.kind IN ({DOUBLE}, {TRIPLE})) THEN CASE
+        WHEN array_contains(atom.bonds.kind, {TRIPLE}) THEN -1
+        WHEN size(filter(atom.bonds, bond -> bond.kind = {DOUBLE})) > 1 THEN -1
+        WHEN {_has_double("bond.in_ring")} THEN 1
+        WHEN atom.element = 'C' AND {_has_double("atoms[bond.there].element IN ('N', 'O', 'S')")} THEN 0
+        ELSE -1 END
     WHEN atom.element = 'C' AND (atom.aromatic OR atom.charge != 0) THEN 1 - atom.charge
     WHEN atom.element = 'B' THEN 3 - {_CONNECTIONS} - atom.charge
     WHEN atom.element IN ('N', 'P', 'As') THEN {_CONNECTIONS} - 1 - atom.charge
@@ -84,19 +91,23 @@ _FUSED_PAIRS = """flatten(transform(cycles, (ring, nth) -> transform(
 _FUSED_SYSTEMS = """aggregate(cycles, CAST(array() AS array<array<int>>), (systems, ring) -> concat(
     filter(systems, other -> NOT arrays_overlap(ring, other)),
     array(array_union(ring, flatten(filter(systems, other -> arrays_overlap(ring, other)))))))"""
+# What all spellings share: aromatic bonds in the circuits, and no double bond yet in any other conjugated ring.
+_PLAIN_KIND = f"""CASE
+    WHEN array_contains(linked[here], bond.there) THEN if(array_contains(mates[here], bond.there), {AROMATIC}, {SINGLE})
+    WHEN bond.kind = {AROMATIC} AND bond.in_ring THEN {SINGLE}
+    ELSE bond.kind END"""
+_IS_NOT_PLAIN = f"""if(
+    electrons[here] < 0,
+    atom.aromatic OR array_contains(atom.bonds.kind, {AROMATIC}),
+    atom.aromatic != (size(mates[here]) > 0) OR exists(atom.bonds, bond -> bond.kind != {_PLAIN_KIND}))"""
 _HUECKEL_STEPS = {
     # The rings, pairs of fused rings and whole fused systems that have 4n + 2 electrons.
     "circuits": f"""filter(concat(cycles, {_FUSED_PAIRS}, {_FUSED_SYSTEMS}),
         ring -> aggregate(ring, 0, (total, member) -> total + electrons[member]) % 4 = 2)""",
-    # What all spellings share: aromatic bonds in the circuits, and no double bond yet in any other conjugated ring.
-    "plain": _rewritten(
-        "atoms",
-        aromatic="exists(circuits, ring -> array_contains(ring, here))",
-        kind=f"""CASE
-            WHEN NOT {_IS_CONJUGATED} THEN if(bond.in_ring AND bond.kind = {AROMATIC}, {SINGLE}, bond.kind)
-            WHEN exists(circuits, ring -> array_contains(ring, here) AND array_contains(ring, bond.there))
-            THEN {AROMATIC} ELSE {SINGLE} END""",
-    ),
+    # Per atom, all atoms with which it shares a circuit.
+    "mates": """transform(electrons, (own, here) -> if(
+        own < 0, array(), flatten(filter(circuits, ring -> array_contains(ring, here)))))""",
+    "plain": _rewritten("atoms", _IS_NOT_PLAIN, _PLAIN_KIND, aromatic="size(mates[here]) > 0"),
 }
 
 
@@ -133,19 +144,21 @@ def _ring_systems_of(members: str) -> str:
     """The ``members`` and all atoms that ring bonds connect with them."""
     beside = "flatten(transform(state.front, here -> filter(atoms[here].bonds, bond -> bond.in_ring).there))"
     seen = "concat(state.behind, state.front)"
-    return f"""aggregate(
+    systems = f"""aggregate(
         atoms,
-        struct({members} AS front, CAST(array() AS array<int>) AS behind),
+        struct(members AS front, CAST(array() AS array<int>) AS behind),
         (state, turn) -> if(
             size(state.front) = 0, state, struct(array_except({beside}, {seen}) AS front, {seen} AS behind)),
         state -> state.behind)"""
+    return let("members", members, f"if(size(members) = 0, members, {systems})")
 
 
-_STRAY = _positions("atom.aromatic AND NOT array_contains(atom.bonds.in_ring, true)")
+_STRAY = _positions("electrons[here] < 0 AND atom.aromatic AND NOT array_contains(atom.bonds.in_ring, true)")
+_UNSATURATED = "electrons[here] = 1 AND {} AND NOT " + _has_double(f"NOT {_IS_CONJUGATED}")
 _ALTERNATION_STEPS = {
-    "unsaturated": _positions(f"electrons[here] = 1 AND NOT {_has_double(f'NOT {_IS_CONJUGATED}')}"),
     # Outside the circuits, each unsaturated atom needs a double bond. Colours matter only if one has a choice.
-    "needy": "filter(unsaturated, here -> NOT plain[here].aromatic)",
+    "needy": _positions(_UNSATURATED.format("size(mates[here]) = 0")),
+    "unsaturated": f"if(size(needy) = 0, needy, {_positions(_UNSATURATED.format('true'))})",
     "colours": f"""CASE WHEN exists(needy, here -> size(array_intersect(linked[here], unsaturated)) > 1)
         THEN {atom_colours("plain")} END""",
     "pairs": _pair_up("needy"),
@@ -168,6 +181,7 @@ def perceive_aromaticity(molecules: DataFrame) -> DataFrame:
     }
     alternating = _rewritten(
         "plain",
+        affected="array_contains(as_written, here) OR exists(doubles, pair -> array_contains(pair, here))",
         aromatic="if(array_contains(as_written, here), atoms[here].aromatic, atom.aromatic)",
         kind=f"""CASE
             WHEN NOT bond.in_ring THEN bond.kind

@@ -43,9 +43,13 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _outline(smiles: Column) -> Column:
-    """The tokens that decide which atoms ring labels join. Of a run of atoms, only the last two matter."""
+    """The tokens that decide which atoms ring labels join.
+
+    Of a run of atoms only the last two matter, and a branch of nothing but atoms doesn't matter at all.
+    """
     anonymous = F.translate(F.regexp_replace(smiles, f"{BOND}?(?:{ATOM_TOKEN})", "A"), "/\\", "--")
-    return F.regexp_extract_all(F.regexp_replace(anonymous, "A{3,}+", "AA"), F.lit(OUTLINE_TOKEN), 0)
+    pruned = F.regexp_replace(anonymous, r"\(A++\)", "")
+    return F.regexp_extract_all(F.regexp_replace(pruned, "A{3,}+", "AA"), F.lit(OUTLINE_TOKEN), 0)
 
 
 def _step(walk: Column, token: Column) -> Column:
