@@ -263,3 +263,17 @@ def test_repeats_that_give_a_row_the_same_value_are_scored_once(monkeypatch):
     pairs = pa.record_batch({"repeat": [0, 1] * 2, "donor": donors, "y": [0] * 4, "a": [1, 1, 2, 2], "b": [0, 0, 1, 1]})
     sums = [batch["squares"].to_pylist() for batch in network._shuffled_errors(None, "y", [pairs])]
     assert scored == [4, 2] and sums == [[1 + 12**2, 4 + 13**2], [51**2 + 52**2] * 2]
+
+
+def test_wide_trials_share_their_dropout_masks_and_end_as_they_would_alone():
+    rng, wide = np.random.default_rng(0), replace(SMALL_NETWORK, hidden=(256, 128))
+    x, y = rng.normal(size=(150, 3)), rng.normal(size=150)
+    specs = {str(lr): replace(wide, lr=lr, weight_decay=lr / 10) for lr in (0.004, 0.002, 0.001, 0.0005)}
+
+    def trained(named):
+        (cohort,) = training._cohorts(named)
+        state = minibatch.initial_state(cohort, [0])
+        minibatch.train_pass(cohort, state, x, y, 0, [1])
+        return state
+
+    np.testing.assert_array_equal(trained(specs), np.hstack([trained({name: spec}) for name, spec in specs.items()]))
