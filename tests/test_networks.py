@@ -277,3 +277,18 @@ def test_wide_trials_share_their_dropout_masks_and_end_as_they_would_alone():
         return state
 
     np.testing.assert_array_equal(trained(specs), np.hstack([trained({name: spec}) for name, spec in specs.items()]))
+
+
+def test_the_shards_of_one_of_many_groups_are_trained_together(rows, monkeypatch):
+    spec, train_shards = replace(SMALL_NETWORK, epochs=2, sync_epochs=1), training.train_shards
+    trainer = Trainer(rows.withColumn("seed", F.explode(F.lit([0, 1, 2, 3]))), spec, ["seed"])
+
+    def checked(groups, cohorts, epochs, copies, shards):
+        assert len(shards) == 4
+        return train_shards(groups, cohorts, epochs, copies, shards)
+
+    monkeypatch.setattr(training, "cores", lambda spark: 7)
+    apart = sorted(trainer.train({"network": spec}).table.collect())
+    monkeypatch.setattr(training, "cores", lambda spark: 4)
+    monkeypatch.setattr(training, "train_shards", checked)
+    assert len(apart) == 4 and sorted(trainer.train({"network": spec}).table.collect()) == apart
