@@ -292,3 +292,38 @@ def test_the_shards_of_one_of_many_groups_are_trained_together(rows, monkeypatch
     monkeypatch.setattr(training, "cores", lambda spark: 4)
     monkeypatch.setattr(training, "train_shards", checked)
     assert len(apart) == 4 and sorted(trainer.train({"network": spec}).table.collect()) == apart
+
+
+@pytest.mark.parametrize("n_firing", [0, 1, 32])
+def test_silent_units_of_a_wide_layer_cost_no_products_and_change_no_gradient(monkeypatch, n_firing):
+    rng, widths, matmul = np.random.default_rng(0), (3, 256, 128, 1), np.matmul
+    flat = rng.normal(size=(2, minibatch.parameter_count(widths)))
+    layers, x, y = minibatch.as_layers(flat, widths), rng.normal(size=(9, 3)), rng.normal(size=(9, 1))
+    layers[1][1][:] = [[rng.permutation(np.where(np.arange(128) < n_firing, 1e3, -1e3))] for _ in flat]
+
+    def gradient_and_products():
+        gradient, products = np.full_like(flat, np.nan), []
+
+        def counted(left, right, out=None):
+            products.append(left.shape[-2] * right.size)
+            return matmul(left, right, out=out)
+
+        monkeypatch.setattr(np, "matmul", counted)
+        minibatch.backpropagate(layers, minibatch.as_layers(gradient, widths), x, y, [None] * 2)
+        return gradient, sum(products)
+
+    gradient, n_products = gradient_and_products()
+    assert n_products < flat.size * len(x)
+    monkeypatch.setattr(minibatch, "WIDE_LAYER", flat.size)
+    np.testing.assert_allclose(gradient, gradient_and_products()[0], rtol=1e-9)
+
+
+def test_a_wide_layer_trains_to_the_same_weights_in_either_arrangement(monkeypatch):
+    rng = np.random.default_rng(0)
+    x, y = rng.normal(size=(20, 2)), rng.normal(size=20)
+    cohort = minibatch.Cohort(("m", "n"), (0.01, 0.02), (0.1, 0.0), ("a", "b"), (2, 6, 5, 3, 1), True, 0.3, 8, 0)
+    states = {limit: minibatch.initial_state(cohort, [0]) for limit in (1, 1000)}
+    for limit, state in states.items():
+        monkeypatch.setattr(minibatch, "WIDE_LAYER", limit)
+        minibatch.train_pass(cohort, state, x, y, 62, [1])
+    np.testing.assert_allclose(*states.values(), atol=1e-5)
