@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from brinelab.models import minibatch, network, training
+from brinelab.models import minibatch, network, runs, training
 from brinelab.models.training import NetworkSpec, Trainer
 from brinelab.operators.experiments import score
 from brinelab.operators.explain import permutation_importance, shuffled_donors
@@ -327,3 +327,22 @@ def test_a_wide_layer_trains_to_the_same_weights_in_either_arrangement(monkeypat
         monkeypatch.setattr(minibatch, "WIDE_LAYER", limit)
         minibatch.train_pass(cohort, state, x, y, 62, [1])
     np.testing.assert_allclose(*states.values(), atol=1e-5)
+
+
+@pytest.mark.parametrize(("hidden", "rates"), [((128, 64), (0.001, 0.0005)), ((256, 128), (0.002,))])
+def test_wide_networks_step_through_several_shards_at_once(monkeypatch, hidden, rates):
+    cohorts = training._cohorts({str(lr): NetworkSpec(("a",), hidden, 0.2, lr) for lr in rates})
+    group, stacked, x = runs.Group({}, 300, 0, 3, {"a": 0.0}, {"a": 1.0}), [], np.linspace(-1, 1, 100)
+    own = pd.DataFrame({"_group": 0, "_key": range(100), "_trains": True, "_label": x**2, "a": x})
+    shards = pa.concat_tables(runs.pack_shard(pa.table(own.assign(_shard=shard))) for shard in range(3))
+    keys = [{"_group": 0, "_cohort": 0, "_member": at // 3, "_shard": at % 3} for at in range(3 * len(rates))]
+    arguments = [group], cohorts, range(1), pa.Table.from_pylist(keys, runs.UPDATE), shards
+
+    def counted(cohort, state, shards, *rest):
+        stacked.append(len(shards))
+        return minibatch.train_side_by_side(cohort, state, shards, *rest)
+
+    monkeypatch.setattr(runs, "train_side_by_side", counted)
+    together = runs.train_shards(*arguments)
+    monkeypatch.setattr(runs, "STACKED_PARAMETERS", 1)
+    assert runs.train_shards(*arguments) == together and stacked == [3, 1, 1, 1]
