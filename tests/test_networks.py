@@ -346,3 +346,63 @@ def test_wide_networks_step_through_several_shards_at_once(monkeypatch, hidden,
     together = runs.train_shards(*arguments)
     monkeypatch.setattr(runs, "STACKED_PARAMETERS", 1)
     assert runs.train_shards(*arguments) == together and stacked == [3, 1, 1, 1]
+
+
+def test_the_first_sweep_sends_its_rows_once_per_shape():
+    trials = networks._trials(networks.BASELINE_NETWORK, networks.FIRST_GRID)
+    cohorts = training._cohorts(trials)
+    assert sorted(cohort.widths[1:-1] for cohort in cohorts) == sorted(networks.FIRST_GRID["hidden"])
+    assert sorted(name for cohort in cohorts for name in cohort.names) == sorted(trials)
+
+
+def test_trials_of_several_dropout_rates_share_their_draws_and_end_as_they_would_alone():
+    rng = np.random.default_rng(0)
+    shards = [(rng.normal(size=(size, 3)), rng.normal(size=size)) for size in (150, 200)]
+    trials = networks._trials(SMALL_NETWORK, {"dropout": (0.0, 0.2, 0.4), "lr": (0.01, 0.002)})
+
+    def trained(named):
+        (cohort,) = training._cohorts(named)
+        state = np.stack([minibatch.initial_state(cohort, [0])] * 2, axis=1)
+        squares = minibatch.train_side_by_side(cohort, state, shards, 62, [[1], [2]])
+        return {name: (state[:, :, at].tolist(), squares[:, at].tolist()) for at, name in enumerate(cohort.names)}
+
+    assert trained(trials) == {name: trained({name: spec})[name] for name, spec in trials.items()}
+
+
+def test_joining_dropout_rates_keeps_cohorts_bounded_and_every_trial_its_settings():
+    grid = {"hidden": ((8,), (256, 128)), "dropout": (0.0, 0.1, 0.2, 0.3, 0.4), "lr": (0.01, 0.002, 0.001)}
+    trials, found = networks._trials(SMALL_NETWORK, grid), []
+    for cohort in training._cohorts(trials):
+        size = len(cohort.names)
+        assert size <= training.COHORT_NETWORKS
+        assert size * minibatch.parameter_count(cohort.widths) <= training.COHORT_PARAMETERS
+        found += zip(cohort.names, np.repeat(cohort.dropout, size // len(cohort.dropout)), cohort.rates, strict=True)
+    assert sorted(found) == sorted((name, spec.dropout, spec.lr) for name, spec in trials.items())
+
+
+def test_transposed_weights_train_to_the_same_network(monkeypatch):
+    rng = np.random.default_rng(0)
+    x, y = rng.normal(size=(20, 2)), rng.normal(size=20)
+    cohort = minibatch.Cohort(("m", "n"), (0.01, 0.02), (0.1, 0.0), ("a", "b"), (2, 6, 5, 3, 1), True, 0.3, 8, 0)
+    states = {limit: minibatch.initial_state(cohort, [0]) for limit in (1, 1000)}
+    for limit, state in states.items():
+        monkeypatch.setattr(minibatch, "TALL_BATCH", limit)
+        minibatch.train_pass(cohort, state, x, y, 62, [1])
+    np.testing.assert_allclose(*states.values(), atol=1e-5)
+
+
+@pytest.mark.parametrize(("hidden", "expected"), [((64, 32), [3]), ((128, 64), [1, 1, 1])])
+def test_a_cohort_that_fills_the_cache_takes_its_shards_one_at_a_time(monkeypatch, hidden, expected):
+    trials = networks._trials(NetworkSpec(("a",), hidden), {"dropout": (0.2, 0.4), "lr": (0.001, 0.0005)})
+    group, stacked = runs.Group({}, 3, 0, 3, {"a": 0.0}, {"a": 1.0}), []
+    row = {"_group": 0, "_key": 0, "_trains": True, "_label": 1.0, "a": 1.0}
+    shards = pa.concat_tables(runs.pack_shard(pa.Table.from_pylist([row | {"_shard": shard}])) for shard in range(3))
+    keys = [{"_group": 0, "_cohort": 0, "_member": at // 3, "_shard": at % 3} for at in range(3 * len(trials))]
+
+    def counted(cohort, state, shards, *rest):
+        stacked.append(len(shards))
+        return minibatch.train_side_by_side(cohort, state, shards, *rest)
+
+    monkeypatch.setattr(runs, "train_side_by_side", counted)
+    runs.train_shards([group], training._cohorts(trials), range(1), pa.Table.from_pylist(keys, runs.UPDATE), shards)
+    assert stacked == expected
